@@ -7,8 +7,8 @@ neighbours.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -37,8 +37,7 @@ _MATCH_TYPES = (
 )
 
 
-@dataclass(frozen=True)
-class _Cells:
+class _Cells(NamedTuple):
     """The non-empty cells: their centres and sizes, and the record with the most shapes in each."""
 
     ids: np.ndarray
@@ -79,7 +78,7 @@ def _search(shapes: DataFrame, matches: int, recall: float) -> DataFrame:
     candidates = materialize(_assign_cells(_without_surplus_copies(shapes, matches), centres), "candidates")
     cells = _describe_cells(candidates, centres)
     probes = _probes_needed(shapes, candidates, cells, matches, recall)
-    kernel = partial(_cells_to_visit, cells=context.broadcast(cells), probes=probes, matches=matches)
+    kernel = partial(_cells_to_visit, cells=context.broadcast(tuple(cells)), probes=probes, matches=matches)
     visits = materialize(map_matrices(shapes, kernel, "cells array<int>", shapes.columns), "visits")
     visits = visits.selectExpr(*shapes.columns, "explode(cells) AS cell")
 
@@ -182,7 +181,7 @@ def _audit_batch(record_id, cell, shape, *, records, audited, matches):
 
 
 def _cells_to_visit(record_id, shape, *, cells, probes, matches):
-    visits, index = [], cells.value
+    visits, index = [], _Cells(*cells.value)
     for rows in _slices(shape, index.centres):
         for record, distances in zip(record_id[rows], _relative_distances(shape[rows], index.centres)):
             ids, foreign = index.nearest_first(record, distances)

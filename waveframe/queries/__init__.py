@@ -3,3 +3,20 @@
 Jobs that write do so to a scratch folder that lasts as long as the application, and return what they read back.
 Where plain SQL can state a result, ``sql/<name>.sql`` does, in DuckDB's dialect; the tests hold each query to it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waveframe.queries import beats, jobs, learned, records, resampling, signals, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (jobs, records, signals, resampling, beats, learned, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
