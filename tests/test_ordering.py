@@ -29,7 +29,6 @@ def rows(spark):
     [
         (ordering.sum_before, "coalesce(sum(value) OVER ({}), 0)"),
         (ordering.max_before, "max(value) OVER ({})"),
-        (ordering.last_before, "last(value) IGNORE NULLS OVER ({})"),
     ],
 )
 def test_aggregates_over_earlier_rows(rows, helper, plain):

@@ -1,14 +1,18 @@
 """Audits to run before a job: what is wrong with the samples, the annotations and the catalogue."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.columns import finite_or_null, first_that_applies, is_beat, is_finite, names_that_apply
+from waveframe.functions.arrow import map_rows
+from waveframe.functions.columns import first_that_applies, is_beat, is_finite, names_that_apply
 from waveframe.model import BEAT_WIDTH, LEAD_COLUMNS, RECORD
 from waveframe.operators.annotations import distinct_annotations
-from waveframe.operators.ordering import last_before, look_back
-from waveframe.operators.positions import BIT, WORD, sample_presence
+from waveframe.operators.ordering import look_back
+from waveframe.operators.positions import BIT, PAGE, WORD, page_of, sample_presence
+from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Store, Table
+from waveframe.tuning import tuning
 
 QUARANTINE = Table(
     "quarantine",
@@ -20,12 +24,29 @@ _SAMPLE_FAULTS = ("bad_time", "bad_lead1", "bad_lead2", "time_not_rising")
 
 def faulty_samples(signals: DataFrame) -> DataFrame:
     """The distinct rows with an unusable value or a time that does not rise, each with all its ``reasons``."""
-    samples = signals.select("record_id", "sample_idx", "time_s", *LEAD_COLUMNS.values())
-    samples = samples.dropDuplicates(["record_id", "sample_idx"])
-    timed = last_before(samples, RECORD, "sample_idx", finite_or_null("time_s"), "previous_time")
-    unusable = (~is_finite(name) for name in ("time_s", *LEAD_COLUMNS.values()))
-    faults = dict(zip(_SAMPLE_FAULTS, [*unusable, is_finite("time_s") & F.expr("time_s <= previous_time")]))
-    return timed.where(F.greatest(*faults.values())).withColumn("reasons", names_that_apply(faults)).drop("previous_time")
+    values = ["time_s", *LEAD_COLUMNS.values()]
+    stalls = materialize(clock_stalls(signals), "stalls").withColumn("stalls", F.lit(True))
+    faults = dict(zip(_SAMPLE_FAULTS, [*(~is_finite(name) for name in values), F.col("stalls")]))
+    faulty = signals.join(stalls, ["record_id", "sample_idx"], "left").where(F.greatest(*faults.values()))
+    distinct = faulty.select("record_id", "sample_idx", *values, "stalls").dropDuplicates(["record_id", "sample_idx"])
+    return distinct.withColumn("reasons", names_that_apply(faults)).drop("stalls")
+
+
+def clock_stalls(signals: DataFrame) -> DataFrame:
+    """The samples whose time is not above that of the nearest earlier sample with a finite time.
+
+    Each page of positions is checked by itself; a window over one row per page then checks the borders.
+    """
+    timed = signals.where(is_finite("time_s")).withColumn("page", page_of(signals, "sample_idx"))
+    timed = timed.select(*PAGE, "sample_idx", "time_s")
+    # Only a flood of copies can overfill a page, and only then is it worth a shuffle of its own to remove them.
+    if not timed.groupBy(PAGE).count().where(F.col("count") > 4 * tuning(signals).page_samples).isEmpty():
+        timed = timed.distinct()
+    gathered = timed.groupBy(PAGE).agg(*(F.collect_list(name).alias(name) for name in ("sample_idx", "time_s")))
+    pages = map_rows(gathered, _page_stalls, "first_idx bigint, t_first double, t_last double, inner array<bigint>")
+    at_border = F.col("t_first") <= F.lag("t_last").over(Window.partitionBy(RECORD).orderBy("page"))
+    borders = pages.withColumn("stalls", at_border).where("stalls").select("record_id", "first_idx")
+    return pages.select("record_id", F.explode("inner").alias("sample_idx")).union(borders)
 
 
 def validate_signals(signals: DataFrame, quarantine: str) -> DataFrame:
@@ -82,3 +103,9 @@ def reconcile_catalog(catalog: DataFrame, signals: DataFrame, annotations: DataF
         F.sum("marks").alias("n_annotations"),
         first_that_applies(gaps, "ready").alias("status"),
     )
+
+
+def _page_stalls(sample_idx, time_s):
+    positions, rows = np.unique(sample_idx, return_index=True)
+    times = time_s[rows]
+    yield positions[0], times[0], times[-1], positions[1:][times[1:] <= times[:-1]]

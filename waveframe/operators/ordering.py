@@ -27,28 +27,21 @@ def sum_before(
     ``block`` must never fall as ``index`` rises; it can be left out for an integer index.
     """
     block = _index_block(df, index) if block is None else block
-    return _add_up(_aggregate_before(df, keys, block, [index], F.sum(term), F.sum(term), F.sum), name)
+    return _add_up(_aggregate_before(df, keys, block, [index], F.sum, term), name)
 
 
 def max_before(df: DataFrame, keys: Sequence[str], index: str, term: Column, name: str) -> DataFrame:
     """The largest ``term`` of the group's earlier rows, by the integer column ``index``."""
-    parts = _aggregate_before(df, keys, _index_block(df, index), [index], F.max(term), F.max(term), F.max)
+    parts = _aggregate_before(df, keys, _index_block(df, index), [index], F.max, term)
     return parts.withColumn(name, F.greatest("_within", "_earlier")).drop("_within", "_earlier")
 
 
-def last_before(df: DataFrame, keys: Sequence[str], index: str, term: Column, name: str) -> DataFrame:
-    """The nearest non-null ``term`` of the group's earlier rows, by the integer column ``index``."""
-    last_of_block = F.max_by(term, F.when(term.isNotNull(), F.col(index)))
-    parts = _aggregate_before(df, keys, _index_block(df, index), [index], _last(term), last_of_block, _last)
-    return parts.withColumn(name, F.coalesce("_within", "_earlier")).drop("_within", "_earlier")
-
-
 def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 0 in any total ``order``, by a distributed sort."""
     ranges = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range boundaries come from a random sample, so they are fixed in storage before anything reads them twice.
     ranges = materialize(ranges, "ranges")
-    parts = _aggregate_before(ranges, keys, F.col("_range"), order, F.count("*"), F.count("*"), F.sum)
+    parts = _aggregate_before(ranges, keys, F.col("_range"), order, F.sum, F.lit(1))
     return _add_up(parts, name).drop("_range")
 
 
@@ -75,10 +68,6 @@ def _index_block(df: DataFrame, index: str) -> Column:
     return floor_div(index, tuning(df).window_rows)
 
 
-def _last(term: Column | str) -> Column:
-    return F.last(term, ignorenulls=True)
-
-
 def _add_up(parts: DataFrame, name: str) -> DataFrame:
     return parts.selectExpr("* EXCEPT (_within, _earlier)", f"coalesce(_within, 0) + coalesce(_earlier, 0) AS {name}")
 
@@ -88,16 +77,16 @@ def _aggregate_before(
     keys: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
-    running: Column,
-    total: Column,
-    combine: Callable[[str], Column],
+    aggregate: Callable[[Column | str], Column],
+    term: Column,
 ) -> DataFrame:
-    """Add ``running`` over the earlier rows ``_within`` the block, and the combined totals of all ``_earlier`` blocks."""
+    """Aggregate ``term`` over the earlier rows ``_within`` the row's block, and over all ``_earlier`` blocks."""
     # Inside a struct, null keys compare equal.
     blocked = df.withColumn("_block", F.struct(*keys, block.alias("_number")))
     group = [f"_block.{key}" for key in keys]
     earlier = Window.partitionBy(group).orderBy("_block._number").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocked.groupBy("_block").agg(total.alias("total"))
-    carried = totals.select("_block", combine("total").over(earlier).alias("_earlier"))
-    return blocked.withColumn("_within", running.over(within)).join(carried.hint("merge"), "_block").drop("_block")
+    totals = blocked.groupBy("_block").agg(aggregate(term).alias("total"))
+    carried = totals.select("_block", aggregate("total").over(earlier).alias("_earlier"))
+    local = blocked.withColumn("_within", aggregate(term).over(within))
+    return local.join(carried.hint("merge"), "_block").drop("_block")

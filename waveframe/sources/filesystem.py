@@ -39,6 +39,10 @@ class Folder:
         """Create an empty file, which is atomic on every file system. Fails if it exists."""
         self._fs.create(self._hadoop_path(self._location, name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(*(self._hadoop_path(self._location, entry) for entry in (name, new_name))):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.uri}")
+
     def temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
         child = self._hadoop_path(self._location, f"{prefix}-{uuid.uuid4().hex}")
