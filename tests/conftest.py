@@ -16,7 +16,9 @@ TINY_UNITS = {
     "block_samples": 1024,
     "page_samples": 256,
     "window_rows": 8,
-    "part_rows": 20_000,
+    "salt_rows": 4,
+    "file_rows": 20_000,
+    "part_rows": 9000,
     "local_shapes": 16,
     "cell_shapes": 4,
     "whole_file_bytes": 4000,

@@ -54,7 +54,7 @@ def test_files_have_their_names_headers_and_order(spark, tmp_path):
 
 
 def test_a_long_series_goes_on_in_numbered_parts(spark, tmp_path):
-    with configured(spark, {"spark.waveframe.part_rows": 64}):
+    with configured(spark, {"spark.waveframe.file_rows": 149, "spark.waveframe.part_rows": 64}):
         normalize.normalize_records(*tables(spark, {1: "NVN"}), str(tmp_path), WIDTH)
     paths = sorted(tmp_path.glob("signals/*/lead_no=1/*"))
     assert [path.name for path in paths] == ["1_MLII_50.csv", "1_MLII_50.part00001.csv", "1_MLII_50.part00002.csv"]

@@ -57,8 +57,9 @@ def test_exact_medians(spark):
     random = np.random.default_rng(2)
     groups = [[3.0], [0.0, 0.0], [0.0, 1e300], [1.0, 1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 2.0], [5e-324, 0.0, 7.0]]
     groups += [random.exponential(size=1000), random.exponential(size=1001), 1 + 1e-15 * np.arange(500)]
-    pieces = [(key, piece.tolist()) for key, values in enumerate(groups) for piece in np.array_split(values, 3)]
-    medians = dict(exact_median(spark.createDataFrame(pieces, "key int, sizes array<double>"), ["key"], "sizes").collect())
+    pieces = [(key, 7 * i, np.array(values)[i::3].tolist()) for key, values in enumerate(groups) for i in range(3)]
+    packed = spark.createDataFrame(pieces, "key int, idx int, sizes array<double>")
+    medians = dict(exact_median(packed, ["key"], "idx", "sizes").collect())
     assert medians == {key: np.median(values) for key, values in enumerate(groups)}
 
 

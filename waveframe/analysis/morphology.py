@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from waveframe.analysis.quality import MIN_SPREAD_MV
 from waveframe.functions.arrow import map_matrices, map_rows
-from waveframe.model import BEAT, BEAT_WIDTH, LEAD_COLUMNS, SERIES
-from waveframe.operators.beats import beat_shapes, filtered_heartbeats, stored_shapes
+from waveframe.functions.columns import lead_numbers
+from waveframe.model import BEAT, BEAT_WIDTH, LEAD_COLUMNS, RECORD, SERIES
+from waveframe.operators.annotations import drop_first_annotation, filter_beats
+from waveframe.operators.beats import beat_shapes, filtered_heartbeats, longest_mark, segment_beats, stored_shapes
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.records import label_leads
 from waveframe.operators.series import with_next_sample
 from waveframe.operators.vectors import shape_moments, with_template
+from waveframe.operators.wavelet import remove_baseline
 from waveframe.sources.scratch import materialize
 
 # A beat's length is compared with that of this many beats before it.
@@ -62,14 +66,14 @@ def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int =
     commonest_first = Window.partitionBy(SERIES).orderBy(F.desc("count"), "beat_type")
     usual = means.withColumn("place", F.row_number().over(commonest_first)).where("place = 1")
     usual = usual.selectExpr(*SERIES, "beat_type AS template_type", "mean AS template")
-    shapes = beat_shapes(beats.join(usual.hint("merge"), SERIES), width, carry=["template"])
+    shapes = beat_shapes(salted_join(beats, usual, SERIES, "beat_idx"), width, carry=["template"])
     return map_matrices(shapes, _compare, "rms_distance double, correlation double", [*BEAT, "beat_type", "template_type"])
 
 
 def warp_beats_to_template(signals: DataFrame, annotations: DataFrame, band: int = WARP_BAND) -> DataFrame:
     """Each shape's distance from its series' mean shape, with and without dynamic time warping."""
     shapes = stored_shapes(signals, annotations)
-    templated = with_template(shapes, shape_moments(shapes, SERIES), SERIES)
+    templated = with_template(shapes, shape_moments(shapes, SERIES))
     returns = "warped_distance double, plain_distance double"
     return map_matrices(templated, partial(_warp, band=band), returns, [*BEAT, "beat_type"])
 
@@ -84,8 +88,9 @@ def approx_beat_envelopes(
 ) -> DataFrame:
     """Approximate percentiles of the normalized beats at every point, per lead name and beat class."""
     keys = ["lead_name", "beat_class"]
-    beats = filtered_heartbeats(signals, annotations).drop("sample_idx").join(beat_classes, "beat_type", "left")
-    beats = label_leads(beats, lead_map).where("beat_class IS NOT NULL")
+    names = label_leads(annotations.select(RECORD).distinct().select("*", lead_numbers()), lead_map)
+    marks = filter_beats(drop_first_annotation(annotations)).join(beat_classes, "beat_type")
+    beats = segment_beats(remove_baseline(signals, names), marks, ["beat_class"], longest_mark(annotations))
     most = annotations.count() * len(LEAD_COLUMNS)
     envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most)
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from waveframe.functions.columns import rms
 from waveframe.model import BEAT_WIDTH, RECORD
 from waveframe.operators.annotations import distinct_annotations, drop_first_annotation, filter_beats
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back, sum_before
 from waveframe.operators.quantiles import approx_percentiles
-from waveframe.operators.records import with_sample_rate
+from waveframe.operators.records import known_rates
 
 # The symbols of beats that start in the ventricles.
 VENTRICULAR_SYMBOLS = ("V", "r", "E")
@@ -40,8 +41,9 @@ def normal_intervals(annotations: DataFrame, catalog: DataFrame) -> DataFrame:
     def in_ms(samples: str) -> Column:
         return F.expr(f"({samples}) * 1000D / sample_rate_hz")
 
-    beats = look_back(filter_beats(distinct_annotations(annotations)), RECORD, "ann_idx", 2, lengths)
-    return with_sample_rate(beats, catalog).where(in_ms("length").between(*PLAUSIBLE_MS)).select(
+    beats = _with_rate(filter_beats(distinct_annotations(annotations)), known_rates(catalog), annotations)
+    intervals = look_back(beats, RECORD, "ann_idx", 2, lengths)
+    return intervals.where(in_ms("length").between(*PLAUSIBLE_MS)).select(
         "record_id",
         F.expr("r_idx / sample_rate_hz AS time_s"),
         in_ms("length").alias("ms"),
@@ -94,7 +96,7 @@ def ventricular_runs(annotations: DataFrame) -> DataFrame:
 
 def choose_beat_width(annotations: DataFrame, catalog: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Per sample rate: exact percentiles of the beat length in samples, and how many beats exceed ``width``."""
-    beats = filter_beats(drop_first_annotation(annotations)).where("rr > 0").join(catalog, RECORD)
+    beats = _with_rate(filter_beats(drop_first_annotation(annotations)).where("rr > 0"), catalog, annotations)
     # Inside a struct, the unknown rate is a key like any other.
     beats = beats.selectExpr("struct(sample_rate_hz) AS rate", "record_id", "rr")
     totals = beats.groupBy("rate").agg(F.count_distinct("record_id").alias("n_records"), F.count("*").alias("n_beats"))
@@ -119,8 +121,8 @@ def approx_rr_quantiles(
     annotations: DataFrame, catalog: DataFrame, beat_classes: DataFrame, percents: Sequence[int] = RR_PERCENTS
 ) -> DataFrame:
     """Approximate percentiles of the beat length in milliseconds, per beat class across all records."""
-    beats = with_sample_rate(distinct_annotations(annotations).where("rr > 0"), catalog).join(beat_classes, "beat_type")
-    lengths = beats.selectExpr("beat_class", "1000D * rr / sample_rate_hz AS rr_ms")
+    beats = _with_rate(distinct_annotations(annotations).where("rr > 0"), known_rates(catalog), annotations)
+    lengths = beats.join(beat_classes, "beat_type").selectExpr("beat_class", "1000D * rr / sample_rate_hz AS rr_ms")
     return approx_percentiles(lengths, ["beat_class"], "rr_ms", percents, count="n_beats")
 
 
@@ -139,3 +141,7 @@ def beat_type_census(annotations: DataFrame, beat_classes: DataFrame) -> DataFra
     levels = counts.groupingSets([["beat_class", "beat_type"], ["beat_class"]], "beat_class", "beat_type").agg(grain, *totals)
     census = levels.unionByName(counts.agg(F.lit("all").alias("grain"), *totals), allowMissingColumns=True)
     return census.select("grain", "beat_class", "beat_type", "n_annotations", "n_records", "n_withheld")
+
+
+def _with_rate(marks: DataFrame, catalog: DataFrame, annotations: DataFrame) -> DataFrame:
+    return salted_join(marks, catalog.select("record_id", "sample_rate_hz"), RECORD, "ann_idx", source=annotations)

@@ -36,7 +36,7 @@ def robust_beat_templates(shapes: DataFrame, output: str) -> DataFrame:
     marked = shapes.join(materialize(dropped, "dropped"), BEAT, "left")
     with Store(shapes.sparkSession, output).commit("templates", full=True) as draft:
         templates = draft.write(TEMPLATES, shape_moments(marked.where("dropped_round IS NULL"), SERIES))
-    return with_distance(with_template(marked, templates, SERIES)).select(*BEAT, "beat_type", "dropped_round", "distance")
+    return with_distance(with_template(marked, templates)).select(*BEAT, "beat_type", "dropped_round", "distance")
 
 
 def _drop_within_tasks(shapes: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def _drop_outliers(beats, shape):
 def _drop_across_tasks(remaining: DataFrame) -> DataFrame:
     dropped = None
     for number in count(1):
-        distances = with_distance(with_template(remaining, shape_moments(remaining, SERIES), SERIES))
+        distances = with_distance(with_template(remaining, shape_moments(remaining, SERIES)))
         distances = materialize(distances, "distances")
-        medians = exact_median(distances.withColumn("distances", F.array("distance")), SERIES, "distances")
+        medians = exact_median(distances.withColumn("distances", F.array("distance")), SERIES, "beat_idx", "distances")
         outliers = distances.join(medians, SERIES).where(F.col("distance") > _SLACK + OUTLIER_FACTOR * F.col("median"))
         outliers = materialize(outliers.select(*BEAT, F.lit(number).alias("dropped_round")), "outliers")
         dropped = outliers if dropped is None else dropped.unionByName(outliers)

@@ -45,7 +45,8 @@ def lead_voltages() -> Column:
 
 def names_that_apply(conditions: Mapping[str, Column | str]) -> Column:
     """An array of the names whose condition holds."""
-    return F.array_compact(F.array(*_name_if(conditions)))
+    # Unlike ``array_compact`` this keeps the whole stage in generated code.
+    return F.array_remove(F.array(*(name.otherwise("") for name in _name_if(conditions))), "")
 
 
 def first_that_applies(conditions: Mapping[str, Column | str], otherwise: str | None) -> Column:

@@ -10,9 +10,11 @@ from waveframe.functions.arrow import map_matrices
 from waveframe.learning.folds import cross_fit, precision_and_recall
 from waveframe.model import RECORD, SERIES
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.records import resolve_lead_names
 from waveframe.operators.vectors import shape_moments, with_template
+from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Store, Table
 from waveframe.threads import in_parallel
 
@@ -51,7 +53,7 @@ def beat_inputs(shapes: DataFrame, annotations: DataFrame) -> DataFrame:
     Everything is relative to the beat's own record, which is what carries over to unseen patients. A beat that has
     only one lead uses it twice.
     """
-    forms = map_matrices(with_template(shapes, shape_moments(shapes, SERIES), SERIES), _relative_form, "form array<double>")
+    forms = map_matrices(with_template(shapes, shape_moments(shapes, SERIES)), _relative_form, "form array<double>")
     leads = forms.groupBy("record_id", "beat_idx", "beat_type").agg(
         F.concat(F.min_by("form", "lead_no"), F.max_by("form", "lead_no")).alias("forms")
     )
@@ -59,10 +61,10 @@ def beat_inputs(shapes: DataFrame, annotations: DataFrame) -> DataFrame:
     def interval_before(window: WindowSpec) -> dict[str, Column]:
         return {"before": F.try_subtract("r_idx", F.lag("r_idx").over(window))}
 
-    beats = filter_beats(drop_first_annotation(annotations))
+    beats = materialize(filter_beats(drop_first_annotation(annotations)), "beats")
     usual = beats.where("rr > 0").groupBy(RECORD).agg(F.percentile_approx("rr", 0.5, 200).alias("usual"))
     ratios = (f"ln(least(greatest(coalesce({name} / usual, 1), 0.25), 4))" for name in ("before", "rr"))
-    timing = look_back(beats, RECORD, "beat_idx", 1, interval_before).join(usual, RECORD)
+    timing = look_back(salted_join(beats, usual, RECORD, "beat_idx"), RECORD, "beat_idx", 1, interval_before)
     timing = timing.selectExpr("record_id", "beat_idx", f"array({', '.join(ratios)}) AS timing")
     return leads.join(timing.hint("merge"), ["record_id", "beat_idx"]).selectExpr(
         "record_id", "beat_idx", "beat_type", "concat(timing, forms) AS inputs"

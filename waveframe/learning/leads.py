@@ -6,7 +6,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from waveframe.functions.arrow import aggregate_matrices, map_rows
+from waveframe.functions.arrow import map_rows
 from waveframe.model import RECORD
 from waveframe.operators.positions import align_leads
 from waveframe.operators.series import explode_samples
@@ -18,6 +18,9 @@ REACH = 4
 RIDGE_PENALTY = 0.001
 MIN_MEASURED = 100
 
+# A constant, the inputs and the measured value.
+_TERMS = REACH + 3
+
 
 def reconstruct_missing_lead(signals: DataFrame, penalty: float = RIDGE_PENALTY, min_measured: int = MIN_MEASURED) -> DataFrame:
     """Fit a ridge regression per record on the drift-free leads; gives ``measured`` (or null) and ``estimate``.
@@ -26,11 +29,14 @@ def reconstruct_missing_lead(signals: DataFrame, penalty: float = RIDGE_PENALTY,
     Positions where lead 1 lacks an input are left out, and so are records with too few measured values.
     """
     pages = align_leads(remove_baseline(signals), REACH)
-    products = map_rows(pages, _page_products, "products array<double>", RECORD)
-    totals = aggregate_matrices(products, RECORD, _add_products, _add_products, "products array<double>")
-    fitted = map_rows(totals.where(f"products[0] >= {min_measured}"), partial(_solve, penalty=penalty), "weights array<double>")
+    page = ["record_id", "page_start"]
+    # Summing in a window gives every page its record's totals, so the join below is not skewed by a long record.
+    sums = (f"sum(products[{i}]) OVER (PARTITION BY record_id)" for i in range(_TERMS**2))
+    products = map_rows(pages, _page_products, "products array<double>", page)
+    totals = products.selectExpr(*page, f"array({', '.join(sums)}) AS products").where(f"products[0] >= {min_measured}")
+    fitted = map_rows(totals, partial(_solve, penalty=penalty), "weights array<double>")
     returns = "sample_idx array<bigint>, measured array<double>, estimate array<double>"
-    estimates = map_rows(pages.join(fitted.hint("merge"), RECORD), _estimate, returns, RECORD)
+    estimates = map_rows(pages.join(fitted.hint("shuffle_hash"), page), _estimate, returns, RECORD)
     return explode_samples(estimates, RECORD).selectExpr("record_id", "sample_idx", "nanvl(measured, NULL) AS measured", "estimate")
 
 
@@ -48,14 +54,10 @@ def _page_products(page_start, page_end, start, lead1, lead2):
     yield ((known.T @ known).ravel(),)
 
 
-def _add_products(products):
-    yield (products.sum(axis=0),)
-
-
 def _solve(products, *, penalty):
-    means = products.reshape(REACH + 3, -1) / products[0]
+    means = products.reshape(_TERMS, _TERMS) / products[0]
     # The intercept is not penalized.
-    ridge = np.diag([0.0, *[penalty] * (REACH + 1)])
+    ridge = np.diag([0.0, *[penalty] * (_TERMS - 2)])
     yield (np.linalg.solve(means[:-1, :-1] + ridge, means[:-1, -1]),)
 
 

@@ -70,7 +70,7 @@ def score_beat_anomalies(shapes: DataFrame, flag_one_in: int = FLAG_ONE_IN) -> D
     overall = materialize(shape_moments(shapes, ["lead_no"]).selectExpr("lead_no", "count AS total", "mean AS usual"), "usual")
     own = shape_moments(shapes, SERIES)
     # ``overall`` has one row per lead number.
-    compared = with_template(shapes, own, SERIES, keep=["count"]).join(F.broadcast(overall), "lead_no")
+    compared = with_template(shapes, own, keep=["count"]).join(F.broadcast(overall), "lead_no")
     scored = materialize(map_matrices(compared, _unusualness, "score double"), "scores")
     ranked = rank_rows(scored, ["lead_no"], [F.desc("score"), F.asc("record_id"), F.asc("beat_idx")], "place")
     return ranked.selectExpr(*BEAT, "beat_type", "score", f"place * {flag_one_in} < total AS flagged")

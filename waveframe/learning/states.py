@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from waveframe.model import RECORD, SERIES
 from waveframe.operators.beats import beat_shapes, filtered_heartbeats
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back, sum_before
+from waveframe.operators.records import known_rates
 from waveframe.operators.vectors import shape_moments, with_distance, with_template
 from waveframe.sources.scratch import materialize
 
@@ -56,9 +58,9 @@ def _describe_epochs(signals: DataFrame, annotations: DataFrame, catalog: DataFr
         "*", "t_start AS start_s", "t_end AS end_s", "(n_samples - 1) / (t_end - t_start) AS measured_rate_hz"
     )
     shapes = materialize(beat_shapes(beats), "shapes")
-    distances = with_distance(with_template(shapes, shape_moments(shapes, SERIES), SERIES))
+    distances = with_distance(with_template(shapes, shape_moments(shapes, SERIES)))
     # A record without a nominal sample rate goes by the rate of its own clock.
-    rated = distances.join(catalog.where("sample_rate_hz > 0").select("record_id", "sample_rate_hz"), RECORD, "left")
+    rated = salted_join(distances, known_rates(catalog), RECORD, "beat_idx", "left", source=shapes)
     shortest, longest = _LENGTH_RANGE_S
     log_rate = F.expr(f"ln(60 / least(greatest(rr / coalesce(sample_rate_hz, measured_rate_hz), {shortest}), {longest}))")
     return rated.groupBy("record_id", F.expr(f"beat_idx div {EPOCH_BEATS} AS epoch")).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.columns import is_beat, lead_numbers
 from waveframe.model import BEAT_SYMBOLS, BEAT_WIDTH, RECORD
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import number_rows
 
 
@@ -45,9 +46,7 @@ def retime_beats(beats: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
 
     ``start_time`` is therefore nominal. It adds strides of the output grid to a position in the input.
     """
-    origins = shift_annotations(beats.where(F.col("beat_idx") == 0)).select("record_id", F.col("r_idx").alias("origin"))
-    timing = {"start_time": F.try_add("origin", F.col("beat_idx") * width), "rr_interval": F.lit(width).cast("long")}
-    return beats.join(origins, RECORD).withColumns(timing).drop("origin")
+    return _retime(beats, _origins(beats, BEAT_SYMBOLS), width)
 
 
 def check_beat_counts(annotations: DataFrame, symbols: Sequence[str] = BEAT_SYMBOLS) -> DataFrame:
@@ -74,7 +73,16 @@ def assemble_beats(
 
     A record that fails the symbol check gives no rows, unless ``keep_valid`` asks for its true beats anyway.
     """
-    timed = filter_beats(retime_beats(beats, width), symbols)
-    if not keep_valid:
-        timed = timed.join(beats.where(~is_beat(symbols)).select(RECORD).distinct(), RECORD, "left_anti")
+    origins = _origins(beats, symbols)
+    timed = filter_beats(_retime(beats, origins if keep_valid else origins.where("passes"), width), symbols)
     return timed.select("record_id", lead_numbers(), "beat_idx", "start_time", "rr_interval", "beat_type")
+
+
+def _origins(beats: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    records = shift_annotations(beats).groupBy(RECORD)
+    return records.agg(F.min_by("r_idx", "beat_idx").alias("origin"), F.bool_and(is_beat(symbols)).alias("passes"))
+
+
+def _retime(beats: DataFrame, origins: DataFrame, width: int) -> DataFrame:
+    timing = {"start_time": F.try_add("origin", F.col("beat_idx") * width), "rr_interval": F.lit(width).cast("long")}
+    return salted_join(beats, origins.drop("passes"), RECORD, "beat_idx").withColumns(timing).drop("origin")

@@ -24,7 +24,7 @@ from waveframe.operators.positions import (
     with_pages,
     with_sample_range,
 )
-from waveframe.operators.series import LAYOUT, explode_samples, place_chunks, with_next_sample
+from waveframe.operators.series import LAYOUT, explode_samples, place_chunks, selected_columns, with_next_sample
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
@@ -38,13 +38,14 @@ def segment_beats(
 ) -> DataFrame:
     """Cut each beat out of both leads at its natural length, carrying the beat's ``keep`` columns along.
 
+    Columns that a selection added to the series are carried too.
     ``longest`` is an upper bound on ``rr``, for callers who can get one more cheaply than from ``beats``.
     """
     ranges = with_sample_range(beats).select("record_id", "beat_idx", *keep, *RANGE)
     limit = tuning(chunks).block_samples
     if (longest_mark(beats) if longest is None else longest) <= limit:
         return cut_bounded_ranges(chunks, ranges)
-    runs, ranges = materialize(sample_runs(chunks), "runs"), materialize(ranges, "ranges")
+    runs, ranges = materialize(_runs(chunks), "runs"), materialize(ranges, "ranges")
     is_short = F.expr(f"last_sample - first_sample < {limit}")
     return _cut_short(runs, ranges.where(is_short)).unionByName(_cut_long(runs, ranges.where(~is_short)))
 
@@ -65,7 +66,7 @@ def cut_bounded_ranges(chunks: DataFrame, ranges: DataFrame) -> DataFrame:
     ``ranges`` is unique on record and ``beat_idx``, and the caller bounds their length. They may overlap; those
     without samples give nothing.
     """
-    return _cut_short(sample_runs(chunks), ranges).withMetadata("start", _WHOLE)
+    return _cut_short(_runs(chunks), ranges).withMetadata("start", _WHOLE)
 
 
 def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
@@ -111,6 +112,14 @@ def _beat_columns(df: DataFrame) -> list[str]:
     return [name for name in scalar_columns(df) if name not in LAYOUT + RANGE]
 
 
+def _runs(chunks: DataFrame) -> DataFrame:
+    return sample_runs(chunks, selected_columns(chunks))
+
+
+def _carried(runs: DataFrame, ranges: DataFrame) -> list[str]:
+    return [*_beat_columns(ranges), *scalar_columns(runs.drop(*PAGE, "run_first", "run_last"))]
+
+
 def _map_beats(segments: DataFrame, kernel: Kernel) -> DataFrame:
     returns = "start bigint, time_s array<double>, voltage array<double>"
     return map_rows(segments, kernel, returns, _beat_columns(segments))
@@ -123,7 +132,7 @@ def _resamplable(segments: DataFrame, width: int) -> DataFrame:
 
 
 def _cut_short(runs: DataFrame, ranges: DataFrame) -> DataFrame:
-    keys = [*_beat_columns(ranges), "lead_no"]
+    keys = _carried(runs, ranges)
     piece = f"struct(time_s[0] AS t_run, low, high, {cut_overlap('time_s')}, {cut_overlap('voltage')}) AS piece"
     gathered = (
         overlaps(runs, with_pages(ranges))
@@ -156,7 +165,7 @@ def _cut_long(runs: DataFrame, ranges: DataFrame) -> DataFrame:
     paged = paged.where(F.col("page").between(*(page_of(runs, end) for end in RANGE)))
     arrays = ["sequence(low, high) AS sample_idx", cut_overlap("time_s"), cut_overlap("voltage")]
     outline = ["time_s[0] AS t_first", "element_at(time_s, -1) AS t_last", "voltage[0] AS v_first"]
-    chunks = overlaps(runs, paged).selectExpr(*_beat_columns(ranges), "lead_no", "high - low + 1 AS size", *arrays)
+    chunks = overlaps(runs, paged).selectExpr(*_carried(runs, ranges), "high - low + 1 AS size", *arrays)
     return place_chunks(materialize(chunks.selectExpr("*", *outline), "long-beats"), BEAT)
 
 

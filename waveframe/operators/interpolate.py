@@ -23,7 +23,7 @@ def interpolate_linear(series: DataFrame, points: DataFrame, max_gap_s: float =
     chunk = [*SERIES, "start"]
     samples = series.selectExpr(*chunk, "next_time", "next_voltage", "time_s AS known_times", "voltage AS known_voltages")
     # Points travel in bounded bundles, so a chunk is copied once per bundle rather than once per point.
-    bundles = bundle(_assign_chunks(series, points), chunk, tuning(series).window_rows)
+    bundles = bundle(_assign_chunks(series, points).sortWithinPartitions(chunk), chunk, tuning(series).window_rows)
     paired = bundles.join(samples.hint("merge"), chunk, "left")
     values = map_rows(paired, partial(_read_chunk, max_gap=max_gap_s), "voltage array<double>", bundles.columns)
     return explode_samples(values, SERIES).selectExpr(

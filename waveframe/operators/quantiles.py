@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_groups, summarize_matrices
+from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import sum_before
 from waveframe.tuning import fan_out_tasks
 
@@ -27,11 +28,11 @@ _MERGE_FAN_IN = 256
 _TILE_POINTS = 64
 
 
-def exact_median(packed: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
+def exact_median(packed: DataFrame, keys: Sequence[str], index: str, array: str) -> DataFrame:
     """The ``median`` of all non-negative values in each group's arrays; an even count averages the middle two.
 
     A coarse histogram finds the bins that hold the middle, and only the few percent of the values in those bins
-    are ordered. ``packed`` is read twice.
+    are ordered. ``index`` numbers a group's rows. ``packed`` is read several times and should be stored.
     """
     keys = list(keys)
     coarse_bin = _log_bin("value", _COARSE_BINS)
@@ -47,7 +48,7 @@ def exact_median(packed: DataFrame, keys: Sequence[str], array: str) -> DataFram
         .agg(F.min("bin").alias("first_bin"), F.max("bin").alias("last_bin"), F.min("below").alias("below"))
     )
     candidates = (
-        packed.join(middle.hint("shuffle_hash"), keys)
+        salted_join(packed, middle, keys, index)
         .withColumn("value", F.explode(array))
         .where(coarse_bin.between(F.col("first_bin"), F.col("last_bin")))
         .groupBy(*keys, "total", "below", "value")

@@ -15,9 +15,9 @@ def select_records(df: DataFrame, records: DataFrame) -> DataFrame:
     return df.join(records.select(RECORD), RECORD, "left_semi")
 
 
-def with_sample_rate(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``sample_rate_hz``, keeping only the catalogued records that have a positive one."""
-    return df.join(catalog.where("sample_rate_hz > 0").select("record_id", "sample_rate_hz"), RECORD)
+def known_rates(catalog: DataFrame) -> DataFrame:
+    """The ``sample_rate_hz`` of the catalogued records that have a positive one."""
+    return catalog.where("sample_rate_hz > 0").select("record_id", "sample_rate_hz")
 
 
 def resolve_lead_names(lead_map: DataFrame) -> DataFrame:

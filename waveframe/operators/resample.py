@@ -61,7 +61,8 @@ def resample_record(series: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
 
     The whole series is stretched alike, so a beat spans ``width`` points only on average.
     """
-    spread = grid_parts(series, width).repartition(fan_out_tasks(series), *SERIES, "grid_from")
+    parts = grid_parts(series, width, F.lit(tuning(series).part_rows))
+    spread = parts.repartition(fan_out_tasks(series), *SERIES, "grid_from")
     points = map_rows(spread, grid_values, "start bigint, time_s array<double>, voltage array<double>", SERIES)
     return explode_samples(points, SERIES, position="grid_idx")
 
@@ -75,18 +76,17 @@ def grid_ranges(series: DataFrame, width: int | Column = BEAT_WIDTH) -> DataFram
     )
 
 
-def grid_parts(series: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
-    """Like :func:`grid_ranges`, with a chunk repeated for each numbered ``part`` of the grid that it reaches into.
+def grid_parts(series: DataFrame, width: int, part_rows: Column) -> DataFrame:
+    """Like :func:`grid_ranges`, with a chunk repeated for each ``part`` of ``part_rows`` points that it reaches into.
 
     This bounds the work per row even where one long gap holds nearly the whole grid.
     """
-    rows = tuning(series).part_rows
-    owners = grid_ranges(series, width).where("grid_from < grid_to")
-    parts = owners.selectExpr("*", f"explode(sequence(grid_from div {rows}, (grid_to - 1) div {rows})) AS part")
+    owners = grid_ranges(series, width).where("grid_from < grid_to").withColumn("part_rows", part_rows)
+    parts = owners.selectExpr("*", "explode(sequence(grid_from div part_rows, (grid_to - 1) div part_rows)) AS part")
     return parts.withColumns(
         {
-            "grid_from": F.expr(f"greatest(grid_from, part * {rows})"),
-            "grid_to": F.expr(f"least(grid_to, (part + 1) * {rows})"),
+            "grid_from": F.expr("greatest(grid_from, part * part_rows)"),
+            "grid_to": F.expr("least(grid_to, (part + 1) * part_rows)"),
         }
     )
 

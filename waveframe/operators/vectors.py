@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from waveframe.functions.arrow import aggregate_matrices, map_matrices
+from waveframe.model import SERIES
+from waveframe.operators.joins import salted_join
 
 
 def shape_moments(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,9 +20,9 @@ def shape_scatter(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate_matrices(shapes, keys, _scatter, _merge_scatter, "count bigint, mean array<double>, scatter array<double>")
 
 
-def with_template(shapes: DataFrame, means: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Add each group's ``mean`` to its rows as ``template``. There are as many groups as series, so no broadcast."""
-    return shapes.join(means.selectExpr(*keys, *keep, "mean AS template").hint("merge"), list(keys))
+def with_template(shapes: DataFrame, means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add each series' ``mean`` to its beats as ``template``, along with the ``keep`` columns of ``means``."""
+    return salted_join(shapes, means.selectExpr(*SERIES, *keep, "mean AS template"), SERIES, "beat_idx")
 
 
 def with_distance(templated: DataFrame) -> DataFrame:

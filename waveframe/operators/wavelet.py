@@ -67,8 +67,8 @@ def denoise(signals: DataFrame) -> DataFrame:
     median of the finest band.
     """
     finest = _map_blocks(raw_chunks(signals), _finest_magnitudes, "magnitude array<double>", levels=1)
-    finest = materialize(finest.select(*SERIES, "n_samples", "magnitude"), "finest-band")
-    medians = exact_median(finest, [*SERIES, "n_samples"], "magnitude")
+    finest = materialize(finest.select(*SERIES, "n_samples", "start", "magnitude"), "finest-band")
+    medians = exact_median(finest, [*SERIES, "n_samples"], "start", "magnitude")
     threshold = F.col("median") / _NORMAL_MAD * F.sqrt(2 * F.log("n_samples"))
     chunks = raw_chunks(signals, medians.select(*SERIES, threshold.alias("threshold")))
     return _map_blocks(chunks, _denoise_block, _FILTERED_TYPES, LEVELS)

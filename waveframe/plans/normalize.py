@@ -13,6 +13,8 @@ are processed. What became of each series is in the folder's report; its ``statu
 ================  ==========================================================================
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +81,14 @@ def export_beat_tables(
 
     The report's statuses are ``no_beats``, ``failed_symbol_check`` and ``beats_only``.
     """
-    leads = _plan_leads(annotations, catalog.select(RECORD), lead_map)
-    tables = _beat_tables(annotations, width).join(leads.select(NAMED_SERIES), SERIES)
+    tables, leads = in_parallel(
+        partial(materialize, _beat_tables(annotations, width), "beat-tables"),
+        partial(materialize, _plan_leads(annotations, catalog.select(RECORD), lead_map), "leads"),
+    )
     status = first_that_applies({"no_beats": F.expr("n_beats = 0"), "failed_symbol_check": ~F.col("ok")}, "beats_only")
     with Store(annotations.sparkSession, output).commit("beat-tables", full=True) as draft:
         in_parallel(
-            lambda: write_beats_csv(tables, draft, width),
+            lambda: write_beats_csv(tables, leads, draft, width),
             lambda: draft.write(REPORT, leads.withColumn("status", status)),
         )
     return NormalizedOutput(annotations.sparkSession, output)
@@ -97,7 +101,7 @@ def normalize_beats(
 
     The beats are stored as Parquet, a row of arrays each; the result has one row per stored point.
     """
-    beats = select_records(retime_beats(drop_first_annotation(annotations), _checked(width)), catalog)
+    beats = retime_beats(drop_first_annotation(annotations), _checked(width))
     series = remove_baseline(signals, catalog.select(RECORD))
     segments = segment_beats(series, beats, ["beat_type", "start_time", "rr_interval"], longest_mark(annotations))
     with Store(signals.sparkSession, output).commit("normalize-beats", full=True) as draft:
@@ -120,11 +124,13 @@ def write_records(
         lambda: materialize(leads, "leads"),
     )
 
-    written = manifest.where("first_row = 0").select(NAMED_SERIES)
-    outcomes = {"no_beats": F.expr("n_beats = 0"), "too_short": F.expr("written IS NULL"), "signal_only": ~F.col("ok")}
-    report = leads.join(written.withColumn("written", F.lit(True)), NAMED_SERIES, "left")
-    report = report.withColumn("status", F.coalesce("problem", first_that_applies(outcomes, "complete")))
-    in_parallel(lambda: write_beats_csv(tables.join(written, SERIES), draft, width), lambda: draft.write(REPORT, report))
+    written = manifest.where("first_row = 0").selectExpr(*SERIES, "true AS written")
+    outcomes = {"no_beats": "n_beats = 0", "too_short": "written IS NULL", "signal_only": "NOT ok"}
+    status = F.coalesce("problem", first_that_applies(outcomes, "complete"))
+    in_parallel(
+        lambda: write_beats_csv(tables, leads.join(written, SERIES), draft, width),
+        lambda: draft.write(REPORT, leads.join(written, SERIES, "left").withColumn("status", status)),
+    )
 
 
 def write_text_records(

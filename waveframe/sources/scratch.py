@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waveframe.sources.filesystem import Folder
 
+# Computed values hardly repeat, so dictionaries only cost time. Spark reads thousands of rows at once, however long
+# their arrays, but never more than a row group; small groups thus bound a reader's memory.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(1 << 24), "parquet.page.size.row.check.min": "4"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -15,8 +19,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
-    # Measured values hardly repeat, so building dictionaries for them only costs time.
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,8 +60,9 @@ def read_complete_beats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _update_beats(batch: DataFrame, draft: Draft) -> None:
+    split = partial(_split_bundle, page_samples=tuning(batch).page_samples)
     with cached(batch):
-        new_runs = draft.write(RUNS, _pack_runs(batch.where("source = 'sample'")))
+        new_runs = draft.write(RUNS, map_rows(batch.where("source = 'sample'"), split, _RUN_TYPES, RECORD))
         new_marks = batch.where("source = 'mark'").select(_MARK)
         touched = new_runs.select(RECORD).union(new_marks.select(RECORD)).distinct()
         marks = draft.read(WAITING, among=touched).where("NOT complete").select(_MARK).union(new_marks)
@@ -92,15 +92,6 @@ def _check_coverage(marks: DataFrame, runs: DataFrame) -> DataFrame:
     return marks.join(covered, ["record_id", "ann_idx"], "left").selectExpr("*", f"covered <=> {length} AS complete")
 
 
-def _pack_runs(samples: DataFrame) -> DataFrame:
-    """Distinct samples as runs; being distinct, no more than a page of them can meet in a group."""
-    voltages = (F.expr(f"collect_list(coalesce({name}, double('NaN'))) AS {name}") for name in LEAD_COLUMNS.values())
-    pages = samples.groupBy("record_id", page_of(samples, "sample_idx").alias("page"))
-    gathered = pages.agg(F.collect_list("sample_idx").alias("sample_idx"), *voltages)
-    return map_rows(gathered, partial(_split_page, page_samples=tuning(samples).page_samples), _RUN_TYPES)
-
-
-def _split_page(sample_idx, voltage_lead1, voltage_lead2, *, page_samples):
-    order = np.argsort(sample_idx, kind="stable")
-    for run, rows in find_runs(sample_idx[order], page_samples):
-        yield *run, voltage_lead1[order[rows]], voltage_lead2[order[rows]]
+def _split_bundle(sample_idx, voltage_lead1, voltage_lead2, *, page_samples):
+    for run, rows in find_runs(sample_idx, page_samples):
+        yield *run, voltage_lead1[rows], voltage_lead2[rows]

@@ -8,7 +8,7 @@ from waveframe.functions.columns import floor_div, is_finite, lead_voltages
 from waveframe.model import LEAD_COLUMNS, SERIES
 from waveframe.operators.ordering import max_before, sum_before
 from waveframe.sources.versions import Draft, Store, Table
-from waveframe.streaming.arrivals import first_arrivals
+from waveframe.streaming.arrivals import explode_arrivals, first_arrivals
 from waveframe.streaming.sink import commit_batches
 
 # A dropout this many milliseconds or more after the one before starts a new episode.
@@ -22,8 +22,9 @@ EPISODES = Table("episodes", _SPAN_TYPES, SERIES)
 def start_lead_off_episodes(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each series' episodes current. A series' list is replaced as a whole, since a late dropout can unite two."""
     incomplete = is_finite("time_s") & ~F.least(*map(is_finite, LEAD_COLUMNS.values()))
-    rows = first_arrivals(signals.where(incomplete).select("record_id", "sample_idx", "time_s", *LEAD_COLUMNS.values()))
-    dropouts = rows.select("record_id", F.expr("floor(time_s * 1000 + 0.5D) AS ms"), lead_voltages()).where(~is_finite("voltage"))
+    rows = signals.where(incomplete).select("record_id", "sample_idx", "time_s", *LEAD_COLUMNS.values())
+    leads = explode_arrivals(first_arrivals(rows)).select("record_id", "time_s", lead_voltages())
+    dropouts = leads.where(~is_finite("voltage")).withColumn("ms", F.expr("floor(time_s * 1000 + 0.5D)"))
     spans = dropouts.selectExpr(*SERIES, "ms AS start_ms", "ms AS end_ms", "1L AS n_samples")
     return commit_batches(spans, folder, _update_episodes, every)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waveframe.functions.columns import is_beat
 from waveframe.model import RECORD
-from waveframe.operators.records import with_sample_rate
+from waveframe.operators.records import known_rates
 from waveframe.sources.versions import Store, Table
 from waveframe.streaming.sink import commit_batches
 
@@ -49,7 +49,7 @@ def start_heart_rate(annotations: DataFrame, catalog: DataFrame, folder: str, ev
     """Keep the heart rate and the longest beat of every sliding window current."""
     marks = annotations.where(is_beat() & F.col("r_idx").isNotNull()).dropDuplicates(["record_id", "ann_idx"])
     last_start = f"floor(r_idx / sample_rate_hz / {RATE_SLIDE_S}) * {RATE_SLIDE_S}"
-    beats = with_sample_rate(marks, catalog).selectExpr(
+    beats = marks.join(known_rates(catalog), RECORD).selectExpr(
         "record_id",
         "rr / sample_rate_hz AS length_s",
         f"explode(sequence({last_start} - {RATE_WINDOW_S - RATE_SLIDE_S}, {last_start}, {RATE_SLIDE_S})) AS window_start_s",

@@ -22,8 +22,12 @@ class Tuning:
     page_samples: int = 1 << 13
     # Rows per window partition when a long record is numbered or scanned in order.
     window_rows: int = 1 << 16
-    # Grid points that one task computes in one go, and so the most lines in one CSV file.
-    part_rows: int = 1 << 23
+    # Annotations or beats of one record that share a salt in a join.
+    salt_rows: int = 1 << 10
+    # The most lines that a series may have and still be written as one CSV file.
+    file_rows: int = 1 << 23
+    # Lines per file of a longer series, and the most grid points that a task computes from one row.
+    part_rows: int = 1 << 20
     # The most beat shapes that one task holds at a time.
     local_shapes: int = 1 << 16
     # Beat shapes per cell of the similarity search.
