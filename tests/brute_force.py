@@ -1,4 +1,4 @@
-"""Plain single-machine versions of the signal computations, written from their definitions and sharing no library code."""
+"""Plain single-machine versions of the signal computations, written from their definitions without library code."""
 
 import math
 import re
@@ -173,7 +173,8 @@ class Records:
         """The heartbeats as a table, and their evenly resampled voltages as a matrix with the same rows."""
         beats = self.heartbeats()
         matrix = np.array([np.interp(np.linspace(t[0], t[-1], width), t, v) for _, _, t, v in beats])
-        return pd.DataFrame([beat for beat, *_ in beats]), matrix
+        columns = ["record_id", "lead_no", "beat_idx", "beat_type"]
+        return pd.DataFrame([beat for beat, *_ in beats], columns=columns), matrix
 
     def resampled(self, series, width=WIDTH):
         for (record_id, lead_no), (_, t, v) in series.items():

@@ -21,7 +21,7 @@ def run_sql(query, data_dir):
 def assert_matches_sql(result, query, data_dir, tolerance=1e-8):
     """Rows, column order and types must all agree."""
     actual, expected = result.toArrow(), run_sql(query, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected, tolerance)
 
 
@@ -45,4 +45,4 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
     for name in set(actual.column_names) - set(exact):
         assert pc.is_null(actual[name]).equals(pc.is_null(expected[name])), f"{name}: nulls differ"
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-13, atol=tolerance, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-13, atol=tolerance, err_msg=name)

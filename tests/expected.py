@@ -23,7 +23,7 @@ def _windows(t):
 
 
 def _each_series(beats):
-    return beats.groupby(["record_id", "lead_no"]).indices.values() if len(beats) else []
+    return beats.groupby(["record_id", "lead_no"]).indices.values()
 
 
 def remove_baseline(data):
@@ -37,6 +37,11 @@ def wavelet_decompose(data):
             yield _series(key) | {"band": band, "coef_idx": np.arange(len(values)), "coefficient": values}
 
 
+def suppress_bands(data):
+    for band in wavelet_decompose(data):
+        yield band | {"coefficient": 0.0} if band["band"] in ("A8", "D8") else band
+
+
 def wavelet_reconstruct(data):
     for key, (_, _, v) in data.series.items():
         rebuilt = bf.rebuild(bf.decompose(v), len(v), ("A8", "D8", "D1"))
@@ -58,8 +63,9 @@ def wavelet_band_energy(data):
         bands = bf.decompose(v)
         total = sum(values @ values for values in bands.values())
         for band, values in bands.items():
-            share = values @ values / total if total >= 1e-12 else None
-            yield _series(key) | {"band": band, "n_coefs": len(values), "energy": values @ values, "energy_share": share}
+            energy = values @ values
+            share = energy / total if total >= 1e-12 else None
+            yield _series(key) | {"band": band, "n_coefs": len(values), "energy": energy, "energy_share": share}
 
 
 def wavelet_compress(data):
@@ -112,8 +118,8 @@ def resampling_error(data):
     for width in (64, 256, WIDTH):
         for key, grid, values in data.resampled(data.series, width):
             _, t, v = data.series[key]
-            error = np.interp(t, grid, values) - v
-            yield _series(key) | {"width": width, "n_samples": len(t), "rmse": rms(error), "max_error": np.abs(error).max()}
+            error = np.abs(np.interp(t, grid, values) - v)
+            yield _series(key) | {"width": width, "n_samples": len(t), "rmse": rms(error), "max_error": error.max()}
 
 
 def resample_beats(data):
@@ -122,10 +128,16 @@ def resample_beats(data):
         yield beat | {"point_idx": np.arange(WIDTH), "time_s": times, "voltage": np.interp(times, t, v)}
 
 
+def stretch_beats(data, series=None):
+    for beat, _, t, v in data.segments(data.series if series is None else series):
+        times, voltages = bf.stretch(t, WIDTH), bf.stretch(v, WIDTH)
+        yield beat | {"point_idx": np.arange(len(times)), "time_s": times, "voltage": voltages}
+
+
 def normalize_beats(data):
-    for beat, _, t, v in data.segments({key: series for key, series in data.filtered.items() if key[0] in data.catalog}):
-        points = {"point_idx": np.arange(max(len(t), WIDTH)), "time_s": bf.stretch(t, WIDTH), "voltage": bf.stretch(v, WIDTH)}
-        yield beat | points | {"start_time": data.start_time(beat["record_id"], beat["beat_idx"]), "rr_interval": WIDTH}
+    for beat in stretch_beats(data, data.filtered):
+        if beat["record_id"] in data.catalog:
+            yield beat | {"start_time": data.start_time(beat["record_id"], beat["beat_idx"]), "rr_interval": WIDTH}
 
 
 def beat_features(data):
@@ -147,7 +159,8 @@ def beat_features(data):
 def beat_templates(data):
     beats, shapes = data.shapes(WIDTH)
     for (record_id, lead_no, symbol), rows in beats.groupby(["record_id", "lead_no", "beat_type"]).indices.items():
-        points = {"point_idx": np.arange(WIDTH), "mean_voltage": shapes[rows].mean(0), "sd_voltage": shapes[rows].std(0)}
+        members = shapes[rows]
+        points = {"point_idx": np.arange(WIDTH), "mean_voltage": members.mean(0), "sd_voltage": members.std(0)}
         yield _series((record_id, lead_no)) | {"beat_type": symbol, "n_beats": len(rows)} | points
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from waveframe.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 3, 9)
+SHAPES = "record_id long, lead_no int, beat_idx long, beat_type string, shape array<double>"
 
 # Seconds from the R peak, width in seconds and height in millivolts of the P, Q, R, S and T waves.
 NORMAL_WAVES = [(-0.18, 0.022, 0.16), (-0.03, 0.008, -0.12), (0, 0.012, 1.2), (0.03, 0.009, -0.25), (0.26, 0.045, 0.35)]
@@ -65,6 +67,11 @@ def recording(record_id, symbols, rate=250, start=0.0, beat_s=0.8, jitter_s=0.06
     return samples, marks
 
 
+def combined(records):
+    """The sample rows and the annotation rows of several records."""
+    return [sum(rows, []) for rows in zip(*records)]
+
+
 def signal_text(samples):
     return "Time Voltage_Lead1 Voltage_Lead2\n" + "".join(f"{t:.3f} {a:.3f} {b:.3f}\n" for _, _, t, a, b in samples)
 
@@ -74,10 +81,7 @@ def annotation_text(marks):
 
 
 def write_awkward_records(folder):
-    samples, marks = [], []
-    for more_samples, more_marks in (_dirty_long_record(), _stuck_clock(), _dense_clock(), _scrambled(), *_small_records()):
-        samples += more_samples
-        marks += more_marks
+    samples, marks = combined([_dirty_long_record(), _stuck_clock(), _dense_clock(), _scrambled(), *_small_records()])
     random = np.random.default_rng(0)
     signal_files, annotation_files = _deliveries()
     rates = {1: 250, 2: 360, 3: None, 4: 0, -5: 128} | dict.fromkeys([6, 7, 8, 9, 10, 12, 13, *range(20, 28), 99], 250)
@@ -104,8 +108,9 @@ def _arrival(record_id, index):
 
 
 def _changed(row, **values):
-    names = ["record_id", "sample_idx", "time", "lead1", "lead2"] if len(row) == 5 else ["", "index", "r_idx", "rr", "text", "symbol"]
-    return tuple(values.get(name, value) for name, value in zip(names, row))
+    """A sample or annotation row with some values replaced."""
+    names = ["time", "lead1", "lead2"] if len(row) == 5 else ["r_idx", "rr", "duration", "symbol"]
+    return *row[:2], *(values.get(name, value) for name, value in zip(names, row[2:]))
 
 
 def _dirty_long_record():
@@ -118,7 +123,8 @@ def _dirty_long_record():
     faults |= {5000: {"lead1": None, "lead2": NAN}}
     samples = [_changed(row, **faults.get(row[1], {})) for row in samples if not 1500 <= row[1] < 1625]
     odd = {3: {"r_idx": None}, 5: {"rr": None}, 10: {"rr": 65535}, 12: {"rr": -7}, 16: {"symbol": "~"}, 19: {"rr": 0}}
-    odd |= {20: {"rr": 10**18}, 21: {"symbol": "r"}, 22: {"symbol": "E"}, 27: {"r_idx": -40}, 28: {"rr": 1}, 29: {"rr": 2}}
+    odd |= {20: {"rr": 10**18}, 21: {"symbol": "r"}, 22: {"symbol": "E"}}
+    odd |= {27: {"r_idx": -40}, 28: {"rr": 1}, 29: {"rr": 2}}
     marks = [_changed(row, **odd.get(row[1], {})) for row in marks if row[1] != 24]
     marks += [(1, 40, 3000, 1500, None, "/"), (1, 1000, 3100, 2114, "", "L"), (1, 1001, 10**7, 200, "x", "N")]
     return samples + samples[::97], marks + marks[::5]
@@ -150,8 +156,10 @@ def _small_records():
     yield [_changed(row, lead1=None) for row in samples], steady
     yield [(6, 0, 2.0, 1.5, -1.0)], marks(6, (0, 1, "N"), (-1, 5, "N"))
     yield [(7, 0, 0.0, 1.0, 2.0), (7, 9, 9.0, 3.0, None)], marks(7, (0, 1, None), (None, 1, "N"), *[(-1, 10, "N")] * 11)
-    yield [(8, i, float(i), 0.7, 0.0) for i in range(21)], marks(8, (0, 4, "N"), (4, 8, "N"), (12, 8, "N "), (13, 3, "Ｎ"))
-    yield [], marks(9, (0, 250, "N"), (250, 250, "N"), (500, 9, ""), (509, 9, None), (530, 9, "v"), (None, 9, "V"), (9, 9, "V"))
+    flat = [(8, i, float(i), 0.7, 0.0) for i in range(21)]
+    yield flat, marks(8, (0, 4, "N"), (4, 8, "N"), (12, 8, "N "), (13, 3, "Ｎ"))
+    not_beats = [(500, 9, ""), (509, 9, None), (530, 9, "v")]
+    yield [], marks(9, (0, 250, "N"), (250, 250, "N"), *not_beats, (None, 9, "V"), (9, 9, "V"))
     yield [(10, i, i / 250, i % 3 / 2, -0.0) for i in range(9)], []
     yield recording(11, "NVN")
     yield [(12, i, None, 1.0, 1.0) for i in range(3)], marks(12, (0, 1, "N"), (0, 2, "N"))
@@ -159,14 +167,15 @@ def _small_records():
 
 
 def _probes():
-    times = [None, NAN, INF, -1e300, -3.001, -3.0, -2.998, -0.002, 0.0, 0.0005, 1.999, 2.0, 2.0, 3.2, 7.0, 200.0, 400.0, 400.1]
-    return [(record_id, lead_no, time) for record_id in (1, 3, 4, -5, 6, 7, 9) for lead_no in (1, 2, 3) for time in times]
+    times = [None, NAN, INF, -1e300, -3.001, 400.1]
+    times += [-3.0, -2.998, -0.002, 0.0, 0.0005, 1.999, 2.0, 2.0, 3.2, 7.0, 200.0, 400.0]
+    return product([1, 3, 4, -5, 6, 7, 9], [1, 2, 3], times)
 
 
 _REQUESTS = [
-    *[(1, 0.25, 1.3, 5), (1, -4.0, 401.0, 20_000), (1, 9.0, 1.0, 33), (1, 2.0, 2.0, 3), (1, 1.0, 5.0, 1), (6, 2.0, 3.0, 2)],
+    *[(1, 0.25, 1.3, 5), (1, -4.0, 401.0, 20_000), (1, 9.0, 1.0, 33), (1, 2.0, 2.0, 3), (1, 1.0, 5.0, 1)],
     *[(1, 1.0, 2.0, 0), (1, 1.0, 2.0, -1), (1, 1.0, 2.0, None), (1, None, 2.0, 4), (1, 1.0, NAN, 4), (1, -INF, 2.0, 4)],
-    *[(9, 0.0, 1.0, 4), (3, 0.0, 0.002, 40), (7, 0.0, 9.0, 4)],
+    *[(6, 2.0, 3.0, 2), (9, 0.0, 1.0, 4), (3, 0.0, 0.002, 40), (7, 0.0, 9.0, 4)],
 ]
 
 
@@ -182,6 +191,7 @@ def _deliveries():
         "BeatType R_TimeIndex Channel RR_interval BeatDuration\n"
         '" +3 0 -2 0:00.8\nN NaN 0 212.5 NaN\nN 1234567890123456789 0 007 é\nNaN ٣ 0\nＮ 5 0 1e2 1 more\n'
     )
+    corrected_marks = annotation_text(recording(-5, "NNNNVNNN", rate=128)[1][:7])
     signal_files = [
         *[(20, 0, good_signal[:300]), (20, 1, good_signal), (21, 0, good_signal), (21, 0, messy_signal), (22, 2, "")],
         *[(22, 1, good_signal), (23, 0, good_signal), (25, 0, signal_text(samples[:1])), (26, 2, good_signal)],
@@ -191,9 +201,10 @@ def _deliveries():
     annotation_files = [
         *[(20, 2, good_marks), (21, 1, messy_marks), (22, 0, good_marks), (24, 0, good_marks), (25, 0, good_marks)],
         *[(26, 0, annotation_text(marks[:1])), (27, 0, good_marks), (28, 2, good_marks), (8, 1, good_marks)],
-        *[(2, 0, messy_marks), (-5, 1, annotation_text(recording(-5, "NNNNVNNN", rate=128)[1][:7])), (6, 0, "BeatType\nN")],
-    ]
-    return [
-        [(100 + number, record_id, MIDNIGHT + timedelta(days=day), text) for number, (record_id, day, text) in enumerate(files)]
-        for files in (signal_files, annotation_files)
+        *[(2, 0, messy_marks), (-5, 1, corrected_marks), (6, 0, "BeatType\nN")],
     ]
+    return _numbered(signal_files), _numbered(annotation_files)
+
+
+def _numbered(files):
+    return [(100 + n, record_id, MIDNIGHT + timedelta(day), text) for n, (record_id, day, text) in enumerate(files)]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from waveframe.analysis.overview import simplify_series
 from waveframe.queries import beats, records, signals
 
 
@@ -25,7 +26,8 @@ def assert_near_percentile(values, estimate, percent, slack):
 
 def test_voltage_quantiles(spark, data):
     found = signals.approx_voltage_quantiles(spark, data.path).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, pct) for key in data.filtered for pct in (1, 5, 25, 50, 75, 95, 99))
+    percents = (1, 5, 25, 50, 75, 95, 99)
+    assert sorted(row[:3] for row in found) == sorted((*key, pct) for key in data.filtered for pct in percents)
     for row in found:
         voltages = data.filtered[row.record_id, row.lead_no][2]
         assert row.n_samples == len(voltages)
@@ -67,6 +69,13 @@ def test_simplified_series_are_close_and_small(spark, data):
     for key, (idx, t, v) in data.series.items():
         chosen = np.isin(idx, kept[key]["sample_idx"])
         assert chosen[0] and chosen[-1]
-        assert kept[key]["time_s"].tolist() == t[chosen].tolist() and kept[key]["voltage"].tolist() == v[chosen].tolist()
+        assert kept[key]["time_s"].tolist() == t[chosen].tolist()
+        assert kept[key]["voltage"].tolist() == v[chosen].tolist()
         assert np.abs(np.interp(t, t[chosen], v[chosen]) - v).max() <= 0.05 + 1e-8
     assert len(found) <= 1.5 * sum(brute_force.split_count(t, v, 0.05) for _, t, v in data.series.values())
+
+
+@pytest.mark.parametrize(("voltage", "most"), [("id / 1000", 2), ("double(abs(id % 20 - 10))", 1.05 * 6000)])
+def test_lines_and_strictly_periodic_signals_keep_little_more_than_their_corners(spark, voltage, most):
+    columns = ["1L AS record_id", "id AS sample_idx", "id / 250 AS time_s", "double(NULL) AS voltage_lead2"]
+    assert 2 <= simplify_series(spark.range(60_000).selectExpr(*columns, f"{voltage} AS voltage_lead1")).count() <= most

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
 from tests.conftest import configured
-from tests.made_up import MIDNIGHT, annotation_text, frame, recording, signal_text, write_tables
+from tests.made_up import INF, MIDNIGHT, SHAPES, annotation_text, combined, frame, recording, signal_text, write_tables
 from waveframe.__main__ import main
 from waveframe.analysis import robust, validation
 from waveframe.plans import incremental, normalize
@@ -20,7 +20,7 @@ WIDTH = 50
 
 def tables(spark, records):
     """The job's four inputs for records given by their beat symbols. Only lead 1 of record 1 has a name."""
-    samples, marks = (sum(rows, []) for rows in zip(*(recording(*record, rate=50) for record in records.items())))
+    samples, marks = combined(recording(*record, rate=50) for record in records.items())
     catalog = frame(spark, "record_catalog", [(record_id, None, 50, MIDNIGHT) for record_id in records])
     lead_map = frame(spark, "lead_map", [(1, 1, "MLII", 0)])
     return frame(spark, "signals", samples), frame(spark, "annotations", marks), catalog, lead_map
@@ -92,8 +92,8 @@ def test_a_resumed_run_equals_an_uninterrupted_one_and_redoes_nothing(spark, tmp
 
 
 def test_renormalizing_replaces_only_the_changed_records(spark, tmp_path):
-    before = current_files(normalize.normalize_records(*tables(spark, {1: "NN", 2: "NN", 3: "N~"}), str(tmp_path), WIDTH))
-    untouched = on_disk(tmp_path)
+    first = normalize.normalize_records(*tables(spark, {1: "NN", 2: "NN", 3: "N~"}), str(tmp_path), WIDTH)
+    before, untouched = current_files(first), on_disk(tmp_path)
     signals, annotations, catalog, lead_map = tables(spark, {1: "VVVV", 2: "N~", 3: "NN"})
     changed = spark.createDataFrame([(2,), (3,), (3,), (99,)], "record_id long")
     output = incremental.renormalize_records(signals, annotations, changed, catalog, lead_map, str(tmp_path), WIDTH)
@@ -117,13 +117,14 @@ def test_a_task_that_dies_while_writing_leaves_no_file_and_its_retry_succeeds(sp
 
 def test_a_merge_reports_unused_files_and_can_be_repeated(spark, tmp_path):
     header, later = "Time Voltage_Lead1 Voltage_Lead2\n", MIDNIGHT.replace(hour=1)
-    old = (1, 1, MIDNIGHT, header + "7 7 7")
-    files = frame(spark, "signal_files", [old, (2, 1, later, header + "5 5 5"), (3, 2, later, "x"), (4, 3, later, header)])
+    old, new = (1, 1, MIDNIGHT, header + "7 7 7"), (2, 1, later, header + "5 5 5")
+    files = frame(spark, "signal_files", [old, new, (3, 2, later, "x"), (4, 3, later, header)])
     stored = StoredRecords.signals(spark, tmp_path)
     stored.load(frame(spark, "signals", [(1, 0, 0.0, 0.0, 0.0), (1, 1, 1.0, 0.0, 0.0), *[(2, 0, 2.0, 2.0, None)] * 2]))
     merged = stored.merge(files)
     assert [row.file_id for row in merged.applied.collect()] == [2]
-    assert {row.file_id: row.reason for row in merged.rejected.collect()} == {1: "superseded", 3: "bad_header", 4: "no_rows"}
+    reasons = {row.file_id: row.reason for row in merged.rejected.collect()}
+    assert reasons == {1: "superseded", 3: "bad_header", 4: "no_rows"}
 
     assert stored.merge(files).applied.isEmpty()
     assert stored.merge(frame(spark, "signal_files", [old])).applied.isEmpty()
@@ -132,17 +133,20 @@ def test_a_merge_reports_unused_files_and_can_be_repeated(spark, tmp_path):
 
 
 def test_faulty_samples_are_quarantined_with_all_their_reasons(spark, tmp_path):
-    rows = [(1, 0, 1.0, 0.0, 0.0), (1, 1, None, 0.0, 0.0), *[(1, 2, 1.0, None, float("inf"))] * 2, (1, 3, 2.0, 0.0, 0.0)]
+    rows = [(1, 0, 1.0, 0.0, 0.0), (1, 1, None, 0.0, 0.0), *[(1, 2, 1.0, None, INF)] * 2, (1, 3, 2.0, 0.0, 0.0)]
     validation.validate_signals(frame(spark, "signals", rows), str(tmp_path))
-    quarantined = Store(spark, tmp_path).read(validation.QUARANTINE).select("sample_idx", "voltage_lead2", "reasons").collect()
-    assert sorted(map(tuple, quarantined)) == [(1, 0.0, ["bad_time"]), (2, float("inf"), ["bad_lead1", "bad_lead2", "time_not_rising"])]
+    quarantined = Store(spark, tmp_path).read(validation.QUARANTINE).collect()
+    assert sorted((row.sample_idx, row.voltage_lead2, row.reasons) for row in quarantined) == [
+        (1, 0.0, ["bad_time"]),
+        (2, INF, ["bad_lead1", "bad_lead2", "time_not_rising"]),
+    ]
 
 
 @pytest.mark.parametrize("local_shapes", [2, 100])
 def test_outliers_fall_pass_by_pass_and_the_final_template_is_published(spark, tmp_path, local_shapes):
     heights = [-1.0, 1.0] * 6 + [20.0, 1000.0]
     rows = [(1, 1, beat_idx, "N", [height, 5.0]) for beat_idx, height in enumerate(heights)]
-    shapes = spark.createDataFrame(rows, "record_id long, lead_no int, beat_idx long, beat_type string, shape array<double>")
+    shapes = spark.createDataFrame(rows, SHAPES)
     with configured(spark, {"spark.waveframe.local_shapes": local_shapes}):
         found = robust.robust_beat_templates(shapes, str(tmp_path)).orderBy("beat_idx").collect()
     assert [row.dropped_round for row in found] == [None] * 12 + [2, 1]

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 
 from tests.conftest import configured
-from tests.made_up import frame, recording
+from tests.made_up import SHAPES, frame, recording
 from waveframe.learning import classify, neighbours, states
 from waveframe.learning import shapes as unsupervised
 from waveframe.learning.folds import cross_fit
@@ -18,7 +18,7 @@ from waveframe.sources.tables import read_table, read_tables
 from waveframe.sources.versions import Store
 
 BEAT = ["record_id", "lead_no", "beat_idx"]
-SHAPES = "record_id long, lead_no int, beat_idx long, beat_type string, shape array<double>"
+MATCH_SIDES = [("record_id", "beat_idx"), ("match_record_id", "match_beat_idx")]
 
 
 @pytest.fixture(scope="module")
@@ -90,9 +90,6 @@ def check_matches(result, data):
     assert (found["distance"] <= fifth[own] + 1e-6).mean() >= 0.93
 
 
-MATCH_SIDES = [("record_id", "beat_idx"), ("match_record_id", "match_beat_idx")]
-
-
 @pytest.mark.parametrize(
     ("query", "check"),
     [
@@ -123,8 +120,9 @@ def test_the_search_keeps_its_recall_with_many_cells(spark, shapes, hospital):
 def test_floods_of_identical_shapes_and_scarce_candidates(spark, tiny_units):
     flat = [(record_id, 1, beat_idx, "N", [0.0, 0.0]) for record_id in (1, 2) for beat_idx in range(40)]
     scarce = [(1, 2, beat_idx, "N", [float(beat_idx), 0.0]) for beat_idx in range(30)] + [(2, 2, 0, "N", [-99.0, 0.0])]
-    found = neighbours.similar_beats(spark.createDataFrame(flat + scarce, SHAPES)).groupBy("record_id", "lead_no").count()
-    assert sorted(map(tuple, found.collect())) == [(1, 1, 200), (1, 2, 30), (2, 1, 200), (2, 2, 5)]
+    found = neighbours.similar_beats(spark.createDataFrame(flat + scarce, SHAPES))
+    counts = found.groupBy("record_id", "lead_no").count().collect()
+    assert sorted(map(tuple, counts)) == [(1, 1, 200), (1, 2, 30), (2, 1, 200), (2, 2, 5)]
 
 
 def test_beats_of_unseen_records_are_classified_well(spark, shapes, hospital, tmp_path):
@@ -145,8 +143,8 @@ def test_beats_of_unseen_records_are_classified_well(spark, shapes, hospital, tm
 
 
 def test_every_awkward_beat_with_a_class_is_classified(spark, awkward):
-    beats = awkward.shapes()[0].itertuples()
-    expected = {(b.record_id, b.beat_idx, b.record_id % 3, awkward.classes[b.beat_type]) for b in beats if b.beat_type in awkward.classes}
+    beats = (beat for beat in awkward.shapes()[0].itertuples() if beat.beat_type in awkward.classes)
+    expected = {(b.record_id, b.beat_idx, b.record_id % 3, awkward.classes[b.beat_type]) for b in beats}
     found = learned.classify_beats(spark, awkward.path).collect()
     assert sorted(row[:4] for row in found) == sorted(expected)
     assert {row.predicted_class for row in found} <= set(awkward.classes.values())
@@ -161,10 +159,12 @@ def test_leads_of_unseen_records_are_named_well(spark, shapes, hospital):
 
 
 def test_a_fold_is_never_predicted_from_its_own_labels(spark):
-    examples = [(0, "own", [1.0]), (3, "own", [2.0]), (-2, None, [1.0]), (2, None, [5.0])]
-    predicted, models = cross_fit(spark.createDataFrame(examples, "record_id long, name string, inputs array<double>"), "name", "guess", 0.1)
+    rows = [(0, "own", [1.0]), (3, "own", [2.0]), (-2, None, [1.0]), (2, None, [5.0])]
+    examples = spark.createDataFrame(rows, "record_id long, name string, inputs array<double>")
+    predicted, models = cross_fit(examples, "name", "guess", penalty=0.1)
+    guesses = {row.record_id: (row.fold, row.guess) for row in predicted.collect()}
     assert sorted(models) == [1, 2]
-    assert {row.record_id: (row.fold, row.guess) for row in predicted.collect()} == {0: (0, None), 3: (0, None), -2: (1, "own"), 2: (2, "own")}
+    assert guesses == {0: (0, None), 3: (0, None), -2: (1, "own"), 2: (2, "own")}
 
 
 def test_rhythm_states_follow_changes_of_rate_and_recur(spark):
@@ -175,7 +175,8 @@ def test_rhythm_states_follow_changes_of_rate_and_recur(spark):
         marks += [(1, len(marks) + i, offset + r_idx, *rest) for i, (_, _, r_idx, *rest) in enumerate(more_marks[1:])]
     tables = frame(spark, "signals", samples), frame(spark, "annotations", marks), frame(spark, "record_catalog", [])
     found = states.segment_rhythm_states(*tables, states=2).orderBy("segment_idx").collect()
-    assert [(row.state, row.first_beat_idx, row.last_beat_idx) for row in found] == [(0, 0, 15), (1, 16, 31), (0, 32, 47)]
+    stretches = [(row.state, row.first_beat_idx, row.last_beat_idx) for row in found]
+    assert stretches == [(0, 0, 15), (1, 16, 31), (0, 32, 47)]
     assert [row.heart_rate_bpm for row in found] == pytest.approx([50, 120, 50])
 
 

@@ -19,7 +19,9 @@ def rows(spark):
     random = np.random.default_rng(1)
     indexes = {1: range(-20, 60), 2: [-(2**63), -9, 0, 7, 8, 900, 2**63 - 1], 3: [5], None: range(0, 90, 3)}
     made = [
-        (key, index, None if 8 <= index < 30 else int(random.integers(-9, 9))) for key in indexes for index in indexes[key]
+        (key, index, None if 8 <= index < 30 else int(random.integers(-9, 9)))
+        for key in indexes
+        for index in indexes[key]
     ]
     return spark.createDataFrame(made, "key int, idx long, value long")
 

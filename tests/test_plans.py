@@ -20,7 +20,9 @@ def executed_plan(df, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["remove_baseline", "resample_record", "resample_beats", "resample_excerpts", "reconstruct_missing_lead"])
+@pytest.mark.parametrize(
+    "name", ["remove_baseline", "resample_record", "resample_beats", "resample_excerpts", "reconstruct_missing_lead"]
+)
 def test_the_samples_are_scanned_once_and_only_joined_on_keys(spark, ward, capsys, name):
     plan = executed_plan(all_queries()[name](spark, ward.path), capsys)
     assert sum("FileScan" in line and "voltage_lead1" in line for line in plan.splitlines()) == 1

@@ -58,7 +58,7 @@ def test_a_running_query_stores_samples_once_and_quarantines_the_unusable(spark,
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_crash_just_before_or_after_publishing_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, published):
+def test_a_crash_around_publishing_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, published):
     job, touch = Job(spark, tmp_path, ingest.start_ingest, "signals"), Folder.touch
 
     def crash(folder, name):
@@ -74,7 +74,8 @@ def test_a_crash_just_before_or_after_publishing_neither_loses_nor_doubles_rows(
 
 
 def test_a_late_opener_makes_the_dropped_mark_count(spark, tmp_path):
-    job, columns = Job(spark, tmp_path, rhythm.start_beat_audit, "annotations"), ["dropped_ann_idx", "n_beats", "n_valid", "ok"]
+    job = Job(spark, tmp_path, rhythm.start_beat_audit, "annotations")
+    columns = ["dropped_ann_idx", "n_beats", "n_valid", "ok"]
     job.run(annotations=[(1, 1, 0, 1, "", "+"), (1, 2, 0, 1, "", "N")])
     assert job.read(rhythm.read_beat_audit, *columns) == [(1, 1, 1, True)]
     job.run(annotations=[(1, 0, 0, 1, "", "N"), (1, 2, 0, 1, "", "N")])
@@ -82,7 +83,8 @@ def test_a_late_opener_makes_the_dropped_mark_count(spark, tmp_path):
 
 
 def test_a_late_dropout_unites_two_episodes(spark, tmp_path):
-    job, columns = Job(spark, tmp_path, episodes.start_lead_off_episodes, "signals"), ["start_ms", "end_ms", "n_samples"]
+    job = Job(spark, tmp_path, episodes.start_lead_off_episodes, "signals")
+    columns = ["start_ms", "end_ms", "n_samples"]
     job.run(signals=[(1, i, time, None, 1.0) for i, time in enumerate([0.0, 3.0, 5.0])])
     assert job.read(episodes.read_lead_off_episodes, *columns) == [(0, 0, 1), (3000, 3000, 1), (5000, 5000, 1)]
     job.run(signals=[(1, 9, 1.5, None, 1.0)])
@@ -110,8 +112,8 @@ def test_samples_arriving_in_order_rewrite_only_the_end_of_the_series(spark, tin
 
 
 def test_a_file_waits_for_its_counterpart_and_only_later_ones_replace_the_output(spark, tmp_path):
-    static = {"catalog": frame(spark, "record_catalog", [(1, None, 50, MIDNIGHT)]), "lead_map": frame(spark, "lead_map", [])}
-    start = partial(deliveries.start_normalize_deliveries, width=10, **static)
+    catalog, lead_map = frame(spark, "record_catalog", [(1, None, 50, MIDNIGHT)]), frame(spark, "lead_map", [])
+    start = partial(deliveries.start_normalize_deliveries, catalog=catalog, lead_map=lead_map, width=10)
     job = Job(spark, tmp_path, start, "signal_files", "annotation_files")
     rows, marks = recording(1, "NNN", rate=50)
 

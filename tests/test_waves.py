@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.made_up import NORMAL_WAVES, frame, recording
+from tests.made_up import NORMAL_WAVES, combined, frame, recording
 from waveframe.analysis.waves import delineate_waves
 from waveframe.queries import beats
 
@@ -15,7 +15,7 @@ RATES = {1: 128, 2: 250, 3: 360}
 def found(spark):
     """The marks of upright and inverted leads at three sample rates, in seconds from each beat's R peak."""
     records = [recording(record_id, "NNNNVNNNNVNNN", rate=rate, beat_s=0.9) for record_id, rate in RATES.items()]
-    samples, marks = (sum(rows, []) for rows in zip(*records))
+    samples, marks = combined(records)
     result = delineate_waves(frame(spark, "signals", samples), frame(spark, "annotations", marks)).toPandas()
     peak_times = {(record_id, ann_idx - 1): r_idx / RATES[record_id] for record_id, ann_idx, r_idx, *_ in marks}
     result[POINTS] -= np.array([[peak_times[key]] for key in zip(result["record_id"], result["beat_idx"])])
@@ -28,7 +28,8 @@ def test_every_beat_of_both_leads_has_a_row(found):
 
 def test_the_waves_of_normal_beats_are_found_where_they_were_put(found):
     (p, p_width, _), (q, q_width, _), _, (s, s_width, _), (t, t_width, _) = NORMAL_WAVES
-    truth = [p - 2.5 * p_width, p, p + 2.5 * p_width, q - 2 * q_width, 0, s + 2 * s_width, t - 2.5 * t_width, t, t + 2.5 * t_width]
+    truth = [p - 2.5 * p_width, p, p + 2.5 * p_width, q - 2 * q_width, 0, s + 2 * s_width]
+    truth += [t - 2.5 * t_width, t, t + 2.5 * t_width]
     errors = (found[found["beat_type"] == "N"][POINTS] - truth).abs().fillna(np.inf)
     assert (errors.quantile(0.9, interpolation="higher") <= 0.03).all()
 

@@ -26,7 +26,8 @@ def annotations(spark):
 
 
 def annotated(spark, symbol):
-    return frame(spark, "annotations", [(100, 0, 0, 1, "0.0", "+"), (100, 1, 1, 3, "0.5", symbol), (100, 2, 4, 2, "2.0", "V")])
+    made = [(100, 0, 0, 1, "0.0", "+"), (100, 1, 1, 3, "0.5", symbol), (100, 2, 4, 2, "2.0", "V")]
+    return frame(spark, "annotations", made)
 
 
 def rows(df, *columns):
@@ -103,7 +104,8 @@ def test_beats_are_cut_and_stretched(signals, annotations):
 )
 def test_midpoints_are_inserted_from_the_left(spark, beat, width, stretched):
     samples = [float(value) for value in beat]
-    schema = "start long, n_samples long, next_time double, next_voltage double, time_s array<double>, voltage array<double>"
+    layout = "start long, n_samples long, next_time double, next_voltage double"
+    schema = f"{layout}, time_s array<double>, voltage array<double>"
     segment = spark.createDataFrame([(0, len(beat), None, None, samples, samples)], schema)
     assert rows(beats.stretch_beats(segment, width), "time_s", "voltage") == [(stretched, stretched)]
 

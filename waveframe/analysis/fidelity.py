@@ -18,11 +18,15 @@ TRIAL_WIDTHS = (64, 256, BEAT_WIDTH)
 
 def locate_beats_on_grid(signals: DataFrame, annotations: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Each annotation's true ``grid_position`` in the resampled series, and how far its nominal start is from it."""
-    beats = retime_beats(drop_first_annotation(annotations), width).select("record_id", "beat_idx", "r_idx", "start_time")
+    beats = retime_beats(drop_first_annotation(annotations), width)
     series = pack_series(signals, count_beats(annotations)).where("n_samples > 1")
     position = f"{width} * n_beats * (time_s - t_start) / (t_end - t_start)"
     return time_marks(series, beats, keep=["n_beats", "t_start", "t_end"]).selectExpr(
-        *BEAT, "time_s AS peak_time_s", f"{position} AS grid_position", "start_time", f"start_time - {position} AS misalignment"
+        *BEAT,
+        "time_s AS peak_time_s",
+        f"{position} AS grid_position",
+        "start_time",
+        f"start_time - {position} AS misalignment",
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waveframe.analysis.quality import MIN_SPREAD_MV
@@ -42,7 +42,7 @@ def beat_features(signals: DataFrame, annotations: DataFrame) -> DataFrame:
         F.max("steepest").alias("max_slope"),
     )
 
-    def ratio(window):
+    def ratio(window: WindowSpec) -> dict[str, Column]:
         return {"rr_ratio": F.col("rr") / F.avg("rr").over(window.rowsBetween(-RECENT_BEATS, -1))}
 
     return look_back(measured, SERIES, "beat_idx", RECENT_BEATS, ratio).drop("rr")
@@ -67,7 +67,8 @@ def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int =
     usual = means.withColumn("place", F.row_number().over(commonest_first)).where("place = 1")
     usual = usual.selectExpr(*SERIES, "beat_type AS template_type", "mean AS template")
     shapes = beat_shapes(salted_join(beats, usual, SERIES, "beat_idx"), width, carry=["template"])
-    return map_matrices(shapes, _compare, "rms_distance double, correlation double", [*BEAT, "beat_type", "template_type"])
+    returns = "rms_distance double, correlation double"
+    return map_matrices(shapes, _compare, returns, [*BEAT, "beat_type", "template_type"])
 
 
 def warp_beats_to_template(signals: DataFrame, annotations: DataFrame, band: int = WARP_BAND) -> DataFrame:

@@ -18,6 +18,11 @@ ZOOM_DOUBLINGS = (0, 3, 6, 9)
 
 TOLERANCE_MV = 0.05
 
+# On a strictly periodic signal the farthest sample is always next to a line's end, which would take quadratic time.
+# After this many passes, lines of more than this many samples are therefore halved instead.
+_PATIENT_PASSES = 64
+_LONG_LINE = 512
+
 
 def waveform_overview(signals: DataFrame, doublings: Sequence[int] = ZOOM_DOUBLINGS) -> DataFrame:
     """The extremes and end values of each series per bucket at every zoom level; coarser ones roll up the finest."""
@@ -52,26 +57,34 @@ def simplify_series(signals: DataFrame, tolerance: float = TOLERANCE_MV) -> Data
     This is the Douglas-Peucker method on vertical distance, applied to each block; a border costs two samples.
     """
     kernel = partial(_simplify, tolerance=tolerance)
-    return explode_samples(map_blocks(raw_chunks(signals), tuning(signals).block_samples, 0, kernel, SAMPLE_TYPES), SERIES)
+    kept = map_blocks(raw_chunks(signals), tuning(signals).block_samples, 0, kernel, SAMPLE_TYPES)
+    return explode_samples(kept, SERIES)
 
 
 def _simplify(sample_idx, time_s, voltage, *, tolerance):
+    """Each pass splits all lines that are still too far off, from sample ``left`` to sample ``right``, at once."""
     kept = np.zeros(len(time_s), bool)
     kept[[0, -1]] = True
-    left, right = np.array([0]), np.array([len(time_s) - 1])
-    # Each pass splits all unsettled lines at once, at their farthest sample.
+    left, right, passes = np.array([0]), np.array([len(time_s) - 1]), 0
     while (unsettled := right - left > 1).any():
-        left, right = left[unsettled], right[unsettled]
-        counts = right - left - 1
-        offsets = np.cumsum(counts) - counts
-        inner = np.arange(counts.sum()) + np.repeat(left + 1 - offsets, counts)
-        slope = (voltage[right] - voltage[left]) / (time_s[right] - time_s[left])
-        rise = np.repeat(slope, counts) * (time_s[inner] - np.repeat(time_s[left], counts))
-        error = np.nan_to_num(np.abs(voltage[inner] - np.repeat(voltage[left], counts) - rise), nan=np.inf)
-        worst = np.maximum.reduceat(error, offsets)
-        farthest = np.flatnonzero(error == np.repeat(worst, counts))
-        too_far = worst > tolerance
-        splits = inner[farthest[farthest.searchsorted(offsets[too_far])]]
-        kept[splits] = True
-        left, right = np.append(left[too_far], splits), np.append(splits, right[too_far])
+        left, right, passes = left[unsettled], right[unsettled], passes + 1
+        splits, errors = _farthest_samples(time_s, voltage, left, right)
+        if passes > _PATIENT_PASSES:
+            splits = np.where(right - left > _LONG_LINE, (left + right) // 2, splits)
+        too_far = errors > tolerance
+        kept[splits[too_far]] = True
+        left, right = np.append(left[too_far], splits[too_far]), np.append(splits[too_far], right[too_far])
     yield sample_idx[kept], time_s[kept], voltage[kept]
+
+
+def _farthest_samples(time_s, voltage, left, right):
+    """For each line, the sample between its ends that is farthest from it, and how far."""
+    counts = right - left - 1
+    offsets = np.cumsum(counts) - counts
+    inner = np.arange(counts.sum()) + np.repeat(left + 1 - offsets, counts)
+    slope = (voltage[right] - voltage[left]) / (time_s[right] - time_s[left])
+    rise = np.repeat(slope, counts) * (time_s[inner] - np.repeat(time_s[left], counts))
+    errors = np.fmin(np.abs(voltage[inner] - np.repeat(voltage[left], counts) - rise), np.inf)
+    worst = np.maximum.reduceat(errors, offsets)
+    farthest = np.flatnonzero(errors == np.repeat(worst, counts))
+    return inner[farthest[farthest.searchsorted(offsets)]], worst

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waveframe.functions.arrow import map_rows, run_bounds
 from waveframe.model import SERIES
 from waveframe.operators.annotations import distinct_annotations, filter_beats
-from waveframe.operators.ordering import look_back
+from waveframe.operators.ordering import with_previous
 from waveframe.operators.positions import time_marks
 from waveframe.operators.series import clean_chunks, explode_samples
 from waveframe.operators.wavelet import remove_baseline
@@ -28,9 +28,10 @@ _CONTENDER_TYPES = (
 
 
 def find_peaks(series: DataFrame, min_size: float = MIN_PEAK_MV, radius_s: float = REFRACTORY_S) -> DataFrame:
-    """The samples of at least ``min_size``, of either sign, that are the largest within ``radius_s``; ties go to the earlier.
+    """The samples of at least ``min_size``, of either sign, that are the largest within ``radius_s``.
 
-    Each chunk settles its own contests. Its winners then only have to face the strong samples near other chunks' edges.
+    Ties go to the earlier sample. Each chunk settles its own contests; its winners then only have to face the strong
+    samples near the edges of other chunks.
     """
     kernel = partial(_contenders, min_size=min_size, radius=radius_s)
     contenders = materialize(explode_samples(map_rows(series, kernel, _CONTENDER_TYPES, SERIES), SERIES), "contenders")
@@ -48,7 +49,7 @@ def find_peaks(series: DataFrame, min_size: float = MIN_PEAK_MV, radius_s: float
 def detect_r_peaks(signals: DataFrame) -> DataFrame:
     """The peaks of every drift-free series, with ``rr``: the positions from each to the next."""
     peaks = find_peaks(remove_baseline(signals)).withColumn("from_end", -F.col("series_idx"))
-    with_next = look_back(peaks, SERIES, "from_end", 1, lambda window: {"next_idx": F.lag("sample_idx").over(window)})
+    with_next = with_previous(peaks, SERIES, "from_end", "sample_idx", "next_idx")
     return with_next.selectExpr(*SERIES, "sample_idx", "time_s", "voltage", "next_idx - sample_idx AS rr")
 
 
@@ -84,15 +85,22 @@ def _contenders(start, sample_idx, time_s, voltage, next_time, *, min_size, radi
     strong = np.flatnonzero(np.abs(voltage) >= min_size)
     if not len(strong):
         return
-    times = time_s[strong]
-    by_strength = np.argsort(-np.abs(voltage[strong]), kind="stable")
-    rank = np.argsort(by_strength)
-    # Only the best sample of each short stretch can win, so only those are compared with their whole surroundings.
-    best = by_strength[np.minimum.reduceat(rank, run_bounds(np.floor(times / (radius / 2)))[:-1])]
-    surroundings = np.column_stack((times.searchsorted(times[best] - radius), times.searchsorted(times[best] + radius, "right")))
-    unbeaten = np.zeros(len(strong), bool)
-    unbeaten[best] = np.minimum.reduceat(np.append(rank, len(rank)), surroundings.ravel())[::2] == rank[best]
-    at_edge = (start > 0) & (times - time_s[0] <= 2 * radius) | (next_time is not None) & (time_s[-1] - times <= 2 * radius)
+    unbeaten = _largest_within(time_s[strong], np.abs(voltage[strong]), radius)
+    near_previous = (start > 0) & (time_s[strong] - time_s[0] <= 2 * radius)
+    near_next = (next_time is not None) & (time_s[-1] - time_s[strong] <= 2 * radius)
+    at_edge = near_previous | near_next
     kept = unbeaten | at_edge
     rows = strong[kept]
     yield start + rows, sample_idx[rows], time_s[rows], voltage[rows], unbeaten[kept], at_edge[kept]
+
+
+def _largest_within(times: np.ndarray, sizes: np.ndarray, radius: float) -> np.ndarray:
+    by_size = np.argsort(-sizes, kind="stable")
+    rank = np.argsort(by_size)
+    # Only the best sample of each short stretch can win, so only those are compared with their whole surroundings.
+    best = by_size[np.minimum.reduceat(rank, run_bounds(np.floor(times / (radius / 2)))[:-1])]
+    begins, ends = times.searchsorted(times[best] - radius), times.searchsorted(times[best] + radius, "right")
+    best_rank_around = np.minimum.reduceat(np.append(rank, len(rank)), np.column_stack((begins, ends)).ravel())[::2]
+    unbeaten = np.zeros(len(times), bool)
+    unbeaten[best] = rank[best] == best_rank_around
+    return unbeaten

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.columns import finite_or_null, first_that_applies, is_finite, lead_voltages, rms
 from waveframe.model import SERIES
-from waveframe.operators.positions import BIT, WORD, align_leads
+from waveframe.operators.positions import align_leads, position_bit, position_word
 from waveframe.operators.quantiles import approx_percentiles
 from waveframe.operators.series import clean_samples, explode_samples
 from waveframe.operators.wavelet import decompose, remove_baseline, separate_drift
@@ -33,10 +33,10 @@ def signal_quality_windows(signals: DataFrame) -> DataFrame:
     rows = signals.where(is_finite("time_s")).select("record_id", "sample_idx", _window(1), lead_voltages())
     counted = {"n_samples": "true", "n_missing": "voltage IS NULL", "n_clipped": f"abs(voltage) >= {CLIPPING_MV}D"}
     words = (
-        rows.withColumn("voltage", finite_or_null("voltage"))
-        .groupBy(*keys, F.expr(WORD.format("sample_idx")))
+        rows.withColumns({"voltage": finite_or_null("voltage"), "bit": position_bit("sample_idx")})
+        .groupBy(*keys, position_word("sample_idx"))
         .agg(
-            *(F.expr(f"bit_or(if({test}, {BIT.format('sample_idx')}, 0)) AS {name}") for name, test in counted.items()),
+            *(F.expr(f"bit_or(if({test}, bit, 0)) AS {name}") for name, test in counted.items()),
             F.min("voltage").alias("lowest"),
             F.max("voltage").alias("highest"),
         )
@@ -63,13 +63,16 @@ def baseline_drift_profile(signals: DataFrame, window_s: float = WINDOW_S) -> Da
     )
 
 
-def mains_hum_levels(signals: DataFrame, frequencies: Sequence[int] = MAINS_HZ, window_s: float = WINDOW_S) -> DataFrame:
-    """Per window of each unfiltered series: the amplitude ``hum_<f>`` at each frequency, from the samples' own times."""
+def mains_hum_levels(
+    signals: DataFrame, frequencies: Sequence[int] = MAINS_HZ, window_s: float = WINDOW_S
+) -> DataFrame:
+    """Per window of each unfiltered series: the amplitude ``hum_<f>`` at each frequency, at the samples' own times."""
 
     def amplitude(hertz: int) -> Column:
         # Whole cycles are dropped first, which keeps the angle small and the sine fast on long records.
         angle = F.expr(f"(time_s * {hertz} - rint(time_s * {hertz}))") * math.tau
-        return (2 * F.hypot(F.covar_pop("voltage", F.cos(angle)), F.covar_pop("voltage", F.sin(angle)))).alias(f"hum_{hertz}")
+        in_phase, quadrature = (F.covar_pop("voltage", wave(angle)) for wave in (F.cos, F.sin))
+        return (2 * F.hypot(in_phase, quadrature)).alias(f"hum_{hertz}")
 
     windows = clean_samples(signals).groupBy(*SERIES, _window(window_s))
     return windows.agg(F.count("*").alias("n_samples"), *map(amplitude, frequencies))

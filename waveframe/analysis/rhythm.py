@@ -74,7 +74,8 @@ def rr_spectrum(annotations: DataFrame, catalog: DataFrame) -> DataFrame:
     power = 2 * (F.covar_pop("ms", F.cos(angle)) ** 2 + F.covar_pop("ms", F.sin(angle)) ** 2)
     powers = terms.groupBy(*keys, "harmonic").agg(F.count("*").alias("n_intervals"), power.alias("power"))
     bands = (
-        F.sum(F.when(F.col("harmonic").between(*band), F.col("power"))).alias(name) for name, band in SPECTRUM_BANDS.items()
+        F.sum(F.when(F.col("harmonic").between(*band), F.col("power"))).alias(name)
+        for name, band in SPECTRUM_BANDS.items()
     )
     return powers.where(F.col("n_intervals") >= _MIN_SPECTRUM_INTERVALS).groupBy(*keys, "n_intervals").agg(*bands)
 
@@ -127,7 +128,7 @@ def approx_rr_quantiles(
 
 
 def beat_type_census(annotations: DataFrame, beat_classes: DataFrame) -> DataFrame:
-    """Annotation counts by symbol, by class and overall, with those withheld from the beat files by the symbol check."""
+    """Annotation counts by symbol, by class and overall, with those that the symbol check withholds."""
     counts = drop_first_annotation(annotations).groupBy("record_id", "beat_type").count()
     counts = counts.join(beat_classes, "beat_type", "left")
     failing = counts.groupBy(RECORD).agg(F.expr("bool_or(beat_class IS NULL) AS fails"))
@@ -138,7 +139,8 @@ def beat_type_census(annotations: DataFrame, beat_classes: DataFrame) -> DataFra
         F.expr("coalesce(sum(if(fails, count, 0)), 0) AS n_withheld"),
     ]
     grain = F.expr("if(grouping(beat_type) = 0, 'symbol', 'class') AS grain")
-    levels = counts.groupingSets([["beat_class", "beat_type"], ["beat_class"]], "beat_class", "beat_type").agg(grain, *totals)
+    symbol = ["beat_class", "beat_type"]
+    levels = counts.groupingSets([symbol, ["beat_class"]], *symbol).agg(grain, *totals)
     census = levels.unionByName(counts.agg(F.lit("all").alias("grain"), *totals), allowMissingColumns=True)
     return census.select("grain", "beat_class", "beat_type", "n_annotations", "n_records", "n_withheld")
 

@@ -8,8 +8,8 @@ from waveframe.functions.arrow import map_rows
 from waveframe.functions.columns import first_that_applies, is_beat, is_finite, names_that_apply
 from waveframe.model import BEAT_WIDTH, LEAD_COLUMNS, RECORD
 from waveframe.operators.annotations import distinct_annotations
-from waveframe.operators.ordering import look_back
-from waveframe.operators.positions import BIT, PAGE, WORD, page_of, sample_presence
+from waveframe.operators.ordering import with_previous
+from waveframe.operators.positions import PAGE, page_of, position_bit, position_word, sample_presence
 from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Store, Table
 from waveframe.tuning import tuning
@@ -72,16 +72,14 @@ def validate_signals(signals: DataFrame, quarantine: str) -> DataFrame:
 
 def validate_annotations(annotations: DataFrame, signals: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """One row per annotation and ``problem`` that it has; sound annotations give none."""
-    marks = look_back(
-        distinct_annotations(annotations), RECORD, "ann_idx", 1, lambda window: {"previous": F.lag("r_idx").over(window)}
-    )
-    marks = marks.withColumn("word", F.expr(WORD.format("r_idx"))).join(sample_presence(signals), ["record_id", "word"], "left")
+    marks = with_previous(distinct_annotations(annotations), RECORD, "ann_idx", "r_idx", "previous")
+    marks = marks.select("*", position_word("r_idx")).join(sample_presence(signals), ["record_id", "word"], "left")
     problems = {
         "not_a_beat": ~is_beat(),
         "bad_position": F.expr("r_idx IS NULL OR r_idx < 0"),
         "bad_length": F.expr("rr IS NULL OR rr < 1"),
         "too_long": F.col("rr") > width,
-        "no_sample": F.expr(f"coalesce(bits, 0) & {BIT.format('r_idx')} = 0"),
+        "no_sample": F.zeroifnull("bits").bitwiseAND(position_bit("r_idx")) == 0,
         "out_of_order": F.expr("r_idx <= previous"),
     }
     return marks.select("record_id", "ann_idx", F.explode(names_that_apply(problems)).alias("problem"))
@@ -89,11 +87,12 @@ def validate_annotations(annotations: DataFrame, signals: DataFrame, width: int
 
 def reconcile_catalog(catalog: DataFrame, signals: DataFrame, annotations: DataFrame) -> DataFrame:
     """Every known record with its amount of input and a ``status`` that says whether a run would process it."""
-    samples = sample_presence(signals).selectExpr("record_id", "false AS listed", "bit_count(bits) AS samples", "0 AS marks")
-    marks = annotations.select("record_id", "ann_idx").distinct().selectExpr("record_id", "false", "0", "1")
-    found = samples.union(marks).union(catalog.selectExpr("record_id", "true", "0", "0"))
+    samples = sample_presence(signals).selectExpr("record_id", "bit_count(bits) AS samples")
+    marks = annotations.select("record_id", "ann_idx").distinct().selectExpr("record_id", "1 AS marks")
+    listed = catalog.selectExpr("record_id", "1 AS listed")
+    found = samples.unionByName(marks, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True).fillna(0)
     gaps = {
-        "uncatalogued": ~F.bool_or("listed"),
+        "uncatalogued": F.sum("listed") == 0,
         "no_signal": F.sum("samples") == 0,
         "no_annotations": F.sum("marks") == 0,
         "no_beats": F.sum("marks") == 1,

@@ -8,7 +8,7 @@ from waveframe.functions.arrow import map_rows
 from waveframe.model import BEAT, RECORD
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.beats import cut_bounded_ranges
-from waveframe.operators.ordering import look_back
+from waveframe.operators.ordering import with_previous
 from waveframe.operators.wavelet import remove_baseline
 
 # Where the waves are looked for, in seconds: the QRS peak around the mark and its ends around that peak, the P wave
@@ -45,7 +45,7 @@ def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     A wave that cannot be seen, such as the P wave of most ventricular beats, is null along with its duration.
     """
     beats = filter_beats(drop_first_annotation(annotations)).where(F.col("r_idx").between(0, 2**62))
-    beats = look_back(beats, RECORD, "beat_idx", 1, lambda window: {"before": F.col("r_idx") - F.lag("r_idx").over(window)})
+    beats = with_previous(beats, RECORD, "beat_idx", "r_idx", "previous").selectExpr("*", "r_idx - previous AS before")
     # A beat owns the last two fifths of the interval before it and three quarters of the one after. Either interval
     # stands in for the other where that is unusable.
     before, after = (
@@ -107,7 +107,10 @@ def _find_wave(signal: np.ndarray, anchor: int, search_s: tuple[float, float]) -
     if abs(wave[peak]) < MIN_WAVE_MV:
         return _NO_WAVE
     upright = wave * np.sign(wave[peak])
-    return begin + _above_chord(upright[: peak + 1]).argmin(), begin + peak, begin + len(wave) - 1 - _above_chord(upright[peak:][::-1]).argmin()
+    # On either flank, the wave leaves the baseline where it sags farthest below the line to its peak.
+    onset = _above_chord(upright[: peak + 1]).argmin()
+    end = peak + _above_chord(upright[peak:]).argmin()
+    return begin + onset, begin + peak, begin + end
 
 
 def _delineate(r_idx, sample_idx, time_s, voltage):

@@ -187,7 +187,8 @@ class _Output:
 
     def batch(self, source: pa.RecordBatch, rows: np.ndarray, fields: Iterable) -> pa.RecordBatch:
         kept = [source[name].take(rows) for name in self.keep]
-        made = [_to_arrow(cells, kind) for cells, kind in zip(fields, self.arrow_schema.types[len(kept) :], strict=True)]
+        kinds = self.arrow_schema.types[len(kept) :]
+        made = [_to_arrow(cells, kind) for cells, kind in zip(fields, kinds, strict=True)]
         return pa.RecordBatch.from_arrays(kept + made, schema=self.arrow_schema)
 
     def collect(self, source: pa.RecordBatch, results: Iterable[tuple[int, Iterable[tuple]]]) -> Batches:

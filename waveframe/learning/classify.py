@@ -3,7 +3,7 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_matrices
@@ -11,14 +11,16 @@ from waveframe.learning.folds import cross_fit, precision_and_recall
 from waveframe.model import RECORD, SERIES
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.joins import salted_join
-from waveframe.operators.ordering import look_back
+from waveframe.operators.ordering import with_previous
 from waveframe.operators.records import resolve_lead_names
 from waveframe.operators.vectors import shape_moments, with_template
 from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Store, Table
 from waveframe.threads import in_parallel
 
-PREDICTIONS = Table("predictions", "record_id bigint, beat_idx bigint, fold int, true_class string, predicted_class string")
+PREDICTIONS = Table(
+    "predictions", "record_id bigint, beat_idx bigint, fold int, true_class string, predicted_class string"
+)
 CLASS_SCORES = Table("class_scores", "class string, n_true bigint, n_predicted bigint, precision double, recall double")
 
 # A shape runs from one R peak to the next. These points bound the stretches that are averaged into inputs: fine over
@@ -57,18 +59,8 @@ def beat_inputs(shapes: DataFrame, annotations: DataFrame) -> DataFrame:
     leads = forms.groupBy("record_id", "beat_idx", "beat_type").agg(
         F.concat(F.min_by("form", "lead_no"), F.max_by("form", "lead_no")).alias("forms")
     )
-
-    def interval_before(window: WindowSpec) -> dict[str, Column]:
-        return {"before": F.try_subtract("r_idx", F.lag("r_idx").over(window))}
-
-    beats = materialize(filter_beats(drop_first_annotation(annotations)), "beats")
-    usual = beats.where("rr > 0").groupBy(RECORD).agg(F.percentile_approx("rr", 0.5, 200).alias("usual"))
-    ratios = (f"ln(least(greatest(coalesce({name} / usual, 1), 0.25), 4))" for name in ("before", "rr"))
-    timing = look_back(salted_join(beats, usual, RECORD, "beat_idx"), RECORD, "beat_idx", 1, interval_before)
-    timing = timing.selectExpr("record_id", "beat_idx", f"array({', '.join(ratios)}) AS timing")
-    return leads.join(timing.hint("merge"), ["record_id", "beat_idx"]).selectExpr(
-        "record_id", "beat_idx", "beat_type", "concat(timing, forms) AS inputs"
-    )
+    beats = leads.join(_relative_timing(annotations).hint("merge"), ["record_id", "beat_idx"])
+    return beats.selectExpr("record_id", "beat_idx", "beat_type", "concat(timing, forms) AS inputs")
 
 
 def infer_lead_names(shapes: DataFrame, lead_map: DataFrame) -> DataFrame:
@@ -79,6 +71,16 @@ def infer_lead_names(shapes: DataFrame, lead_map: DataFrame) -> DataFrame:
     return predicted.select(*SERIES, "fold", "known_name", "predicted_name")
 
 
+def _relative_timing(annotations: DataFrame) -> DataFrame:
+    """The intervals before and after each beat against the record's median, clamped and on a log scale."""
+    beats = materialize(filter_beats(drop_first_annotation(annotations)), "beats")
+    usual = beats.where("rr > 0").groupBy(RECORD).agg(F.percentile_approx("rr", 0.5, 200).alias("usual"))
+    beats = with_previous(salted_join(beats, usual, RECORD, "beat_idx"), RECORD, "beat_idx", "r_idx", "previous")
+    intervals = ("try_subtract(r_idx, previous)", "rr")
+    ratios = (f"ln(least(greatest(coalesce({interval} / usual, 1), 0.25), 4))" for interval in intervals)
+    return beats.selectExpr("record_id", "beat_idx", f"array({', '.join(ratios)}) AS timing")
+
+
 def _pool(shapes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(shapes, _POOLING, axis=1)[:, :-1] / np.diff(_POOLING)
 

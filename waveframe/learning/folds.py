@@ -13,9 +13,12 @@ from waveframe.sources.scratch import materialize
 from waveframe.threads import in_parallel
 
 FOLDS = 3
+_MAX_PASSES = 40
 
 
-def cross_fit(examples: DataFrame, label: str, prediction: str, penalty: float) -> tuple[DataFrame, dict[int, PipelineModel]]:
+def cross_fit(
+    examples: DataFrame, label: str, prediction: str, penalty: float
+) -> tuple[DataFrame, dict[int, PipelineModel]]:
     """Predict ``label`` from the array ``inputs`` by multinomial logistic regression, holding out one fold at a time.
 
     Returns the examples with ``fold`` and ``prediction``, and the model used for each fold. Unlabelled examples are
@@ -30,9 +33,10 @@ def cross_fit(examples: DataFrame, label: str, prediction: str, penalty: float)
         labels = sorted({row[label] for row in labels_by_fold if row.fold != fold})
         if not labels:
             return None
-        training = StringIndexerModel.from_labels(labels, label, "label").transform(labelled.where(F.col("fold") != fold))
-        classifier = LogisticRegression(family="multinomial", regParam=penalty, maxIter=60, tol=1e-3)
-        return Pipeline(stages=[classifier, IndexToString(inputCol="prediction", outputCol=prediction, labels=labels)]).fit(training)
+        to_index = StringIndexerModel.from_labels(labels, label, "label")
+        to_name = IndexToString(inputCol="prediction", outputCol=prediction, labels=labels)
+        classifier = LogisticRegression(family="multinomial", regParam=penalty, maxIter=_MAX_PASSES, tol=1e-3)
+        return Pipeline(stages=[classifier, to_name]).fit(to_index.transform(labelled.where(F.col("fold") != fold)))
 
     def predict(fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)

@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_rows
 from waveframe.model import RECORD
@@ -22,7 +23,9 @@ MIN_MEASURED = 100
 _TERMS = REACH + 3
 
 
-def reconstruct_missing_lead(signals: DataFrame, penalty: float = RIDGE_PENALTY, min_measured: int = MIN_MEASURED) -> DataFrame:
+def reconstruct_missing_lead(
+    signals: DataFrame, penalty: float = RIDGE_PENALTY, min_measured: int = MIN_MEASURED
+) -> DataFrame:
     """Fit a ridge regression per record on the drift-free leads; gives ``measured`` (or null) and ``estimate``.
 
     Each page contributes a 7 by 7 matrix of sums of products, so a record of any length is fitted in one pass.
@@ -37,7 +40,7 @@ def reconstruct_missing_lead(signals: DataFrame, penalty: float = RIDGE_PENALTY,
     fitted = map_rows(totals, partial(_solve, penalty=penalty), "weights array<double>")
     returns = "sample_idx array<bigint>, measured array<double>, estimate array<double>"
     estimates = map_rows(pages.join(fitted.hint("shuffle_hash"), page), _estimate, returns, RECORD)
-    return explode_samples(estimates, RECORD).selectExpr("record_id", "sample_idx", "nanvl(measured, NULL) AS measured", "estimate")
+    return explode_samples(estimates, RECORD).withColumn("measured", F.expr("nanvl(measured, NULL)"))
 
 
 def _design(page_start, page_end, start, lead1, lead2):

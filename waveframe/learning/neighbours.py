@@ -29,7 +29,7 @@ TARGET_RECALL = 0.97
 _MAX_CELLS = 1 << 15
 _AUDIT_SHAPES = 400
 # Entries of a distance matrix that a task holds at a time.
-_DISTANCES_AT_ONCE = 1 << 22
+_DISTANCES_AT_ONCE = 1 << 20
 
 _MATCH_TYPES = (
     "record_id array<bigint>, beat_idx array<bigint>, match_record_id array<bigint>, match_beat_idx array<bigint>, "
@@ -69,31 +69,39 @@ def similar_beats(shapes: DataFrame, matches: int = MATCHES, recall: float = TAR
 
 def _search(shapes: DataFrame, matches: int, recall: float) -> DataFrame:
     """The best matches of each shape of one lead number within every tile that it visits."""
-    shapes, context, cell_size = shapes.select(*BEAT, "shape"), shapes.sparkSession.sparkContext, tuning(shapes).cell_shapes
-    total = shapes.count()
+    shapes = shapes.select(*BEAT, "shape")
+    total, cell_size = shapes.count(), tuning(shapes).cell_shapes
     if total <= cell_size:
         return _compare_tiles(shapes.selectExpr("*", "explode(array(true, false)) AS asks"), [], matches)
 
     centres = _find_centres(shapes, min(math.ceil(total / cell_size), 4 * math.isqrt(total), _MAX_CELLS))
     candidates = materialize(_assign_cells(_without_surplus_copies(shapes, matches), centres), "candidates")
     cells = _describe_cells(candidates, centres)
-    probes = _probes_needed(shapes, candidates, cells, matches, recall)
-    kernel = partial(_cells_to_visit, cells=context.broadcast(tuple(cells)), probes=probes, matches=matches)
+    visitors = _visit_cells(shapes, cells, _probes_needed(shapes, candidates, cells, matches, recall), matches)
+    members = visitors.selectExpr("*", "true AS asks").unionByName(candidates.selectExpr("*", "false AS asks"))
+    return _compare_tiles(_cut_into_tiles(members, 2 * cell_size), ["cell", "tile_row", "tile_column"], matches)
+
+
+def _visit_cells(shapes: DataFrame, cells: _Cells, probes: int, matches: int) -> DataFrame:
+    """Each shape once per ``cell`` to search: the nearest ``probes``, and more until it is sure of its matches."""
+    shared = shapes.sparkSession.sparkContext.broadcast(tuple(cells))
+    kernel = partial(_cells_to_visit, cells=shared, probes=probes, matches=matches)
     visits = materialize(map_matrices(shapes, kernel, "cells array<int>", shapes.columns), "visits")
-    visits = visits.selectExpr(*shapes.columns, "explode(cells) AS cell")
+    return visits.selectExpr(*shapes.columns, "explode(cells) AS cell")
+
 
-    # A cell's table of visitors by candidates is cut into tiles of bounded size, however large or popular the cell is.
-    members = visits.selectExpr("*", "true AS asks").unionByName(candidates.selectExpr("*", "false AS asks"))
+def _cut_into_tiles(members: DataFrame, side: int) -> DataFrame:
+    """Cut each cell's table of visitors by candidates into bounded tiles, however large or popular the cell is."""
     tiling = members.groupBy("cell").agg(
-        F.expr(f"count_if(asks) div {4 * cell_size} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {4 * cell_size} + 1 AS n_columns")
+        F.expr(f"count_if(asks) div {side} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {side} + 1 AS n_columns")
     )
     own = "xxhash64(beat_idx, record_id)"
-    tiled = (
+    # ``tiling`` has at most _MAX_CELLS rows.
+    return (
         members.join(F.broadcast(tiling), "cell")
         .selectExpr("*", f"explode(if(asks, array(pmod({own}, n_rows)), sequence(0, n_rows - 1))) AS tile_row")
         .selectExpr("*", f"explode(if(asks, sequence(0, n_columns - 1), array(pmod({own}, n_columns)))) AS tile_column")
     )
-    return _compare_tiles(tiled, ["cell", "tile_row", "tile_column"], matches)
 
 
 def _random_shapes(shapes: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +146,8 @@ def _probes_needed(shapes: DataFrame, candidates: DataFrame, cells: _Cells, matc
     """How many of its nearest cells a shape must visit, judged by an exhaustive search for the audit shapes."""
     records, audited = _random_shapes(shapes, _AUDIT_SHAPES, seed=2)
     kernel = partial(_audit_batch, records=records, audited=audited, matches=matches)
-    near = summarize_matrices(candidates, ["lead_no"], kernel, "audit array<bigint>, cell array<int>, distance array<double>")
+    returns = "audit array<bigint>, cell array<int>, distance array<double>"
+    near = summarize_matrices(candidates, ["lead_no"], kernel, returns)
     place = F.row_number().over(Window.partitionBy("audit").orderBy("distance", "cell"))
     true_neighbours = explode_samples(near, []).withColumn("place", place).where(F.col("place") <= matches).collect()
     orders = [cells.nearest_first(*audit)[0] for audit in zip(records, _relative_distances(audited, cells.centres))]
@@ -154,7 +163,9 @@ def _compare_tiles(members: DataFrame, tile: list[str], matches: int) -> DataFra
 
 def _relative_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances, less a constant per row."""
-    return np.vecdot(others, others) - 2 * points @ others.T
+    distances = (-2 * points) @ others.T
+    distances += np.vecdot(others, others)
+    return distances
 
 
 def _slices(points: np.ndarray, others: np.ndarray) -> list[slice]:
@@ -172,7 +183,8 @@ def _best_pairs(records, points, other_records, others, matches):
 
 
 def _nearest_centre(shape, *, centres):
-    return (np.concatenate([_relative_distances(shape[rows], centres.value).argmin(1) for rows in _slices(shape, centres.value)]),)
+    nearest = [_relative_distances(shape[rows], centres.value).argmin(1) for rows in _slices(shape, centres.value)]
+    return (np.concatenate(nearest),)
 
 
 def _audit_batch(record_id, cell, shape, *, records, audited, matches):
@@ -193,7 +205,10 @@ def _match_tile(members, shape, *, matches):
     record, beat, asks = members.reshape(-1, 3).T
     shapes = shape.reshape(len(record), -1)
     visitors, candidates = np.flatnonzero(asks), np.flatnonzero(asks == 0)
-    for rows in _slices(visitors, candidates) if len(candidates) else []:
+    if not len(candidates):
+        return
+    offered = record[candidates], shapes[candidates]
+    for rows in _slices(visitors, candidates):
         asking = visitors[rows]
-        own, found, distances = _best_pairs(record[asking], shapes[asking], record[candidates], shapes[candidates], matches)
+        own, found, distances = _best_pairs(record[asking], shapes[asking], *offered, matches)
         yield record[asking[own]], beat[asking[own]], record[candidates[found]], beat[candidates[found]], distances

@@ -67,7 +67,7 @@ def score_beat_anomalies(shapes: DataFrame, flag_one_in: int = FLAG_ONE_IN) -> D
     The score is the geometric mean of two distances: to the mean of all shapes of the lead number, and to the mean of
     the other shapes of the same series. So a patient's steady oddity scores lower than a beat that stands out twice.
     """
-    overall = materialize(shape_moments(shapes, ["lead_no"]).selectExpr("lead_no", "count AS total", "mean AS usual"), "usual")
+    overall = shape_moments(shapes, ["lead_no"]).selectExpr("lead_no", "count AS total", "mean AS usual")
     own = shape_moments(shapes, SERIES)
     # ``overall`` has one row per lead number.
     compared = with_template(shapes, own, keep=["count"]).join(F.broadcast(overall), "lead_no")

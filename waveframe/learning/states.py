@@ -3,13 +3,13 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.model import RECORD, SERIES
 from waveframe.operators.beats import beat_shapes, filtered_heartbeats
 from waveframe.operators.joins import salted_join
-from waveframe.operators.ordering import look_back, sum_before
+from waveframe.operators.ordering import sum_before, with_previous
 from waveframe.operators.records import known_rates
 from waveframe.operators.vectors import shape_moments, with_distance, with_template
 from waveframe.sources.scratch import materialize
@@ -35,11 +35,8 @@ def segment_rhythm_states(
     """
     epochs = materialize(_describe_epochs(signals, annotations, catalog), "epochs")
     labelled = _label_epochs(epochs, states, seed)
-
-    def state_changes(window: WindowSpec) -> dict[str, Column]:
-        return {"changes": F.zeroifnull((F.col("state") != F.lag("state").over(window)).cast("int"))}
-
-    marked = look_back(labelled, RECORD, "epoch", 1, state_changes)
+    marked = with_previous(labelled, RECORD, "epoch", "state", "previous")
+    marked = marked.selectExpr("*", "if(state != previous, 1, 0) AS changes")
     numbered = sum_before(marked, RECORD, "epoch", F.col("changes"), "earlier_changes")
     return numbered.groupBy("record_id", F.expr("earlier_changes + changes AS segment_idx"), "state").agg(
         F.min("first_beat_idx").alias("first_beat_idx"),
@@ -62,7 +59,8 @@ def _describe_epochs(signals: DataFrame, annotations: DataFrame, catalog: DataFr
     # A record without a nominal sample rate goes by the rate of its own clock.
     rated = salted_join(distances, known_rates(catalog), RECORD, "beat_idx", "left", source=shapes)
     shortest, longest = _LENGTH_RANGE_S
-    log_rate = F.expr(f"ln(60 / least(greatest(rr / coalesce(sample_rate_hz, measured_rate_hz), {shortest}), {longest}))")
+    length_s = "rr / coalesce(sample_rate_hz, measured_rate_hz)"
+    log_rate = F.expr(f"ln(60 / least(greatest({length_s}, {shortest}), {longest}))")
     return rated.groupBy("record_id", F.expr(f"beat_idx div {EPOCH_BEATS} AS epoch")).agg(
         F.min("beat_idx").alias("first_beat_idx"),
         F.max("beat_idx").alias("last_beat_idx"),

@@ -41,6 +41,11 @@ def filter_beats(annotations: DataFrame, symbols: Sequence[str] = BEAT_SYMBOLS)
     return annotations.where(is_beat(symbols))
 
 
+def normalize_rr(beats: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
+    """Add ``rr_interval``, which is the same for every normalized beat."""
+    return beats.withColumn("rr_interval", F.lit(width).cast("long"))
+
+
 def retime_beats(beats: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Space the beats evenly: every ``rr_interval`` is ``width``, from the shifted position of beat 0 onwards.
 
@@ -84,5 +89,6 @@ def _origins(beats: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
 
 def _retime(beats: DataFrame, origins: DataFrame, width: int) -> DataFrame:
-    timing = {"start_time": F.try_add("origin", F.col("beat_idx") * width), "rr_interval": F.lit(width).cast("long")}
-    return salted_join(beats, origins.drop("passes"), RECORD, "beat_idx").withColumns(timing).drop("origin")
+    timed = salted_join(beats, origins.drop("passes"), RECORD, "beat_idx")
+    start_time = F.try_add("origin", F.col("beat_idx") * width)
+    return normalize_rr(timed.withColumn("start_time", start_time).drop("origin"), width)

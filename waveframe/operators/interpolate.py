@@ -21,7 +21,9 @@ def interpolate_linear(series: DataFrame, points: DataFrame, max_gap_s: float =
     the others are ``bad_time``, ``no_series``, ``outside`` and, for neighbours over ``max_gap_s`` apart, ``in_gap``.
     """
     chunk = [*SERIES, "start"]
-    samples = series.selectExpr(*chunk, "next_time", "next_voltage", "time_s AS known_times", "voltage AS known_voltages")
+    samples = series.selectExpr(
+        *chunk, "next_time", "next_voltage", "time_s AS known_times", "voltage AS known_voltages"
+    )
     # Points travel in bounded bundles, so a chunk is copied once per bundle rather than once per point.
     bundles = bundle(_assign_chunks(series, points).sortWithinPartitions(chunk), chunk, tuning(series).window_rows)
     paired = bundles.join(samples.hint("merge"), chunk, "left")

@@ -9,7 +9,12 @@ from waveframe.tuning import tuning
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], index: str, how: str = "inner", source: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    index: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which is unique on ``keys``, to ``rows``, salted by blocks of their integer column ``index``.
 

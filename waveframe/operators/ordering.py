@@ -64,6 +64,11 @@ def look_back(
     return inner.unionByName(heads).drop("_block", "_head", "_tail")
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], index: str, column: str, name: str) -> DataFrame:
+    """Add the value that ``column`` has in the group's previous row, by the integer column ``index``."""
+    return look_back(df, keys, index, 1, lambda window: {name: F.lag(column).over(window)})
+
+
 def _index_block(df: DataFrame, index: str) -> Column:
     return floor_div(index, tuning(df).window_rows)
 

@@ -22,10 +22,6 @@ PAGE = ["record_id", "page"]
 RANGE = ["first_sample", "last_sample"]
 RUN_TYPES = "page bigint, run_first bigint, run_last bigint"
 
-# A set of positions as 64-bit words. Setting a bit twice changes nothing, so copies need no shuffle to be removed.
-WORD = "shiftright({0}, 6)"
-BIT = "shiftleft(1L, int({0} & 63))"
-
 _LAST_POSITION = 2**63 - 1
 
 
@@ -91,7 +87,8 @@ def align_leads(chunks: DataFrame, margin: int = 0) -> DataFrame:
         sample_runs(chunks)
         .withColumn("page", F.explode(pages))
         .selectExpr("*", f"page * {size} AS page_start", f"page * {size} + {size - 1} AS page_end")
-        .selectExpr("*", f"greatest(run_first, page_start - {margin}) AS low", f"least(run_last, page_end + {margin}) AS high")
+        .selectExpr("*", f"greatest(run_first, page_start - {margin}) AS low")
+        .selectExpr("*", f"least(run_last, page_end + {margin}) AS high")
         .selectExpr(
             "record_id",
             "page_start",
@@ -105,10 +102,20 @@ def align_leads(chunks: DataFrame, margin: int = 0) -> DataFrame:
     return map_groups(pieces, ["record_id", "page_start", "page_end"], [], _side_by_side, returns)
 
 
+def position_word(position: str) -> Column:
+    """The ``word`` of a position in a bitmap. A bit that is set twice stays one bit, so bitmaps ignore copies."""
+    return F.shiftright(position, 6).alias("word")
+
+
+def position_bit(position: str) -> Column:
+    """The bit of a position within its :func:`position_word`."""
+    return F.expr(f"shiftleft(1L, int({position} & 63))")
+
+
 def sample_presence(signals: DataFrame) -> DataFrame:
     """Which positions each record has: per ``word`` of 64 positions their ``bits``, and ``n_rows`` with copies."""
-    return signals.groupBy("record_id", F.expr(WORD.format("sample_idx")).alias("word")).agg(
-        F.expr(f"bit_or({BIT.format('sample_idx')}) AS bits"),
+    return signals.groupBy("record_id", position_word("sample_idx")).agg(
+        F.bit_or(position_bit("sample_idx")).alias("bits"),
         F.count("*").alias("n_rows"),
         F.min("sample_idx").alias("low"),
         F.max("sample_idx").alias("high"),

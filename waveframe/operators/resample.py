@@ -122,7 +122,8 @@ def _first_point_from(time: str) -> str:
 
 def _expand(df: DataFrame, count: str) -> DataFrame:
     """Repeat each row for ``grid_idx`` 0 to ``count`` - 1, in two steps so that a large count is spread over tasks."""
-    firsts = df.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {_EXPANSION_ROWS})) AS _first")
+    first = f"explode(sequence(0L, {count} - 1, {_EXPANSION_ROWS})) AS _first"
+    firsts = df.where(f"{count} > 0").selectExpr("*", first)
     spread = firsts.repartition(fan_out_tasks(df), *firsts.columns)
     last = f"least({count}, _first + {_EXPANSION_ROWS}) - 1"
     return spread.selectExpr(*df.columns, f"explode(sequence(_first, {last})) AS grid_idx")

@@ -12,12 +12,14 @@ from waveframe.operators.joins import salted_join
 
 def shape_moments(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its ``count``, its ``mean`` shape and the summed ``squares`` of the deviations at each point."""
-    return aggregate_matrices(shapes, keys, _moments, _merge_moments, "count bigint, mean array<double>, squares array<double>")
+    returns = "count bigint, mean array<double>, squares array<double>"
+    return aggregate_matrices(shapes, keys, _moments, _merge_moments, returns)
 
 
 def shape_scatter(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`shape_moments` with the whole ``scatter`` matrix of the deviations, flattened."""
-    return aggregate_matrices(shapes, keys, _scatter, _merge_scatter, "count bigint, mean array<double>, scatter array<double>")
+    returns = "count bigint, mean array<double>, scatter array<double>"
+    return aggregate_matrices(shapes, keys, _scatter, _merge_scatter, returns)
 
 
 def with_template(shapes: DataFrame, means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -83,9 +83,9 @@ def export_beat_tables(
     """
     tables, leads = in_parallel(
         partial(materialize, _beat_tables(annotations, width), "beat-tables"),
-        partial(materialize, _plan_leads(annotations, catalog.select(RECORD), lead_map), "leads"),
+        partial(materialize, _plan_leads(annotations, catalog.select(RECORD), lead_map, width), "leads"),
     )
-    status = first_that_applies({"no_beats": F.expr("n_beats = 0"), "failed_symbol_check": ~F.col("ok")}, "beats_only")
+    status = first_that_applies({"no_beats": "n_beats = 0", "failed_symbol_check": "NOT ok"}, "beats_only")
     with Store(annotations.sparkSession, output).commit("beat-tables", full=True) as draft:
         in_parallel(
             lambda: write_beats_csv(tables, leads, draft, width),
@@ -115,7 +115,7 @@ def write_records(
     """Process ``records`` into a commit. One that has a non-null ``problem`` column is only reported with it."""
     if "problem" not in records.columns:
         records = records.withColumn("problem", F.lit(None).cast("string"))
-    leads = _plan_leads(annotations, records, lead_map)
+    leads = _plan_leads(annotations, records, lead_map, width)
     wanted = leads.where("problem IS NULL AND n_beats > 0").select(*NAMED_SERIES, "n_beats")
     tables = _beat_tables(annotations, width)
     manifest, tables, leads = in_parallel(
@@ -137,9 +137,7 @@ def write_text_records(
     draft: Draft, signals: ParsedFiles, annotations: ParsedFiles, catalog: DataFrame, lead_map: DataFrame, width: int
 ) -> None:
     """Process the catalogued records that have either file into a commit, and report what could not be read."""
-    problem = first_that_applies(
-        {"missing_file": F.count("*") < 2, "bad_header": F.expr("max(size(missing_columns)) > 0")}, None
-    )
+    problem = first_that_applies({"missing_file": "count(*) < 2", "bad_header": "max(size(missing_columns)) > 0"}, None)
     headers = select_records(signals.headers.unionByName(annotations.headers), catalog)
     signals, annotations, records = in_parallel(
         signals.materialized,
@@ -162,8 +160,8 @@ def _beat_tables(annotations: DataFrame, width: int) -> DataFrame:
     return assemble_beats(drop_first_annotation(annotations), _checked(width))
 
 
-def _plan_leads(annotations: DataFrame, records: DataFrame, lead_map: DataFrame) -> DataFrame:
+def _plan_leads(annotations: DataFrame, records: DataFrame, lead_map: DataFrame, width: int) -> DataFrame:
     """Both leads of every record with their name, the record's ``n_beats`` and whether its symbols are ``ok``."""
     audit = check_beat_counts(annotations).select("record_id", "n_beats", "ok")
     checked = records.join(audit, RECORD, "left").fillna({"n_beats": 0, "ok": False})
-    return label_leads(checked.select("*", lead_numbers()), lead_map)
+    return label_leads(checked.select("*", lead_numbers(), F.lit(width).alias("width")), lead_map)

@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveframe.queries import beats, jobs, learned, records, resampling, signals, streams
+from waveframe.queries import beats, jobs, learned, records, resampling, signals, steps, streams
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
     return {
         name: function
-        for module in (jobs, records, signals, resampling, beats, learned, streams)
+        for module in (jobs, steps, records, signals, resampling, beats, learned, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

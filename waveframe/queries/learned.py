@@ -31,7 +31,8 @@ def similar_beats(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the class of every beat with a model that has not seen its record."""
     annotations, classes = read_tables(spark, data_dir, "annotations", "beat_classes")
-    return classify.classify_beats(_stored_shapes(spark, data_dir), annotations, classes, scratch_folder(spark, "models"))
+    output = scratch_folder(spark, "models")
+    return classify.classify_beats(_stored_shapes(spark, data_dir), annotations, classes, output)
 
 
 def infer_lead_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,9 @@ def check_beat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retime_valid_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift and evenly retime every true beat, also in records that fail the symbol check."""
     timed = annotations.retime_beats(annotations.drop_first_annotation(read_table(spark, data_dir, "annotations")))
-    beats = annotations.shift_annotations(annotations.filter_beats(timed))
-    return beats.select("record_id", "beat_idx", "r_idx", "rr", "beat_duration", "beat_type", "start_time", "rr_interval")
+    return annotations.shift_annotations(annotations.filter_beats(timed)).select(
+        "record_id", "beat_idx", "r_idx", "rr", "beat_duration", "beat_type", "start_time", "rr_interval"
+    )
 
 
 def choose_beat_width(spark: SparkSession, data_dir: str) -> DataFrame:

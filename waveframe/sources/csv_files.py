@@ -32,7 +32,7 @@ def write_csv_files(rows: DataFrame, uri: str, header: Sequence[str], order: str
     ``rows`` has the :data:`FILE_COLUMNS`, with ``file`` relative to the folder ``uri``. ``render`` turns consecutive
     rows of one file into batches of CSV columns. A task that runs twice writes the same files again.
     """
-    ordered = rows.repartition(fan_out_tasks(rows), "record_id", "lead_no", "first_row").sortWithinPartitions("file", order)
+    ordered = rows.repartition(fan_out_tasks(rows), "file").sortWithinPartitions("file", order)
     schema = StructType.fromDDL(MANIFEST_TYPES)
     write = partial(_write, uri=uri, header=list(header), render=render, schema=to_arrow_schema(schema))
     return ordered.mapInArrow(write, schema)

@@ -43,12 +43,18 @@ class Folder:
         if not self._fs.rename(*(self._hadoop_path(self._location, entry) for entry in (name, new_name))):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        child = self._hadoop_path(self._location, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
 
 class TaskFolder:

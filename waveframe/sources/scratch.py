@@ -1,20 +1,43 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
+
+These uniquely named folders are the only thing that the library ever removes.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveframe.sources.filesystem import Folder
+from waveframe.sources.filesystem import TemporaryFolder
+
+_PARQUET_OPTIONS = {
+    # Computed values hardly repeat, so dictionaries only cost time.
+    "parquet.enable.dictionary": "false",
+    # Spark reads thousands of rows at once, however long their arrays, but never more than one row group.
+    "parquet.block.size": str(1 << 24),
+    "parquet.page.size.row.check.min": "4",
+}
 
-# Computed values hardly repeat, so dictionaries only cost time. Spark reads thousands of rows at once, however long
-# their arrays, but never more than a row group; small groups thus bound a reader's memory.
-_PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(1 << 24), "parquet.page.size.row.check.min": "4"}
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"waveframe-{purpose}")
+    """A new folder under ``spark.checkpoint.dir``, kept until the :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"waveframe-{purpose}")
+    if scope := _cleanup.get():
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-running applications need to."""
+    with ExitStack() as scope:
+        scope.callback(_cleanup.reset, _cleanup.set(scope))
+        yield
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -102,7 +102,8 @@ class Draft(Snapshot):
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as read back."""
-        return write_table(rows.select(StructType.fromDDL(table.schema).names), f"{self.uri}/{self.subfolder(table.name)}")
+        columns = StructType.fromDDL(table.schema).names
+        return write_table(rows.select(columns), f"{self.uri}/{self.subfolder(table.name)}")
 
 
 class Store:

@@ -16,7 +16,6 @@ from waveframe.operators.positions import (
     cut_overlap,
     find_runs,
     overlaps,
-    page_of,
     with_pages,
     with_sample_range,
 )
@@ -43,7 +42,9 @@ BEATS = Table(
 )
 
 
-def start_segment_beats(signals: DataFrame, annotations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_segment_beats(
+    signals: DataFrame, annotations: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Publish the unfiltered voltage statistics of each mark, once, in the batch that completes it.
 
     Either side may come first, by any length of time. A stream-stream join would have to hold every sample in its
@@ -88,7 +89,8 @@ def _check_coverage(marks: DataFrame, runs: DataFrame) -> DataFrame:
     # A mark longer than all its record's samples cannot be complete, and might name countless pages.
     arrived = runs.groupBy(RECORD).agg(F.expr("sum(run_last - run_first + 1) AS arrived"))
     possible = marks.join(arrived, RECORD).where(f"{length} <= arrived")
-    covered = overlaps(runs, with_pages(possible)).groupBy("record_id", "ann_idx").agg(F.expr("sum(high - low + 1) AS covered"))
+    pieces = overlaps(runs, with_pages(possible))
+    covered = pieces.groupBy("record_id", "ann_idx").agg(F.expr("sum(high - low + 1) AS covered"))
     return marks.join(covered, ["record_id", "ann_idx"], "left").selectExpr("*", f"covered <=> {length} AS complete")
 
 

@@ -31,7 +31,7 @@ HEART_RATE = Table(
 
 def start_beat_audit(annotations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the symbol check current. The mark left out is the lowest so far, so a late opener restores the last one."""
-    marks = annotations.select("record_id", "ann_idx", is_beat().alias("valid")).dropDuplicates(["record_id", "ann_idx"])
+    marks = annotations.withColumn("valid", is_beat()).dropDuplicates(["record_id", "ann_idx"])
     audit = marks.groupBy(RECORD).agg(
         F.min("ann_idx").alias("dropped_ann_idx"),
         F.expr("count(*) - 1 AS n_beats"),
@@ -45,14 +45,15 @@ def read_beat_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(AUDIT)
 
 
-def start_heart_rate(annotations: DataFrame, catalog: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_heart_rate(
+    annotations: DataFrame, catalog: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the heart rate and the longest beat of every sliding window current."""
     marks = annotations.where(is_beat() & F.col("r_idx").isNotNull()).dropDuplicates(["record_id", "ann_idx"])
     last_start = f"floor(r_idx / sample_rate_hz / {RATE_SLIDE_S}) * {RATE_SLIDE_S}"
+    starts = f"sequence({last_start} - {RATE_WINDOW_S - RATE_SLIDE_S}, {last_start}, {RATE_SLIDE_S})"
     beats = marks.join(known_rates(catalog), RECORD).selectExpr(
-        "record_id",
-        "rr / sample_rate_hz AS length_s",
-        f"explode(sequence({last_start} - {RATE_WINDOW_S - RATE_SLIDE_S}, {last_start}, {RATE_SLIDE_S})) AS window_start_s",
+        "record_id", "rr / sample_rate_hz AS length_s", f"explode({starts}) AS window_start_s"
     )
     windows = beats.where(F.col("length_s").between(*PLAUSIBLE_S)).groupBy(*HEART_RATE.key)
     rates = windows.agg(

@@ -34,7 +34,9 @@ _BUCKET = ["record_id", "bucket"]
 
 CHUNKS = Table("chunks", f"record_id bigint, bucket bigint, lead_no int, {OUTLINE_TYPES}, {SAMPLE_TYPES}", _BUCKET)
 FILTERED = Table("filtered", f"record_id bigint, lead_no int, start bigint, {SAMPLE_TYPES}", [*SERIES, "start"])
-TICKS = Table("ticks", "record_id bigint, bucket bigint, lead_no int, tick array<bigint>, voltage array<double>", _BUCKET)
+TICKS = Table(
+    "ticks", "record_id bigint, bucket bigint, lead_no int, tick array<bigint>, voltage array<double>", _BUCKET
+)
 
 
 def start_remove_baseline(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -61,9 +63,9 @@ def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def _merge_chunks(batch: DataFrame, draft: Draft) -> DataFrame:
     """Rewrite the chunks of the buckets that the batch touches; returns those buckets."""
     touched = batch.where(is_finite("time_s")).select("record_id", time_bucket(batch).alias("bucket")).distinct()
-    stored = explode_samples(draft.read(CHUNKS, among=touched), SERIES).selectExpr(
-        "record_id", "sample_idx", "time_s", *(f"if(lead_no = {no}, voltage, NULL) AS {name}" for no, name in LEAD_COLUMNS.items())
-    )
+    voltages = (f"if(lead_no = {lead_no}, voltage, NULL) AS {name}" for lead_no, name in LEAD_COLUMNS.items())
+    stored = explode_samples(draft.read(CHUNKS, among=touched), SERIES)
+    stored = stored.selectExpr("record_id", "sample_idx", "time_s", *voltages)
     return draft.write(CHUNKS, clean_chunks(batch.select(stored.columns).union(stored))).select(_BUCKET)
 
 

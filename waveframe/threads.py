@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def in_parallel(*steps: Callable[[], Any]) -> list[Any]:
-    """The results of all steps. They inherit the caller's job group; a failure is raised once all have ended."""
+    """The results of all steps. They inherit the caller's job group and context; a failure is raised at the end."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -8,6 +8,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 
 PREFIX = "spark.waveframe."
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,7 @@ class Tuning:
     # Seconds of one series that are packed into one chunk.
     bucket_seconds: float = 32.0
     # A time bucket with more rows than this is split by a distributed sort instead.
-    crowded_bucket_rows: int = 1 << 17
+    crowded_bucket_rows: int = 1 << 16
     # Samples per block of the wavelet filter, and the longest beat that is held in one row.
     block_samples: int = 1 << 16
     # Sample positions per page, the key on which beats meet their samples.
@@ -50,4 +51,4 @@ def tuning(df: DataFrame) -> Tuning:
 def fan_out_tasks(df: DataFrame) -> int:
     """Task count for a stage whose work dwarfs its input, which adaptive execution would size too small."""
     spark = df.sparkSession
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
