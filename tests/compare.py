@@ -1,4 +1,4 @@
-"""Compare query results with expected tables, whatever the order of their rows."""
+"""Compare query results, as Arrow tables, with expected tables, whatever the order of their rows."""
 
 from pathlib import Path
 
@@ -18,15 +18,15 @@ def run_sql(query, data_dir):
         return pa.table(connection.sql(statement(query)))
 
 
-def assert_matches_sql(result, query, data_dir, tolerance=1e-8):
+def assert_matches_sql(actual, query, data_dir, tolerance=1e-8):
     """Rows, column order and types must all agree."""
-    actual, expected = result.toArrow(), run_sql(query, data_dir)
+    expected = run_sql(query, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected, tolerance)
 
 
-def assert_matches_parts(result, parts, tolerance=1e-8):
-    actual, expected = result.toArrow(), table(parts)
+def assert_matches_parts(actual, parts, tolerance=1e-8):
+    expected = table(parts)
     if expected.empty:
         assert actual.num_rows == 0
         return

@@ -21,9 +21,17 @@ TINY_UNITS = {
     "part_rows": 9000,
     "local_shapes": 16,
     "cell_shapes": 4,
+    "broadcast_bytes": 1,
     "whole_file_bytes": 4000,
 }
 
+# With Arrow batches that split groups and no broadcasts as well, small inputs get the plans of a very large run.
+LIKE_A_LARGE_RUN = {
+    **{PREFIX + name: value for name, value in TINY_UNITS.items()},
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @contextmanager
 def configured(spark, values):
@@ -44,6 +52,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "2")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -55,10 +64,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_units(spark):
-    """Tiny units of work, Arrow batches that split groups, and no broadcasts: the plans of a very large run."""
-    values = {PREFIX + name: value for name, value in TINY_UNITS.items()}
-    values |= {"spark.sql.execution.arrow.maxRecordsPerBatch": 37, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, values):
+    with configured(spark, LIKE_A_LARGE_RUN):
         yield
 
 

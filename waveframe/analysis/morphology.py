@@ -12,7 +12,7 @@ from waveframe.functions.arrow import map_matrices, map_rows
 from waveframe.functions.columns import lead_numbers
 from waveframe.model import BEAT, BEAT_WIDTH, LEAD_COLUMNS, RECORD, SERIES
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
-from waveframe.operators.beats import beat_shapes, filtered_heartbeats, longest_mark, segment_beats, stored_shapes
+from waveframe.operators.beats import beat_shapes, filtered_heartbeats, segment_beats, stored_shapes
 from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
@@ -91,7 +91,7 @@ def approx_beat_envelopes(
     keys = ["lead_name", "beat_class"]
     names = label_leads(annotations.select(RECORD).distinct().select("*", lead_numbers()), lead_map)
     marks = filter_beats(drop_first_annotation(annotations)).join(beat_classes, "beat_type")
-    beats = segment_beats(remove_baseline(signals, names), marks, ["beat_class"], longest_mark(annotations))
+    beats = segment_beats(remove_baseline(signals, names), marks, ["beat_class"], source=annotations)
     most = annotations.count() * len(LEAD_COLUMNS)
     envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most)
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})

@@ -32,41 +32,41 @@ from waveframe.tuning import tuning
 # Column metadata on ``start`` which promises that every beat is a single chunk.
 _WHOLE = {"whole_beats": True}
 
+# The size of a range's row without its symbol.
+_RANGE_BYTES = 80
+
 
 def segment_beats(
-    chunks: DataFrame, beats: DataFrame, keep: Sequence[str] = ("beat_type",), longest: int | None = None
+    chunks: DataFrame, beats: DataFrame, keep: Sequence[str] = ("beat_type",), source: DataFrame | None = None
 ) -> DataFrame:
     """Cut each beat out of both leads at its natural length, carrying the beat's ``keep`` columns along.
 
-    Columns that a selection added to the series are carried too.
-    ``longest`` is an upper bound on ``rr``, for callers who can get one more cheaply than from ``beats``.
+    Columns that a selection added to the series are carried too. The plan depends on the number and lengths of the
+    beats; ``source``, the annotations that they came from, is cheaper to measure for that.
     """
+    sizes = tuning(chunks)
     ranges = with_sample_range(beats).select("record_id", "beat_idx", *keep, *RANGE)
-    limit = tuning(chunks).block_samples
-    if (longest_mark(beats) if longest is None else longest) <= limit:
-        return cut_bounded_ranges(chunks, ranges)
+    longest, n_bytes = _measure_marks(beats if source is None else source)
+    if longest <= sizes.block_samples:
+        return cut_bounded_ranges(chunks, ranges, broadcast=n_bytes <= sizes.broadcast_bytes)
     runs, ranges = materialize(_runs(chunks), "runs"), materialize(ranges, "ranges")
-    is_short = F.expr(f"last_sample - first_sample < {limit}")
+    is_short = F.expr(f"last_sample - first_sample < {sizes.block_samples}")
     return _cut_short(runs, ranges.where(is_short)).unionByName(_cut_long(runs, ranges.where(~is_short)))
 
 
-def longest_mark(annotations: DataFrame) -> int:
-    return annotations.agg(F.coalesce(F.max("rr"), F.lit(0))).first()[0]
-
-
 def filtered_heartbeats(signals: DataFrame, annotations: DataFrame, keep: Sequence[str] = ("beat_type",)) -> DataFrame:
     """The true heartbeats with two or more samples, cut from drift-free leads: what all beat analyses start from."""
     beats = filter_beats(drop_first_annotation(annotations))
-    return segment_beats(remove_baseline(signals), beats, keep, longest_mark(annotations)).where("n_samples > 1")
+    return segment_beats(remove_baseline(signals), beats, keep, source=annotations).where("n_samples > 1")
 
 
-def cut_bounded_ranges(chunks: DataFrame, ranges: DataFrame) -> DataFrame:
+def cut_bounded_ranges(chunks: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
     """The samples from ``first_sample`` to ``last_sample`` of each range, in time order, in one row per lead.
 
     ``ranges`` is unique on record and ``beat_idx``, and the caller bounds their length. They may overlap; those
     without samples give nothing.
     """
-    return _cut_short(_runs(chunks), ranges).withMetadata("start", _WHOLE)
+    return _cut_short(_runs(chunks), ranges, broadcast).withMetadata("start", _WHOLE)
 
 
 def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
@@ -112,6 +112,13 @@ def _beat_columns(df: DataFrame) -> list[str]:
     return [name for name in scalar_columns(df) if name not in LAYOUT + RANGE]
 
 
+def _measure_marks(marks: DataFrame) -> tuple[int, float]:
+    """The greatest ``rr``, and a bound on the bytes of all ranges once they are repeated for their pages."""
+    pages = f"(rr / {tuning(marks).page_samples} + 2)"
+    n_bytes = f"sum({pages} * ({_RANGE_BYTES} + coalesce(octet_length(beat_type), 0)))"
+    return marks.where("rr > 0").selectExpr("coalesce(max(rr), 0)", f"coalesce({n_bytes}, 0)").first()
+
+
 def _runs(chunks: DataFrame) -> DataFrame:
     return sample_runs(chunks, selected_columns(chunks))
 
@@ -131,11 +138,11 @@ def _resamplable(segments: DataFrame, width: int) -> DataFrame:
     return segments.where("n_samples > 1")
 
 
-def _cut_short(runs: DataFrame, ranges: DataFrame) -> DataFrame:
+def _cut_short(runs: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
     keys = _carried(runs, ranges)
     piece = f"struct(time_s[0] AS t_run, low, high, {cut_overlap('time_s')}, {cut_overlap('voltage')}) AS piece"
     gathered = (
-        overlaps(runs, with_pages(ranges))
+        overlaps(runs, with_pages(ranges), broadcast)
         .selectExpr(*keys, piece)
         .groupBy(keys)
         .agg(F.expr("sort_array(collect_list(piece)) AS pieces"), F.expr("sum(piece.high - piece.low + 1) AS size"))

@@ -54,10 +54,14 @@ def with_pages(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("page", F.explode(F.sequence(*(page_of(ranges, end) for end in RANGE))))
 
 
-def overlaps(runs: DataFrame, paged_ranges: DataFrame) -> DataFrame:
-    """Pair ranges with the runs that they overlap, adding the shared positions ``low`` to ``high``."""
+def overlaps(runs: DataFrame, paged_ranges: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Pair ranges with the runs that they overlap, adding the shared positions ``low`` to ``high``.
+
+    ``broadcast`` is for callers who have measured the ranges and found them small.
+    """
+    pairs = paged_ranges.hint("broadcast" if broadcast else "merge").join(runs, PAGE)
     shared = ["greatest(run_first, first_sample) AS low", "least(run_last, last_sample) AS high"]
-    return paged_ranges.join(runs.hint("merge"), PAGE).selectExpr("*", *shared).where("low <= high")
+    return pairs.selectExpr("*", *shared).where("low <= high")
 
 
 def cut_overlap(array: str) -> str:

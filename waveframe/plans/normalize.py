@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waveframe.functions.columns import first_that_applies, lead_numbers
 from waveframe.model import BEAT_WIDTH, RECORD, SERIES
 from waveframe.operators.annotations import assemble_beats, check_beat_counts, drop_first_annotation, retime_beats
-from waveframe.operators.beats import explode_points, longest_mark, segment_beats, stretch_beats
+from waveframe.operators.beats import explode_points, segment_beats, stretch_beats
 from waveframe.operators.records import label_leads, select_records
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.output import NAMED_SERIES, REPORT, NormalizedOutput, write_beats_csv, write_signal_csv
@@ -103,7 +103,7 @@ def normalize_beats(
     """
     beats = retime_beats(drop_first_annotation(annotations), _checked(width))
     series = remove_baseline(signals, catalog.select(RECORD))
-    segments = segment_beats(series, beats, ["beat_type", "start_time", "rr_interval"], longest_mark(annotations))
+    segments = segment_beats(series, beats, ["beat_type", "start_time", "rr_interval"], source=annotations)
     with Store(signals.sparkSession, output).commit("normalize-beats", full=True) as draft:
         stored = draft.write(STRETCHED_BEATS, stretch_beats(segments, width))
     return explode_points(stored)

@@ -54,6 +54,5 @@ def uniform_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stretch_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch the times and the unfiltered voltages of every beat to 2114 points by inserting midpoints."""
     signals, marks = read_tables(spark, data_dir, "signals", "annotations")
-    numbered, longest = annotations.drop_first_annotation(marks), beats.longest_mark(marks)
-    segments = beats.segment_beats(clean_chunks(signals), numbered, longest=longest)
+    segments = beats.segment_beats(clean_chunks(signals), annotations.drop_first_annotation(marks), source=marks)
     return beats.explode_points(beats.stretch_beats(segments))
