@@ -21,6 +21,9 @@ Batches = Iterator[pa.RecordBatch]
 # Results are handed back to Spark whenever this many values have piled up.
 _FLUSH_VALUES = 1 << 18
 
+# Larger batches are worked through in slices of about this size, which keeps NumPy's temporary arrays cheap.
+_SLICE_BYTES = 1 << 23
+
 
 def scalar_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if not isinstance(field.dataType, ArrayType)]
@@ -66,7 +69,7 @@ def map_groups(
 
     def run(batches: Batches) -> Batches:
         unfinished = None
-        for batch in filter(len, batches):
+        for batch in _in_slices(batches):
             batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
             bounds = key_bounds(batch, keys)
             yield from apply(batch, bounds[:-1])
@@ -86,7 +89,7 @@ def map_matrices(df: DataFrame, kernel: Callable, returns: str, keep: Sequence[s
     inputs, output = kernel_inputs(kernel), _Output(df, returns, keep)
 
     def run(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
+        for batch in _in_slices(batches):
             yield output.batch(batch, np.arange(len(batch)), kernel(*(to_matrix(batch[name]) for name in inputs)))
 
     return output.narrow(df, inputs).mapInArrow(run, output.schema)
@@ -206,6 +209,12 @@ class _Output:
             yield self.batch(source, np.array(rows), zip(*pending))
 
 
+def _in_slices(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        rows = max(len(batch) * _SLICE_BYTES // batch.nbytes, 1)
+        yield from (batch.slice(begin, rows) for begin in range(0, len(batch), rows))
+
+
 def _reduce(batch: pa.RecordBatch, keys: Sequence[str], kernel: Kernel, output: _Output) -> Batches:
     batch = batch.sort_by([(key, "ascending") for key in keys])
     matrices = [to_matrix(batch[name]) for name in kernel_inputs(kernel)]
