@@ -21,7 +21,7 @@ TINY_UNITS = {
     "part_rows": 9000,
     "local_shapes": 16,
     "cell_shapes": 4,
-    "broadcast_bytes": 1,
+    "broadcast_bytes": 500,
     "whole_file_bytes": 4000,
 }
 

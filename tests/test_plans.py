@@ -34,9 +34,14 @@ def test_counting_samples_reads_only_their_keys(spark, ward, capsys):
     assert "ReadSchema: struct<record_id:bigint,sample_idx:bigint>" in plan
 
 
-def test_no_chunk_outgrows_its_limit_whatever_the_clock_does(spark, tiny_units, awkward):
-    chunks = raw_chunks(read_table(spark, awkward.path, "signals"))
-    assert chunks.agg(F.max(F.size("time_s"))).first()[0] <= TINY_UNITS["crowded_bucket_rows"]
+@pytest.mark.parametrize("broadcast_bytes", [1, 1000])
+def test_no_chunk_outgrows_its_limit_whatever_the_clock_does(spark, tiny_units, awkward, broadcast_bytes):
+    overrides = {"spark.waveframe.broadcast_bytes": broadcast_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 0}
+    with configured(spark, overrides):
+        chunks = raw_chunks(read_table(spark, awkward.path, "signals"))
+        longest, n_samples = chunks.agg(F.max(F.size("time_s")), F.sum("size")).first()
+    assert longest <= TINY_UNITS["crowded_bucket_rows"]
+    assert n_samples == sum(len(times) for _, times, _ in awkward.series.values())
 
 
 def test_an_absurdly_long_beat_is_never_held_in_one_row(spark, tiny_units, awkward):

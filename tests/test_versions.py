@@ -1,8 +1,9 @@
 import pytest
 
 from tests.conftest import configured
-from waveframe.sources.scratch import scratch_folder
+from waveframe.sources.scratch import scratch_folder, scratch_scope
 from waveframe.sources.versions import Store, Table
+from waveframe.threads import in_parallel
 
 SEEN = Table("seen", "key int", ["key"])
 VALUES = Table("values", "key int, value string", ["key"], claims=SEEN)
@@ -89,7 +90,21 @@ def test_pinned_settings_cannot_change(store):
         store.pin(size=2)
 
 
-def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
+@pytest.fixture
+def checkpoint_dir(spark, tmp_path):
     allow_core_settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with configured(spark, allow_core_settings), configured(spark, {"spark.checkpoint.dir": tmp_path}):
-        assert scratch_folder(spark, "test").startswith(f"file:{tmp_path}/waveframe-test-")
+        yield tmp_path
+
+
+def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark, checkpoint_dir):
+    assert scratch_folder(spark, "test").startswith(f"file:{checkpoint_dir}/waveframe-test-")
+
+
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_nothing_else(spark, checkpoint_dir):
+    scratch_folder(spark, "before")
+    with scratch_scope():
+        scratch_folder(spark, "inside")
+        in_parallel(lambda: scratch_folder(spark, "thread"))
+    scratch_folder(spark, "after")
+    assert sorted(path.name.split("-")[1] for path in checkpoint_dir.iterdir()) == ["after", "before"]

@@ -45,6 +45,7 @@ OUTLINE = ["size", "t_first", "t_last", "v_first"]
 OUTLINE_TYPES = "size bigint, t_first double, t_last double, v_first double"
 
 _LAST_BUCKET = 2**62
+_BUCKET_KEY_BYTES = 24
 
 
 def pack_series(signals: DataFrame, selection: DataFrame | None = None) -> DataFrame:
@@ -184,7 +185,7 @@ def _gather_buckets(signals: DataFrame) -> DataFrame:
 
     Buckets are counted first, on two columns, so that only those of a known, bounded size are collected.
     """
-    limit = tuning(signals).crowded_bucket_rows
+    sizes = tuning(signals)
     keys, values = ["record_id", "bucket"], ["sample_idx", "time_s", *LEAD_COLUMNS.values()]
     rows = signals.where(F.col("record_id").isNotNull() & is_finite("time_s")).select(
         "record_id",
@@ -194,35 +195,36 @@ def _gather_buckets(signals: DataFrame) -> DataFrame:
         *(F.expr(f"coalesce({name}, double('NaN')) AS {name}") for name in LEAD_COLUMNS.values()),
     )
     arrays = [F.expr(f"collect_list({name}) AS {name}") for name in values]
-    crowded = rows.groupBy(keys).count().where(f"count > {limit}").select(keys)
+    crowded = rows.groupBy(keys).count().where(f"count > {sizes.crowded_bucket_rows}").select(keys)
     if crowded.isEmpty():
         return rows.groupBy(keys).agg(*arrays)
     crowded = materialize(crowded, "crowded")
-    ordinary = rows.join(crowded, keys, "left_anti").groupBy(keys).agg(*arrays).withColumn("split", F.lit(0.0))
-    return ordinary.unionByName(_split_crowded(rows.join(crowded, keys, "left_semi"), limit))
+    if crowded.count() * _BUCKET_KEY_BYTES > sizes.broadcast_bytes:
+        return _split_buckets(rows)
+    ordinary = rows.join(F.broadcast(crowded), keys, "left_anti").groupBy(keys).agg(*arrays)
+    split = _split_buckets(rows.join(F.broadcast(crowded), keys, "left_semi"))
+    return ordinary.withColumn("split", F.lit(0.0)).unionByName(split)
 
 
-def _split_crowded(rows: DataFrame, limit: int) -> DataFrame:
-    """Cut crowded buckets into bounded stretches of time, told apart by ``split``.
+def _split_buckets(rows: DataFrame) -> DataFrame:
+    """Cut buckets of any size into bounded stretches of time, told apart by ``split``.
 
-    A stuck clock or a flood of copies collapses in the map-side aggregation. What is still too much, because the
-    times really are that dense, is divided by a distributed sort.
+    A stuck clock or a flood of copies collapses to one sample per lead in the map-side aggregation. What is still
+    too much, because the times really are that dense, is divided by a distributed sort.
     """
-    winners = [
-        F.min(F.when(is_finite(name), F.struct("sample_idx", "time_s", *LEAD_COLUMNS.values())))
-        for name in LEAD_COLUMNS.values()
-    ]
-    moments = (
-        rows.groupBy("record_id", "bucket", "time_s")
-        .agg(F.array_distinct(F.array_compact(F.array(*winners))).alias("rows"))
-        .where(F.size("rows") > 0)
-        .repartitionByRange("record_id", "time_s")
-        .sortWithinPartitions("record_id", "time_s")
-        .select("record_id", "bucket", *(f"rows.{name}" for name in ("sample_idx", "time_s", *LEAD_COLUMNS.values())))
+    lead1, lead2 = LEAD_COLUMNS.values()
+    usable1, usable2 = (F.when(is_finite(name), F.col("sample_idx")) for name in (lead1, lead2))
+    missing = F.lit(np.nan)
+    moments = rows.groupBy("record_id", "bucket", F.col("time_s").alias("moment")).agg(
+        F.array(F.zeroifnull(F.min(usable1)), F.zeroifnull(F.min(usable2))).alias("sample_idx"),
+        F.array_repeat("time_s", 2).alias("time_s"),
+        F.array(F.coalesce(F.min_by(lead1, usable1), missing), missing).alias(lead1),
+        F.array(missing, F.coalesce(F.min_by(lead2, usable2), missing)).alias(lead2),
     )
+    ordered = moments.repartitionByRange("record_id", "moment").sortWithinPartitions("record_id", "moment")
+    stretches = bundle(ordered.drop("moment"), ["record_id", "bucket"], (tuning(rows).crowded_bucket_rows + 1) // 2)
     # Range boundaries come from a random sample, so they are fixed in storage before anything reads them twice.
-    stretches = materialize(bundle(moments, ["record_id", "bucket"], limit), "stretches")
-    return stretches.withColumn("split", F.get("time_s", 0))
+    return materialize(stretches, "stretches").withColumn("split", F.get("time_s", 0))
 
 
 def _clean(sample_idx: np.ndarray, time_s: np.ndarray, voltage: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -115,13 +115,12 @@ def write_records(
     """Process ``records`` into a commit. One that has a non-null ``problem`` column is only reported with it."""
     if "problem" not in records.columns:
         records = records.withColumn("problem", F.lit(None).cast("string"))
-    leads = _plan_leads(annotations, records, lead_map, width)
-    wanted = leads.where("problem IS NULL AND n_beats > 0").select(*NAMED_SERIES, "n_beats")
-    tables = _beat_tables(annotations, width)
+    planned = _plan_leads(annotations, records, lead_map, width)
+    wanted = planned.where("problem IS NULL AND n_beats > 0").select(*NAMED_SERIES, "n_beats")
     manifest, tables, leads = in_parallel(
         lambda: write_signal_csv(remove_baseline(signals, wanted), draft, width),
-        lambda: materialize(tables, "beat-tables"),
-        lambda: materialize(leads, "leads"),
+        partial(materialize, _beat_tables(annotations, width), "beat-tables"),
+        partial(materialize, planned, "leads"),
     )
 
     written = manifest.where("first_row = 0").selectExpr(*SERIES, "true AS written")

@@ -47,7 +47,7 @@ def retime_valid_beats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_beat_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the beat lengths found at each sample rate, against which to judge the normalized width."""
+    """Give the beat lengths found at each sample rate, for choosing the normalized width."""
     return rhythm.choose_beat_width(*read_tables(spark, data_dir, "annotations", "record_catalog"))
 
 

@@ -32,8 +32,8 @@ class Tuning:
     # The most beat shapes that one task holds at a time.
     local_shapes: int = 1 << 16
     # Beat shapes per cell of the similarity search.
-    cell_shapes: int = 1 << 11
-    # Beat ranges of up to this many bytes in all are broadcast to the samples, which saves those a shuffle.
+    cell_shapes: int = 1 << 10
+    # Tables measured to be no larger are broadcast to the samples, which saves those a shuffle.
     broadcast_bytes: int = 1 << 26
     # Text files up to this size are read whole; larger ones are split over tasks.
     whole_file_bytes: int = 1 << 25
