@@ -1,5 +1,7 @@
 """What the jobs leave on disk, and how they behave when run again or stopped."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +16,7 @@ from waveframe.plans.merge import StoredRecords
 from waveframe.plans.output import NormalizedOutput
 from waveframe.sources.filesystem import Folder, TaskFolder
 from waveframe.sources.versions import Store
+from waveframe.streaming.rhythm import read_heart_rate
 
 WIDTH = 50
 
@@ -91,16 +94,27 @@ def test_a_resumed_run_equals_an_uninterrupted_one_and_redoes_nothing(spark, tmp
     assert on_disk(folder) == complete
 
 
-def test_renormalizing_replaces_only_the_changed_records(spark, tmp_path):
-    first = normalize.normalize_records(*tables(spark, {1: "NN", 2: "NN", 3: "N~"}), str(tmp_path), WIDTH)
-    before, untouched = current_files(first), on_disk(tmp_path)
-    signals, annotations, catalog, lead_map = tables(spark, {1: "VVVV", 2: "N~", 3: "NN"})
-    changed = spark.createDataFrame([(2,), (3,), (3,), (99,)], "record_id long")
-    output = incremental.renormalize_records(signals, annotations, changed, catalog, lead_map, str(tmp_path), WIDTH)
+def test_renormalizing_replaces_only_the_changed_records_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    inputs, folder = tables(spark, {1: "NN", 2: "NN", 3: "N~"}), tmp_path / "output"
+    before = current_files(normalize.normalize_records(*inputs, str(folder), WIDTH))
+    untouched = on_disk(folder)
+    samples, marks = StoredRecords.signals(spark, tmp_path / "s"), StoredRecords.annotations(spark, tmp_path / "a")
+    corrections = {2: "N~", 3: "NN", 99: "NN"}
+    files = [(key, key, MIDNIGHT, annotation_text(recording(key, symbols)[1])) for key, symbols in corrections.items()]
+    marks.merge(frame(spark, "annotation_files", files))
+    renormalize = partial(incremental.renormalize_changed_records, *inputs, samples, marks, str(folder), WIDTH)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incremental, "write_records", lambda *arguments: 1 / 0)
+        renormalize()
+    assert sorted(renormalize().collect()) == [(2,), (3,)]
+    assert renormalize().isEmpty()
+
+    output = NormalizedOutput(spark, folder)
     assert {(row.record_id, row.n_beat_rows) for row in output.verify().collect()} == {(1, 2), (2, 0), (3, 2)}
     superseded = {row.file for row in output.superseded_files().collect()}
     assert superseded == {file for name, file in before.items() if "/1_" not in name}
-    assert untouched.items() <= on_disk(tmp_path).items()
+    assert untouched.items() <= on_disk(folder).items()
 
 
 def test_a_task_that_dies_while_writing_leaves_no_file_and_its_retry_succeeds(spark, tmp_path):
@@ -174,3 +188,11 @@ def test_the_command_line_saves_a_query_but_not_over_an_existing_folder(spark, t
     assert list(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == [(1, 2, 2, True, None)]
     with pytest.raises(PySparkException, match="already exists"):
         main(arguments)
+
+
+def test_the_command_line_catches_a_stream_up(spark, tmp_path):
+    frame(spark, "annotations", [(1, 0, 50, 25, "", "N")]).write.parquet(str(tmp_path / "annotations.parquet"))
+    frame(spark, "record_catalog", [(1, None, 50, MIDNIGHT)]).write.parquet(str(tmp_path / "record_catalog.parquet"))
+    main(["stream", "heart-rate", str(tmp_path), str(tmp_path / "out")])
+    windows = sorted(read_heart_rate(spark, str(tmp_path / "out")).collect())
+    assert windows == [(1, start, 1, 120.0, 0.5) for start in (-45, -30, -15, 0)]

@@ -4,33 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waveframe.sources.tables import SCHEMAS
 
-# The record numbers of the collection.
-RECORD_IDS = (
-    100, 101, 102, 103, 104, 105, 106, 107, 108, 109, 111, 112, 113, 114, 115, 116,
-    117, 118, 119, 121, 122, 123, 124, 200, 201, 202, 203, 205, 207, 208, 209, 210,
-    212, 213, 214, 215, 217, 219, 220, 221, 222, 223, 228, 230, 231, 232, 233, 234,
-)
-
-# The usual name of each lead number, and the (record, lead) pairs that were wired differently.
-USUAL_NAMES = {1: "MLII", 2: "V1"}
-OTHER_NAMES = {
-    (100, 2): "V5",
-    (102, 2): "V2",
-    (103, 2): "V2",
-    (104, 2): "V2",
-    (114, 1): "V5",
-    (114, 2): "MLII",
-    (117, 2): "V2",
-    (123, 2): "V5",
-    (124, 2): "V4",
+# The record numbers of the collection, each with the names of its lead 1 and its lead 2.
+LEAD_NAMES = {
+    100: ("MLII", "V5"),
+    101: ("MLII", "V1"),
+    102: ("MLII", "V2"),
+    103: ("MLII", "V2"),
+    104: ("MLII", "V2"),
+    105: ("MLII", "V1"),
+    106: ("MLII", "V1"),
+    107: ("MLII", "V1"),
+    108: ("MLII", "V1"),
+    109: ("MLII", "V1"),
+    111: ("MLII", "V1"),
+    112: ("MLII", "V1"),
+    113: ("MLII", "V1"),
+    114: ("V5", "MLII"),
+    115: ("MLII", "V1"),
+    116: ("MLII", "V1"),
+    117: ("MLII", "V2"),
+    118: ("MLII", "V1"),
+    119: ("MLII", "V1"),
+    121: ("MLII", "V1"),
+    122: ("MLII", "V1"),
+    123: ("MLII", "V5"),
+    124: ("MLII", "V4"),
+    200: ("MLII", "V1"),
+    201: ("MLII", "V1"),
+    202: ("MLII", "V1"),
+    203: ("MLII", "V1"),
+    205: ("MLII", "V1"),
+    207: ("MLII", "V1"),
+    208: ("MLII", "V1"),
+    209: ("MLII", "V1"),
+    210: ("MLII", "V1"),
+    212: ("MLII", "V1"),
+    213: ("MLII", "V1"),
+    214: ("MLII", "V1"),
+    215: ("MLII", "V1"),
+    217: ("MLII", "V1"),
+    219: ("MLII", "V1"),
+    220: ("MLII", "V1"),
+    221: ("MLII", "V1"),
+    222: ("MLII", "V1"),
+    223: ("MLII", "V1"),
+    228: ("MLII", "V1"),
+    230: ("MLII", "V1"),
+    231: ("MLII", "V1"),
+    232: ("MLII", "V1"),
+    233: ("MLII", "V1"),
+    234: ("MLII", "V1"),
 }
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(record_id,) for record_id in RECORD_IDS], "record_id bigint")
+    return spark.createDataFrame([(record_id,) for record_id in LEAD_NAMES], "record_id bigint")
 
 
 def standard_lead_map(spark: SparkSession) -> DataFrame:
-    usual = [(record_id, lead_no, name, 0) for record_id in RECORD_IDS for lead_no, name in USUAL_NAMES.items()]
-    others = [(record_id, lead_no, name, 1) for (record_id, lead_no), name in OTHER_NAMES.items()]
-    return spark.createDataFrame(usual + others, SCHEMAS["lead_map"])
+    rules = [(record_id, no, name, 0) for record_id, names in LEAD_NAMES.items() for no, name in enumerate(names, 1)]
+    return spark.createDataFrame(rules, SCHEMAS["lead_map"])
