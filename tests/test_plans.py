@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import TINY_UNITS, configured
-from waveframe.operators.annotations import drop_first_annotation
-from waveframe.operators.beats import segment_beats
-from waveframe.operators.series import pack_series, raw_chunks
+from waveframe.operators.beats import unfiltered_beats
+from waveframe.operators.series import raw_chunks
 from waveframe.queries import all_queries
 from waveframe.sources.tables import read_table
 from waveframe.tuning import tuning
@@ -46,7 +45,7 @@ def test_no_chunk_outgrows_its_limit_whatever_the_clock_does(spark, tiny_units,
 
 def test_an_absurdly_long_beat_is_never_held_in_one_row(spark, tiny_units, awkward):
     signals, annotations = (read_table(spark, awkward.path, name) for name in ("signals", "annotations"))
-    beats = segment_beats(pack_series(signals), drop_first_annotation(annotations))
+    beats = unfiltered_beats(signals, annotations)
     longest_beat, longest_row = beats.agg(F.max("n_samples"), F.max(F.size("time_s"))).first()
     assert longest_row <= TINY_UNITS["block_samples"] < longest_beat
 

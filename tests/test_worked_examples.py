@@ -83,7 +83,7 @@ def test_an_inclusive_grid_has_both_ends(spark):
 
 
 def test_beats_are_cut_and_stretched(signals, annotations):
-    cut = beats.segment_beats(pack_series(signals), marks.drop_first_annotation(annotations)).where("lead_no = 1")
+    cut = beats.unfiltered_beats(signals, annotations).where("lead_no = 1")
     assert values(cut, "beat_idx", "voltage") == [[4, 2, 0], [-2, -4]]
     assert rows(beats.stretch_beats(cut, width=5), "time_s", "voltage") == [
         ([1, 1.25, 1.5, 1.75, 2], [4, 3, 2, 1, 0]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waveframe.functions.arrow import map_rows
 from waveframe.model import BEAT, BEAT_WIDTH, SERIES
 from waveframe.operators.annotations import count_beats, drop_first_annotation, retime_beats
-from waveframe.operators.positions import time_marks
+from waveframe.operators.positions import sample_runs, time_marks
 from waveframe.operators.resample import grid_ranges
 from waveframe.operators.series import pack_series, with_next_sample
 
@@ -21,7 +21,7 @@ def locate_beats_on_grid(signals: DataFrame, annotations: DataFrame, width: int
     beats = retime_beats(drop_first_annotation(annotations), width)
     series = pack_series(signals, count_beats(annotations)).where("n_samples > 1")
     position = f"{width} * n_beats * (time_s - t_start) / (t_end - t_start)"
-    return time_marks(series, beats, keep=["n_beats", "t_start", "t_end"]).selectExpr(
+    return time_marks(sample_runs(series, keep=["n_beats", "t_start", "t_end"]), beats).selectExpr(
         *BEAT,
         "time_s AS peak_time_s",
         f"{position} AS grid_position",

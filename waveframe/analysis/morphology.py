@@ -19,7 +19,7 @@ from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.records import label_leads
 from waveframe.operators.series import with_next_sample
 from waveframe.operators.vectors import shape_moments, with_template
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
 
 # A beat's length is compared with that of this many beats before it.
@@ -91,7 +91,7 @@ def approx_beat_envelopes(
     keys = ["lead_name", "beat_class"]
     names = label_leads(annotations.select(RECORD).distinct().select("*", lead_numbers()), lead_map)
     marks = filter_beats(drop_first_annotation(annotations)).join(beat_classes, "beat_type")
-    beats = segment_beats(remove_baseline(signals, names), marks, ["beat_class"], source=annotations)
+    beats = segment_beats(filtered_runs(signals, names), marks, ["beat_class"], source=annotations)
     most = annotations.count() * len(LEAD_COLUMNS)
     envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most)
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})

@@ -10,7 +10,7 @@ from waveframe.functions.arrow import map_rows, run_bounds
 from waveframe.model import SERIES
 from waveframe.operators.annotations import distinct_annotations, filter_beats
 from waveframe.operators.ordering import with_previous
-from waveframe.operators.positions import time_marks
+from waveframe.operators.positions import sample_runs, time_marks
 from waveframe.operators.series import clean_chunks, explode_samples
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.sources.scratch import materialize
@@ -56,7 +56,7 @@ def detect_r_peaks(signals: DataFrame) -> DataFrame:
 def score_peak_detection(signals: DataFrame, annotations: DataFrame, tolerance_s: float = AGREEMENT_S) -> DataFrame:
     """Per series: how many annotated beats have a peak nearby, and how many peaks have a beat."""
     marks = filter_beats(distinct_annotations(annotations)).select("record_id", "ann_idx", "r_idx")
-    beats = time_marks(clean_chunks(signals), marks).withColumn("cell", _cell("time_s", tolerance_s))
+    beats = time_marks(sample_runs(clean_chunks(signals)), marks).withColumn("cell", _cell("time_s", tolerance_s))
     peaks = find_peaks(remove_baseline(signals)).withColumn("cell", _cells_within(tolerance_s))
     pairs = beats.join(peaks.withColumnRenamed("time_s", "peak_time"), [*SERIES, "cell"], "full")
     agree = f"abs(time_s - peak_time) <= {tolerance_s}D"

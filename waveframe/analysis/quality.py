@@ -11,7 +11,7 @@ from waveframe.model import SERIES
 from waveframe.operators.positions import align_leads, position_bit, position_word
 from waveframe.operators.quantiles import approx_percentiles
 from waveframe.operators.series import clean_samples, explode_samples
-from waveframe.operators.wavelet import decompose, remove_baseline, separate_drift
+from waveframe.operators.wavelet import decompose, filtered_runs, remove_baseline, separate_drift
 
 WINDOW_S = 10
 MAINS_HZ = (50, 60)
@@ -80,7 +80,7 @@ def mains_hum_levels(
 
 def lead_agreement(signals: DataFrame, window_s: float = WINDOW_S) -> DataFrame:
     """Per window of each record: the correlation of its drift-free leads, and the slope of lead 2 on lead 1."""
-    pairs = explode_samples(align_leads(remove_baseline(signals)), ["record_id"]).where("NOT isnan(lead1 + lead2)")
+    pairs = explode_samples(align_leads(filtered_runs(signals)), ["record_id"]).where("NOT isnan(lead1 + lead2)")
     moments = pairs.groupBy("record_id", _window(window_s)).agg(
         F.count("*").alias("n_pairs"),
         F.covar_pop("lead1", "lead2").alias("covariance"),

@@ -9,7 +9,7 @@ from waveframe.model import BEAT, RECORD
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.beats import cut_bounded_ranges
 from waveframe.operators.ordering import with_previous
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.wavelet import filtered_runs
 
 # Where the waves are looked for, in seconds: the QRS peak around the mark and its ends around that peak, the P wave
 # before the QRS onset, and the T wave after the QRS end.
@@ -60,7 +60,7 @@ def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
         f"r_idx - {before} * 2 div 5 AS first_sample",
         f"r_idx + {after} * 3 div 4 AS last_sample",
     )
-    windows = cut_bounded_ranges(remove_baseline(signals), ranges)
+    windows = cut_bounded_ranges(filtered_runs(signals), ranges)
     marks = map_rows(windows, _delineate, ", ".join(f"{name} double" for name in _MARKS), [*BEAT, "beat_type"])
     return marks.selectExpr(
         "*",

@@ -11,7 +11,7 @@ from waveframe.functions.arrow import map_rows
 from waveframe.model import RECORD
 from waveframe.operators.positions import align_leads
 from waveframe.operators.series import explode_samples
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.wavelet import filtered_runs
 
 # Lead 2 at a position is estimated from lead 1 at every second position up to this far on either side.
 REACH = 4
@@ -31,7 +31,7 @@ def reconstruct_missing_lead(
     Each page contributes a 7 by 7 matrix of sums of products, so a record of any length is fitted in one pass.
     Positions where lead 1 lacks an input are left out, and so are records with too few measured values.
     """
-    pages = align_leads(remove_baseline(signals), REACH)
+    pages = align_leads(filtered_runs(signals), REACH)
     page = ["record_id", "page_start"]
     # Summing in a window gives every page its record's totals, so the join below is not skewed by a long record.
     sums = (f"sum(products[{i}]) OVER (PARTITION BY record_id)" for i in range(_TERMS**2))

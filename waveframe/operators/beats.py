@@ -17,6 +17,7 @@ from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.positions import (
     PAGE,
     RANGE,
+    RUN,
     cut_overlap,
     overlaps,
     page_of,
@@ -24,8 +25,8 @@ from waveframe.operators.positions import (
     with_pages,
     with_sample_range,
 )
-from waveframe.operators.series import LAYOUT, explode_samples, place_chunks, selected_columns, with_next_sample
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.series import LAYOUT, clean_chunks, explode_samples, place_chunks, with_next_sample
+from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
 
@@ -37,36 +38,41 @@ _RANGE_BYTES = 80
 
 
 def segment_beats(
-    chunks: DataFrame, beats: DataFrame, keep: Sequence[str] = ("beat_type",), source: DataFrame | None = None
+    runs: DataFrame, beats: DataFrame, keep: Sequence[str] = ("beat_type",), source: DataFrame | None = None
 ) -> DataFrame:
-    """Cut each beat out of both leads at its natural length, carrying the beat's ``keep`` columns along.
+    """Cut each beat out of the runs of both leads at its natural length, carrying the beat's ``keep`` columns along.
 
     Columns that a selection added to the series are carried too. The plan depends on the number and lengths of the
     beats; ``source``, the annotations that they came from, is cheaper to measure for that.
     """
-    sizes = tuning(chunks)
+    sizes = tuning(runs)
     ranges = with_sample_range(beats).select("record_id", "beat_idx", *keep, *RANGE)
     longest, n_bytes = _measure_marks(beats if source is None else source)
     if longest <= sizes.block_samples:
-        return cut_bounded_ranges(chunks, ranges, broadcast=n_bytes <= sizes.broadcast_bytes)
-    runs, ranges = materialize(_runs(chunks), "runs"), materialize(ranges, "ranges")
+        return cut_bounded_ranges(runs, ranges, broadcast=n_bytes <= sizes.broadcast_bytes)
+    runs, ranges = materialize(runs, "runs"), materialize(ranges, "ranges")
     is_short = F.expr(f"last_sample - first_sample < {sizes.block_samples}")
     return _cut_short(runs, ranges.where(is_short)).unionByName(_cut_long(runs, ranges.where(~is_short)))
 
 
+def unfiltered_beats(signals: DataFrame, annotations: DataFrame) -> DataFrame:
+    """All beats, whatever their symbol, cut from the leads as they were recorded."""
+    return segment_beats(sample_runs(clean_chunks(signals)), drop_first_annotation(annotations), source=annotations)
+
+
 def filtered_heartbeats(signals: DataFrame, annotations: DataFrame, keep: Sequence[str] = ("beat_type",)) -> DataFrame:
     """The true heartbeats with two or more samples, cut from drift-free leads: what all beat analyses start from."""
     beats = filter_beats(drop_first_annotation(annotations))
-    return segment_beats(remove_baseline(signals), beats, keep, source=annotations).where("n_samples > 1")
+    return segment_beats(filtered_runs(signals), beats, keep, source=annotations).where("n_samples > 1")
 
 
-def cut_bounded_ranges(chunks: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
+def cut_bounded_ranges(runs: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
     """The samples from ``first_sample`` to ``last_sample`` of each range, in time order, in one row per lead.
 
     ``ranges`` is unique on record and ``beat_idx``, and the caller bounds their length. They may overlap; those
     without samples give nothing.
     """
-    return _cut_short(_runs(chunks), ranges, broadcast).withMetadata("start", _WHOLE)
+    return _cut_short(runs, ranges, broadcast).withMetadata("start", _WHOLE)
 
 
 def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
@@ -119,12 +125,8 @@ def _measure_marks(marks: DataFrame) -> tuple[int, float]:
     return marks.where("rr > 0").selectExpr("coalesce(max(rr), 0)", f"coalesce({n_bytes}, 0)").first()
 
 
-def _runs(chunks: DataFrame) -> DataFrame:
-    return sample_runs(chunks, selected_columns(chunks))
-
-
 def _carried(runs: DataFrame, ranges: DataFrame) -> list[str]:
-    return [*_beat_columns(ranges), *scalar_columns(runs.drop(*PAGE, "run_first", "run_last"))]
+    return [*_beat_columns(ranges), *scalar_columns(runs.drop(*PAGE, *RUN))]
 
 
 def _map_beats(segments: DataFrame, kernel: Kernel) -> DataFrame:

@@ -19,16 +19,23 @@ from waveframe.operators.series import cut
 from waveframe.tuning import tuning
 
 PAGE = ["record_id", "page"]
+RUN = ["run_first", "run_last"]
 RANGE = ["first_sample", "last_sample"]
-RUN_TYPES = "page bigint, run_first bigint, run_last bigint"
+RUN_KEY_TYPES = "page bigint, run_first bigint, run_last bigint"
+RUN_TYPES = f"{RUN_KEY_TYPES}, time_s array<double>, voltage array<double>"
 
 _LAST_POSITION = 2**63 - 1
 
 
 def sample_runs(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The runs, from ``run_first`` to ``run_last``, of clean chunks."""
-    kernel = partial(_split_runs, page_samples=tuning(chunks).page_samples)
-    return map_rows(chunks, kernel, f"{RUN_TYPES}, time_s array<double>, voltage array<double>", [*SERIES, *keep])
+    return map_rows(chunks, partial(split_runs, page_samples=tuning(chunks).page_samples), RUN_TYPES, [*SERIES, *keep])
+
+
+def split_runs(sample_idx, time_s, voltage, *, page_samples):
+    """Kernel: the runs of one chunk."""
+    for run, rows in find_runs(sample_idx, page_samples):
+        yield *run, time_s[rows], voltage[rows]
 
 
 def find_runs(sample_idx: np.ndarray, page_samples: int) -> Iterator[tuple[tuple[int, int, int], slice]]:
@@ -69,27 +76,23 @@ def cut_overlap(array: str) -> str:
     return cut(array, "low - run_first", "high - low + 1")
 
 
-def time_marks(chunks: DataFrame, marks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per mark and series that has a sample at its ``r_idx``, with ``lead_no`` and that sample's ``time_s``.
-
-    ``keep`` names further columns of the chunks to add.
-    """
+def time_marks(runs: DataFrame, marks: DataFrame) -> DataFrame:
+    """One row per mark and series that has a sample at its ``r_idx``, with ``lead_no`` and that sample's ``time_s``."""
     paged = marks.withColumn("page", page_of(marks, "r_idx"))
-    hits = paged.join(sample_runs(chunks, keep).hint("merge"), PAGE).where("r_idx BETWEEN run_first AND run_last")
-    return hits.selectExpr(*marks.columns, "lead_no", *keep, "get(time_s, int(r_idx - run_first)) AS time_s")
+    hits = paged.join(runs.drop("voltage").hint("merge"), PAGE).where("r_idx BETWEEN run_first AND run_last")
+    return hits.withColumn("time_s", F.expr("get(time_s, int(r_idx - run_first))")).drop("page", *RUN)
 
 
-def align_leads(chunks: DataFrame, margin: int = 0) -> DataFrame:
+def align_leads(runs: DataFrame, margin: int = 0) -> DataFrame:
     """Both leads side by side: one row per record and page, with the arrays ``time_s``, ``lead1`` and ``lead2``.
 
     The arrays run over consecutive positions from ``start``, hold NaN where a series has no sample, and reach up to
     ``margin`` positions into the neighbouring pages. ``page_start`` and ``page_end`` bound the page itself.
     """
-    size = tuning(chunks).page_samples
+    size = tuning(runs).page_samples
     pages = F.sequence(floor_div(f"run_first - {margin}", size), floor_div(f"run_last + {margin}", size))
     pieces = (
-        sample_runs(chunks)
-        .withColumn("page", F.explode(pages))
+        runs.withColumn("page", F.explode(pages))
         .selectExpr("*", f"page * {size} AS page_start", f"page * {size} + {size - 1} AS page_end")
         .selectExpr("*", f"greatest(run_first, page_start - {margin}) AS low")
         .selectExpr("*", f"least(run_last, page_end + {margin}) AS high")
@@ -126,11 +129,6 @@ def sample_presence(signals: DataFrame) -> DataFrame:
     )
 
 
-def _split_runs(sample_idx, time_s, voltage, *, page_samples):
-    for run, rows in find_runs(sample_idx, page_samples):
-        yield *run, time_s[rows], voltage[rows]
-
-
 def _side_by_side(runs, time_s, voltage):
     lead_no, low, high = runs.reshape(-1, 3).T
     lengths = high - low + 1

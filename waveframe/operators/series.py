@@ -107,11 +107,6 @@ def explode_samples(packed: DataFrame, keep: Sequence[str], position: str | None
     return rows.selectExpr(*keep, *numbered, first, *(f"get({name}, _place) AS {name}" for name in others))
 
 
-def selected_columns(chunks: DataFrame) -> list[str]:
-    """The columns that a ``selection`` has added to the chunks."""
-    return [name for name in scalar_columns(chunks) if name not in {*SERIES, "bucket", *OUTLINE, *LAYOUT}]
-
-
 def time_bucket(df: DataFrame, time: str = "time_s") -> Column:
     """The bucket of a finite time. Absurdly large times share the outermost buckets."""
     # Unlike ``floor`` alone this is never null, so joins on it add no filter that would hinder the reuse of a shuffle.

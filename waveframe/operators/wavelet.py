@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from waveframe.functions.arrow import Kernel, map_rows
 from waveframe.functions.filterbank import TAPS, analyse, band_levels, synthesise
 from waveframe.model import SERIES
+from waveframe.operators.positions import RUN_TYPES, split_runs
 from waveframe.operators.quantiles import exact_median
-from waveframe.operators.series import SAMPLE_TYPES, cut, map_blocks, raw_chunks
+from waveframe.operators.series import LAYOUT, SAMPLE_TYPES, cut, map_blocks, raw_chunks
 from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
 
@@ -46,6 +47,12 @@ def remove_baseline(
     return filter_chunks(raw_chunks(signals, selection), bands, levels)
 
 
+def filtered_runs(signals: DataFrame, selection: DataFrame | None = None) -> DataFrame:
+    """The :func:`~waveframe.operators.positions.sample_runs` of :func:`remove_baseline`, in one call to Python."""
+    kernel = partial(_filter_into_runs, page_samples=tuning(signals).page_samples)
+    return _map_blocks(raw_chunks(signals, selection), kernel, RUN_TYPES, LEVELS).drop(*LAYOUT)
+
+
 def filter_chunks(
     chunks: DataFrame, bands: Collection[str] = DRIFT_BANDS, levels: int = LEVELS, only: Column | None = None
 ) -> DataFrame:
@@ -150,6 +157,11 @@ def _filter_block(sample_idx, time_s, voltage, start, *, size, levels, zeroed=DR
     yield time_s[core.start], len(time_s[core]), *following, sample_idx[core], time_s[core], filtered[core]
 
 
+def _filter_into_runs(sample_idx, time_s, voltage, start, *, size, levels, page_samples):
+    *_, positions, times, filtered = next(_filter_block(sample_idx, time_s, voltage, start, size=size, levels=levels))
+    return split_runs(positions, times, filtered, page_samples=page_samples)
+
+
 def _denoise_block(sample_idx, time_s, voltage, start, threshold, *, size, levels):
     return _filter_block(sample_idx, time_s, voltage, start, size=size, levels=levels, shrink=threshold)
 

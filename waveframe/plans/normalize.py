@@ -23,7 +23,7 @@ from waveframe.model import BEAT_WIDTH, RECORD, SERIES
 from waveframe.operators.annotations import assemble_beats, check_beat_counts, drop_first_annotation, retime_beats
 from waveframe.operators.beats import explode_points, segment_beats, stretch_beats
 from waveframe.operators.records import label_leads, select_records
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.wavelet import filtered_runs, remove_baseline
 from waveframe.plans.output import NAMED_SERIES, REPORT, NormalizedOutput, write_beats_csv, write_signal_csv
 from waveframe.sources.scratch import materialize
 from waveframe.sources.text import ANNOTATION_FORMAT, SIGNAL_FORMAT, ParsedFiles, read_folder
@@ -102,8 +102,8 @@ def normalize_beats(
     The beats are stored as Parquet, a row of arrays each; the result has one row per stored point.
     """
     beats = retime_beats(drop_first_annotation(annotations), _checked(width))
-    series = remove_baseline(signals, catalog.select(RECORD))
-    segments = segment_beats(series, beats, ["beat_type", "start_time", "rr_interval"], source=annotations)
+    runs = filtered_runs(signals, catalog.select(RECORD))
+    segments = segment_beats(runs, beats, ["beat_type", "start_time", "rr_interval"], source=annotations)
     with Store(signals.sparkSession, output).commit("normalize-beats", full=True) as draft:
         stored = draft.write(STRETCHED_BEATS, stretch_beats(segments, width))
     return explode_points(stored)

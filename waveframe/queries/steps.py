@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waveframe.model import SERIES
 from waveframe.operators import annotations, beats, records, resample, wavelet
-from waveframe.operators.series import clean_chunks, explode_samples
+from waveframe.operators.series import explode_samples
 from waveframe.sources.tables import read_table, read_tables
 
 
@@ -53,6 +53,5 @@ def uniform_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stretch_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch the times and the unfiltered voltages of every beat to 2114 points by inserting midpoints."""
-    signals, marks = read_tables(spark, data_dir, "signals", "annotations")
-    segments = beats.segment_beats(clean_chunks(signals), annotations.drop_first_annotation(marks), source=marks)
+    segments = beats.unfiltered_beats(*read_tables(spark, data_dir, "signals", "annotations"))
     return beats.explode_points(beats.stretch_beats(segments))

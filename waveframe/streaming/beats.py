@@ -12,7 +12,7 @@ from waveframe.model import LEAD_COLUMNS, RECORD
 from waveframe.operators.positions import (
     PAGE,
     RANGE,
-    RUN_TYPES,
+    RUN_KEY_TYPES,
     cut_overlap,
     find_runs,
     overlaps,
@@ -26,7 +26,7 @@ from waveframe.streaming.sink import cached, commit_batches, tagged_union
 from waveframe.tuning import tuning
 
 _MARK = ["record_id", "ann_idx", "beat_type", *RANGE]
-_RUN_TYPES = f"{RUN_TYPES}, voltage_lead1 array<double>, voltage_lead2 array<double>"
+_RUN_TYPES = f"{RUN_KEY_TYPES}, voltage_lead1 array<double>, voltage_lead2 array<double>"
 
 RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}")
 # A record's marks that were incomplete before the batch, and whether the batch completed them.
