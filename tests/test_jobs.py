@@ -92,6 +92,7 @@ def test_a_resumed_run_equals_an_uninterrupted_one_and_redoes_nothing(spark, tmp
     complete = on_disk(folder)
     incremental.resume_normalization(*inputs, str(folder), WIDTH)
     assert on_disk(folder) == complete
+    assert list(incremental.normalize_in_waves(*inputs, str(folder), 2 * WIDTH, waves=1)) == [5]
 
 
 def test_renormalizing_replaces_only_the_changed_records_and_survives_a_stop(spark, tmp_path, monkeypatch):

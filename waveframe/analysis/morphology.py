@@ -1,10 +1,11 @@
 """The form of single beats: their measures, their templates, and how far each beat is from its template."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from waveframe.analysis.quality import MIN_SPREAD_MV
@@ -12,7 +13,14 @@ from waveframe.functions.arrow import map_matrices, map_rows
 from waveframe.functions.columns import lead_numbers
 from waveframe.model import BEAT, BEAT_WIDTH, LEAD_COLUMNS, RECORD, SERIES
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
-from waveframe.operators.beats import beat_shapes, filtered_heartbeats, segment_beats, stored_shapes
+from waveframe.operators.beats import (
+    beat_shapes,
+    even_shape,
+    filtered_heartbeats,
+    segment_beats,
+    stored_shapes,
+    whole_beats,
+)
 from waveframe.operators.joins import salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
@@ -63,12 +71,14 @@ def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int =
     # The beats are stored and shuffled at their natural length, a tenth of their normalized size.
     beats = materialize(filtered_heartbeats(signals, annotations).drop("sample_idx"), "beats")
     means = shape_moments(beat_shapes(beats, width), [*SERIES, "beat_type"])
-    commonest_first = Window.partitionBy(SERIES).orderBy(F.desc("count"), "beat_type")
-    usual = means.withColumn("place", F.row_number().over(commonest_first)).where("place = 1")
-    usual = usual.selectExpr(*SERIES, "beat_type AS template_type", "mean AS template")
-    shapes = beat_shapes(salted_join(beats, usual, SERIES, "beat_idx"), width, carry=["template"])
-    returns = "rms_distance double, correlation double"
-    return map_matrices(shapes, _compare, returns, [*BEAT, "beat_type", "template_type"])
+    commonest = F.expr("min_by(beat_type, struct(-count, beat_type)) AS template_type")
+    usual = beats.where("start = 0").groupBy(*SERIES, "beat_type").count().groupBy(SERIES).agg(commonest)
+    members = salted_join(beats, usual, SERIES, "beat_idx").where("beat_type = template_type")
+    templates = shape_moments(beat_shapes(members, width), [*SERIES, "template_type"])
+    templated = with_template(whole_beats(beats, width), templates, keep=["template_type"])
+    return map_rows(templated, _compare, "rms_distance double, correlation double").select(
+        *BEAT, "beat_type", "template_type", "rms_distance", "correlation"
+    )
 
 
 def warp_beats_to_template(signals: DataFrame, annotations: DataFrame, band: int = WARP_BAND) -> DataFrame:
@@ -103,13 +113,13 @@ def _measure(time_s, voltage, next_time, next_voltage):
     yield voltage.min(), voltage.max(), voltage @ voltage, np.abs(slopes).max(initial=0.0)
 
 
-def _compare(shape, template):
-    width = shape.shape[1]
-    beat, usual = (matrix - matrix.mean(axis=1, keepdims=True) for matrix in (shape, template))
-    spreads = np.sqrt([np.vecdot(beat, beat) / width, np.vecdot(usual, usual) / width])
-    varying = np.ma.masked_where(spreads.min(axis=0) < MIN_SPREAD_MV, spreads.prod(axis=0))
-    difference = shape - template
-    return np.sqrt(np.vecdot(difference, difference) / width), np.vecdot(beat, usual) / width / varying
+def _compare(time_s, voltage, template):
+    width = len(template)
+    shape = even_shape(time_s, voltage, width)
+    beat, usual, difference = shape - shape.mean(), template - template.mean(), shape - template
+    beat_spread, usual_spread, distance = (math.sqrt(values @ values / width) for values in (beat, usual, difference))
+    varies = min(beat_spread, usual_spread) >= MIN_SPREAD_MV
+    yield distance, beat @ usual / (width * beat_spread * usual_spread) if varies else None
 
 
 def _warp(shape, template, *, band):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_groups
 from waveframe.model import BEAT, SERIES
+from waveframe.operators.joins import salted_join
 from waveframe.operators.quantiles import exact_median
 from waveframe.operators.vectors import shape_moments, with_distance, with_template
 from waveframe.sources.scratch import materialize
@@ -61,7 +62,8 @@ def _drop_across_tasks(remaining: DataFrame) -> DataFrame:
         distances = with_distance(with_template(remaining, shape_moments(remaining, SERIES)))
         distances = materialize(distances, "distances")
         medians = exact_median(distances.withColumn("distances", F.array("distance")), SERIES, "beat_idx", "distances")
-        outliers = distances.join(medians, SERIES).where(F.col("distance") > _SLACK + OUTLIER_FACTOR * F.col("median"))
+        is_outlier = F.col("distance") > _SLACK + OUTLIER_FACTOR * F.col("median")
+        outliers = salted_join(distances, medians, SERIES, "beat_idx").where(is_outlier)
         outliers = materialize(outliers.select(*BEAT, F.lit(number).alias("dropped_round")), "outliers")
         dropped = outliers if dropped is None else dropped.unionByName(outliers)
         if outliers.isEmpty():

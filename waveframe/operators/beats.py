@@ -89,22 +89,33 @@ def resample_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     return _map_beats(_resamplable(segments, width), partial(_resample, width=width))
 
 
-def beat_shapes(segments: DataFrame, width: int = SHAPE_WIDTH, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per beat and lead, with the voltages of :func:`resample_beats` in the array ``shape``.
+def beat_shapes(segments: DataFrame, width: int = SHAPE_WIDTH) -> DataFrame:
+    """One row per beat and lead, with the voltages of :func:`resample_beats` in the array ``shape``."""
+    return map_rows(whole_beats(segments, width), partial(_shape, width=width), "shape array<double>")
 
-    The beats' scalar columns are kept, and so are the array columns named in ``carry``.
+
+def stored_shapes(signals: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The shapes of all drift-free heartbeats, computed once for methods that pass over them several times."""
+    return materialize(beat_shapes(filtered_heartbeats(signals, annotations)), "shapes")
+
+
+def whole_beats(segments: DataFrame, width: int) -> DataFrame:
+    """One bounded row per beat, with arrays from which :func:`even_shape` gives its ``width`` points.
+
+    Ordinary beats stay as they are. If some are in several chunks, all are resampled first and then put together.
     """
-    keys, kernel = _beat_columns(segments), partial(_shape, width=width)
-    parts = map_rows(_resamplable(segments, width), kernel, "start int, shape array<double>", [*keys, *carry])
+    keys = _beat_columns(segments)
     if segments.schema["start"].metadata == _WHOLE:
-        return parts.drop("start")
-    shape = F.expr("flatten(sort_array(collect_list(struct(start, shape))).shape) AS shape")
-    return parts.where("size(shape) > 0").groupBy(keys).agg(*(F.first(name).alias(name) for name in carry), shape)
+        return _resamplable(segments, width).select(*keys, "time_s", "voltage")
+    return resample_beats(segments, width).where("size(voltage) > 0").groupBy(keys).agg(
+        F.expr(f"CAST(sequence(0, {width - 1}) AS array<double>) AS time_s"),
+        F.expr("flatten(sort_array(collect_list(struct(start, voltage))).voltage) AS voltage"),
+    )
 
 
-def stored_shapes(signals: DataFrame, annotations: DataFrame, keep: Sequence[str] = ("beat_type",)) -> DataFrame:
-    """The shapes of all drift-free heartbeats, computed once for methods that pass over them several times."""
-    return materialize(beat_shapes(filtered_heartbeats(signals, annotations, keep)), "shapes")
+def even_shape(time_s: np.ndarray, voltage: np.ndarray, width: int) -> np.ndarray:
+    """For kernels: the voltages of a whole beat at ``width`` evenly spaced times."""
+    return np.interp(_even_times(time_s[0], time_s[-1], width), time_s, voltage)
 
 
 def explode_points(packed: DataFrame) -> DataFrame:
@@ -198,13 +209,16 @@ def _stretch(start, n_samples, time_s, voltage, next_time, next_voltage, *, widt
     yield begin, *(np.interp(positions[begin:end], np.arange(len(values)), values) for values in known)
 
 
+def _even_times(first: float, last: float, width: int) -> np.ndarray:
+    return first + np.arange(width, dtype=float) * (last - first) / (width - 1)
+
+
 def _resample(t_start, t_end, time_s, voltage, next_time, next_voltage, *, width):
-    times = t_start + np.arange(width, dtype=float) * (t_end - t_start) / (width - 1)
+    times = _even_times(t_start, t_end, width)
     begin, end = times.searchsorted((time_s[0], np.inf if next_time is None else next_time)).tolist()
     owned = times[begin:end]
     yield begin, owned, np.interp(owned, *with_next_sample(time_s, voltage, next_time, next_voltage))
 
 
-def _shape(t_start, t_end, time_s, voltage, next_time, next_voltage, *, width):
-    for begin, _, voltages in _resample(t_start, t_end, time_s, voltage, next_time, next_voltage, width=width):
-        yield begin, voltages
+def _shape(time_s, voltage, *, width):
+    yield (even_shape(time_s, voltage, width),)
