@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_parts
 from tests.conftest import TINY_UNITS, configured
+from waveframe.operators.annotations import count_beats
 from waveframe.operators.beats import unfiltered_beats
-from waveframe.operators.series import raw_chunks
+from waveframe.operators.resample import grid_parts, resample_record
+from waveframe.operators.series import pack_series, raw_chunks
 from waveframe.queries import all_queries
 from waveframe.sources.tables import read_table
 from waveframe.tuning import tuning
@@ -43,6 +46,18 @@ def test_no_chunk_outgrows_its_limit_whatever_the_clock_does(spark, tiny_units,
     assert n_samples == sum(len(times) for _, times, _ in awkward.series.values())
 
 
+def test_a_coarse_grid_is_exact_and_moves_only_the_samples_next_to_its_points(spark, awkward):
+    signals, annotations = (read_table(spark, awkward.path, name) for name in ("signals", "annotations"))
+    series = pack_series(signals, count_beats(annotations))
+    parts = grid_parts(series, 3, F.lit(1000))
+    assert parts.where("size(time_s) > 4 * (grid_to - grid_from)").isEmpty()
+    expected = (
+        {"record_id": key[0], "lead_no": key[1], "grid_idx": range(len(grid)), "time_s": grid, "voltage": voltages}
+        for key, grid, voltages in awkward.resampled(awkward.series, width=3)
+    )
+    assert_matches_parts(resample_record(series, width=3).toArrow(), expected)
+
+
 def test_an_absurdly_long_beat_is_never_held_in_one_row(spark, tiny_units, awkward):
     signals, annotations = (read_table(spark, awkward.path, name) for name in ("signals", "annotations"))
     beats = unfiltered_beats(signals, annotations)

@@ -25,6 +25,9 @@ MAX_GAP_S = 0.25
 # Positions per array when a count is expanded into rows.
 _EXPANSION_ROWS = 1 << 14
 
+# Samples per grid point above which a chunk is thinned before it is shuffled.
+_THINNING_RATIO = 4
+
 
 def record_extent(signals: DataFrame, annotations: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Per series: its length and time span, its record's beat count, and the size and step of its grid."""
@@ -79,9 +82,10 @@ def grid_ranges(series: DataFrame, width: int | Column = BEAT_WIDTH) -> DataFram
 def grid_parts(series: DataFrame, width: int, part_rows: Column) -> DataFrame:
     """Like :func:`grid_ranges`, with a chunk repeated for each ``part`` of ``part_rows`` points that it reaches into.
 
-    This bounds the work per row even where one long gap holds nearly the whole grid.
+    This bounds the work of a part both where one long gap holds nearly the whole grid and where a long series has
+    only a short grid.
     """
-    owners = grid_ranges(series, width).where("grid_from < grid_to").withColumn("part_rows", part_rows)
+    owners = _thin_samples(grid_ranges(series, width).where("grid_from < grid_to")).withColumn("part_rows", part_rows)
     parts = owners.selectExpr("*", "explode(sequence(grid_from div part_rows, (grid_to - 1) div part_rows)) AS part")
     return parts.withColumns(
         {
@@ -120,6 +124,15 @@ def _first_point_from(time: str) -> str:
     return f"least(greatest({guess} - bigint({too_late}) + bigint({too_early}), 0), n_points)"
 
 
+def _thin_samples(chunks: DataFrame) -> DataFrame:
+    """Where a chunk has far more samples than grid points, keep only the samples next to a point."""
+    before, after = (_first_point_from(f"get(time_s, i + {offset})") for offset in (-1, 1))
+    needed = f"filter(sequence(0, int(size) - 1), i -> i IN (0, size - 1) OR {before} < {after})"
+    marked = chunks.selectExpr("*", f"if(size > {_THINNING_RATIO} * (grid_to - grid_from), {needed}, NULL) AS needed")
+    thinned = {name: F.expr(f"coalesce(transform(needed, i -> {name}[i]), {name})") for name in ("time_s", "voltage")}
+    return marked.withColumns(thinned).drop("needed", "size", "sample_idx")
+
+
 def _expand(df: DataFrame, count: str) -> DataFrame:
     """Repeat each row for ``grid_idx`` 0 to ``count`` - 1, in two steps so that a large count is spread over tasks."""
     first = f"explode(sequence(0L, {count} - 1, {_EXPANSION_ROWS})) AS _first"
