@@ -34,7 +34,7 @@ def write_csv_files(rows: DataFrame, uri: str, header: Sequence[str], order: str
     """
     ordered = rows.repartition(fan_out_tasks(rows), "file").sortWithinPartitions("file", order)
     schema = StructType.fromDDL(MANIFEST_TYPES)
-    write = partial(_write, uri=uri, header=list(header), render=render, schema=to_arrow_schema(schema))
+    write = partial(_write, folder=TaskFolder(uri), header=list(header), render=render, schema=to_arrow_schema(schema))
     return ordered.mapInArrow(write, schema)
 
 
@@ -42,7 +42,7 @@ def read_csv_files(manifest: DataFrame, uri: str, columns: str) -> DataFrame:
     """The listed files in bounded pieces: an array per declared CSV column, and the row number ``start``."""
     declared = StructType.fromDDL(columns)
     returns = ", ".join(["start bigint", *(f"{f.name} array<{f.dataType.simpleString()}>" for f in declared)])
-    kernel = partial(_read, uri=uri, schema=to_arrow_schema(declared))
+    kernel = partial(_read, folder=TaskFolder(uri), schema=to_arrow_schema(declared))
     return map_rows(manifest.repartition(fan_out_tasks(manifest), "file"), kernel, returns, FILE_COLUMNS[:3])
 
 
@@ -53,8 +53,7 @@ def _file_slices(batches: Batches) -> Iterator[tuple[dict, pa.RecordBatch]]:
         yield from zip(entries, (batch[begin:end] for begin, end in pairwise(bounds)))
 
 
-def _write(batches: Batches, uri: str, header: list[str], render: Render, schema: pa.Schema) -> Batches:
-    folder = TaskFolder(uri)
+def _write(batches: Batches, folder: TaskFolder, header: list[str], render: Render, schema: pa.Schema) -> Batches:
     options = csv.WriteOptions(include_header=False, quoting_style="none", batch_size=1 << 13)
     for entry, slices in groupby(_file_slices(batches), key=lambda item: item[0]):
         n_rows = 0
@@ -66,9 +65,9 @@ def _write(batches: Batches, uri: str, header: list[str], render: Render, schema
         yield pa.RecordBatch.from_pylist([entry | {"n_rows": n_rows}], schema)
 
 
-def _read(file, first_row, *, uri, schema):
+def _read(file, first_row, *, folder, schema):
     convert = csv.ConvertOptions(column_types=schema, include_columns=schema.names)
-    with TaskFolder(uri).open(file) as stream:
+    with folder.open(file) as stream:
         for batch in csv.open_csv(stream, csv.ReadOptions(use_threads=False), convert_options=convert):
             yield first_row, *batch.columns
             first_row += len(batch)
