@@ -6,7 +6,7 @@ The application side goes through Hadoop, like Spark itself. Tasks have no JVM h
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -39,6 +39,13 @@ class Folder:
         """Create an empty file, which is atomic on every file system. Fails if it exists."""
         self._fs.create(self._hadoop_path(self._location, name), False).close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that appears under its name only when complete."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._hadoop_path(self._location, draft), False)) as stream:
+            stream.write(content)
+        self.rename(draft, name)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(*(self._hadoop_path(self._location, entry) for entry in (name, new_name))):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}")
