@@ -91,13 +91,13 @@ def train_toxicity_model(
     max_examples: int = 12_000,
     max_features: int = 1024,
     ngrams: NGrams = NGrams(),
-    penalty: float = 1.0,
+    penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     The model is fitted on a sample of at most ``max_examples`` labelled documents, whole. Spark counts all their
-    n-grams; the ``max_features`` that best tell the classes apart become the features. The regression, with an L1
-    ``penalty``, thus sees a matrix bounded by those two numbers.
+    n-grams; the ``max_features`` that best tell the classes apart become the features. The regression thus sees a
+    matrix bounded by those two numbers. It has an L2 ``penalty`` and gives both classes the same total weight.
 
     Labels that are null or neither 0 nor 1, or that have no id or no document, are skipped. A document that is labelled
     both ways is toxic, and rows that share an id are one document (see :func:`one_per_id`). Without examples of both
@@ -161,14 +161,16 @@ def _select_features(examples: DataFrame, ngrams: NGrams, limit: int) -> tuple[n
 
 
 def _fit(
-    numbers: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 400
+    numbers: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 250
 ) -> tuple[np.ndarray, float]:
     row, column = numbers.value_parent_indices().to_numpy(), numbers.flatten().to_numpy().astype(np.int64)
-    weights, bias = np.zeros(len(ratios)), np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+    sizes = np.bincount(labels, minlength=2)
+    weights, bias = np.zeros(len(ratios)), np.log([(sizes[1] + 1) / (sizes[0] + 1)])
 
     def gradients() -> list[np.ndarray]:
-        error = _sigmoid(np.bincount(row, (weights * ratios)[column], len(labels)) + bias) - labels
-        return [np.bincount(column, error[row], len(ratios)) * ratios + penalty * np.sign(weights), error.sum()]
+        scores = _sigmoid(np.bincount(row, (weights * ratios)[column], len(labels)) + bias)
+        error = (scores - labels) * sizes.max() / sizes[labels]
+        return [np.bincount(column, error[row], len(ratios)) * ratios + penalty * weights, error.sum()]
 
     if len(ratios):
         adam([weights, bias], gradients, steps, rate=0.05)
