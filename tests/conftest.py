@@ -77,12 +77,19 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def ward():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def ward(data_root):
     """A few dozen realistic records."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def hospital():
+def hospital(data_root):
     """A few hundred realistic records, enough to learn from."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Dataset(data_root / "sf0.1")
