@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waveframe.functions.columns import floor_div
 from waveframe.tuning import tuning
@@ -26,3 +27,15 @@ def salted_join(
     # Unhinted, Spark might broadcast a side whose arrays it takes for single values.
     copies = blocks.join(lookup.hint("merge"), list(keys))
     return rows.select("*", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
+    """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
+
+    What is broadcast is a bitmap of key hashes, at most ``bits`` long. The fuller it gets, the fewer rows it drops.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
+    word = F.shiftright(slot, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0), "semi")
