@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.llm.corpus import one_per_id, stored, texts_of
-from waveframe.llm.joins import in_shared_groups, possibly_among
+from waveframe.llm.joins import in_shared_groups
+from waveframe.operators.joins import possibly_among
 
 
 def ascii_lower(text: Column) -> Column:

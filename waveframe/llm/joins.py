@@ -48,18 +48,3 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[s
     """The rows that share their ``keys`` with another, with the ``size`` and ``summaries`` of their group."""
     groups = stored(rows.groupBy(*keys).agg(F.count("*").alias("size"), *summaries).filter("size > 1"), "groups")
     return skewed_join(rows, groups, keys, spread_by, sizes=groups)
-
-
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
-    """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
-
-    What is broadcast is a bitmap of key hashes, at most ``bits`` long. The fuller it gets, the fewer rows it drops.
-    """
-
-    def word_and_mask(column: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(column), F.lit(bits))
-        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-
-    word, mask = word_and_mask(F.col(key))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0), "semi")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_rows
 from waveframe.llm.corpus import one_per_id, spread, stored, texts_of
-from waveframe.llm.joins import in_shared_groups, possibly_among, skewed_join
+from waveframe.llm.joins import in_shared_groups, skewed_join
+from waveframe.operators.joins import possibly_among
 from waveframe.tuning import fan_out_tasks
 
 _LINE = ["doc_id", "line_no"]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from waveframe.llm.batches import in_slices
 from waveframe.llm.corpus import stored, texts_of
 from waveframe.llm.encoders import ID_BYTES, shared_encoder, tokenizer_version
-from waveframe.llm.joins import possibly_among, skewed_join
+from waveframe.llm.joins import skewed_join
+from waveframe.operators.joins import possibly_among
 from waveframe.sources.filesystem import Folder
 
 _SLICE_BYTES = 1 << 20
