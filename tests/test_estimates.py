@@ -79,3 +79,10 @@ def test_simplified_series_are_close_and_small(spark, data):
 def test_lines_and_strictly_periodic_signals_keep_little_more_than_their_corners(spark, voltage, most):
     columns = ["1L AS record_id", "id AS sample_idx", "id / 250 AS time_s", "double(NULL) AS voltage_lead2"]
     assert 2 <= simplify_series(spark.range(60_000).selectExpr(*columns, f"{voltage} AS voltage_lead1")).count() <= most
+
+
+@pytest.mark.parametrize("period", [20, 150, 600, 720, 800, 1000, 2000])
+def test_a_triangle_wave_keeps_about_one_sample_per_corner(spark, period):
+    columns = ["1L AS record_id", "id AS sample_idx", "id / 250 AS time_s", "double(NULL) AS voltage_lead2"]
+    wave = spark.range(65_536).selectExpr(*columns, f"abs(id % {period} * 2 / {period} - 1) AS voltage_lead1")
+    assert simplify_series(wave).count() == pytest.approx(2 * 65_536 / period, abs=3)

@@ -1,9 +1,9 @@
 """Small stand-ins for long series: a min-max pyramid for browsing, and a thinned line within a known error."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +18,8 @@ ZOOM_DOUBLINGS = (0, 3, 6, 9)
 
 TOLERANCE_MV = 0.05
 
-# On a strictly periodic signal the farthest sample is always next to a line's end, which would take quadratic time.
-# After this many passes, lines of more than this many samples are therefore halved instead.
-_PATIENT_PASSES = 64
-_LONG_LINE = 512
+# Voltages come in fixed steps, so samples often lie exactly at the tolerance; rounding must not push them over it.
+_ROUNDING_MV = 1e-10
 
 
 def waveform_overview(signals: DataFrame, doublings: Sequence[int] = ZOOM_DOUBLINGS) -> DataFrame:
@@ -54,7 +52,7 @@ def waveform_overview(signals: DataFrame, doublings: Sequence[int] = ZOOM_DOUBLI
 def simplify_series(signals: DataFrame, tolerance: float = TOLERANCE_MV) -> DataFrame:
     """Few samples of each series from which straight lines restore all others within ``tolerance``.
 
-    This is the Douglas-Peucker method on vertical distance, applied to each block; a border costs two samples.
+    From each kept sample the line runs to the farthest one that it can reach. A block's border costs two samples.
     """
     kernel = partial(_simplify, tolerance=tolerance)
     kept = map_blocks(raw_chunks(signals), tuning(signals).block_samples, 0, kernel, SAMPLE_TYPES)
@@ -62,29 +60,22 @@ def simplify_series(signals: DataFrame, tolerance: float = TOLERANCE_MV) -> Data
 
 
 def _simplify(sample_idx, time_s, voltage, *, tolerance):
-    """Each pass splits all lines that are still too far off, from sample ``left`` to sample ``right``, at once."""
-    kept = np.zeros(len(time_s), bool)
-    kept[[0, -1]] = True
-    left, right, passes = np.array([0]), np.array([len(time_s) - 1]), 0
-    while (unsettled := right - left > 1).any():
-        left, right, passes = left[unsettled], right[unsettled], passes + 1
-        splits, errors = _farthest_samples(time_s, voltage, left, right)
-        if passes > _PATIENT_PASSES:
-            splits = np.where(right - left > _LONG_LINE, (left + right) // 2, splits)
-        too_far = errors > tolerance
-        kept[splits[too_far]] = True
-        left, right = np.append(left[too_far], splits[too_far]), np.append(splits[too_far], right[too_far])
+    times, voltages, kept = time_s.tolist(), voltage.tolist(), [0]
+    while kept[-1] < len(times) - 1:
+        kept.append(_farthest_reach(times, voltages, kept[-1], tolerance))
     yield sample_idx[kept], time_s[kept], voltage[kept]
 
 
-def _farthest_samples(time_s, voltage, left, right):
-    """For each line, the sample between its ends that is farthest from it, and how far."""
-    counts = right - left - 1
-    offsets = np.cumsum(counts) - counts
-    inner = np.arange(counts.sum()) + np.repeat(left + 1 - offsets, counts)
-    slope = (voltage[right] - voltage[left]) / (time_s[right] - time_s[left])
-    rise = np.repeat(slope, counts) * (time_s[inner] - np.repeat(time_s[left], counts))
-    errors = np.fmin(np.abs(voltage[inner] - np.repeat(voltage[left], counts) - rise), np.inf)
-    worst = np.maximum.reduceat(errors, offsets)
-    farthest = np.flatnonzero(errors == np.repeat(worst, counts))
-    return inner[farthest[farthest.searchsorted(offsets)]], worst
+def _farthest_reach(times: list[float], voltages: list[float], origin: int, tolerance: float) -> int:
+    """Each sample narrows the corridor of slopes that a line from ``origin`` may have, until it closes."""
+    lowest, highest, reach = -math.inf, math.inf, origin + 1
+    time, voltage = times[origin], voltages[origin]
+    for sample in range(origin + 1, len(times)):
+        run = times[sample] - time
+        slope, leeway = (voltages[sample] - voltage) / run, (tolerance + _ROUNDING_MV) / run
+        if lowest <= slope <= highest:
+            reach = sample
+        lowest, highest = max(lowest, slope - leeway), min(highest, slope + leeway)
+        if lowest > highest:
+            break
+    return reach
