@@ -17,7 +17,6 @@ TINY_UNITS = {
     "page_samples": 256,
     "window_rows": 8,
     "salt_rows": 4,
-    "file_rows": 20_000,
     "part_rows": 9000,
     "local_shapes": 16,
     "cell_shapes": 4,

@@ -1,16 +1,22 @@
 """Properties of the plans that decide whether a job scales."""
 
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_parts
 from tests.conftest import TINY_UNITS, configured
+from tests.made_up import combined, frame, recording
+from waveframe.operators import beats as cutting
+from waveframe.operators import series as packing
 from waveframe.operators.annotations import count_beats
 from waveframe.operators.beats import unfiltered_beats
 from waveframe.operators.resample import grid_parts, resample_record
 from waveframe.operators.series import pack_series, raw_chunks
+from waveframe.plans.normalize import normalize_records
 from waveframe.queries import all_queries
-from waveframe.sources.tables import read_table
+from waveframe.sources.tables import read_table, read_tables
 from waveframe.tuning import tuning
 
 
@@ -25,12 +31,38 @@ def executed_plan(df, capsys):
 @pytest.mark.parametrize(
     "name", ["remove_baseline", "resample_record", "resample_beats", "resample_excerpts", "reconstruct_missing_lead"]
 )
-def test_the_samples_are_scanned_once_and_only_joined_on_keys(spark, ward, capsys, name):
+def test_the_voltages_are_scanned_once_and_only_joined_on_keys(spark, ward, capsys, name):
     plan = executed_plan(all_queries()[name](spark, ward.path), capsys)
     assert sum("FileScan" in line and "voltage_lead1" in line for line in plan.splitlines()) == 1
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoop", "BatchEvalPython"))
 
 
+def test_excerpts_are_selected_in_the_scan_and_filtered_once(spark, ward, capsys):
+    plan = executed_plan(all_queries()["resample_excerpts"](spark, ward.path), capsys).splitlines()
+    scan = next(number for number, line in enumerate(plan) if "FileScan" in line and "voltage_lead1" in line)
+    same_stage = takewhile(lambda line: "Exchange" not in line, reversed(plan[:scan]))
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in same_stage)
+    assert sum("MapInArrow" in line and "chunk_start" in line for line in plan) == 1
+
+
+def test_the_whole_job_packs_only_the_samples_of_catalogued_records(spark, ward, tmp_path, monkeypatch):
+    packed, gather = [], packing._gather_buckets
+    monkeypatch.setattr(packing, "_gather_buckets", lambda rows: packed.append(rows) or gather(rows))
+    *tables, catalog, names = read_tables(spark, ward.path, "signals", "annotations", "record_catalog", "lead_map")
+    wanted = min(key for key in ward.catalog if (key, 1) in ward.series and ward.beats(key))
+    normalize_records(*tables, catalog.where(f"record_id = {wanted}"), names, str(tmp_path), width=2)
+    assert [rows.select("record_id").distinct().collect() for rows in packed] == [[(wanted,)]]
+
+
+def test_one_absurd_length_sets_aside_only_its_own_record(spark, monkeypatch):
+    set_aside, cut_long = [], cutting._cut_long
+    monkeypatch.setattr(cutting, "_cut_long", lambda runs, ranges: set_aside.append(runs) or cut_long(runs, ranges))
+    samples, marks = combined(recording(record_id, "NN", rate=50) for record_id in (1, 2))
+    annotations = frame(spark, "annotations", [*marks, (2, 9, 5, 10**9, "", "N")])
+    beats = unfiltered_beats(frame(spark, "signals", samples), annotations)
+    assert set_aside[0].select("record_id").distinct().collect() == [(2,)] and beats.count() == 10
+
+
 def test_counting_samples_reads_only_their_keys(spark, ward, capsys):
     plan = executed_plan(all_queries()["reconcile_catalog"](spark, ward.path), capsys)
     assert "ReadSchema: struct<record_id:bigint,sample_idx:bigint>" in plan
@@ -49,7 +81,7 @@ def test_no_chunk_outgrows_its_limit_whatever_the_clock_does(spark, tiny_units,
 def test_a_coarse_grid_is_exact_and_moves_only_the_samples_next_to_its_points(spark, awkward):
     signals, annotations = (read_table(spark, awkward.path, name) for name in ("signals", "annotations"))
     series = pack_series(signals, count_beats(annotations))
-    parts = grid_parts(series, 3, F.lit(1000))
+    parts = grid_parts(series, 3)
     assert parts.where("size(time_s) > 4 * (grid_to - grid_from)").isEmpty()
     expected = (
         {"record_id": key[0], "lead_no": key[1], "grid_idx": range(len(grid)), "time_s": grid, "voltage": voltages}

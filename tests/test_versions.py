@@ -74,6 +74,20 @@ def test_a_lookup_opens_only_the_versions_that_it_needs(spark, store):
     assert len({path.split("/")[-2] for path in rows.inputFiles() if "/values/" in path}) == 2
 
 
+def test_a_lookup_of_recent_pages_reads_no_more_rows_as_the_history_grows(spark, store):
+    pages, rows_read = Table("pages", "record_id bigint, page bigint"), []
+    for number in range(20):
+        batch = spark.range(30).coalesce(1).selectExpr("id % 3 AS record_id", f"{10 * number} + id div 3 AS page")
+        with store.commit("test") as draft, configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            draft.write(pages, batch)
+            if number in (4, 19):
+                found = draft.read(pages, among=batch)
+                assert len(found.collect()) == 30
+                scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+                rows_read.append(scan.metrics().apply("numOutputRows").value())
+    assert rows_read == [30, 30]
+
+
 def test_compaction_keeps_the_contents_and_refuses_to_hide_a_table(store):
     put(store, {1: "a", 2: "b"})
     put(store, {1: "x"})

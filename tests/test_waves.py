@@ -5,6 +5,7 @@ import pytest
 
 from tests.made_up import NORMAL_WAVES, combined, frame, recording
 from waveframe.analysis.waves import delineate_waves
+from waveframe.model import BEAT
 from waveframe.queries import beats
 
 POINTS = [f"{wave}_{point}_s" for wave in ("p", "qrs", "t") for point in ("onset", "peak", "end")]
@@ -40,9 +41,10 @@ def test_ventricular_beats_are_wider(found):
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "ward"])
-def test_marks_are_in_order(spark, request, dataset):
-    result = beats.delineate_waves(spark, request.getfixturevalue(dataset).path).toPandas()
-    assert not result.duplicated(["record_id", "lead_no", "beat_idx"]).any()
+def test_every_filtered_beat_has_one_row_of_marks_in_order(spark, request, dataset):
+    data = request.getfixturevalue(dataset)
+    result = beats.delineate_waves(spark, data.path).toPandas()
+    assert sorted(result[BEAT].values.tolist()) == sorted(data.shapes()[0][BEAT].values.tolist())
     assert (result[POINTS].ffill(axis=1).diff(axis=1).fillna(0) >= 0).all(axis=None)
 
 

@@ -77,6 +77,15 @@ def test_the_last_sample_is_inside_and_anything_later_is_not(spark, signals):
     assert rows(answers, "probe_id", "status", "voltage") == expected
 
 
+def test_every_tick_that_fits_its_column_is_kept_and_later_samples_are_reported(spark):
+    times = [(2**62 + 2**20) / 250, (2**63 - 1) / 250, 1e300]
+    signals = frame(spark, "signals", [(1, number, time, 1.0, None) for number, time in enumerate(times)])
+    near = [*range(2**62 + 2**20 - 9000, 2**62 + 2**20 + 9000), *range(2**63 - 9000, 2**63)]
+    ticks = resample.explode_ticks(resample.resample_to_rate(pack_series(signals)))
+    assert values(ticks, "tick") == [tick for tick in near if float(tick) / 250 in times]
+    assert values(resample.beyond_ticks(signals), "sample_idx") == [2]
+
+
 def test_an_inclusive_grid_has_both_ends(spark):
     grid = resample.inclusive_grid(frame(spark, "excerpt_requests", [(1, 100, 0.25, 1.3, 5)]))
     assert values(grid, "grid_idx", "time_s") == pytest.approx([0.25, 0.5125, 0.775, 1.0375, 1.3])

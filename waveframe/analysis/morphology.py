@@ -70,7 +70,6 @@ def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int =
     """Distance and correlation of every normalized beat to the mean beat of its series' commonest symbol."""
     # The beats are stored and shuffled at their natural length, a tenth of their normalized size.
     beats = materialize(filtered_heartbeats(signals, annotations).drop("sample_idx"), "beats")
-    means = shape_moments(beat_shapes(beats, width), [*SERIES, "beat_type"])
     commonest = F.expr("min_by(beat_type, struct(-count, beat_type)) AS template_type")
     usual = beats.where("start = 0").groupBy(*SERIES, "beat_type").count().groupBy(SERIES).agg(commonest)
     members = salted_join(beats, usual, SERIES, "beat_idx").where("beat_type = template_type")
@@ -101,7 +100,7 @@ def approx_beat_envelopes(
     keys = ["lead_name", "beat_class"]
     names = label_leads(annotations.select(RECORD).distinct().select("*", lead_numbers()), lead_map)
     marks = filter_beats(drop_first_annotation(annotations)).join(beat_classes, "beat_type")
-    beats = segment_beats(filtered_runs(signals, names), marks, ["beat_class"], source=annotations)
+    beats = segment_beats(signals, partial(filtered_runs, selection=names), marks, ["beat_class"], source=annotations)
     most = annotations.count() * len(LEAD_COLUMNS)
     envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most)
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})

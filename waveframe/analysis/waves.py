@@ -1,15 +1,19 @@
 """Mark the P wave, the QRS complex and the T wave of every heartbeat."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import map_rows
+from waveframe.functions.arrow import map_groups, map_rows
 from waveframe.model import BEAT, RECORD
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
-from waveframe.operators.beats import cut_bounded_ranges
+from waveframe.operators.beats import segment_beats
 from waveframe.operators.ordering import with_previous
+from waveframe.operators.series import with_next_sample
 from waveframe.operators.wavelet import filtered_runs
+from waveframe.sources.scratch import materialize
 
 # Where the waves are looked for, in seconds: the QRS peak around the mark and its ends around that peak, the P wave
 # before the QRS onset, and the T wave after the QRS end.
@@ -30,9 +34,8 @@ _STEP_S = 0.004
 _QRS_SMOOTHING = 5
 _WAVE_SMOOTHING = 9
 
-# No wave lies farther from its R peak than this many seconds, nor this many samples at up to 5 kHz.
+# No wave lies farther from its R peak than this many seconds.
 _REACH_S = 0.7
-_REACH_SAMPLES = 4096
 
 _MARKS = [f"{wave}_{point}_s" for wave in ("p", "qrs", "t") for point in ("onset", "peak", "end")]
 _NO_WAVE = (None, None, None)
@@ -44,25 +47,21 @@ def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     The QRS complex is bounded by its slope, the P and T waves by the points where they bend away from the baseline.
     A wave that cannot be seen, such as the P wave of most ventricular beats, is null along with its duration.
     """
-    beats = filter_beats(drop_first_annotation(annotations)).where(F.col("r_idx").between(0, 2**62))
-    beats = with_previous(beats, RECORD, "beat_idx", "r_idx", "previous").selectExpr("*", "r_idx - previous AS before")
-    # A beat owns the last two fifths of the interval before it and three quarters of the one after. Either interval
-    # stands in for the other where that is unusable.
-    before, after = (
-        f"least(CASE WHEN {own} > 0 THEN {own} WHEN {other} > 0 THEN {other} END, {_REACH_SAMPLES})"
-        for own, other in (("before", "rr"), ("rr", "before"))
-    )
-    ranges = beats.selectExpr(
-        "record_id",
-        "beat_idx",
-        "beat_type",
-        "r_idx",
-        f"r_idx - {before} * 2 div 5 AS first_sample",
-        f"r_idx + {after} * 3 div 4 AS last_sample",
-    )
-    windows = cut_bounded_ranges(filtered_runs(signals), ranges)
-    marks = map_rows(windows, _delineate, ", ".join(f"{name} double" for name in _MARKS), [*BEAT, "beat_type"])
-    return marks.selectExpr(
+    beats = filter_beats(drop_first_annotation(annotations)).where("r_idx IS NOT NULL")
+    beats = materialize(with_previous(beats, RECORD, "beat_idx", "r_idx", "previous").where("rr > 0"), "beats")
+    cut = partial(segment_beats, materialize(filtered_runs(signals), "runs"), lambda runs: runs)
+    peaks = cut(beats).where("n_samples > 1 AND start = 0").selectExpr(*BEAT, "beat_type", "t_start AS mark_time")
+    peaks = materialize(peaks, "peaks")
+
+    # A beat owns the last two fifths of the interval before it and three quarters of its own, which stands in for the
+    # former where that is unusable.
+    lead_in = "bigint(0.4D * if(r_idx > previous, double(r_idx) - previous, rr)) + 1"
+    begin, length = f"try_subtract(r_idx, {lead_in})", f"try_add({lead_in}, bigint(0.75D * rr))"
+    owned = beats.withColumns({"r_idx": F.expr(begin), "rr": F.expr(length)})
+    chunks = cut(owned, keep=()).join(peaks.hint("shuffle_hash"), BEAT)
+    pieces = map_rows(chunks, _near_mark, "steps array<bigint>, voltage array<double>", [*BEAT, "mark_time", "start"])
+    marks = map_groups(pieces, BEAT, ["start"], _delineate, ", ".join(f"{name} double" for name in _MARKS))
+    return peaks.drop("mark_time").join(marks, BEAT, "left").selectExpr(
         "*",
         "1000 * (qrs_onset_s - p_onset_s) AS pr_ms",
         "1000 * (qrs_end_s - qrs_onset_s) AS qrs_ms",
@@ -113,11 +112,17 @@ def _find_wave(signal: np.ndarray, anchor: int, search_s: tuple[float, float]) -
     return begin + onset, begin + peak, begin + end
 
 
-def _delineate(r_idx, sample_idx, time_s, voltage):
-    mark_time = time_s[np.abs(sample_idx - r_idx).argmin()]
-    mark = int(min(mark_time - time_s[0], _REACH_S) / _STEP_S)
-    times = mark_time + _STEP_S * np.arange(-mark, int(min(time_s[-1] - mark_time, _REACH_S) / _STEP_S) + 1)
-    signal = _smooth(np.interp(times, time_s, voltage), _QRS_SMOOTHING)
+def _near_mark(mark_time, time_s, voltage, next_time, next_voltage):
+    steps = np.arange(-_steps(_REACH_S), _steps(_REACH_S) + 1)
+    times = mark_time + _STEP_S * steps
+    owned = (times >= time_s[0]) & (times <= time_s[-1] if next_time is None else times < next_time)
+    if owned.any():
+        yield steps[owned], np.interp(times[owned], *with_next_sample(time_s, voltage, next_time, next_voltage))
+
+
+def _delineate(mark_time, steps, voltage):
+    times, mark = mark_time + _STEP_S * steps, np.abs(steps).argmin()
+    signal = _smooth(voltage, _QRS_SMOOTHING)
     onset, _, end = qrs = _find_qrs(signal, mark)
     if onset is None:
         yield _NO_WAVE * 3

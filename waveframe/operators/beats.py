@@ -4,7 +4,7 @@ A cut beat is itself a packed series, keyed by its record, lead and ``beat_idx``
 A mark with an absurd length can cover days of samples; it then has many chunks and is processed like any long series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,6 +25,7 @@ from waveframe.operators.positions import (
     with_pages,
     with_sample_range,
 )
+from waveframe.operators.records import prune_records
 from waveframe.operators.series import LAYOUT, clean_chunks, explode_samples, place_chunks, with_next_sample
 from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
@@ -38,41 +39,40 @@ _RANGE_BYTES = 80
 
 
 def segment_beats(
-    runs: DataFrame, beats: DataFrame, keep: Sequence[str] = ("beat_type",), source: DataFrame | None = None
+    signals: DataFrame,
+    to_runs: Callable[[DataFrame], DataFrame],
+    beats: DataFrame,
+    keep: Sequence[str] = ("beat_type",),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Cut each beat out of the runs of both leads at its natural length, carrying the beat's ``keep`` columns along.
 
-    Columns that a selection added to the series are carried too. The plan depends on the number and lengths of the
-    beats; ``source``, the annotations that they came from, is cheaper to measure for that.
+    ``to_runs`` makes the runs of ``signals``, and columns that it adds are carried too. It is applied once more to the
+    few records that have a beat too long for one row. The plan depends on the number and lengths of the beats;
+    ``source``, the annotations that they came from, is cheaper to measure for that.
     """
-    sizes = tuning(runs)
+    sizes = tuning(signals)
     ranges = with_sample_range(beats).select("record_id", "beat_idx", *keep, *RANGE)
     longest, n_bytes = _measure_marks(beats if source is None else source)
+    broadcast = n_bytes <= sizes.broadcast_bytes
     if longest <= sizes.block_samples:
-        return cut_bounded_ranges(runs, ranges, broadcast=n_bytes <= sizes.broadcast_bytes)
-    runs, ranges = materialize(runs, "runs"), materialize(ranges, "ranges")
-    is_short = F.expr(f"last_sample - first_sample < {sizes.block_samples}")
-    return _cut_short(runs, ranges.where(is_short)).unionByName(_cut_long(runs, ranges.where(~is_short)))
+        return _cut_short(to_runs(signals), ranges, broadcast).withMetadata("start", _WHOLE)
+    ranges, is_long = materialize(ranges, "ranges"), F.expr(f"last_sample - first_sample >= {sizes.block_samples}")
+    affected = materialize(to_runs(prune_records(signals, ranges.where(is_long))), "runs")
+    short = _cut_short(to_runs(signals), ranges.where(~is_long), broadcast)
+    return short.unionByName(_cut_long(affected, ranges.where(is_long)))
 
 
 def unfiltered_beats(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     """All beats, whatever their symbol, cut from the leads as they were recorded."""
-    return segment_beats(sample_runs(clean_chunks(signals)), drop_first_annotation(annotations), source=annotations)
+    beats = drop_first_annotation(annotations)
+    return segment_beats(signals, lambda rows: sample_runs(clean_chunks(rows)), beats, source=annotations)
 
 
 def filtered_heartbeats(signals: DataFrame, annotations: DataFrame, keep: Sequence[str] = ("beat_type",)) -> DataFrame:
     """The true heartbeats with two or more samples, cut from drift-free leads: what all beat analyses start from."""
     beats = filter_beats(drop_first_annotation(annotations))
-    return segment_beats(filtered_runs(signals), beats, keep, source=annotations).where("n_samples > 1")
-
-
-def cut_bounded_ranges(runs: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
-    """The samples from ``first_sample`` to ``last_sample`` of each range, in time order, in one row per lead.
-
-    ``ranges`` is unique on record and ``beat_idx``, and the caller bounds their length. They may overlap; those
-    without samples give nothing.
-    """
-    return _cut_short(runs, ranges, broadcast).withMetadata("start", _WHOLE)
+    return segment_beats(signals, filtered_runs, beats, keep, source=annotations).where("n_samples > 1")
 
 
 def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
@@ -130,8 +130,9 @@ def _beat_columns(df: DataFrame) -> list[str]:
 
 
 def _measure_marks(marks: DataFrame) -> tuple[int, float]:
-    """The greatest ``rr``, and a bound on the bytes of all ranges once they are repeated for their pages."""
-    pages = f"(rr / {tuning(marks).page_samples} + 2)"
+    """The greatest ``rr``, and a bound on the bytes of the ordinary ranges once they are repeated for their pages."""
+    sizes = tuning(marks)
+    pages = f"(least(rr, {sizes.block_samples}) / {sizes.page_samples} + 2)"
     n_bytes = f"sum({pages} * ({_RANGE_BYTES} + coalesce(octet_length(beat_type), 0)))"
     return marks.where("rr > 0").selectExpr("coalesce(max(rr), 0)", f"coalesce({n_bytes}, 0)").first()
 
@@ -151,7 +152,7 @@ def _resamplable(segments: DataFrame, width: int) -> DataFrame:
     return segments.where("n_samples > 1")
 
 
-def _cut_short(runs: DataFrame, ranges: DataFrame, broadcast: bool = False) -> DataFrame:
+def _cut_short(runs: DataFrame, ranges: DataFrame, broadcast: bool) -> DataFrame:
     keys = _carried(runs, ranges)
     piece = f"struct(time_s[0] AS t_run, low, high, {cut_overlap('time_s')}, {cut_overlap('voltage')}) AS piece"
     gathered = (

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from waveframe.functions.arrow import bundle, map_rows
 from waveframe.functions.columns import first_that_applies, is_finite, lead_numbers, lead_voltages
 from waveframe.model import LEAD_COLUMNS, SERIES
+from waveframe.operators.records import prune_records
 from waveframe.operators.resample import MAX_GAP_S, inclusive_grid
-from waveframe.operators.series import explode_samples, pack_series, time_bucket, with_next_sample
+from waveframe.operators.series import explode_samples, pack_series, time_bucket
+from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
 
 
@@ -21,11 +23,15 @@ def interpolate_linear(series: DataFrame, points: DataFrame, max_gap_s: float =
     the others are ``bad_time``, ``no_series``, ``outside`` and, for neighbours over ``max_gap_s`` apart, ``in_gap``.
     """
     chunk = [*SERIES, "start"]
-    samples = series.selectExpr(
-        *chunk, "next_time", "next_voltage", "time_s AS known_times", "voltage AS known_voltages"
+    known = (
+        F.expr(f"if(next_time IS NULL, {array}, concat({array}, array({following}))) AS {name}")
+        for array, following, name in [("time_s", "next_time", "times"), ("voltage", "next_voltage", "voltages")]
     )
+    # The directory and the join both read this shuffle, so whatever made the series runs once.
+    samples = series.select(*chunk, *known).where(" AND ".join(f"{key} IS NOT NULL" for key in chunk))
+    samples = samples.repartition(*chunk)
     # Points travel in bounded bundles, so a chunk is copied once per bundle rather than once per point.
-    bundles = bundle(_assign_chunks(series, points).sortWithinPartitions(chunk), chunk, tuning(series).window_rows)
+    bundles = bundle(_assign_chunks(samples, points).sortWithinPartitions(chunk), chunk, tuning(series).window_rows)
     paired = bundles.join(samples.hint("merge"), chunk, "left")
     values = map_rows(paired, partial(_read_chunk, max_gap=max_gap_s), "voltage array<double>", bundles.columns)
     return explode_samples(values, SERIES).selectExpr(
@@ -47,17 +53,20 @@ def fill_missing_voltages(signals: DataFrame, max_gap_s: float = MAX_GAP_S) -> D
     columns = [*SERIES, "sample_idx", "time_s"]
     measured = timed.distinct().select("*", lead_voltages()).where(is_finite("voltage"))
     missing = timed.select("*", lead_voltages()).where(~is_finite("voltage")).select(columns).distinct()
-    repaired = interpolate_linear(pack_series(signals), missing, max_gap_s)
+    missing = materialize(missing, "dropouts")
+    repaired = interpolate_linear(pack_series(prune_records(signals, missing)), missing, max_gap_s)
     return measured.selectExpr(*columns, "voltage", "'measured' AS status").unionByName(
         repaired.selectExpr(*columns, "voltage", "if(status = 'ok', 'filled', 'unfilled') AS status")
     )
 
 
-def _assign_chunks(series: DataFrame, points: DataFrame) -> DataFrame:
+def _assign_chunks(samples: DataFrame, points: DataFrame) -> DataFrame:
     """Add each point's ``status`` and the ``start`` of the chunk that covers it, -1 if none does."""
     keys = [*SERIES, "bucket"]
     bucketed = points.withColumn("bucket", F.when(is_finite("time_s"), time_bucket(points)))
-    chunks = series.select(*SERIES, time_bucket(series, "t_first").alias("bucket"), "t_first", "start", "t_end")
+    # Spark reuses a shuffle only for the same columns, so both arrays are mentioned.
+    chunks = samples.selectExpr(*SERIES, "start", "get(times, 0) AS t_first", "get(times, size(voltages) - 1) AS t_end")
+    chunks = chunks.withColumn("bucket", time_bucket(samples, "t_first"))
 
     # A directory of the chunks that begin in each bucket. Every bucket with points gets one more entry in front,
     # for the chunk that reaches into it from earlier, however long ago that began.
@@ -80,10 +89,9 @@ def _assign_chunks(series: DataFrame, points: DataFrame) -> DataFrame:
     return located.selectExpr(*points.columns, "status", "if(status = 'ok', start, -1) AS start")
 
 
-def _read_chunk(time_s, known_times, known_voltages, next_time, next_voltage, *, max_gap):
-    if not len(known_times):
+def _read_chunk(time_s, times, voltages, *, max_gap):
+    if not len(times):
         yield (np.full(len(time_s), np.nan),)
         return
-    times, voltages = with_next_sample(known_times, known_voltages, next_time, next_voltage)
     gaps = times[times.searchsorted(time_s, "left")] - times[times.searchsorted(time_s, "right") - 1]
     yield (np.where(gaps <= max_gap, np.interp(time_s, times, voltages), np.nan),)

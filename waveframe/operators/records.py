@@ -1,6 +1,6 @@
 """Select records, and name their leads and output files.
 
-The catalogue and the naming rules grow with the data, so no join here forces a broadcast.
+The catalogue and the naming rules grow with the data, so no join here forces a broadcast of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.columns import lead_numbers
 from waveframe.model import BEAT_WIDTH, RECORD, SERIES, UNNAMED_LEAD
+from waveframe.operators.joins import possibly_among
 
 
 def select_records(df: DataFrame, records: DataFrame) -> DataFrame:
@@ -15,6 +16,11 @@ def select_records(df: DataFrame, records: DataFrame) -> DataFrame:
     return df.join(records.select(RECORD), RECORD, "left_semi")
 
 
+def prune_records(df: DataFrame, records: DataFrame) -> DataFrame:
+    """Like :func:`select_records` but in the scan, before anything is shuffled; a few other records may stay, whole."""
+    return possibly_among(df, records, "record_id")
+
+
 def known_rates(catalog: DataFrame) -> DataFrame:
     """The ``sample_rate_hz`` of the catalogued records that have a positive one."""
     return catalog.where("sample_rate_hz > 0").select("record_id", "sample_rate_hz")
@@ -40,18 +46,18 @@ def describe_leads(records: DataFrame, lead_map: DataFrame, width: int = BEAT_WI
     name = F.col("lead_name")
     return named.withColumns(
         {
-            "signal_file": F.concat(signal_file_stem(name, width), F.lit(".csv")),
-            "beat_file": F.concat(beat_file_stem(name, width), F.lit(".csv")),
+            "signal_file": signal_file_name(name, width),
+            "beat_file": beat_file_name(name, width),
             "name_clash": F.count("*").over(Window.partitionBy("record_id", "lead_name")) > 1,
         }
     )
 
 
-def signal_file_stem(lead_name: Column, width: int) -> Column:
-    """For example ``100_MLII_2114``."""
-    return F.concat(F.col("record_id").cast("string"), F.lit("_"), lead_name, F.lit(f"_{width}"))
+def signal_file_name(lead_name: Column, width: int) -> Column:
+    """For example ``100_MLII_2114.csv``."""
+    return F.concat(F.col("record_id").cast("string"), F.lit("_"), lead_name, F.lit(f"_{width}.csv"))
 
 
-def beat_file_stem(lead_name: Column, width: int) -> Column:
-    """For example ``100_MLII__RR_2114``."""
-    return F.concat(F.col("record_id").cast("string"), F.lit("_"), lead_name, F.lit(f"__RR_{width}"))
+def beat_file_name(lead_name: Column, width: int) -> Column:
+    """For example ``100_MLII__RR_2114.csv``."""
+    return F.concat(F.col("record_id").cast("string"), F.lit("_"), lead_name, F.lit(f"__RR_{width}.csv"))

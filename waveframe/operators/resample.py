@@ -4,6 +4,7 @@ A chunk owns the grid points from its first sample up to, but not including, the
 It computes them by itself, so the grid is never joined to the samples and the long result is never shuffled.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,11 @@ COMMON_RATE_HZ = 250
 # Gaps of up to this many seconds are bridged by a straight line; longer ones stay open.
 MAX_GAP_S = 0.25
 
+# What :func:`grid_values` returns.
+GRID_TYPES = "start bigint, time_s array<double>, voltage array<double>"
+
+_TICKS = np.iinfo(np.int64)
+
 # Positions per array when a count is expanded into rows.
 _EXPANSION_ROWS = 1 << 14
 
@@ -64,10 +70,8 @@ def resample_record(series: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
 
     The whole series is stretched alike, so a beat spans ``width`` points only on average.
     """
-    parts = grid_parts(series, width, F.lit(tuning(series).part_rows))
-    spread = parts.repartition(fan_out_tasks(series), *SERIES, "grid_from")
-    points = map_rows(spread, grid_values, "start bigint, time_s array<double>, voltage array<double>", SERIES)
-    return explode_samples(points, SERIES, position="grid_idx")
+    spread = grid_parts(series, width).repartition(fan_out_tasks(series), *SERIES, "grid_from")
+    return explode_samples(map_rows(spread, grid_values, GRID_TYPES, SERIES), SERIES, position="grid_idx")
 
 
 def grid_ranges(series: DataFrame, width: int | Column = BEAT_WIDTH) -> DataFrame:
@@ -79,18 +83,19 @@ def grid_ranges(series: DataFrame, width: int | Column = BEAT_WIDTH) -> DataFram
     )
 
 
-def grid_parts(series: DataFrame, width: int, part_rows: Column) -> DataFrame:
+def grid_parts(series: DataFrame, width: int) -> DataFrame:
     """Like :func:`grid_ranges`, with a chunk repeated for each ``part`` of ``part_rows`` points that it reaches into.
 
     This bounds the work of a part both where one long gap holds nearly the whole grid and where a long series has
     only a short grid.
     """
-    owners = _thin_samples(grid_ranges(series, width).where("grid_from < grid_to")).withColumn("part_rows", part_rows)
-    parts = owners.selectExpr("*", "explode(sequence(grid_from div part_rows, (grid_to - 1) div part_rows)) AS part")
+    size = tuning(series).part_rows
+    owners = _thin_samples(grid_ranges(series, width).where("grid_from < grid_to"))
+    parts = owners.selectExpr("*", f"explode(sequence(grid_from div {size}, (grid_to - 1) div {size})) AS part")
     return parts.withColumns(
         {
-            "grid_from": F.expr("greatest(grid_from, part * part_rows)"),
-            "grid_to": F.expr("least(grid_to, (part + 1) * part_rows)"),
+            "grid_from": F.expr(f"greatest(grid_from, part * {size})"),
+            "grid_to": F.expr(f"least(grid_to, (part + 1) * {size})"),
         }
     )
 
@@ -106,12 +111,18 @@ def grid_values(grid_from, grid_to, t_start, step, time_s, voltage, next_time, n
 def resample_to_rate(series: DataFrame, rate_hz: float = COMMON_RATE_HZ, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """Read packed series at the times ``tick / rate_hz``, leaving gaps longer than ``max_gap_s`` open.
 
-    Gives one row per chunk, with ``tick`` and ``voltage`` arrays; :func:`explode_ticks` unpacks them.
+    Gives one row per chunk, with ``tick`` and ``voltage`` arrays; :func:`explode_ticks` unpacks them. Every
+    tick that fits 64 bits is there; :func:`beyond_ticks` reports the samples whose clock is even farther out.
     """
     kernel = partial(_tick_values, rate=rate_hz, max_gap=max_gap_s)
     return map_rows(series, kernel, "tick array<bigint>, voltage array<double>")
 
 
+def beyond_ticks(signals: DataFrame, rate_hz: float = COMMON_RATE_HZ) -> DataFrame:
+    """The rows whose finite time lies before the first or after the last tick that can be represented."""
+    return signals.where(is_finite("time_s") & ~F.col("time_s").between(_TICKS.min / rate_hz, _TICKS.max / rate_hz))
+
+
 def explode_ticks(packed: DataFrame, rate_hz: float = COMMON_RATE_HZ) -> DataFrame:
     """One row per series and tick."""
     return explode_samples(packed, SERIES).select(*SERIES, "tick", (F.col("tick") / rate_hz).alias("time_s"), "voltage")
@@ -142,17 +153,22 @@ def _expand(df: DataFrame, count: str) -> DataFrame:
     return spread.selectExpr(*df.columns, f"explode(sequence(_first, {last})) AS grid_idx")
 
 
+def _ticks_around(begin: float, end: float, rate: float) -> np.ndarray:
+    if abs(begin * rate) > 2 * _TICKS.max:
+        return np.empty(0, np.int64)
+    # Far out, many ticks round to the same time.
+    slack = int(4 * math.ulp(begin * rate))
+    first, last = max(math.floor(begin * rate) - slack, _TICKS.min), min(math.ceil(end * rate) + slack, _TICKS.max)
+    return first + np.arange(last - first + 1) if first <= last else np.empty(0, np.int64)
+
+
 def _tick_values(time_s, voltage, next_time, next_voltage, *, rate, max_gap):
     times, voltages = with_next_sample(time_s, voltage, next_time, next_voltage)
     gaps = np.flatnonzero(np.diff(times) > max_gap)
     begins, ends = times[np.append(0, gaps + 1)], times[np.append(gaps, -1)]
-    countable = np.abs(begins) < 2.0**62 / rate
-    begins, ends = begins[countable], ends[countable]
     # Take the ticks around each unbroken stretch generously, then keep those whose computed time lies inside it.
-    lowest = np.floor(begins * rate).astype(np.int64)
-    counts = np.ceil(ends * rate).astype(np.int64) - lowest + 1
-    stretch = np.repeat(np.arange(len(counts)), counts)
-    ticks = np.arange(len(stretch)) + (lowest - np.cumsum(counts) + counts)[stretch]
+    around = [_ticks_around(begin, end, rate) for begin, end in zip(begins.tolist(), ends.tolist())]
+    ticks, stretch = np.concatenate(around), np.repeat(np.arange(len(around)), list(map(len, around)))
     at = ticks / rate
     owned = (begins[stretch] <= at) & (at <= ends[stretch]) & (at < (np.inf if next_time is None else next_time))
     yield ticks[owned], np.interp(at[owned], times, voltages)

@@ -52,7 +52,8 @@ def pack_series(signals: DataFrame, selection: DataFrame | None = None) -> DataF
     """The packed series of both leads of every record.
 
     ``selection``, with one row per record or per series, limits the result to those and adds its other columns to
-    their chunks. It is joined to the chunks' outlines, so no samples move for it.
+    their chunks. It is joined to the chunks' outlines, so no samples move for it. Where it is selective, apply
+    :func:`~waveframe.operators.records.prune_records` to ``signals`` first.
     """
     return map_rows(raw_chunks(signals, selection), _clean_chunk, SAMPLE_TYPES)
 
@@ -191,11 +192,13 @@ def _gather_buckets(signals: DataFrame) -> DataFrame:
     )
     arrays = [F.expr(f"collect_list({name}) AS {name}") for name in values]
     crowded = rows.groupBy(keys).count().where(f"count > {sizes.crowded_bucket_rows}").select(keys)
-    if crowded.isEmpty():
+    most = sizes.broadcast_bytes // _BUCKET_KEY_BYTES
+    found = crowded.limit(most + 1).toArrow()
+    if not len(found):
         return rows.groupBy(keys).agg(*arrays)
-    crowded = materialize(crowded, "crowded")
-    if crowded.count() * _BUCKET_KEY_BYTES > sizes.broadcast_bytes:
+    if len(found) > most:
         return _split_buckets(rows)
+    crowded = signals.sparkSession.createDataFrame(found.to_pandas(), crowded.schema)
     ordinary = rows.join(F.broadcast(crowded), keys, "left_anti").groupBy(keys).agg(*arrays)
     split = _split_buckets(rows.join(F.broadcast(crowded), keys, "left_semi"))
     return ordinary.withColumn("split", F.lit(0.0)).unionByName(split)

@@ -22,9 +22,9 @@ from waveframe.functions.columns import first_that_applies, lead_numbers
 from waveframe.model import BEAT_WIDTH, RECORD, SERIES
 from waveframe.operators.annotations import assemble_beats, check_beat_counts, drop_first_annotation, retime_beats
 from waveframe.operators.beats import explode_points, segment_beats, stretch_beats
-from waveframe.operators.records import label_leads, select_records
+from waveframe.operators.records import label_leads, prune_records, select_records
 from waveframe.operators.wavelet import filtered_runs, remove_baseline
-from waveframe.plans.output import NAMED_SERIES, REPORT, NormalizedOutput, write_beats_csv, write_signal_csv
+from waveframe.plans.output import REPORT, NormalizedOutput, publishing, stage_files
 from waveframe.sources.scratch import materialize
 from waveframe.sources.text import ANNOTATION_FORMAT, SIGNAL_FORMAT, ParsedFiles, read_folder
 from waveframe.sources.versions import Draft, Store, Table
@@ -52,7 +52,7 @@ def normalize_records(
     width: int = BEAT_WIDTH,
 ) -> NormalizedOutput:
     """Run the job over stored tables."""
-    with Store(signals.sparkSession, output).commit("normalize", full=True) as draft:
+    with publishing(Store(signals.sparkSession, output), "normalize", full=True) as draft:
         write_records(draft, signals, annotations, catalog.select(RECORD), lead_map, width)
     return NormalizedOutput(signals.sparkSession, output)
 
@@ -67,9 +67,11 @@ def normalize_text_records(
 ) -> NormalizedOutput:
     """Run the job over folders of text files, which may be one and the same."""
     spark = catalog.sparkSession
-    signal_files = read_folder(spark, signal_folder, SIGNAL_FORMAT)
-    annotation_files = read_folder(spark, annotation_folder, ANNOTATION_FORMAT)
-    with Store(spark, output).commit("normalize-text", full=True) as draft:
+    signal_files, annotation_files = in_parallel(
+        lambda: read_folder(spark, signal_folder, SIGNAL_FORMAT),
+        lambda: read_folder(spark, annotation_folder, ANNOTATION_FORMAT),
+    )
+    with publishing(Store(spark, output), "normalize-text", full=True) as draft:
         write_text_records(draft, signal_files, annotation_files, catalog, lead_map, width)
     return NormalizedOutput(spark, output)
 
@@ -81,14 +83,11 @@ def export_beat_tables(
 
     The report's statuses are ``no_beats``, ``failed_symbol_check`` and ``beats_only``.
     """
-    tables, leads = in_parallel(
-        partial(materialize, _beat_tables(annotations, width), "beat-tables"),
-        partial(materialize, _plan_leads(annotations, catalog.select(RECORD), lead_map, width), "leads"),
-    )
+    leads = materialize(_plan_leads(annotations, catalog.select(RECORD), lead_map, _checked(width)), "leads")
     status = first_that_applies({"no_beats": "n_beats = 0", "failed_symbol_check": "NOT ok"}, "beats_only")
-    with Store(annotations.sparkSession, output).commit("beat-tables", full=True) as draft:
+    with publishing(Store(annotations.sparkSession, output), "beat-tables", full=True) as draft:
         in_parallel(
-            lambda: write_beats_csv(tables, leads, draft, width),
+            lambda: stage_files(draft, leads.where("ok"), None, _beat_tables(annotations, leads, width), width),
             lambda: draft.write(REPORT, leads.withColumn("status", status)),
         )
     return NormalizedOutput(annotations.sparkSession, output)
@@ -102,9 +101,10 @@ def normalize_beats(
     The beats are stored as Parquet, a row of arrays each; the result has one row per stored point.
     """
     beats = retime_beats(drop_first_annotation(annotations), _checked(width))
-    runs = filtered_runs(signals, catalog.select(RECORD))
-    segments = segment_beats(runs, beats, ["beat_type", "start_time", "rr_interval"], source=annotations)
-    with Store(signals.sparkSession, output).commit("normalize-beats", full=True) as draft:
+    keep = ["beat_type", "start_time", "rr_interval"]
+    to_runs = partial(filtered_runs, selection=catalog.select(RECORD))
+    segments = segment_beats(prune_records(signals, catalog), to_runs, beats, keep, source=annotations)
+    with publishing(Store(signals.sparkSession, output), "normalize-beats", full=True) as draft:
         stored = draft.write(STRETCHED_BEATS, stretch_beats(segments, width))
     return explode_points(stored)
 
@@ -115,21 +115,18 @@ def write_records(
     """Process ``records`` into a commit. One that has a non-null ``problem`` column is only reported with it."""
     if "problem" not in records.columns:
         records = records.withColumn("problem", F.lit(None).cast("string"))
-    planned = _plan_leads(annotations, records, lead_map, width)
-    wanted = planned.where("problem IS NULL AND n_beats > 0").select(*NAMED_SERIES, "n_beats")
-    manifest, tables, leads = in_parallel(
-        lambda: write_signal_csv(remove_baseline(signals, wanted), draft, width),
-        partial(materialize, _beat_tables(annotations, width), "beat-tables"),
-        partial(materialize, planned, "leads"),
+    leads = materialize(_plan_leads(annotations, records, lead_map, _checked(width)), "leads")
+    wanted = leads.where("problem IS NULL AND n_beats > 0")
+    series, beats = in_parallel(
+        partial(remove_baseline, prune_records(signals, wanted), wanted.select(*SERIES, "n_beats")),
+        partial(_beat_tables, annotations, wanted, width),
     )
+    manifest = stage_files(draft, wanted, series, beats, width)
 
-    written = manifest.where("first_row = 0").selectExpr(*SERIES, "true AS written")
+    written = manifest.where("startswith(file, 'signals/')").selectExpr(*SERIES, "true AS written")
     outcomes = {"no_beats": "n_beats = 0", "too_short": "written IS NULL", "signal_only": "NOT ok"}
     status = F.coalesce("problem", first_that_applies(outcomes, "complete"))
-    in_parallel(
-        lambda: write_beats_csv(tables, leads.join(written, SERIES), draft, width),
-        lambda: draft.write(REPORT, leads.join(written, SERIES, "left").withColumn("status", status)),
-    )
+    draft.write(REPORT, leads.join(written, SERIES, "left").withColumn("status", status))
 
 
 def write_text_records(
@@ -155,8 +152,10 @@ def _checked(width: int) -> int:
     return width
 
 
-def _beat_tables(annotations: DataFrame, width: int) -> DataFrame:
-    return assemble_beats(drop_first_annotation(annotations), _checked(width))
+def _beat_tables(annotations: DataFrame, leads: DataFrame, width: int) -> DataFrame:
+    """The beat tables of at least those ``leads`` that are ``ok``."""
+    beats = materialize(drop_first_annotation(prune_records(annotations, leads.where("ok"))), "beats")
+    return assemble_beats(beats, width)
 
 
 def _plan_leads(annotations: DataFrame, records: DataFrame, lead_map: DataFrame, width: int) -> DataFrame:

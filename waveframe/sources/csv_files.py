@@ -1,73 +1,65 @@
-"""Ordered CSV files with fixed names, written and read by tasks and listed in a manifest table.
+"""Ordered CSV files of any length, through Spark's own sink and source.
 
-Spark's own writer cannot name files, and it would have to sort every output row to keep them in order. Here Spark
-shuffles and sorts the compact *inputs* by file, and each task renders its files in one go. Readers start from the
-manifest, so nobody has to list millions of files.
+Spark cannot name a file or let several tasks write one. A file is therefore written as numbered parts, each in a
+folder of its own, and the committed parts are then given their name or joined byte for byte.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
+import shutil
+from itertools import chain, count, takewhile
 
-import pyarrow as pa
-from pyarrow import csv
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import Batches, key_bounds, map_rows
-from waveframe.sources.filesystem import TaskFolder
-from waveframe.tuning import fan_out_tasks
+from waveframe.sources.filesystem import Folder, TaskFolder
+from waveframe.sources.lines import SPLIT
 
-# What the manifest says of a file besides its length. ``first_row`` places it among the files of its series.
-FILE_COLUMNS = ["record_id", "lead_no", "lead_name", "file", "first_row"]
-MANIFEST_TYPES = "record_id bigint, lead_no int, lead_name string, file string, first_row bigint, n_rows bigint"
+_COPY_BYTES = 1 << 22
+_HEADER_BYTES = 1 << 12
 
-Render = Callable[[pa.RecordBatch], Iterable[Sequence]]
 
+def part_name(*file_keys: str, part: Column | str = "part") -> Column:
+    """The column ``part_name`` for :func:`write_parts`. Parts are numbered from 0 without gaps."""
+    return F.concat_ws("_", *file_keys, part).alias("part_name")
 
-def write_csv_files(rows: DataFrame, uri: str, header: Sequence[str], order: str, render: Render) -> DataFrame:
-    """The manifest of the files named in ``rows``; they are written when it is computed.
 
-    ``rows`` has the :data:`FILE_COLUMNS`, with ``file`` relative to the folder ``uri``. ``render`` turns consecutive
-    rows of one file into batches of CSV columns. A task that runs twice writes the same files again.
+def write_parts(lines: DataFrame, order: str, folder: str, **options: str) -> None:
+    """Write a file with a header for each ``part_name``, whose rows must lie in one partition already.
+
+    The rows are sorted by the column ``order``, which is left out. ``folder`` must not exist.
+    """
+    ordered = lines.sortWithinPartitions("part_name", order).drop(order)
+    ordered.write.partitionBy("part_name").options(header=True, maxRecordsPerFile=0, **options).csv(folder)
+
+
+def join_parts(root: TaskFolder, folder: str, file_keys: tuple, target: str) -> bool:
+    """For tasks: make one file of the parts that :func:`write_parts` put in ``folder``; false if there were none.
+
+    Both paths are relative to ``root``. Repeated and simultaneous attempts come to the same result.
     """
-    ordered = rows.repartition(fan_out_tasks(rows), "file").sortWithinPartitions("file", order)
-    schema = StructType.fromDDL(MANIFEST_TYPES)
-    write = partial(_write, folder=TaskFolder(uri), header=list(header), render=render, schema=to_arrow_schema(schema))
-    return ordered.mapInArrow(write, schema)
-
-
-def read_csv_files(manifest: DataFrame, uri: str, columns: str) -> DataFrame:
-    """The listed files in bounded pieces: an array per declared CSV column, and the row number ``start``."""
-    declared = StructType.fromDDL(columns)
-    returns = ", ".join(["start bigint", *(f"{f.name} array<{f.dataType.simpleString()}>" for f in declared)])
-    kernel = partial(_read, folder=TaskFolder(uri), schema=to_arrow_schema(declared))
-    return map_rows(manifest.repartition(fan_out_tasks(manifest), "file"), kernel, returns, FILE_COLUMNS[:3])
-
-
-def _file_slices(batches: Batches) -> Iterator[tuple[dict, pa.RecordBatch]]:
-    for batch in filter(len, batches):
-        bounds = key_bounds(batch, ["file"])
-        entries = batch.select(FILE_COLUMNS).take(bounds[:-1]).to_pylist()
-        yield from zip(entries, (batch[begin:end] for begin, end in pairwise(bounds)))
-
-
-def _write(batches: Batches, folder: TaskFolder, header: list[str], render: Render, schema: pa.Schema) -> Batches:
-    options = csv.WriteOptions(include_header=False, quoting_style="none", batch_size=1 << 13)
-    for entry, slices in groupby(_file_slices(batches), key=lambda item: item[0]):
-        n_rows = 0
-        with folder.create(entry["file"]) as stream:
-            stream.write(f"{','.join(header)}\n".encode())
-            for columns in (columns for _, rows in slices for columns in render(rows)):
-                csv.write_csv(pa.record_batch(list(columns), names=header), stream, options)
-                n_rows += len(columns[0])
-        yield pa.RecordBatch.from_pylist([entry | {"n_rows": n_rows}], schema)
-
-
-def _read(file, first_row, *, folder, schema):
-    convert = csv.ConvertOptions(column_types=schema, include_columns=schema.names)
-    with folder.open(file) as stream:
-        for batch in csv.open_csv(stream, csv.ReadOptions(use_threads=False), convert_options=convert):
-            yield first_row, *batch.columns
-            first_row += len(batch)
+    prefix = f"{folder}/part_name={'_'.join(map(str, file_keys))}"
+    parts = list(chain.from_iterable(takewhile(bool, (root.files(f"{prefix}_{part}", ".csv") for part in count()))))
+    if len(parts) == 1:
+        root.move(parts[0], root, target)
+    elif parts:
+        with root.create(target) as whole:
+            for number, part in enumerate(parts):
+                with root.open(part) as stream:
+                    opening = stream.read(_HEADER_BYTES)
+                    whole.write(opening.partition(b"\n")[2] if number else opening)
+                    shutil.copyfileobj(stream, whole, _COPY_BYTES)
+    return root.has(target)
+
+
+def read_csv_files(spark: SparkSession, root: str, subfolder: str, schema: str) -> DataFrame:
+    """The rows of all CSV files below a subfolder, if it exists, with their ``file`` relative to ``root`` and split."""
+    base, folder = Folder(spark, root), Folder(spark, f"{root}/{subfolder}")
+    if not folder.exists():
+        return spark.createDataFrame([], f"file string, {SPLIT} bigint, {schema}").limit(0)
+    rows = spark.read.csv(folder.uri, schema, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    file = F.substring_index("_metadata.file_path", f"{base.escaped_path}/", -1)
+    return rows.select(file.alias("file"), f"_metadata.{SPLIT}", "*")
+
+
+def as_scanned(file: str) -> Column:
+    """A relative path of URL-safe characters as :func:`read_csv_files` spells it."""
+    return F.replace(file, F.lit("%"), F.lit("%25"))

@@ -26,9 +26,21 @@ class Folder:
         self._location = self._fs.makeQualified(location)
         self.uri: str = self._location.toString()
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    @property
+    def escaped_path(self) -> str:
+        """The folder's path as it stands in the file names that Spark's sources report."""
+        return self._location.toUri().getRawPath()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
     def names(self) -> list[str]:
         """The entries of the folder in name order; none if it does not exist."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
@@ -50,6 +62,11 @@ class Folder:
         if not self._fs.rename(*(self._hadoop_path(self._location, entry) for entry in (name, new_name))):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}")
 
+    def move_into(self, parent: "Folder") -> None:
+        parent.create()
+        if not self._fs.rename(self._location, self._hadoop_path(parent._location, self.name)):
+            raise OSError(f"Could not move {self.uri} into {parent.uri}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside ``parent``, removed at the latest when the application ends."""
@@ -59,6 +76,12 @@ class TemporaryFolder(Folder):
         self.create()
         self._fs.deleteOnExit(self._location)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._fs.delete(self._location, True)
         self._fs.cancelDeleteOnExit(self._location)
@@ -75,6 +98,24 @@ class TaskFolder:
         self._fs, base = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
         self._path = posixpath.join(base, path.lstrip("/"))
 
+    def has(self, name: str) -> bool:
+        return self._fs.get_file_info(posixpath.join(self._path, name)).is_file
+
+    def files(self, subfolder: str, suffix: str) -> list[str]:
+        """The relative paths, in order, of the files with ``suffix`` at any depth of a subfolder that may be absent."""
+        selector = arrow_fs.FileSelector(posixpath.join(self._path, subfolder), allow_not_found=True, recursive=True)
+        found = (entry.path for entry in self._fs.get_file_info(selector) if entry.is_file)
+        return sorted(posixpath.relpath(path, self._path) for path in found if path.endswith(suffix))
+
+    def move(self, name: str, folder: "TaskFolder", new_name: str) -> bool:
+        """Move a file within its file system; false if it is not there, as after an earlier attempt."""
+        if not self.has(name):
+            return False
+        target = posixpath.join(folder._path, new_name)
+        self._fs.create_dir(posixpath.dirname(target))
+        self._fs.move(posixpath.join(self._path, name), target)
+        return True
+
     def open(self, name: str) -> pa.NativeFile:
         return self._fs.open_input_stream(posixpath.join(self._path, name), compression=None)
 

@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
 
-These uniquely named folders are the only thing that the library ever removes.
+Such uniquely named folders, made in the same run, are the only thing that the library ever removes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -40,15 +40,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
-    df.write.options(**_PARQUET_OPTIONS).parquet(path)
+    df.write.partitionBy(*partition_by).options(**_PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once for several readers. This cuts its lineage and tells the planner its true size."""
-    return write_table(df, f"{scratch_folder(df.sparkSession, purpose)}/table")
+    return write_table(df, f"{scratch_folder(df.sparkSession, purpose)}/table", partition_by)
 
 
 def _shared_root(spark: SparkSession) -> str:

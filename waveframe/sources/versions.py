@@ -2,27 +2,34 @@
 
 Every run, wave or micro-batch writes new files under ``<table>/version=<id>/`` and then creates one empty marker in
 ``_commits/``. Readers go by the markers alone, so a job that stops at any point has changed nothing. A *full* commit
-hides everything before it; any other replaces the keys that it claims. Superseded files stay in place for readers
-who are still using them, and removing them is left to the owner's retention policy (see :meth:`Store.retired`).
+hides everything before it; any other replaces the keys that it claims. What is no longer read can be moved to an
+archive beside the folder, ``<folder>.replaced``. Deleting it is left to the owner.
 
 A folder has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waveframe.sources.filesystem import Folder
 from waveframe.sources.scratch import write_table
 
-# Beyond this many versions, a lookup first finds out which of them it has to open.
-_FEW_VERSIONS = 4
+# Beyond this many versions, a lookup first finds out which of them, and which of their rows, it has to read.
+_FEW_VERSIONS = 3
+# The most boxes around the wanted keys that a scan is given.
+_KEY_BOXES = 32
+
+_VERSION_FOLDER = re.compile(r"version=[0-9]{8}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ class Snapshot:
         """The current rows, optionally only those that match a row of ``among`` on its (key) columns."""
 
         def scan(source: Table, versions: Sequence[str]) -> DataFrame:
-            rows = self._scan(source, versions)
+            rows = self._scan(source, versions).where(nearby)
             return rows if among is None else rows.join(among, among.columns, "left_semi").select(rows.columns)
 
         def newest(versions: Sequence[str]) -> DataFrame:
@@ -64,7 +71,9 @@ class Snapshot:
         claims = table.claims or table
         holding = self._versions_with(table)
         claiming = self._versions_with(claims) if table.key else []
-        if among is not None and len(claiming) > _FEW_VERSIONS:
+        is_selective = among is not None and max(len(holding), len(claiming)) > _FEW_VERSIONS
+        nearby = _boxes_around(among) if is_selective else F.lit(True)
+        if is_selective and claiming:
             owners = {row.version for row in newest(claiming).select("version").distinct().collect()}
             holding = [version for version in holding if version in owners]
         rows = scan(table, holding).alias("old")
@@ -111,16 +120,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.uri = spark, Folder(spark, path).uri
+        self.archive = f"{self.uri}.replaced"
         self._markers = Folder(spark, f"{self.uri}/_commits")
 
     def commits(self) -> list[Commit]:
         return [Commit(*name.split(".", 2)) for name in self._markers.names()]
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
-
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.uri, _live_versions(self.commits()))
+    def snapshot(self, commits: Sequence[Commit] | None = None) -> Snapshot:
+        """The folder after ``commits``, by default all."""
+        return Snapshot(self.spark, self.uri, _live_versions(self.commits() if commits is None else commits))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -166,13 +174,26 @@ class Store:
             f"{folder.uri}/{name}"
             for folder in folders
             for name in folder.names()
-            if name.startswith("version=") and name not in live
+            if _VERSION_FOLDER.fullmatch(name) and name not in live
         ]
 
+    def archive_retired(self) -> None:
+        """Move the :meth:`retired` folders to the archive, where they keep their relative paths."""
+        for uri in self.retired():
+            Folder(self.spark, uri).move_into(Folder(self.spark, f"{self.archive}/{uri.split('/')[-2]}"))
+
     def _data_folders(self) -> list[str]:
         return [name for name in Folder(self.spark, self.uri).names() if not name.startswith("_")]
 
 
+def _boxes_around(keys: DataFrame) -> Column:
+    """A condition that all ``keys`` meet, by which Parquet's statistics let a scan skip the rows far from them."""
+    box = F.pmod(F.xxhash64(keys.columns[0]), F.lit(_KEY_BOXES))
+    spans = keys.groupBy(box).agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in keys.columns))
+    boxes = (reduce(and_, (F.col(name).between(*row[name]) for name in keys.columns)) for row in spans.collect())
+    return reduce(or_, boxes, F.lit(False))
+
+
 def _live_versions(commits: Sequence[Commit]) -> list[str]:
     last_full = max((place for place, commit in enumerate(commits) if commit.scope == "full"), default=0)
     return [commit.version for commit in commits[last_full:]]

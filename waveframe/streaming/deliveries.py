@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waveframe.model import BEAT_WIDTH, RECORD
 from waveframe.plans.normalize import write_text_records
+from waveframe.plans.output import settle
 from waveframe.sources.deliveries import DELIVERY_ORDER
 from waveframe.sources.tables import SCHEMAS
 from waveframe.sources.text import ANNOTATION_FORMAT, SIGNAL_FORMAT, parse_contents
@@ -35,7 +36,8 @@ def start_normalize_deliveries(
     :class:`~waveframe.plans.output.NormalizedOutput`.
     """
     update = partial(_update_output, catalog=catalog, lead_map=lead_map, width=width)
-    return commit_batches(tagged_union(signal=signal_files, annotation=annotation_files), folder, update, every)
+    files = tagged_union(signal=signal_files, annotation=annotation_files)
+    return commit_batches(files, folder, update, every, finish=settle)
 
 
 def _update_output(batch: DataFrame, draft: Draft, catalog: DataFrame, lead_map: DataFrame, width: int) -> None:

@@ -1,4 +1,4 @@
-"""Sizes of the units of work. They bound the memory of a task and never change an exact result.
+"""Sizes of the units of work. They bound the memory of a task; only approximate results can depend on them.
 
 Each can be set on the session as ``spark.waveframe.<field>``, for example ``spark.waveframe.block_samples``.
 """
@@ -25,14 +25,12 @@ class Tuning:
     window_rows: int = 1 << 16
     # Annotations or beats of one record that share a salt in a join.
     salt_rows: int = 1 << 10
-    # The most lines that a series may have and still be written as one CSV file.
-    file_rows: int = 1 << 23
-    # Lines per file of a longer series, and the most grid points that a task computes from one row.
+    # Lines of a CSV file that one task renders, and the most grid points that it computes from one row.
     part_rows: int = 1 << 20
     # The most beat shapes that one task holds at a time.
     local_shapes: int = 1 << 16
     # Beat shapes per cell of the similarity search.
-    cell_shapes: int = 1 << 10
+    cell_shapes: int = 1 << 8
     # Tables measured to be no larger are broadcast to the samples, which saves those a shuffle.
     broadcast_bytes: int = 1 << 26
     # Text files up to this size are read whole; larger ones are split over tasks.
