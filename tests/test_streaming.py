@@ -1,7 +1,9 @@
 """How the streaming jobs behave between batches and across crashes. Their final results are in test_queries."""
 
+import re
 from datetime import timedelta
 from functools import partial
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -12,8 +14,10 @@ from tests.made_up import MIDNIGHT, annotation_text, frame, recording, signal_te
 from waveframe.plans.output import NormalizedOutput
 from waveframe.sources.filesystem import Folder
 from waveframe.sources.tables import SCHEMAS
-from waveframe.sources.versions import Store
+from waveframe.sources.versions import Draft, Store
 from waveframe.streaming import beats, deliveries, episodes, ingest, rhythm, signals
+from waveframe.streaming.sink import commit_batches
+from waveframe.tuning import SHUFFLE_PARTITIONS, tuning
 
 
 class Job:
@@ -100,6 +104,41 @@ def test_a_beat_is_published_once_when_its_last_sample_arrives(spark, tmp_path):
     assert job.read(beats.read_complete_beats, "lead_no", "n_finite", "max_voltage") == [(1, 3, 3.0), (2, 3, 1.0)]
 
 
+def test_a_mark_longer_than_a_block_is_published_once_whichever_side_comes_first(spark, tiny_units, tmp_path):
+    job = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations")
+    job.run(signals=samples(*range(1500)), annotations=[(1, 0, 0, 2000, "", "N"), (1, 1, 0, 10**18, "", "N")])
+    job.run(signals=samples(*range(1500, 2500)))
+    job.run(signals=samples(2500), annotations=[(1, 2, 100, 2200, "", "N")])
+    assert job.read(beats.read_complete_beats, "ann_idx", "n_finite") == [(0, 2000)] * 2 + [(2, 2200)] * 2
+
+
+@pytest.mark.parametrize("start", [ingest.start_arrival_lag, rhythm.start_heart_rate, beats.start_segment_beats])
+def test_samples_and_marks_are_never_dealt_out_by_record_alone(spark, tiny_units, tmp_path, monkeypatch, capsys, start):
+    rows = {"signals": samples(0, 1, 2), "annotations": [(1, 0, 0, 2, "", "N")]}
+    tables = [name for name in rows if name in signature(start).parameters]
+    if "catalog" in signature(start).parameters:
+        start = partial(start, catalog=frame(spark, "record_catalog", [(1, None, 2, MIDNIGHT)]))
+    write = Draft.write
+    monkeypatch.setattr(Draft, "write", lambda self, table, df: df.explain("formatted") or write(self, table, df))
+    Job(spark, tmp_path, start, *tables).run(**{name: rows[name] for name in tables})
+    exchanges = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    by_record = " ".join(columns for columns, keys in exchanges if re.fullmatch(r"record_id#\w+", keys))
+    assert exchanges and not re.search("sample_idx|time_s|ann_idx|r_idx|run_first", by_record)
+
+
+def test_a_job_leaves_the_sessions_settings_alone(spark, tmp_path, monkeypatch):
+    session, seen = spark.newSession(), []
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    session.conf.set("spark.waveframe.salt_rows", "5")
+    monkeypatch.setattr(session.conf, "set", None)
+
+    def update(batch, draft):
+        seen.append((batch.count(), tuning(batch).salt_rows, int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
+
+    Job(session, tmp_path, partial(commit_batches, update=update), "signals").run(signals=samples(0))
+    assert seen == [(1, 5, spark.sparkContext.defaultParallelism)]
+
+
 def test_samples_arriving_in_order_rewrite_only_the_end_of_the_series(spark, tiny_units, tmp_path):
     job = Job(spark, tmp_path, signals.start_remove_baseline, "signals")
     job.run(signals=samples(*range(14_000)))
@@ -119,7 +158,9 @@ def test_a_file_waits_for_its_counterpart_and_only_later_ones_replace_the_output
 
     def deliver(table, day, text):
         job.run(**{table: [(day, 1, MIDNIGHT + timedelta(days=day), text)]})
-        return sorted(row.n_rows for row in NormalizedOutput(spark, job.folder).files().collect())
+        listed = sorted(row.n_rows for row in NormalizedOutput(spark, job.folder).files().collect())
+        assert listed == sorted(path.read_text().count("\n") - 1 for path in job.folder.rglob("*.csv"))
+        return listed
 
     assert deliver("signal_files", 1, signal_text(rows)) == []
     assert deliver("annotation_files", 3, annotation_text(marks)) == [3, 3, 30, 30]

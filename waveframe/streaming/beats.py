@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from waveframe.functions.arrow import map_rows
 from waveframe.functions.columns import finite_or_null, lead_voltages, rms
 from waveframe.model import LEAD_COLUMNS, RECORD
+from waveframe.operators.joins import salted_join
 from waveframe.operators.positions import (
     PAGE,
     RANGE,
+    RUN,
     RUN_KEY_TYPES,
     cut_overlap,
     find_runs,
@@ -19,22 +21,23 @@ from waveframe.operators.positions import (
     with_pages,
     with_sample_range,
 )
+from waveframe.operators.records import prune_records
 from waveframe.operators.series import explode_samples
+from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Draft, Store, Table
 from waveframe.streaming.arrivals import first_arrivals
 from waveframe.streaming.sink import cached, commit_batches, tagged_union
 from waveframe.tuning import tuning
 
 _MARK = ["record_id", "ann_idx", "beat_type", *RANGE]
+_MARK_TYPES = "record_id bigint, ann_idx bigint, beat_type string, first_sample bigint, last_sample bigint"
 _RUN_TYPES = f"{RUN_KEY_TYPES}, voltage_lead1 array<double>, voltage_lead2 array<double>"
+_LENGTH = "last_sample - first_sample + 1"
 
 RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}")
-# A record's marks that were incomplete before the batch, and whether the batch completed them.
-WAITING = Table(
-    "waiting",
-    "record_id bigint, ann_idx bigint, beat_type string, first_sample bigint, last_sample bigint, complete boolean",
-    RECORD,
-)
+# Ordinary marks, once for each page that they reach into, and the rare ones that are too long for that.
+MARKS = Table("marks", f"{_MARK_TYPES}, page bigint")
+LONG_MARKS = Table("long_marks", _MARK_TYPES)
 BEATS = Table(
     "beats",
     "record_id bigint, lead_no int, ann_idx bigint, beat_type string, "
@@ -48,7 +51,7 @@ def start_segment_beats(
     """Publish the unfiltered voltage statistics of each mark, once, in the batch that completes it.
 
     Either side may come first, by any length of time. A stream-stream join would have to hold every sample in its
-    state for that, so samples wait in a table of packed runs instead.
+    state for that, so samples wait in a table of packed runs instead. A batch looks up only the pages that it touches.
     """
     Store(signals.sparkSession, folder).pin(page_samples=tuning(signals).page_samples)
     samples = first_arrivals(signals.select("record_id", "sample_idx", *LEAD_COLUMNS.values()))
@@ -61,16 +64,27 @@ def read_complete_beats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _update_beats(batch: DataFrame, draft: Draft) -> None:
-    split = partial(_split_bundle, page_samples=tuning(batch).page_samples)
+    """Every sample and mark arrives once, so a mark is due when it is complete and it or one of its samples is new."""
+    sizes = tuning(batch)
+    split = partial(_split_bundle, page_samples=sizes.page_samples)
+    marks, is_long = batch.where("source = 'mark'"), F.expr(f"{_LENGTH} > {sizes.block_samples}")
     with cached(batch):
         new_runs = draft.write(RUNS, map_rows(batch.where("source = 'sample'"), split, _RUN_TYPES, RECORD))
-        new_marks = batch.where("source = 'mark'").select(_MARK)
-        touched = new_runs.select(RECORD).union(new_marks.select(RECORD)).distinct()
-        marks = draft.read(WAITING, among=touched).where("NOT complete").select(_MARK).union(new_marks)
-        waiting = draft.write(WAITING, _check_coverage(marks, draft.read(RUNS, among=touched)))
-
-    completed = with_pages(waiting.where("complete"))
-    pieces = overlaps(draft.read(RUNS, among=completed.select(PAGE)), completed)
+        new_marks = draft.write(MARKS, with_pages(marks.where(~is_long))).select(_MARK)
+        new_long_marks = draft.write(LONG_MARKS, marks.where(is_long))
+
+    touched = new_runs.select(PAGE).distinct()
+    waiting = draft.read(MARKS, among=touched)
+    long_marks = draft.read(LONG_MARKS, among=touched.select(RECORD).union(new_long_marks.select(RECORD)).distinct())
+    if not long_marks.isEmpty():
+        possible = materialize(_possibly_complete(long_marks, draft), "long-marks")
+        waiting, new_marks = waiting.union(with_pages(possible)), new_marks.union(possible.intersect(new_long_marks))
+    affected = overlaps(new_runs.select(*PAGE, *RUN), waiting).select(_MARK).union(new_marks).distinct()
+    affected = materialize(with_pages(affected), "marks")
+
+    runs = draft.read(RUNS, among=affected.select(PAGE))
+    coverage = overlaps(runs, affected).groupBy(_MARK).agg(F.expr("sum(high - low + 1) AS covered"))
+    pieces = overlaps(runs, with_pages(coverage.where(f"covered = {_LENGTH}")))
     keys = ["record_id", "ann_idx", "beat_type"]
     samples = explode_samples(pieces.selectExpr(*keys, *map(cut_overlap, LEAD_COLUMNS.values())), keys)
     leads = samples.select(*keys, lead_voltages()).withColumn("voltage", finite_or_null("voltage"))
@@ -83,15 +97,11 @@ def _update_beats(batch: DataFrame, draft: Draft) -> None:
     draft.write(BEATS, beats)
 
 
-def _check_coverage(marks: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``complete``, which takes only the runs' positions and none of their voltages."""
-    length = "last_sample - first_sample + 1"
-    # A mark longer than all its record's samples cannot be complete, and might name countless pages.
+def _possibly_complete(marks: DataFrame, draft: Draft) -> DataFrame:
+    """A mark longer than all its record's samples cannot be complete, and might name countless pages."""
+    runs = prune_records(draft.read(RUNS), marks)
     arrived = runs.groupBy(RECORD).agg(F.expr("sum(run_last - run_first + 1) AS arrived"))
-    possible = marks.join(arrived, RECORD).where(f"{length} <= arrived")
-    pieces = overlaps(runs, with_pages(possible))
-    covered = pieces.groupBy("record_id", "ann_idx").agg(F.expr("sum(high - low + 1) AS covered"))
-    return marks.join(covered, ["record_id", "ann_idx"], "left").selectExpr("*", f"covered <=> {length} AS complete")
+    return salted_join(marks, arrived, RECORD, "ann_idx").where(f"{_LENGTH} <= arrived").select(_MARK)
 
 
 def _split_bundle(sample_idx, voltage_lead1, voltage_lead2, *, page_samples):

@@ -1,18 +1,21 @@
 """Running reports on the annotation stream: the symbol check and the heart rate.
 
-Both are ordinary streaming aggregations whose changed rows are upserted. Annotations are some two hundred times
-fewer than samples, so ``dropDuplicates`` can afford to remember each one.
+The first is a streaming aggregation whose changed rows are upserted; for the second, each batch adds its own totals.
+Annotations are some two hundred times fewer than samples, so ``dropDuplicates`` can afford to remember each one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waveframe.functions.columns import is_beat
 from waveframe.model import RECORD
+from waveframe.operators.joins import salted_join
 from waveframe.operators.records import known_rates
-from waveframe.sources.versions import Store, Table
-from waveframe.streaming.sink import commit_batches
+from waveframe.sources.versions import Draft, Store, Table
+from waveframe.streaming.sink import cached, commit_batches
 
 # Heart-rate windows last a minute on the record's own clock and start every quarter of a minute.
 RATE_WINDOW_S = 60
@@ -22,10 +25,8 @@ RATE_SLIDE_S = 15
 PLAUSIBLE_S = (0.25, 10.0)
 
 AUDIT = Table("audit", "record_id bigint, dropped_ann_idx bigint, n_beats bigint, n_valid bigint, ok boolean", RECORD)
-HEART_RATE = Table(
-    "heart_rate",
-    "record_id bigint, window_start_s bigint, n_beats bigint, heart_rate_bpm double, longest_rr_s double",
-    ["record_id", "window_start_s"],
+WINDOW_TOTALS = Table(
+    "window_totals", "record_id bigint, window_start_s bigint, n_beats bigint, total_s double, longest_rr_s double"
 )
 
 
@@ -50,19 +51,26 @@ def start_heart_rate(
 ) -> StreamingQuery:
     """Keep the heart rate and the longest beat of every sliding window current."""
     marks = annotations.where(is_beat() & F.col("r_idx").isNotNull()).dropDuplicates(["record_id", "ann_idx"])
+    return commit_batches(marks, folder, partial(_store_window_totals, rates=known_rates(catalog)), every)
+
+
+def read_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return _add_up_windows(Store(spark, folder).read(WINDOW_TOTALS)).selectExpr(
+        "record_id", "window_start_s", "n_beats", "60 / (total_s / n_beats) AS heart_rate_bpm", "longest_rr_s"
+    )
+
+
+def _store_window_totals(batch: DataFrame, draft: Draft, rates: DataFrame) -> None:
     last_start = f"floor(r_idx / sample_rate_hz / {RATE_SLIDE_S}) * {RATE_SLIDE_S}"
     starts = f"sequence({last_start} - {RATE_WINDOW_S - RATE_SLIDE_S}, {last_start}, {RATE_SLIDE_S})"
-    beats = marks.join(known_rates(catalog), RECORD).selectExpr(
-        "record_id", "rr / sample_rate_hz AS length_s", f"explode({starts}) AS window_start_s"
+    beats = salted_join(batch, rates, RECORD, "ann_idx").withColumn("total_s", F.expr("rr / sample_rate_hz"))
+    windows = beats.where(F.col("total_s").between(*PLAUSIBLE_S)).selectExpr(
+        "record_id", f"explode({starts}) AS window_start_s", "1L AS n_beats", "total_s", "total_s AS longest_rr_s"
     )
-    windows = beats.where(F.col("length_s").between(*PLAUSIBLE_S)).groupBy(*HEART_RATE.key)
-    rates = windows.agg(
-        F.count("*").alias("n_beats"),
-        (60 / F.avg("length_s")).alias("heart_rate_bpm"),
-        F.max("length_s").alias("longest_rr_s"),
-    )
-    return commit_batches(rates, folder, lambda batch, draft: draft.write(HEART_RATE, batch), every, "update")
+    with cached(batch):
+        draft.write(WINDOW_TOTALS, _add_up_windows(windows))
 
 
-def read_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return Store(spark, folder).read(HEART_RATE)
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_beats", "total_s"))
+    return windows.groupBy("record_id", "window_start_s").agg(*sums, F.max("longest_rr_s").alias("longest_rr_s"))
