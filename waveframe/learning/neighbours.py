@@ -1,23 +1,24 @@
 """For every beat shape, the most similar shapes of the same lead number in other records.
 
-This is an inverted-file search. Shapes are grouped into cells around k-means centres, and a shape is compared only
-with those in the cells nearest to it. How many cells that takes is measured rather than assumed: a few audit shapes
-are searched exhaustively, and the number is raised, up to all cells, until it reaches the wanted share of their true
-neighbours.
+This is an inverted-file search with two levels. Shapes lie in cells around randomly drawn centres, and the centres in
+groups around a few of themselves. A shape looks for the nearest groups, in them for the nearest cells, and in those for
+its matches. Every step is the same tiled join, so nothing is collected or broadcast and the index has no size limit.
+
+How many groups and cells it takes is measured rather than assumed: audit shapes are searched exhaustively, and the
+numbers are set so that they reach the wanted share of their true neighbours.
 """
 
 import math
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import map_groups, map_matrices, summarize_matrices, to_matrix
-from waveframe.model import BEAT, LEAD_COLUMNS
+from waveframe.functions.arrow import map_groups
+from waveframe.model import BEAT
 from waveframe.operators.series import explode_samples
-from waveframe.operators.vectors import shape_moments
 from waveframe.sources.scratch import materialize
 from waveframe.threads import in_parallel
 from waveframe.tuning import tuning
@@ -25,190 +26,134 @@ from waveframe.tuning import tuning
 MATCHES = 5
 TARGET_RECALL = 0.97
 
-# The centres are collected and broadcast; this bounds them to 32 MiB.
-_MAX_CELLS = 1 << 15
-_AUDIT_SHAPES = 400
+# Audit shapes for each doubling of the collection.
+_AUDIT_SHAPES = 40
 # Entries of a distance matrix that a task holds at a time.
 _DISTANCES_AT_ONCE = 1 << 20
 
-_MATCH_TYPES = (
-    "record_id array<bigint>, beat_idx array<bigint>, match_record_id array<bigint>, match_beat_idx array<bigint>, "
-    "distance array<double>"
-)
-
-
-class _Cells(NamedTuple):
-    """The non-empty cells: their centres and sizes, and the record with the most shapes in each."""
-
-    ids: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-    main_records: np.ndarray
-    main_sizes: np.ndarray
-
-    def nearest_first(self, record_id: int, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that hold shapes of other records, and a lower bound on how many each holds."""
-        others = self.sizes - self.main_sizes
-        foreign = np.where(self.main_records == record_id, others, np.maximum(others, self.main_sizes))
-        order = distances.argsort()
-        order = order[foreign[order] > 0]
-        return self.ids[order], foreign[order]
+# Points meet within their ``cell``, at first their lead number. An ``open`` one may be matched by its own record too.
+_POINT = ["cell", "id", "record_id", "open", "shape"]
 
 
 def similar_beats(shapes: DataFrame, matches: int = MATCHES, recall: float = TARGET_RECALL) -> DataFrame:
     """Up to ``matches`` rows per shape, by ``match_rank``, each with the true Euclidean ``distance`` of the pair.
 
-    A shape gets fewer only if fewer candidates exist. ``shapes`` is read several times and should be stored.
+    A shape gets fewer only if fewer candidates exist.
     """
-    leads = (partial(_search, shapes.where(F.col("lead_no") == lead_no), matches, recall) for lead_no in LEAD_COLUMNS)
-    found = reduce(DataFrame.unionByName, in_parallel(*leads))
-    nearest_first = Window.partitionBy(BEAT).orderBy("distance", "match_record_id", "match_beat_idx")
-    ranked = found.withColumn("match_rank", F.row_number().over(nearest_first)).where(F.col("match_rank") <= matches)
-    return ranked.select(*BEAT, "match_rank", "match_record_id", "match_beat_idx", "distance")
-
-
-def _search(shapes: DataFrame, matches: int, recall: float) -> DataFrame:
-    """The best matches of each shape of one lead number within every tile that it visits."""
-    shapes = shapes.select(*BEAT, "shape")
-    total, cell_size = shapes.count(), tuning(shapes).cell_shapes
-    if total <= cell_size:
-        return _compare_tiles(shapes.selectExpr("*", "explode(array(true, false)) AS asks"), [], matches)
-
-    centres = _find_centres(shapes, min(math.ceil(total / cell_size), 4 * math.isqrt(total), _MAX_CELLS))
-    candidates = materialize(_assign_cells(_without_surplus_copies(shapes, matches), centres), "candidates")
-    cells = _describe_cells(candidates, centres)
-    visitors = _visit_cells(shapes, cells, _probes_needed(shapes, candidates, cells, matches, recall), matches)
-    members = visitors.selectExpr("*", "true AS asks").unionByName(candidates.selectExpr("*", "false AS asks"))
-    return _compare_tiles(_cut_into_tiles(members, 2 * cell_size), ["cell", "tile_row", "tile_column"], matches)
-
-
-def _visit_cells(shapes: DataFrame, cells: _Cells, probes: int, matches: int) -> DataFrame:
-    """Each shape once per ``cell`` to search: the nearest ``probes``, and more until it is sure of its matches."""
-    shared = shapes.sparkSession.sparkContext.broadcast(tuple(cells))
-    kernel = partial(_cells_to_visit, cells=shared, probes=probes, matches=matches)
-    visits = materialize(map_matrices(shapes, kernel, "cells array<int>", shapes.columns), "visits")
-    return visits.selectExpr(*shapes.columns, "explode(cells) AS cell")
-
-
-def _cut_into_tiles(members: DataFrame, side: int) -> DataFrame:
-    """Cut each cell's table of visitors by candidates into bounded tiles, however large or popular the cell is."""
-    tiling = members.groupBy("cell").agg(
-        F.expr(f"count_if(asks) div {side} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {side} + 1 AS n_columns")
-    )
-    own = "xxhash64(beat_idx, record_id)"
-    # ``tiling`` has at most _MAX_CELLS rows.
-    return (
-        members.join(F.broadcast(tiling), "cell")
-        .selectExpr("*", f"explode(if(asks, array(pmod({own}, n_rows)), sequence(0, n_rows - 1))) AS tile_row")
-        .selectExpr("*", f"explode(if(asks, sequence(0, n_columns - 1), array(pmod({own}, n_columns)))) AS tile_column")
-    )
-
-
-def _random_shapes(shapes: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    drawn = shapes.orderBy(F.xxhash64(F.lit(seed), *BEAT)).limit(count).select("record_id", "shape").toArrow()
-    return drawn["record_id"].to_numpy(), to_matrix(drawn["shape"].combine_chunks())
-
-
-def _find_centres(shapes: DataFrame, count: int) -> np.ndarray:
-    """Random shapes, improved by one k-means step over all of them."""
-    _, seeds = _random_shapes(shapes, count, seed=1)
-    means = shape_moments(_assign_cells(shapes, seeds), ["cell"]).select("cell", "mean").toArrow().sort_by("cell")
-    return to_matrix(means["mean"].combine_chunks())
-
-
-def _assign_cells(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
-    kernel = partial(_nearest_centre, centres=shapes.sparkSession.sparkContext.broadcast(centres))
-    return map_matrices(shapes, kernel, "cell int", shapes.columns)
+    draw = F.pmod(F.xxhash64(*BEAT), F.lit(1 << 53)) / float(1 << 53)
+    numbered = shapes.selectExpr(*BEAT, "shape", "monotonically_increasing_id() AS id", "false AS open")
+    shapes = _everywhere(materialize(numbered.withColumn("draw", draw), "numbered-shapes"))
+    groups, cells, members = _build_index(materialize(_without_surplus_copies(shapes, matches), "candidates"))
+
+    audit = shapes.where(_drawn(shapes, lambda size: _AUDIT_SHAPES * math.log2(size)))
+    true_cells = _parents(_match(audit, _everywhere(members), matches), members)
+    # Each level may lose half of what may be lost. Every offered group or cell holds a shape of another record.
+    measure = partial(_probes_needed, audit, share=(1 + recall) / 2, least=matches)
+    probes = in_parallel(partial(measure, groups, _parents(true_cells, cells)), partial(measure, cells, true_cells))
+    visitors = shapes
+    for level, count in zip((groups, cells), probes):
+        visitors = _enter(shapes, _match(visitors, level, count))
+
+    matched = shapes.selectExpr("id AS match", "record_id AS match_record_id", "beat_idx AS match_beat_idx")
+    found = _match(visitors, members, matches).join(matched, "match").join(shapes.select("id", *BEAT), "id")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "match_record_id", "match_beat_idx"))
+    return found.select(*BEAT, rank.alias("match_rank"), "match_record_id", "match_beat_idx", "distance")
+
+
+def _build_index(candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The groups' centres, the cells' centres within their groups, and the candidates within their cells."""
+    cell_size = tuning(candidates).cell_shapes
+    leads_group = _drawn(candidates, lambda size: math.sqrt(size / cell_size))
+    centres = candidates.where(_drawn(candidates, lambda size: size / cell_size)).withColumn("open", F.lit(True))
+    leaders, others = centres.where(leads_group), centres.where(~leads_group)
+    groups = _match(candidates, leaders, 1)
+    centres = _enter(others, groups).unionByName(leaders.withColumn("cell", F.col("id")))
+    members = materialize(_enter(candidates, _match(_enter(candidates, groups), centres, 1)), "members")
+    cells = _occupied(centres, members)
+    return _occupied(leaders, cells), cells, members
 
 
 def _without_surplus_copies(shapes: DataFrame, matches: int) -> DataFrame:
     """Of many identical shapes, such as flat lines, the first few from two or more records answer every search."""
-    copies = shapes.select(*BEAT, F.xxhash64("shape").alias("digest"))
-    for group, enough in ((["digest", "record_id"], matches), (["digest"], 2 * matches)):
+    for group, enough in ((["lead_no", "shape", "record_id"], matches), (["lead_no", "shape"], 2 * matches)):
         place = F.row_number().over(Window.partitionBy(group).orderBy("record_id", "beat_idx"))
-        copies = copies.withColumn("place", place).where(F.col("place") <= enough)
-    return shapes.join(copies, BEAT, "left_semi")
-
-
-def _describe_cells(candidates: DataFrame, centres: np.ndarray) -> _Cells:
-    census = (
-        candidates.groupBy("cell", "record_id")
-        .count()
-        .groupBy("cell")
-        .agg(F.sum("count"), F.max_by("record_id", "count"), F.max("count"))
-        .toArrow()
-    )
-    ids, *counts = (column.to_numpy() for column in census.columns)
-    return _Cells(ids, centres[ids], *counts)
+        shapes = shapes.withColumn("place", place).where(F.col("place") <= enough)
+    return shapes.drop("place")
 
 
-def _probes_needed(shapes: DataFrame, candidates: DataFrame, cells: _Cells, matches: int, recall: float) -> int:
-    """How many of its nearest cells a shape must visit, judged by an exhaustive search for the audit shapes."""
-    records, audited = _random_shapes(shapes, _AUDIT_SHAPES, seed=2)
-    kernel = partial(_audit_batch, records=records, audited=audited, matches=matches)
-    returns = "audit array<bigint>, cell array<int>, distance array<double>"
-    near = summarize_matrices(candidates, ["lead_no"], kernel, returns)
-    place = F.row_number().over(Window.partitionBy("audit").orderBy("distance", "cell"))
-    true_neighbours = explode_samples(near, []).withColumn("place", place).where(F.col("place") <= matches).collect()
-    orders = [cells.nearest_first(*audit)[0] for audit in zip(records, _relative_distances(audited, cells.centres))]
-    needed = [1 + np.argmax(orders[row.audit] == row.cell) for row in true_neighbours]
-    return int(np.quantile(needed, recall, method="higher")) if needed else 1
+def _drawn(points: DataFrame, count: Callable[[int], float]) -> Column:
+    """True for about ``count(size)`` of the points of each lead number, and for at least one."""
+    limit = F.lit(None)
+    for lead_no, size, lowest in points.groupBy("lead_no").agg(F.count("*"), F.min("draw")).collect():
+        limit = F.when(F.col("lead_no") == lead_no, max(count(size) / size, lowest)).otherwise(limit)
+    return F.col("draw") <= limit
 
 
-def _compare_tiles(members: DataFrame, tile: list[str], matches: int) -> DataFrame:
-    listed = members.selectExpr("lead_no", *tile, "array(record_id, beat_idx, bigint(asks)) AS members", "shape")
-    found = map_groups(listed, ["lead_no", *tile], [], partial(_match_tile, matches=matches), _MATCH_TYPES)
-    return explode_samples(found, ["lead_no"])
+def _everywhere(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", F.col("lead_no").cast("long"))
 
 
-def _relative_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances, less a constant per row."""
-    distances = (-2 * points) @ others.T
-    distances += np.vecdot(others, others)
-    return distances
+def _enter(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Each point once in the cell around each centre that was found for it."""
+    return points.drop("cell").join(found.selectExpr("id", "match AS cell").hint("shuffle_hash"), "id")
 
 
-def _slices(points: np.ndarray, others: np.ndarray) -> list[slice]:
-    step = max(_DISTANCES_AT_ONCE // len(others), 1)
-    return [slice(begin, begin + step) for begin in range(0, len(points), step)]
+def _occupied(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """The centres that have members. One with a single record's members is closed to that record."""
+    mixed = F.expr("bool_or(open) OR min(record_id) < max(record_id) AS open")
+    owners = members.groupBy(F.col("cell").alias("id")).agg(F.min("record_id").alias("record_id"), mixed)
+    return materialize(centres.drop("record_id", "open").join(owners.hint("shuffle_hash"), "id"), "centres")
 
 
-def _best_pairs(records, points, other_records, others, matches):
-    """Row numbers and exact distances of each point's nearest ``others`` from different records."""
-    distances = _relative_distances(points, others)
-    distances[records[:, None] == other_records] = np.inf
-    best = distances.argpartition(min(matches, len(others)) - 1, axis=1)[:, :matches]
-    rows, places = np.nonzero(other_records[best] != records[:, None])
-    return rows, best[rows, places], np.linalg.norm(points[rows] - others[best[rows, places]], axis=1)
+def _parents(found: DataFrame, offered: DataFrame) -> DataFrame:
+    return found.join(offered.selectExpr("id AS match", "cell"), "match").selectExpr("id", "cell AS match")
 
 
-def _nearest_centre(shape, *, centres):
-    nearest = [_relative_distances(shape[rows], centres.value).argmin(1) for rows in _slices(shape, centres.value)]
-    return (np.concatenate(nearest),)
+def _probes_needed(audit: DataFrame, centres: DataFrame, wanted: DataFrame, share: float, least: int) -> int:
+    """How many of their nearest ``centres`` the audit shapes must visit to reach a ``share`` of the ``wanted`` ones."""
+    ranks = wanted.join(_match(audit, _everywhere(centres), centres.count()), ["id", "match"])
+    return max(ranks.agg(F.percentile_approx("rank", share)).first()[0] or 0, least)
 
 
-def _audit_batch(record_id, cell, shape, *, records, audited, matches):
-    audit, found, distances = _best_pairs(records, audited, record_id, shape, matches)
-    yield audit, cell[found], distances
+def _match(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """``id, match, rank, distance``: for each asking id, the ``count`` nearest points offered in its cells."""
+    points = asking.selectExpr(*_POINT, "true AS asks").union(offered.selectExpr(*_POINT, "false"))
+    tile = ["cell", "tile_row", "tile_column"]
+    tiles = _cut_into_tiles(points, 8 * tuning(points).cell_shapes)
+    listed = tiles.selectExpr(*tile, "array(id, record_id, bigint(open), bigint(asks)) AS points", "shape")
+    returns = "id array<bigint>, match array<bigint>, distance array<double>"
+    found = explode_samples(map_groups(listed, tile, [], partial(_match_tile, count=count), returns), [])
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "match")))
+    return materialize(ranked.where(F.col("rank") <= count), "matches")
 
 
-def _cells_to_visit(record_id, shape, *, cells, probes, matches):
-    visits, index = [], _Cells(*cells.value)
-    for rows in _slices(shape, index.centres):
-        for record, distances in zip(record_id[rows], _relative_distances(shape[rows], index.centres)):
-            ids, foreign = index.nearest_first(record, distances)
-            visits.append(ids[: max(probes, 1 + foreign[:matches].cumsum().searchsorted(matches))])
-    return (visits,)
+def _cut_into_tiles(points: DataFrame, side: int) -> DataFrame:
+    """Cut each cell's table of asking by offered points into bounded tiles, however large or popular the cell is."""
+    tiling = points.groupBy("cell").agg(
+        F.expr(f"count_if(asks) div {side} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {side} + 1 AS n_columns")
+    )
+    own = "xxhash64(id)"
+    # The tiling is stored so that the planner knows its size: few, large cells then take it by broadcast.
+    return (
+        points.join(materialize(tiling, "tiling"), "cell", "left")
+        .selectExpr("*", f"explode(if(asks, array(pmod({own}, n_rows)), sequence(0, n_rows - 1))) AS tile_row")
+        .selectExpr("*", f"explode(if(asks, sequence(0, n_columns - 1), array(pmod({own}, n_columns)))) AS tile_column")
+    )
 
 
-def _match_tile(members, shape, *, matches):
-    record, beat, asks = members.reshape(-1, 3).T
-    shapes = shape.reshape(len(record), -1)
-    visitors, candidates = np.flatnonzero(asks), np.flatnonzero(asks == 0)
-    if not len(candidates):
+def _match_tile(points, shape, *, count):
+    ids, record, is_open, asks = points.reshape(-1, 4).T
+    shapes = shape.reshape(len(ids), -1)
+    asking, offered = np.flatnonzero(asks), np.flatnonzero(asks == 0)
+    if not len(offered):
         return
-    offered = record[candidates], shapes[candidates]
-    for rows in _slices(visitors, candidates):
-        asking = visitors[rows]
-        own, found, distances = _best_pairs(record[asking], shapes[asking], *offered, matches)
-        yield record[asking[own]], beat[asking[own]], record[candidates[found]], beat[candidates[found]], distances
+    others, step = shapes[offered], max(_DISTANCES_AT_ONCE // len(offered), 1)
+    for begin in range(0, len(asking), step):
+        rows = asking[begin : begin + step]
+        barred = (record[rows, None] == record[offered]) & (is_open[offered] == 0)
+        # Squared distances, less a constant per row.
+        distances = np.where(barred, np.inf, np.vecdot(others, others) - 2 * shapes[rows] @ others.T)
+        best = distances.argpartition(min(count, len(offered)) - 1, axis=1)[:, :count]
+        row, place = np.nonzero(~np.take_along_axis(barred, best, axis=1))
+        own, match = rows[row], offered[best[row, place]]
+        yield ids[own], ids[match], np.linalg.norm(shapes[own] - shapes[match], axis=1)
