@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from urllib.parse import quote_plus
 
 import numpy as np
 
@@ -305,6 +306,17 @@ def normalize_text_records(data):
         yield row | {"status": next(filter(statuses.get, statuses)), "last_start_time": last_start}
 
 
+def refresh_output_folder(data):
+    kinds = [("signal", "signals", "", "n_points"), ("beats", "beats", "__RR", "n_beat_rows")]
+    for row in stream_normalize_deliveries(data):
+        key = row["record_id"], row["lead_no"]
+        for kind, folder, infix, size in kinds:
+            name = f"{key[0]}_{row['lead_name']}{infix}_{WIDTH}.csv"
+            path = f"{folder}/lead_no={key[1]}/{quote_plus(name)}"
+            if row[size]:
+                yield _series(key) | {"kind": kind, "file_name": name, "path": path, "n_rows": row[size]}
+
+
 def renormalize_changed_records(data):
     samples, marks = map(_with_rows, _deliveries(data))
     for row in written_series(data, bf.Records(data.samples | samples, data.marks | marks)):

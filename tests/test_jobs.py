@@ -5,6 +5,7 @@ from functools import partial
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 
 from tests.compare import assert_same_rows
 from tests.conftest import configured
@@ -12,9 +13,11 @@ from tests.made_up import INF, MIDNIGHT, SHAPES, annotation_text, combined, fram
 from waveframe.__main__ import main
 from waveframe.analysis import robust, validation
 from waveframe.plans import incremental, normalize
+from waveframe.plans import output as output_folder
 from waveframe.plans.merge import StoredRecords
 from waveframe.plans.output import NormalizedOutput
 from waveframe.sources.filesystem import Folder, TaskFolder
+from waveframe.sources.tables import read_table
 from waveframe.sources.versions import Store
 from waveframe.streaming.rhythm import read_heart_rate
 
@@ -29,79 +32,124 @@ def tables(spark, records):
     return frame(spark, "signals", samples), frame(spark, "annotations", marks), catalog, lead_map
 
 
-def current_files(output):
-    """The published files by their path below the version folder."""
-    return {row.file.split("/", 2)[2]: row.file for row in output.files().collect()}
+def csv_files(folder):
+    """The content of every CSV file in the folder, hidden or not, by relative path."""
+    return {str(path.relative_to(folder)): path.read_text() for path in folder.rglob("*.csv")}
 
 
-def on_disk(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+def on_disk(folder, pattern="*"):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
 
 
-def test_files_have_their_names_headers_and_order(spark, tmp_path):
+def fresh_run(spark, records, folder):
+    normalize.normalize_records(*tables(spark, records), str(folder), WIDTH)
+    return csv_files(folder)
+
+
+def test_files_have_their_paths_headers_and_order(spark, tmp_path):
     output = normalize.normalize_records(*tables(spark, {1: "NVN", 2: "N~"}), str(tmp_path), WIDTH)
-    files = current_files(output)
+    files = csv_files(tmp_path)
+    assert sorted(files) == sorted(row.file for row in output.files().collect())
     assert sorted(files) == [
-        "lead_no=1/1_MLII_50.csv",
-        "lead_no=1/1_MLII__RR_50.csv",
-        "lead_no=1/2_NON_50.csv",
-        "lead_no=2/1_NON_50.csv",
-        "lead_no=2/1_NON__RR_50.csv",
-        "lead_no=2/2_NON_50.csv",
+        "beats/lead_no=1/1_MLII__RR_50.csv",
+        "beats/lead_no=2/1_NON__RR_50.csv",
+        "signals/lead_no=1/1_MLII_50.csv",
+        "signals/lead_no=1/2_NON_50.csv",
+        "signals/lead_no=2/1_NON_50.csv",
+        "signals/lead_no=2/2_NON_50.csv",
     ]
-    signal = pd.read_csv(tmp_path / files["lead_no=1/1_MLII_50.csv"])
+    signal = pd.read_csv(tmp_path / "signals/lead_no=1/1_MLII_50.csv")
     assert list(signal) == ["Time", "Voltage"] and len(signal) == 3 * WIDTH and signal["Time"].is_monotonic_increasing
-    beats = (tmp_path / files["lead_no=2/1_NON__RR_50.csv"]).read_text()
-    assert beats == "Start_Time,RR_Interval,BeatType\n26,50,N\n76,50,V\n126,50,N\n"
+    assert files["beats/lead_no=2/1_NON__RR_50.csv"] == "Start_Time,RR_Interval,BeatType\n26,50,N\n76,50,V\n126,50,N\n"
     assert {(row.record_id, row.status) for row in output.report().collect()} == {(1, "complete"), (2, "signal_only")}
 
 
-def test_a_long_series_goes_on_in_numbered_parts(spark, tmp_path):
-    with configured(spark, {"spark.waveframe.file_rows": 149, "spark.waveframe.part_rows": 64}):
-        normalize.normalize_records(*tables(spark, {1: "NVN"}), str(tmp_path), WIDTH)
-    paths = sorted(tmp_path.glob("signals/*/lead_no=1/*"))
-    assert [path.name for path in paths] == ["1_MLII_50.csv", "1_MLII_50.part00001.csv", "1_MLII_50.part00002.csv"]
-    parts = [pd.read_csv(path) for path in paths]
-    assert list(map(len, parts)) == [64, 64, 22] and pd.concat(parts)["Time"].is_monotonic_increasing
+def test_a_file_that_many_tasks_render_and_read_is_whole_and_in_order(spark, tmp_path):
+    folder = tmp_path / "a folder with 100% odd name"
+    with configured(spark, {"spark.waveframe.part_rows": 7, "spark.sql.files.maxPartitionBytes": 5000}):
+        in_parts = fresh_run(spark, {1: "NVNNNNNN"}, folder)
+        rows = NormalizedOutput(spark, folder).signal_rows().where("lead_no = 1").orderBy("grid_idx").collect()
+    assert in_parts == fresh_run(spark, {1: "NVNNNNNN"}, tmp_path / "whole")
+    lines = in_parts["signals/lead_no=1/1_MLII_50.csv"].splitlines()[1:]
+    assert [row[3:] for row in rows] == [(number, *map(float, line.split(","))) for number, line in enumerate(lines)]
+
+
+def test_a_full_run_moves_all_earlier_output_to_the_archive_and_leaves_strangers(spark, tmp_path):
+    folder = tmp_path / "out"
+    earlier = fresh_run(spark, {1: "NN", 2: "NN"}, folder)
+    (folder / "mine/version=1").mkdir(parents=True)
+    strangers = [folder / "mine/version=1/notes.txt", folder / "signals/lead_no=1/_notes.txt"]
+    for path in strangers:
+        path.write_text("mine")
+
+    assert fresh_run(spark, {1: "N~"}, folder) == fresh_run(spark, {1: "N~"}, tmp_path / "fresh")
+    assert spark.read.csv(str(folder / "signals"), header=True).count() == 2 * 2 * WIDTH
+    assert spark.read.parquet(str(folder / "report")).count() == 2
+    assert NormalizedOutput(spark, folder).beat_rows().isEmpty()
+    assert csv_files(tmp_path / "out.replaced" / Store(spark, folder).commits()[-1].version) == earlier
+    assert all(path.read_text() == "mine" for path in strangers)
+
 
+def test_a_full_run_of_the_beat_aligned_job_leaves_only_its_own_table(spark, tmp_path):
+    for records in ({1: "NN", 2: "NN"}, {1: "N"}):
+        normalize.normalize_beats(*tables(spark, records)[:3], str(tmp_path / "out"), WIDTH)
+    assert spark.read.parquet(str(tmp_path / "out/stretched_beats")).count() == 2
 
-def test_a_full_run_publishes_nothing_of_an_earlier_one(spark, tmp_path):
-    normalize.normalize_records(*tables(spark, {1: "NN", 2: "NN"}), str(tmp_path), WIDTH)
-    output = normalize.normalize_records(*tables(spark, {1: "N~"}), str(tmp_path), WIDTH)
-    assert sorted(current_files(output)) == ["lead_no=1/1_MLII_50.csv", "lead_no=2/1_NON_50.csv"]
-    assert output.beat_rows().isEmpty() and output.report().count() == 2
+
+@pytest.mark.parametrize("marker", ["_CLEARED", "_PLACED"])
+def test_a_run_that_stops_while_placing_its_files_is_finished_by_the_next(spark, tmp_path, monkeypatch, marker):
+    folder, touch = tmp_path / "out", Folder.touch
+    earlier = fresh_run(spark, {1: "NN", 2: "NN"}, folder)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "touch", lambda self, name: 1 / 0 if name == marker else touch(self, name))
+        fresh_run(spark, {1: "NNN"}, folder)
+    incremental.resume_normalization(*tables(spark, {1: "NNN"}), str(folder), WIDTH)
+    assert sorted(text.count("\n") - 1 for text in csv_files(folder).values()) == [3, 3, 3 * WIDTH, 3 * WIDTH]
+    assert sorted(csv_files(tmp_path / "out.replaced").values()) == sorted(earlier.values())
 
 
 def test_a_resumed_run_equals_an_uninterrupted_one_and_redoes_nothing(spark, tmp_path, monkeypatch):
     inputs, folder = tables(spark, {1: "NN", 2: "NV", 3: "N~", 4: "VVN", 5: "NN"}), tmp_path / "resumed"
     waves = incremental.normalize_in_waves(*inputs, str(folder), WIDTH, waves=3)
     n_finished = next(waves)
-    finished, untouched = current_files(NormalizedOutput(spark, folder)), on_disk(folder)
+    finished, untouched = csv_files(folder), on_disk(folder)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(normalize, "write_beats_csv", lambda *arguments: 1 / 0)
+        patch.setattr(normalize, "stage_files", lambda *arguments: (output_folder.stage_files(*arguments), 1 / 0))
         next(waves)
-    assert 0 < n_finished < 5 and len(list(folder.rglob("*.csv"))) > len(finished)
-    assert current_files(NormalizedOutput(spark, folder)) == finished
+    assert 0 < n_finished < 5 and len(csv_files(folder)) > len(finished)
+    assert {row.file for row in NormalizedOutput(spark, folder).files().collect()} == set(finished)
 
     resumed = incremental.resume_normalization(*inputs, str(folder), WIDTH, waves=1)
     straight = normalize.normalize_records(*inputs, str(tmp_path / "straight"), WIDTH)
     assert_same_rows(resumed.verify().toArrow(), straight.verify().toArrow())
-    assert finished.items() <= current_files(resumed).items() and untouched.items() <= on_disk(folder).items()
+    assert csv_files(folder) == csv_files(tmp_path / "straight") and untouched.items() <= on_disk(folder).items()
 
     complete = on_disk(folder)
     incremental.resume_normalization(*inputs, str(folder), WIDTH)
     assert on_disk(folder) == complete
     assert list(incremental.normalize_in_waves(*inputs, str(folder), 2 * WIDTH, waves=1)) == [5]
+    assert all(name.endswith(f"_{2 * WIDTH}.csv") for name in csv_files(folder))
+
+
+def test_later_waves_do_not_scan_the_input_again(spark, tmp_path, monkeypatch):
+    records, scanned = dict.fromkeys(range(1, 9), "NN"), []
+    signals, *others = tables(spark, records)
+    signals.write.parquet(str(tmp_path / "signals.parquet"))
+    monkeypatch.setattr(incremental, "write_records", lambda draft, rows, *rest: scanned.append(rows))
+    incremental_run = partial(incremental.normalize_in_waves, read_table(spark, str(tmp_path), "signals"), *others)
+    assert sum(incremental_run(str(tmp_path / "out"), WIDTH, waves=3)) == len(records)
+    assert len(scanned) == 3 and sum(rows.count() for rows in scanned) == signals.count()
+    assert not any("signals.parquet" in path for rows in scanned for path in rows.inputFiles())
 
 
 def test_renormalizing_replaces_only_the_changed_records_and_survives_a_stop(spark, tmp_path, monkeypatch):
     inputs, folder = tables(spark, {1: "NN", 2: "NN", 3: "N~"}), tmp_path / "output"
-    before = current_files(normalize.normalize_records(*inputs, str(folder), WIDTH))
-    untouched = on_disk(folder)
+    normalize.normalize_records(*inputs, str(folder), WIDTH)
+    untouched = on_disk(folder, "1_*.csv")
     samples, marks = StoredRecords.signals(spark, tmp_path / "s"), StoredRecords.annotations(spark, tmp_path / "a")
-    corrections = {2: "N~", 3: "NN", 99: "NN"}
-    files = [(key, key, MIDNIGHT, annotation_text(recording(key, symbols)[1])) for key, symbols in corrections.items()]
+    corrections = {key: recording(key, symbols, rate=50)[1] for key, symbols in {2: "N~", 3: "NN", 99: "NN"}.items()}
+    files = [(key, key, MIDNIGHT, annotation_text(rows)) for key, rows in corrections.items()]
     marks.merge(frame(spark, "annotation_files", files))
     renormalize = partial(incremental.renormalize_changed_records, *inputs, samples, marks, str(folder), WIDTH)
 
@@ -113,9 +161,8 @@ def test_renormalizing_replaces_only_the_changed_records_and_survives_a_stop(spa
 
     output = NormalizedOutput(spark, folder)
     assert {(row.record_id, row.n_beat_rows) for row in output.verify().collect()} == {(1, 2), (2, 0), (3, 2)}
-    superseded = {row.file for row in output.superseded_files().collect()}
-    assert superseded == {file for name, file in before.items() if "/1_" not in name}
-    assert untouched.items() <= on_disk(folder).items()
+    assert csv_files(folder) == fresh_run(spark, {1: "NN", 2: "N~", 3: "NN"}, tmp_path / "fresh")
+    assert len(untouched) == 4 and untouched == on_disk(folder, "1_*.csv")
 
 
 def test_a_task_that_dies_while_writing_leaves_no_file_and_its_retry_succeeds(spark, tmp_path):
@@ -191,6 +238,34 @@ def test_the_command_line_saves_a_query_but_not_over_an_existing_folder(spark, t
         main(arguments)
 
 
+def test_the_command_line_keeps_the_report_of_a_text_folder(spark, tmp_path):
+    (tmp_path / "1.txt").write_text(signal_text([(1, 0, 0.5, 1, 2)]))
+    (tmp_path / "2.txt").write_text("")
+    main(["read-text", "signals", str(tmp_path), str(tmp_path / "out")])
+    assert pd.read_parquet(tmp_path / "out/lines")["time_s"].tolist() == [0.5]
+    assert pd.read_parquet(tmp_path / "out/problems")["file"].tolist() == ["2.txt"]
+
+
+def test_the_command_line_saves_models_that_can_be_loaded(spark, tmp_path):
+    samples, marks = combined(recording(record_id, "NNVNV", rate=50) for record_id in (1, 2))
+    write_tables(tmp_path, signals=samples, annotations=marks, beat_classes=[("N", "normal"), ("V", "ventricular")])
+    main(["classify", str(tmp_path), str(tmp_path / "out")])
+    model = PipelineModel.load(str(next(tmp_path.glob("out/models/*/fold=0"))))
+    assert model.stages[-1].getLabels() == ["normal", "ventricular"]
+
+
+def test_the_command_line_annotates_new_recordings_by_known_ones(spark, tmp_path):
+    (new, truth), (known, marks) = recording(1, "NNVNNN"), recording(2, "NNNVNNVNNNVN")
+    for name, content in {"new": {"signals": new}, "known": {"signals": known, "annotations": marks}}.items():
+        (tmp_path / name).mkdir()
+        write_tables(tmp_path / name, **content)
+    main(["annotate", *(str(tmp_path / name) for name in ("new", "known", "out"))])
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["1_BeatType.txt"]
+    found = pd.read_csv(tmp_path / "out/1_BeatType.txt", sep=" ")
+    assert "".join(found["BeatType"]) == "NNVNNN"
+    assert found["R_TimeIndex"].tolist() == pytest.approx([mark[2] for mark in truth[1:]], abs=12)
+
+
 def test_the_command_line_catches_a_stream_up(spark, tmp_path):
     frame(spark, "annotations", [(1, 0, 50, 25, "", "N")]).write.parquet(str(tmp_path / "annotations.parquet"))
     frame(spark, "record_catalog", [(1, None, 50, MIDNIGHT)]).write.parquet(str(tmp_path / "record_catalog.parquet"))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 
+from tests.brute_force import SYMBOLS, finite
 from tests.conftest import configured
 from tests.made_up import SHAPES, frame, recording
 from waveframe.learning import classify, neighbours, states
 from waveframe.learning import shapes as unsupervised
 from waveframe.learning.folds import cross_fit
 from waveframe.operators.beats import stored_shapes
-from waveframe.queries import learned
+from waveframe.queries import jobs, learned
 from waveframe.sources.tables import read_table, read_tables
 from waveframe.sources.versions import Store
 
@@ -142,6 +143,35 @@ def test_beats_of_unseen_records_are_classified_well(spark, shapes, hospital, tm
     assert len(found[found["fold"] == 1].merge(again)) == (found["fold"] == 1).sum()
 
 
+def check_annotations(found, data):
+    """Holds the marks to their rules. Gives the symbols of mutually nearest found and true beats, and both counts."""
+    pairs, n_found, n_true = [], 0, 0
+    assert set(found["beat_type"]) <= set(SYMBOLS)
+    for record_id, samples in data.samples.items():
+        own = found[found["record_id"] == record_id].sort_values("ann_idx")
+        assert own["ann_idx"].tolist() == list(range(len(own))) and own["rr"][-1:].isna().all()
+        assert own["rr"][:-1].tolist() == np.diff(own["r_idx"]).tolist() and not (own["rr"] <= 0).any()
+        time_of = {position: time for position, time, *_ in samples if finite(time)}
+        times = np.array([time_of[position] for position in own["r_idx"]])
+        true = [(time_of[m[1]], m[4]) for m in data.marks.get(record_id, []) if m[4] in SYMBOLS and m[1] in time_of]
+        n_found, n_true = n_found + len(own) * bool(true), n_true + len(true)
+        gaps = np.abs(times[:, None] - [time for time, _ in true])
+        for row, column in enumerate(gaps.argmin(axis=1) if true else []):
+            if gaps[:, column].argmin() == row and gaps[row, column] <= 0.15625:
+                pairs.append((own["beat_type"].iloc[row], true[column][1]))
+    return np.array(pairs), n_found, n_true
+
+
+def test_beats_of_raw_records_are_found_and_labelled_well(spark, hospital):
+    pairs, n_found, n_true = check_annotations(jobs.annotate_raw_records(spark, hospital.path).toPandas(), hospital)
+    assert len(pairs) >= 0.97 * max(n_found, n_true) and (pairs[:, 0] == pairs[:, 1]).mean() >= 0.9
+    assert 2 * (pairs == "V").all(axis=1).sum() / (pairs == "V").sum() >= 0.85
+
+
+def test_awkward_records_get_well_formed_annotations(spark, tiny_units, awkward):
+    assert len(check_annotations(jobs.annotate_raw_records(spark, awkward.path).toPandas(), awkward)[0])
+
+
 def test_every_awkward_beat_with_a_class_is_classified(spark, awkward):
     beats = (beat for beat in awkward.shapes()[0].itertuples() if beat.beat_type in awkward.classes)
     expected = {(b.record_id, b.beat_idx, b.record_id % 3, awkward.classes[b.beat_type]) for b in beats}
