@@ -1,6 +1,8 @@
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, as_tuples, documents, in_any_order, messy_documents, prose
@@ -37,6 +39,11 @@ def test_later_lines_are_cut_however_long_and_blank_lines_stay(spark):
     ]
 
 
+@given(st.text("ab", max_size=8), st.text("ab", max_size=8), st.integers(0, 3))
+def test_the_bounded_distance_is_exact_up_to_its_bound(a, b, bound):
+    assert min(lines.edit_distance(a, b, bound), bound + 1) == min(brute_force.edit_distance(a, b), bound + 1)
+
+
 def test_a_crowd_of_similar_lines_gives_one_pair_for_each(spark):
     rows = [(number, 0, f"Sign {chr(0x4E00 + number)} here") for number in range(500)]
     pairs = lines._candidates(spark.createDataFrame(rows, "doc_id long, line_no int, line string"), max_edits=1)

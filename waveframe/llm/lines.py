@@ -8,8 +8,10 @@ Stiller, "Fast similarity search in large dictionaries" (2007).
 from collections.abc import Iterator
 from itertools import chain, combinations, islice
 from math import comb
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return split.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "removed_lines", text.alias("text"))
 
 
+def edit_distance(a: str, b: str, bound: int) -> int:
+    """The Levenshtein distance if it is within ``bound``, and else some larger number.
+
+    This takes time in proportion to the length. Spark's own function is quadratic even when given a threshold.
+    """
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if not (a and b and bound):
+        return max(len(a), len(b))
+    return 1 + min(edit_distance(*rests, bound - 1) for rests in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+
+
 def _duplicates(texts: DataFrame, max_edits: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
@@ -115,12 +129,18 @@ def _part_hashes(max_edits: int) -> Column:
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The earliest earlier line within the bound for each of the distinct ``lines`` that has one."""
+
+    @F.arrow_udf("int")
+    def distances(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([edit_distance(a.as_py(), b.as_py(), max_edits) for a, b in zip(left, right)], pa.int32())
+
     pairs = stored(_candidates(lines, max_edits), "line-pairs")
     with_match = skewed_join(pairs, lines.toDF(*_MATCH, "match"), _MATCH, _LINE)
+    # Marked as it is below, the function is not run a second time for the filter.
     return (
         with_match.join(lines, _LINE)
-        .withColumn("distance", F.levenshtein("line", "match", max_edits))
-        .filter("distance >= 0")
+        .withColumn("distance", distances.asNondeterministic()("line", "match"))
+        .filter(F.col("distance") <= max_edits)
         .groupBy(*_LINE)
         .agg(F.min(F.struct(*_MATCH, "distance")).alias("earliest"))
         .select(*_LINE, "earliest.*")
