@@ -50,16 +50,17 @@ def join_parts(root: TaskFolder, folder: str, file_keys: tuple, target: str) ->
     return root.has(target)
 
 
-def read_csv_files(spark: SparkSession, root: str, subfolder: str, schema: str) -> DataFrame:
-    """The rows of all CSV files below a subfolder, if it exists, with their ``file`` relative to ``root`` and split."""
-    base, folder = Folder(spark, root), Folder(spark, f"{root}/{subfolder}")
+def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all CSV files below a folder, if it exists, with the :func:`file_key` and split that they are in."""
+    folder = Folder(spark, path)
     if not folder.exists():
-        return spark.createDataFrame([], f"file string, {SPLIT} bigint, {schema}").limit(0)
+        return spark.createDataFrame([], f"file_key string, {SPLIT} bigint, {schema}").limit(0)
     rows = spark.read.csv(folder.uri, schema, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    file = F.substring_index("_metadata.file_path", f"{base.escaped_path}/", -1)
-    return rows.select(file.alias("file"), f"_metadata.{SPLIT}", "*")
+    # These functions cost far less per row than the source's metadata column.
+    key = F.substring_index(F.input_file_name(), "/", -2).alias("file_key")
+    return rows.select(key, F.input_file_block_start().alias(SPLIT), "*")
 
 
-def as_scanned(file: str) -> Column:
-    """A relative path of URL-safe characters as :func:`read_csv_files` spells it."""
-    return F.replace(file, F.lit("%"), F.lit("%25"))
+def file_key(path: str) -> Column:
+    """The last folder and the name in a path of URL-safe characters, escaped as Spark's sources report them."""
+    return F.replace(F.substring_index(path, "/", -2), F.lit("%"), F.lit("%25")).alias("file_key")

@@ -30,11 +30,6 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
-    @property
-    def escaped_path(self) -> str:
-        """The folder's path as it stands in the file names that Spark's sources report."""
-        return self._location.toUri().getRawPath()
-
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
