@@ -62,7 +62,8 @@ def check(found, texts, length):
 def test_removed_bytes_equal_brute_force(spark, like_a_cluster, length, shard_bytes):
     passage, long = prose(0, 60), prose(1, 30_000)
     exact, short = passage[:length], passage[50 : 49 + length]
-    alike = [passage, f"<{exact}>", f"<{short}>", exact + passage[-length:], exact[:5], exact[5:], "é" * 300, "ab" * 9000]
+    alike = [passage, f"<{exact}>", f"<{short}>", exact + passage[-length:], exact[:5], exact[5:]]
+    alike += ["é" * 300, "ab" * 9000]
     texts = dict(enumerate([*ODD_TEXTS, *alike, long + passage + long[70_000:140_000], long[65_000:66_000]], -4))
     check(remove_repeats(messy_documents(spark, texts), length, shard_bytes), texts, length)
 

@@ -59,6 +59,8 @@ def word_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_path: str) -> DataFrame:
     """For every row: ``doc_id`` and the ``ids`` of its whole text. ``lexicon_path`` comes from :func:`build_lexicon`.
 
+    The lexicon is added to the application's files, so it has to stay where it is for executors that start later.
+
     Null and empty texts have no ids, and long ones are never cut. A special token's string inside a text becomes that
     token. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """

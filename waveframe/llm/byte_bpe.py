@@ -28,6 +28,8 @@ class ByteBpe:
         spelling |= {number: bytes(map(byte_of.get, t)) for t, number in vocabulary.items() if number not in spelling}
         # One empty entry more stands for all unknown ids.
         self._spellings = pa.array([spelling.get(number, b"") for number in range(max(spelling) + 2)], pa.binary())
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[*zip(*{pair for token in spelling.values() for pair in pairwise(token)})] = True
         self._byte_ids = np.array([vocabulary[character] for character in sorted(byte_of, key=byte_of.get)])
 
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
@@ -75,29 +77,35 @@ class ByteBpe:
         return lists(binaries(data, bounds), np.searchsorted(bounds, offsets))
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of non-empty words. In each step every word applies the earliest merge that fits it."""
+        """The ids of non-empty words.
+
+        No merge joins two bytes that stand side by side in no token, so words fall into independent parts there, which
+        keeps even very long ones cheap. In each step every part applies the earliest merge that fits it.
+        """
         data, offsets = byte_view(words)
-        ids, word = self._byte_ids[data], np.repeat(np.arange(len(words)), np.diff(offsets))
+        ids, opens = self._byte_ids[data], ~self._joinable[np.roll(data, 1), data]
+        opens[offsets[:-1]] = True
         for begin, end in self._special_spans(data, offsets):
             ids[begin], ids[begin + 1 : end] = self.special[data[begin:end].tobytes()], -1
-        word, ids = word[ids >= 0], ids[ids >= 0]
-        rank = self._rank(ids, word, np.arange(len(ids)))
-        finished = [(word[:0], ids[:0])]
+        # A part is known by the position at which it starts.
+        part, ids = np.flatnonzero(opens)[np.cumsum(opens) - 1][ids >= 0], ids[ids >= 0]
+        rank = self._rank(ids, part, np.arange(len(ids)))
+        finished = [(part[:0], ids[:0])]
         while len(ids):
-            bounds = run_bounds(word)
+            bounds = run_bounds(part)
             earliest = np.repeat(np.minimum.reduceat(rank, bounds[:-1]), np.diff(bounds))
             gone = earliest == self._no_merge
-            finished.append((word[gone], ids[gone]))
+            finished.append((part[gone], ids[gone]))
             at = _from_the_left(np.flatnonzero((rank == earliest) & ~gone))
             ids[at], rank[at], gone[at + 1] = self._merged[rank[at]], -1, True
             left = np.flatnonzero(~gone)
-            ids, word, rank = ids[left], word[left], rank[left]
+            ids, part, rank = ids[left], part[left], rank[left]
             changed = np.flatnonzero(rank < 0)
             changed = np.append(changed, np.maximum(changed - 1, 0))
-            rank[changed] = self._rank(ids, word, changed)
-        word, ids = map(np.concatenate, zip(*finished))
-        ids = ids[np.argsort(word, kind="stable")].astype(np.int32)
-        return lists(ids, offsets_of(np.bincount(word, minlength=len(words))))
+            rank[changed] = self._rank(ids, part, changed)
+        part, ids = map(np.concatenate, zip(*finished))
+        order = np.argsort(part, kind="stable")
+        return lists(ids[order].astype(np.int32), np.searchsorted(part[order], offsets))
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The text of each non-null list. Unknown and null ids are skipped, and broken characters replaced."""
@@ -107,12 +115,12 @@ class ByteBpe:
         spelled = (byte_view(self._spellings.take(known[begin:end]))[0] for begin, end in pairwise(bounds))
         return pa.array((data.tobytes().decode(errors="replace") for data in spelled), pa.string(), size=len(encoded))
 
-    def _rank(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def _rank(self, ids: np.ndarray, part: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The merge that would join each of these symbols to the next."""
         following = np.minimum(at + 1, len(ids) - 1)
         pairs = ids[at] << 32 | ids[following]
         slot = np.searchsorted(self._pairs, pairs)
-        fits = (self._pairs[slot] == pairs) & (word[at] == word[following]) & (following > at)
+        fits = (self._pairs[slot] == pairs) & (part[at] == part[following]) & (following > at)
         return np.where(fits, self._ranks[slot], self._no_merge)
 
     def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
