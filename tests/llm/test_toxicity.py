@@ -37,7 +37,7 @@ def test_features_are_scaled_by_their_smoothed_log_count_ratio(model):
 
 
 def test_an_insult_is_found_anywhere_and_other_texts_are_left_alone(spark, like_a_cluster, model):
-    filler = "the of and " * 50_000
+    filler = "".join(f"{number} " for number in range(100_000))
     toxic = [f"{prose(-1, 40)} {INSULT.upper()}S!", filler + INSULT, f"{filler[:65_531]} {INSULT} {filler}"]
     texts = dict(enumerate([*toxic, *ODD_TEXTS, filler, prose(1000, 40)]))
     found = score_toxicity(messy_documents(spark, texts), model).collect()

@@ -27,13 +27,14 @@ _SIEVE_BITS = 20
 
 @dataclass(frozen=True)
 class NGrams:
-    """The n-grams of a text's lower-case words, each word with a space on either side, as 64-bit hashes."""
+    """The n-grams of a text's distinct lower-case words, each word with a space on either side, as 64-bit hashes."""
 
     shortest: int = 3
     longest: int = 8
 
     def hashes(self, text: str) -> Iterator[np.ndarray]:
-        codes = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le"), np.uint32)
+        words = " ".join(dict.fromkeys(text.lower().split()))
+        codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
         for begin in range(0, len(codes), _STEP):
             part = codes[begin : begin + _STEP + self.longest - 1].astype(np.uint64)
             state, in_word, unbroken = np.ones_like(part), part != ord(" "), np.ones(len(part), bool)
