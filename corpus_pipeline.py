@@ -8,7 +8,7 @@ treats null as the empty text. From the second on, rows without an id go, and ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveframe.llm.corpus import one_per_id, spread, stored
+from waveframe.llm.corpus import one_per_id, stored
 from waveframe.llm.exact import exact_duplicates
 from waveframe.llm.language import keep_languages, train_language_model
 from waveframe.llm.queries import training_pieces
@@ -20,7 +20,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject texts that have no letter or are not clearly in one of the languages that ``lang`` names."""
-    return keep_languages(spread(docs), train_language_model(docs), MIN_LANGUAGE_SCORE)
+    return keep_languages(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
