@@ -23,7 +23,8 @@ def exact_duplicates(
 
     Texts are compared after ``fold``, which must map them character by character and keep their length in bytes.
     Each step of the refinement passes on only the groups that still have two members, and only the documents left
-    after the second are folded and hashed in full. Texts are never shuffled, and large groups are salted.
+    after the second are folded and hashed in full. They are picked in the scan by :func:`possibly_among`, which lets
+    others through as it fills up; hashing those still costs less than shuffling texts. Large groups are salted.
 
     Null and empty texts equal each other. Rows without an id are left out, and rows that share an id are one document
     (see :func:`one_per_id`). Texts may have any length, other columns are ignored, and no rows give no rows.
