@@ -16,15 +16,14 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from waveframe.llm.batches import byte_view, per_worker
+from waveframe.llm.batches import binaries, byte_view, per_worker
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# Words that a worker remembers, the longest among them, and words that are handed to the library at a time.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_CHARS = 40
-_WORD_BATCH = 512
+# Bytes of words and their ids that a worker remembers, and words that are handed to the library at a time.
+_REMEMBERED_BYTES = 1 << 26
+_WORD_BATCH = 256
 
 
 class SentencePieceEncoder:
@@ -52,34 +51,37 @@ class TokenizersEncoder:
 
 
 class WordEncoder(TokenizersEncoder):
-    """Asks the library only about words that it has not met lately."""
+    """Asks the library only about words that it does not remember. Frequent words come early, so the oldest stay."""
 
     def __init__(self, model: bytes) -> None:
         super().__init__(model)
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        ids, offsets = byte_view(pa.array(self._ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices))
+        ids, offsets = byte_view(self._look_up(words.dictionary).take(words.indices))
         return [ids[begin:end].tobytes() for begin, end in pairwise(offsets[split.offsets.to_numpy()])]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for begin in range(0, len(missing), _WORD_BATCH):
-            places = missing[begin : begin + _WORD_BATCH]
-            asked = [words[place] for place in places]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1))
-            if len(self._known) >= _REMEMBERED_WORDS:
-                self._known.clear()
-            for place, word, (low, high) in zip(places, asked, pairwise(bounds.tolist())):
-                found[place] = ids[low:high]
-                if len(word) <= _REMEMBERED_CHARS:
-                    self._known[word] = found[place]
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = (column[: len(column) * 3 // 4] for column in (self._words, self._ids))
+        # The hash table is built over the batch's words, which are far fewer than the remembered ones.
+        places = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new = words.take(unknown)
+        asked = (self._ask(new[begin : begin + _WORD_BATCH].to_pylist()) for begin in range(0, len(new), _WORD_BATCH))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *asked])
+        return self._ids.take(entries)
+
+    def _ask(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binaries(np.array(encoding.ids, ID_TYPE), ID_BYTES * bounds)
 
 
 Encoder = SentencePieceEncoder | TokenizersEncoder
