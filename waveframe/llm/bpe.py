@@ -56,10 +56,11 @@ def word_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_path: str, decode: bool = False) -> DataFrame:
     """For every row: ``doc_id`` and the ``ids`` of its whole text. ``lexicon_path`` comes from :func:`build_lexicon`.
 
     The lexicon is added to the application's files, so it has to stay where it is for executors that start later.
+    ``decode`` adds the ``text`` of :func:`decode_documents` in the same pass, which spares a task a second worker.
 
     Null and empty texts have no ids, and long ones are never cut. A special token's string inside a text becomes that
     token. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
@@ -77,10 +78,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon_path: str) ->
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in in_slices(batch["text"], _SLICE_BYTES):
-                yield pa.record_batch({"doc_id": doc_ids[: len(texts)], "ids": encode_texts(texts, rules(), lexicon)})
+                ids = encode_texts(texts, rules(), lexicon)
+                encoded = pa.record_batch({"doc_id": doc_ids[: len(texts)], "ids": ids})
+                yield encoded.append_column("text", rules().decode(ids)) if decode else encoded
                 doc_ids = doc_ids[len(texts) :]
 
-    return spread(texts_of(docs)).mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>"
+    return spread(texts_of(docs)).mapInArrow(encode, f"{schema}, text string" if decode else schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -94,7 +98,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(ids: pa.Array) -> pa.Array:
         return rules().decode(ids)
 
-    return encoded.withColumn("text", decode(F.coalesce("ids", F.array())))
+    return encoded.withColumn("text", decode(F.coalesce(F.col("ids").try_cast("array<int>"), F.array())))
 
 
 def encode_texts(texts: pa.Array, rules: ByteBpe, lexicon: Lexicon) -> pa.ListArray:

@@ -108,12 +108,12 @@ class ByteBpe:
         return lists(ids[order].astype(np.int32), np.searchsorted(part[order], offsets))
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
-        """The text of each non-null list. Unknown and null ids are skipped, and broken characters replaced."""
-        ids, unknown = encoded.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        """The text of each list of 32-bit ids. Unknown and null ids are skipped, and broken characters replaced."""
+        ids, unknown = encoded.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self._spellings) - 1
         bounds = offsets_of(encoded.value_lengths().to_numpy())
-        spelled = (byte_view(self._spellings.take(known[begin:end]))[0] for begin, end in pairwise(bounds))
-        return pa.array((data.tobytes().decode(errors="replace") for data in spelled), pa.string(), size=len(encoded))
+        tokens = (self._spellings.take(np.minimum(ids[begin:end], unknown)) for begin, end in pairwise(bounds))
+        texts = (byte_view(spelled)[0].tobytes().decode(errors="replace") for spelled in tokens)
+        return pa.array(texts, pa.string(), size=len(encoded))
 
     def _rank(self, ids: np.ndarray, part: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The merge that would join each of these symbols to the next."""

@@ -8,7 +8,7 @@ Where SQL can state a result, a constant beside the query does, in DuckDB's dial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveframe.llm.bpe import build_lexicon, decode_documents, encode_documents
+from waveframe.llm.bpe import build_lexicon, encode_documents
 from waveframe.llm.corpus import one_per_id, spread, texts_of, tokenizer_file
 from waveframe.llm.exact import ascii_lower, exact_duplicates
 from waveframe.llm.language import identify_languages, train_language_model
@@ -80,8 +80,8 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as a token count and digests of both results."""
     docs, tokenizer = _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_documents(docs, tokenizer, build_lexicon(docs, tokenizer, scratch_folder(spark, "lexicon")))
-    return decode_documents(encoded, tokenizer).select(
+    lexicon = build_lexicon(docs, tokenizer, scratch_folder(spark, "lexicon"))
+    return encode_documents(docs, tokenizer, lexicon, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
