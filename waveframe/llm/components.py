@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from waveframe.llm.corpus import stored
 from waveframe.llm.joins import skewed_join
 
+_PASSES_PER_ORDER = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for both ends ``a`` and ``b`` of all links. A component is named by one of its nodes.
 
-    In each pass every node joins the first, in a fresh random order, of itself and its neighbours, and the links are
-    contracted accordingly. That shrinks even a long chain by a constant factor, so the passes are logarithmic in
-    number. Each is stored in the shared folder, and hubs are salted.
+    In each pass every node joins the first, in a random order, of itself and its neighbours, and the links are
+    contracted accordingly. Keeping an order for a few passes collapses tight clusters, and each fresh one shrinks even
+    a long chain by a constant factor, so the passes are logarithmic in number. Each is stored, and hubs are salted.
     """
     passes = []
     links = stored(links.select("a", "b"), "links")
     while not passes or not links.isEmpty():
-        leaders = stored(_leaders(links, seed=len(passes)), "leaders")
+        leaders = stored(_leaders(links, seed=len(passes) // _PASSES_PER_ORDER), "leaders")
         links = stored(_contract(links, leaders), "links")
         passes.append(leaders.select("node", "leader"))
 
