@@ -1,13 +1,19 @@
 """The input conventions and the intermediate tables that all corpus operators share."""
 
 import os
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark otherwise keeps shuffle files until the application next collects garbage, so a job's steps would pile up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python workers hold on to several times the largest batch that they have seen.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 23),
+}
 
 # With less input than this per core, the file splits leave cores idle.
 _BYTES_PER_CORE = 1 << 22
@@ -43,17 +49,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, and free the shuffle files that it took to compute them.
-
-    Spark otherwise keeps those until the application next collects garbage, so a long job's steps would pile up.
-    """
+    """Write ``rows`` to the shared checkpoint folder, with frugal settings wherever the user has chosen none."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for key, value in _STEP_SETTINGS.items():
+            if conf.get(key, None) is None:
+                conf.set(key, value)
+                restore.callback(conf.unset, key)
         return materialize(rows, purpose)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:
