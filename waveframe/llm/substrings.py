@@ -208,7 +208,9 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+    # Spark takes every array for one value when it estimates sizes, and unhinted might broadcast all spans.
+    return spans.groupBy("doc_id").agg(ordered).hint("merge")
 
 
 def _cut(text: Column, spans: Column, kind: str, join: Callable[[list[bytes]], bytes | str]) -> Column:
