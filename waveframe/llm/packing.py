@@ -53,6 +53,8 @@ def pack_documents(
         group = group.sort_by("doc_id")
         doc_ids, first_sequence = group["doc_id"].to_pylist(), group["group"][0].as_py() << 32
         encoded = [ids + ending for ids in encoder().encode(group["text"].combine_chunks())]
+        # Workers outlive the job, and Arrow would hold on to the encoder's temporary memory for as long.
+        pa.default_memory_pool().release_unused()
         sizes = [len(ids) // ID_BYTES for ids in encoded]
         pieces = []
         for doc, start, length, sequence, offset in first_fit_decreasing(sizes, capacity, max_padding):
