@@ -1,6 +1,11 @@
 """A session with the settings that suit these jobs. Any other session gives the same results."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Mapping
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Rows hold long arrays; with small batches the JVM and Python work at the same time instead of in turns.
@@ -14,3 +19,24 @@ SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("waveframe").config(map=SETTINGS)
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session that has ``settings`` and otherwise those that ``spark`` has now, whatever is set there later."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        # A builder can leave application-wide settings on a session. They have no effect there, and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The plan of ``df`` in another session. Its file scans are still split by the session that opened them."""
+    view = f"plan_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
