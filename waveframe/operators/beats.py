@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import Kernel, array_columns, map_rows, scalar_columns
-from waveframe.model import BEAT, BEAT_WIDTH, RECORD, SHAPE_WIDTH
+from waveframe.model import BEAT, BEAT_WIDTH, SHAPE_WIDTH
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.positions import (
     PAGE,
@@ -20,8 +20,8 @@ from waveframe.operators.positions import (
     RUN,
     cut_overlap,
     overlaps,
-    page_of,
     sample_runs,
+    with_existing_pages,
     with_pages,
     with_sample_range,
 )
@@ -181,9 +181,7 @@ def _cut_short(runs: DataFrame, ranges: DataFrame, broadcast: bool) -> DataFrame
 
 
 def _cut_long(runs: DataFrame, ranges: DataFrame) -> DataFrame:
-    # Such a range may name far more pages than exist, so it is matched with the record's actual pages.
-    paged = runs.select(PAGE).distinct().join(ranges, RECORD)
-    paged = paged.where(F.col("page").between(*(page_of(runs, end) for end in RANGE)))
+    paged = with_existing_pages(ranges, runs)
     arrays = ["sequence(low, high) AS sample_idx", cut_overlap("time_s"), cut_overlap("voltage")]
     outline = ["time_s[0] AS t_first", "element_at(time_s, -1) AS t_last", "voltage[0] AS v_first"]
     chunks = overlaps(runs, paged).selectExpr(*_carried(runs, ranges), "high - low + 1 AS size", *arrays)

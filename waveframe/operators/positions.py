@@ -61,6 +61,24 @@ def with_pages(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("page", F.explode(F.sequence(*(page_of(ranges, end) for end in RANGE))))
 
 
+def with_existing_pages(ranges: DataFrame, runs: DataFrame) -> DataFrame:
+    """Like :func:`with_pages` for ranges of any length, which may name far more pages than ``runs`` has.
+
+    A range of up to ``2^level`` pages lies in two aligned cells of that size, and meets only the pages in those.
+    """
+
+    def cell(page: Column) -> Column:
+        return F.call_function("shiftright", page, F.col("_level"))
+
+    first, last = (page_of(runs, end) for end in RANGE)
+    ranges = ranges.withColumn("_level", F.length(F.bin(last - first)))
+    levels = ranges.select("record_id", "_level").distinct()
+    pages = runs.select(PAGE).distinct().join(levels, "record_id").withColumn("_cell", cell(F.col("page")))
+    cells = ranges.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+    nearby = pages.join(cells, ["record_id", "_level", "_cell"]).drop("_level", "_cell")
+    return nearby.where(F.col("page").between(first, last))
+
+
 def overlaps(runs: DataFrame, paged_ranges: DataFrame, broadcast: bool = False) -> DataFrame:
     """Pair ranges with the runs that they overlap, adding the shared positions ``low`` to ``high``.
 
