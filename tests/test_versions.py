@@ -41,6 +41,23 @@ def test_a_commit_replaces_the_keys_it_claims_even_with_nothing(store):
     assert contents(before) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "salted"), [(1 << 20, False), (1, True)])
+def test_a_long_key_is_never_shuffled_whole(spark, store, capsys, broadcast_bytes, salted):
+    samples = Table("samples", "key int, place bigint", ["key"], claims=SEEN, index="place")
+    for lengths in ({1: 40, 2: 40, 3: 2}, {2: 3, 3: 0}):
+        rows = [(key, place) for key, length in lengths.items() for place in range(length)]
+        with store.commit("test") as draft:
+            draft.write(SEEN, spark.createDataFrame([(key,) for key in lengths], SEEN.schema))
+            draft.write(samples, spark.createDataFrame(rows, samples.schema))
+    sizes = {"spark.waveframe.broadcast_bytes": broadcast_bytes, "spark.waveframe.salt_rows": 4}
+    with configured(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        current = store.read(samples)
+        current.explain()
+        assert contents(current) == [(key, place) for key, length in ((1, 40), (2, 3)) for place in range(length)]
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line)
+    assert ("_salt" if salted else "BroadcastHashJoin") in join
+
+
 def test_a_full_commit_hides_and_retires_everything_before_it(store):
     put(store, {1: "a"})
     put(store, {2: "b"}, full=True)

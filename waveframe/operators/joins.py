@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from waveframe.functions.columns import floor_div
 from waveframe.tuning import tuning
 
+# An upper bound for a row of a key and one short value in a hash table.
+_LOOKUP_ROW_BYTES = 128
+
 
 def salted_join(
     rows: DataFrame,
@@ -29,6 +32,13 @@ def salted_join(
     return rows.select("*", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], index: str, how: str) -> DataFrame:
+    """A :func:`salted_join` for a ``lookup`` of short rows, which is counted and broadcast instead if it is small."""
+    if lookup.count() * _LOOKUP_ROW_BYTES <= tuning(rows).broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, index, how)
+
+
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
     """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waveframe.operators.joins import lookup_join
 from waveframe.sources.filesystem import Folder
 from waveframe.sources.scratch import write_table
 
@@ -38,12 +39,14 @@ class Table:
 
     Without a ``key`` commits only add rows. With one, a commit replaces all earlier rows of the keys that it wrote
     to the table ``claims``, by default this one. A separate table lets a commit replace a key's rows with none.
+    Where keys are never null and one may hold very many rows, ``index`` names the integer column to salt them by.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     claims: "Table | None" = None
+    index: str | None = None
 
 
 class Commit(NamedTuple):
@@ -76,10 +79,9 @@ class Snapshot:
         if is_selective and claiming:
             owners = {row.version for row in newest(claiming).select("version").distinct().collect()}
             holding = [version for version in holding if version in owners]
-        rows = scan(table, holding).alias("old")
+        rows = scan(table, holding)
         if later := [version for version in claiming if holding and version > holding[0]]:
-            superseded = " AND ".join([*(f"old.{key} <=> new.{key}" for key in table.key), "old.version < new.version"])
-            rows = rows.join(newest(later).alias("new"), F.expr(superseded), "left_anti")
+            rows = _without_superseded(rows, newest(later), table)
         return rows.drop("version")
 
     def history(self, table: Table) -> DataFrame:
@@ -186,6 +188,14 @@ class Store:
         return [name for name in Folder(self.spark, self.uri).names() if not name.startswith("_")]
 
 
+def _without_superseded(rows: DataFrame, newest: DataFrame, table: Table) -> DataFrame:
+    if table.index:
+        dated = lookup_join(rows, newest.withColumnRenamed("version", "_newest"), table.key, table.index, "left")
+        return dated.where("_newest IS NULL OR version >= _newest").select(rows.columns)
+    superseded = " AND ".join([*(f"old.{key} <=> new.{key}" for key in table.key), "old.version < new.version"])
+    return rows.alias("old").join(newest.alias("new"), F.expr(superseded), "left_anti")
+
+
 def _boxes_around(keys: DataFrame) -> Column:
     """A condition that all ``keys`` meet, by which Parquet's statistics let a scan skip the rows far from them."""
     box = F.pmod(F.xxhash64(keys.columns[0]), F.lit(_KEY_BOXES))
