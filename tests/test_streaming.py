@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
+from tests.conftest import configured
 from tests.made_up import MIDNIGHT, annotation_text, frame, recording, signal_text
 from waveframe.plans.output import NormalizedOutput
 from waveframe.sources.filesystem import Folder
@@ -77,6 +78,40 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_rows(spark, tmp_pat
     assert job.read(ingest.read_ingested, "sample_idx") == [(0,), (1,), (2,)]
 
 
+@pytest.fixture
+def eager_compaction(spark):
+    with configured(spark, {"spark.waveframe.piled_commits": 2, SHUFFLE_PARTITIONS: 2}):
+        yield
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_crash_around_a_compaction_changes_no_beat(spark, eager_compaction, tmp_path, monkeypatch, published):
+    job, touch = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations"), Folder.touch
+
+    def crash(folder, name):
+        if published or ".change." in name:
+            touch(folder, name)
+        if ".change." not in name:
+            raise ZeroDivisionError
+
+    job.run(signals=samples(1, 2), annotations=[(1, 0, 0, 3, "", "N"), (1, 1, 3, 3, "", "N")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(Folder, "touch", crash)
+        job.run(signals=samples(3, 4))
+    job.run(signals=samples(4, 5, 6))
+    assert job.read(beats.read_complete_beats, "ann_idx", "max_voltage") == [(0, 1.0), (0, 3.0), (1, 1.0), (1, 6.0)]
+    assert len(Store(spark, job.folder).snapshot().versions) == 2
+
+
+def test_late_samples_correct_what_has_been_compacted(spark, eager_compaction, tmp_path):
+    job = Job(spark, tmp_path, signals.start_remove_baseline, "signals")
+    for first in (0, 400, 200):
+        job.run(signals=samples(*range(first, first + 200)))
+    voltages = [row[2] for row in job.read(signals.read_filtered, "lead_no", "sample_idx", "voltage") if row[0] == 1]
+    np.testing.assert_allclose(voltages, brute_force.remove_baseline(np.arange(600.0)), atol=1e-8)
+    assert len(Store(spark, job.folder).snapshot().versions) == 2
+
+
 def test_a_late_opener_makes_the_dropped_mark_count(spark, tmp_path):
     job = Job(spark, tmp_path, rhythm.start_beat_audit, "annotations")
     columns = ["dropped_ann_idx", "n_beats", "n_valid", "ok"]

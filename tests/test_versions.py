@@ -114,6 +114,29 @@ def test_compaction_keeps_the_contents_and_refuses_to_hide_a_table(store):
     assert len(store.snapshot().versions) == 1 and contents(store.read(VALUES)) == [(1, "x"), (2, "b")]
 
 
+def test_uniting_recent_commits_keeps_the_contents_and_few_markers(store):
+    expected = {}
+    for values in [{1: "a", 2: "b"}, {3: "c"}, {4: "d"}, {4: "e"}, {1: ""}, {2: "fg"}, {5: "h"}, {3: ""}, {}, {1: "i"}]:
+        put(store, values)
+        opened_before = store.read(VALUES)
+        store.compact_recent([VALUES, SEEN], 2)
+        expected |= values
+        rows = sorted((key, letter) for key, value in expected.items() for letter in value)
+        assert contents(store.read(VALUES)) == rows == contents(opened_before)
+    assert len(store.snapshot().versions) == 2 and len(store.commits()) == 4
+
+
+def test_markers_grow_with_the_logarithm_of_the_history(store):
+    count, commit_sizes = 4, [1, 4, 16, 64]
+    for number in range(sum(commit_sizes)):
+        with store.commit(f"batch-{number}"):
+            pass
+        store.compact_recent([], count)
+        commits = store.commits()
+        assert len(commits) <= count * len(commit_sizes) and commits[-1].label == f"batch-{number}"
+    assert len(store.snapshot().versions) == len(commit_sizes)
+
+
 def test_pinned_settings_cannot_change(store):
     store.pin(size=1)
     store.pin(size=1)

@@ -2,8 +2,8 @@
 
 Every run, wave or micro-batch writes new files under ``<table>/version=<id>/`` and then creates one empty marker in
 ``_commits/``. Readers go by the markers alone, so a job that stops at any point has changed nothing. A *full* commit
-hides everything before it; any other replaces the keys that it claims. What is no longer read can be moved to an
-archive beside the folder, ``<folder>.replaced``. Deleting it is left to the owner.
+hides everything before it, and a compaction the commits that it unites; any other replaces the keys that it claims.
+What is no longer read can be moved to an archive beside the folder, ``<folder>.replaced``, which the owner looks after.
 
 A folder has one writer at a time.
 """
@@ -11,9 +11,10 @@ A folder has one writer at a time.
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 from operator import and_, or_
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ class Table:
     Without a ``key`` commits only add rows. With one, a commit replaces all earlier rows of the keys that it wrote
     to the table ``claims``, by default this one. A separate table lets a commit replace a key's rows with none.
     Where keys are never null and one may hold very many rows, ``index`` names the integer column to salt them by.
+    Compaction sorts the rows by ``order``, by default the key, so that lookups on those columns can skip most of them.
     """
 
     name: str
@@ -47,6 +49,7 @@ class Table:
     key: Sequence[str] = ()
     claims: "Table | None" = None
     index: str | None = None
+    order: Sequence[str] = ()
 
 
 class Commit(NamedTuple):
@@ -54,6 +57,13 @@ class Commit(NamedTuple):
     scope: str
     label: str
 
+    @property
+    def covers(self) -> range:
+        """The numbers of the commits that this one stands for, its own last."""
+        number = int(self.version.partition("-")[0])
+        first = {"change": number, "full": 0}.get(self.scope, self.scope.removeprefix("from-"))
+        return range(int(first), number + 1)
+
 
 class Snapshot:
     """The tables of a folder as of a fixed list of versions."""
@@ -135,25 +145,29 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    @contextmanager
-    def commit(self, label: str, full: bool = False) -> Iterator[Draft]:
+    def commit(self, label: str, full: bool = False) -> AbstractContextManager[Draft]:
         """Publish everything written to the draft when the block ends without an error."""
-        before = self.commits()
-        # The random part keeps a new attempt clear of whatever a failed one left behind.
-        version = f"{len(before):08d}-{uuid.uuid4().hex[:8]}"
-        yield Draft(self.spark, self.uri, [] if full else _live_versions(before), version)
-        if self.commits() != before:
-            raise RuntimeError(f"Another writer committed to {self.uri} in the meantime; nothing was published")
-        self._markers.touch(".".join(Commit(version, "full" if full else "change", label)))
+        return self._publish("full" if full else "change", label)
 
     def compact(self, tables: Sequence[Table]) -> None:
         """Rewrite the current rows as one full commit. ``tables`` must name everything that the folder holds."""
-        if missing := set(self._data_folders()) - {table.name for table in tables}:
-            raise ValueError(f"Compacting {self.uri} would hide {', '.join(sorted(missing))}")
-        current = self.snapshot()
-        with self.commit("compact", full=True) as draft:
-            for table in tables:
-                draft.write(table, current.read(table))
+        self._rewrite(tables, self.snapshot(), "full", "compact")
+
+    def compact_recent(self, tables: Sequence[Table], count: int) -> None:
+        """Unite the newest commits, under the last one's label, whenever ``count`` of like size have piled up.
+
+        Both the number of commits and the times that a row is rewritten thus grow with the logarithm of the history.
+        What this hides goes to the archive only when it next has work to do, which leaves readers time to finish.
+        """
+        commits = self.commits()
+        if not _pile(commits, count):
+            return
+        self.archive_retired()
+        for hidden in sorted(set(commits) - set(_live(commits))):
+            marker = Folder(self.spark, f"{self._markers.uri}/{'.'.join(hidden)}")
+            marker.move_into(Folder(self.spark, f"{self.archive}/{self._markers.name}"))
+        while pile := _pile(self.commits(), count):
+            self._rewrite(tables, self.snapshot(pile), f"from-{pile[0].covers.start}", pile[-1].label)
 
     def pin(self, **settings: object) -> None:
         """Remember settings that the stored keys depend on, and refuse different ones later."""
@@ -166,7 +180,7 @@ class Store:
             raise ValueError(f"{self.uri} was written with {pinned[0]}, not {wanted}")
 
     def retired(self) -> list[str]:
-        """The version folders that new readers never open: those before the last full commit, and failed attempts.
+        """The version folders that new readers never open: those of hidden commits, and failed attempts.
 
         Ask only while no job is writing, since a commit in the making looks like a failed attempt.
         """
@@ -184,6 +198,23 @@ class Store:
         for uri in self.retired():
             Folder(self.spark, uri).move_into(Folder(self.spark, f"{self.archive}/{uri.split('/')[-2]}"))
 
+    @contextmanager
+    def _publish(self, scope: str, label: str) -> Iterator[Draft]:
+        before = self.commits()
+        # The random part keeps a new attempt clear of whatever a failed one left behind.
+        commit = Commit(f"{before[-1].covers.stop if before else 0:08d}-{uuid.uuid4().hex[:8]}", scope, label)
+        yield Draft(self.spark, self.uri, _live_versions([*before, commit])[:-1], commit.version)
+        if self.commits() != before:
+            raise RuntimeError(f"Another writer committed to {self.uri} in the meantime; nothing was published")
+        self._markers.touch(".".join(commit))
+
+    def _rewrite(self, tables: Sequence[Table], source: Snapshot, scope: str, label: str) -> None:
+        if missing := set(self._data_folders()) - {table.name for table in tables}:
+            raise ValueError(f"Compacting {self.uri} would hide {', '.join(sorted(missing))}")
+        with self._publish(scope, label) as draft:
+            for table in tables:
+                draft.write(table, _clustered(source.read(table), table))
+
     def _data_folders(self) -> list[str]:
         return [name for name in Folder(self.spark, self.uri).names() if not name.startswith("_")]
 
@@ -196,6 +227,11 @@ def _without_superseded(rows: DataFrame, newest: DataFrame, table: Table) -> Dat
     return rows.alias("old").join(newest.alias("new"), F.expr(superseded), "left_anti")
 
 
+def _clustered(rows: DataFrame, table: Table) -> DataFrame:
+    order = [name for name in (*(table.order or table.key), table.index) if name]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+
+
 def _boxes_around(keys: DataFrame) -> Column:
     """A condition that all ``keys`` meet, by which Parquet's statistics let a scan skip the rows far from them."""
     box = F.pmod(F.xxhash64(keys.columns[0]), F.lit(_KEY_BOXES))
@@ -204,6 +240,21 @@ def _boxes_around(keys: DataFrame) -> Column:
     return reduce(or_, boxes, F.lit(False))
 
 
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    live = []
+    for commit in commits:
+        while live and live[-1].covers.stop > commit.covers.start:
+            live.pop()
+        live.append(commit)
+    return live
+
+
 def _live_versions(commits: Sequence[Commit]) -> list[str]:
-    last_full = max((place for place, commit in enumerate(commits) if commit.scope == "full"), default=0)
-    return [commit.version for commit in commits[last_full:]]
+    return [commit.version for commit in _live(commits)]
+
+
+def _pile(commits: Sequence[Commit], count: int) -> list[Commit]:
+    """The newest live commits that each cover no more than the last, if there are ``count`` and several of them."""
+    live = _live(commits)
+    pile = list(takewhile(lambda commit: len(commit.covers) <= len(live[-1].covers), reversed(live)))
+    return pile[::-1] if len(pile) >= max(count, 2) else []

@@ -34,10 +34,10 @@ _MARK_TYPES = "record_id bigint, ann_idx bigint, beat_type string, first_sample
 _RUN_TYPES = f"{RUN_KEY_TYPES}, voltage_lead1 array<double>, voltage_lead2 array<double>"
 _LENGTH = "last_sample - first_sample + 1"
 
-RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}")
+RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}", order=PAGE)
 # Ordinary marks, once for each page that they reach into, and the rare ones that are too long for that.
-MARKS = Table("marks", f"{_MARK_TYPES}, page bigint")
-LONG_MARKS = Table("long_marks", _MARK_TYPES)
+MARKS = Table("marks", f"{_MARK_TYPES}, page bigint", order=PAGE)
+LONG_MARKS = Table("long_marks", _MARK_TYPES, order=["record_id", "ann_idx"])
 BEATS = Table(
     "beats",
     "record_id bigint, lead_no int, ann_idx bigint, beat_type string, "
@@ -56,7 +56,8 @@ def start_segment_beats(
     Store(signals.sparkSession, folder).pin(page_samples=tuning(signals).page_samples)
     samples = first_arrivals(signals.select("record_id", "sample_idx", *LEAD_COLUMNS.values()))
     marks = with_sample_range(annotations).select(_MARK).dropDuplicates(["record_id", "ann_idx"])
-    return commit_batches(tagged_union(sample=samples, mark=marks), folder, _update_beats, every)
+    arrivals = tagged_union(sample=samples, mark=marks)
+    return commit_batches(arrivals, folder, _update_beats, every, compact=[RUNS, MARKS, LONG_MARKS, BEATS])
 
 
 def read_complete_beats(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def start_lead_off_episodes(signals: DataFrame, folder: str, every: str | None =
     leads = explode_arrivals(first_arrivals(rows)).select("record_id", "time_s", lead_voltages())
     dropouts = leads.where(~is_finite("voltage")).withColumn("ms", F.expr("floor(time_s * 1000 + 0.5D)"))
     spans = dropouts.selectExpr(*SERIES, "ms AS start_ms", "ms AS end_ms", "1L AS n_samples")
-    return commit_batches(spans, folder, _update_episodes, every)
+    return commit_batches(spans, folder, _update_episodes, every, compact=[DROPOUTS, EPISODES])
 
 
 def read_lead_off_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def start_beat_audit(annotations: DataFrame, folder: str, every: str | None = No
         F.expr("count_if(valid) - bigint(min_by(valid, ann_idx)) AS n_valid"),
     )
     audit = audit.selectExpr("*", "n_beats > 0 AND n_beats = n_valid AS ok")
-    return commit_batches(audit, folder, lambda batch, draft: draft.write(AUDIT, batch), every, "update")
+    return commit_batches(audit, folder, lambda rows, draft: draft.write(AUDIT, rows), every, "update", compact=[AUDIT])
 
 
 def read_beat_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,8 @@ def start_heart_rate(
 ) -> StreamingQuery:
     """Keep the heart rate and the longest beat of every sliding window current."""
     marks = annotations.where(is_beat() & F.col("r_idx").isNotNull()).dropDuplicates(["record_id", "ann_idx"])
-    return commit_batches(marks, folder, partial(_store_window_totals, rates=known_rates(catalog)), every)
+    update = partial(_store_window_totals, rates=known_rates(catalog))
+    return commit_batches(marks, folder, update, every, compact=[WINDOW_TOTALS])
 
 
 def read_heart_rate(spark: SparkSession, folder: str) -> DataFrame:

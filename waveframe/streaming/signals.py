@@ -43,7 +43,7 @@ def start_remove_baseline(signals: DataFrame, folder: str, every: str | None = N
     """Publish drift-free samples, and correct those that later samples change."""
     sizes = {"bucket_seconds": tuning(signals).bucket_seconds, "block_samples": block_samples(signals)}
     Store(signals.sparkSession, folder).pin(**sizes)
-    return commit_batches(signals, folder, _update_filtered, every)
+    return commit_batches(signals, folder, _update_filtered, every, compact=[CHUNKS, FILTERED])
 
 
 def read_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def read_filtered(spark: SparkSession, folder: str) -> DataFrame:
 def start_resample(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Publish ticks at the common rate, and add or correct them when late samples close a gap."""
     Store(signals.sparkSession, folder).pin(bucket_seconds=tuning(signals).bucket_seconds)
-    return commit_batches(signals, folder, _update_ticks, every)
+    return commit_batches(signals, folder, _update_ticks, every, compact=[CHUNKS, TICKS])
 
 
 def read_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ class Tuning:
     broadcast_bytes: int = 1 << 26
     # Text files up to this size are read whole; larger ones are split over tasks.
     whole_file_bytes: int = 1 << 25
+    # Commits of like size that a streaming job lets pile up before it unites them.
+    piled_commits: int = 16
 
     def __post_init__(self) -> None:
         for field in fields(self):
