@@ -91,8 +91,9 @@ def test_a_lookup_opens_only_the_versions_that_it_needs(spark, store):
     assert len({path.split("/")[-2] for path in rows.inputFiles() if "/values/" in path}) == 2
 
 
-def test_a_lookup_of_recent_pages_reads_no_more_rows_as_the_history_grows(spark, store):
-    pages, rows_read = Table("pages", "record_id bigint, page bigint"), []
+@pytest.mark.parametrize(("piled_commits", "versions"), [(100, 20), (4, 2)])
+def test_a_lookup_of_recent_pages_reads_no_more_rows_as_the_history_grows(spark, store, piled_commits, versions):
+    pages, rows_read = Table("pages", "record_id bigint, page bigint", order=["record_id", "page"]), []
     for number in range(20):
         batch = spark.range(30).coalesce(1).selectExpr("id % 3 AS record_id", f"{10 * number} + id div 3 AS page")
         with store.commit("test") as draft, configured(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -102,7 +103,8 @@ def test_a_lookup_of_recent_pages_reads_no_more_rows_as_the_history_grows(spark,
                 assert len(found.collect()) == 30
                 scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
                 rows_read.append(scan.metrics().apply("numOutputRows").value())
-    assert rows_read == [30, 30]
+        store.compact_recent([pages], piled_commits)
+    assert rows_read == [30, 30] and len(store.snapshot().versions) == versions
 
 
 def test_compaction_keeps_the_contents_and_refuses_to_hide_a_table(store):

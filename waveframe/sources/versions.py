@@ -26,8 +26,8 @@ from waveframe.operators.joins import lookup_join
 from waveframe.sources.filesystem import Folder
 from waveframe.sources.scratch import write_table
 
-# Beyond this many versions, a lookup first finds out which of them, and which of their rows, it has to read.
-_FEW_VERSIONS = 3
+# Beyond this many commits, compacted or not, a lookup first finds out which versions and rows it has to read.
+_FEW_COMMITS = 3
 # The most boxes around the wanted keys that a scan is given.
 _KEY_BOXES = 32
 
@@ -60,7 +60,7 @@ class Commit(NamedTuple):
     @property
     def covers(self) -> range:
         """The numbers of the commits that this one stands for, its own last."""
-        number = int(self.version.partition("-")[0])
+        number = _number(self.version)
         first = {"change": number, "full": 0}.get(self.scope, self.scope.removeprefix("from-"))
         return range(int(first), number + 1)
 
@@ -84,7 +84,7 @@ class Snapshot:
         claims = table.claims or table
         holding = self._versions_with(table)
         claiming = self._versions_with(claims) if table.key else []
-        is_selective = among is not None and max(len(holding), len(claiming)) > _FEW_VERSIONS
+        is_selective = among is not None and any(_number(version) >= _FEW_COMMITS for version in holding + claiming)
         nearby = _boxes_around(among) if is_selective else F.lit(True)
         if is_selective and claiming:
             owners = {row.version for row in newest(claiming).select("version").distinct().collect()}
@@ -240,6 +240,10 @@ def _boxes_around(keys: DataFrame) -> Column:
     return reduce(or_, boxes, F.lit(False))
 
 
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
 def _live(commits: Sequence[Commit]) -> list[Commit]:
     live = []
     for commit in commits:
