@@ -56,6 +56,18 @@ def test_nearest_neighbours(spark, large):
     assert np.mean([(query_id, *match) in found for query_id, _, *match in exact]) >= 0.9
 
 
+def test_a_few_long_vectors_hide_no_neighbours(spark, tmp_path):
+    matrix = np.random.default_rng(0).normal(size=(4000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[7::200] *= 2
+    vectors = dict(enumerate(matrix))
+    pd.DataFrame(vectors.items(), columns=["vec_id", "embedding"]).to_parquet(tmp_path / "embeddings.parquet")
+    exact = brute_force.nearest(vectors, list(vectors)[::20], k=20)
+    found = sorted(map(tuple, queries.nearest_neighbours(spark, str(tmp_path)).collect()))
+    missed = {row[::2] for row in exact} - {row[::2] for row in found}
+    assert found == exact, f"{len(missed)} of {len(exact)} neighbours were missed"
+
+
 def test_exact_dedup(spark, small):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small}/documents.parquet").create_view("documents")

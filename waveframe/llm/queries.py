@@ -23,7 +23,6 @@ from waveframe.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.7
-PRUNING_FACTOR = 4.0
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +45,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others with the largest inner product that a relaxed search finds."""
+    """For every twentieth vector, the 20 others with the largest inner product.
+
+    The search is exact, since a relaxed one misses most neighbours once a few vectors are longer than the rest.
+    """
     vectors = _table(spark, data_dir, "embeddings")
-    return search_index(build_index(vectors), vectors.filter("vec_id % 20 = 0"), k=20, factor=PRUNING_FACTOR)
+    return search_index(build_index(vectors), vectors.filter("vec_id % 20 = 0"), k=20)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
