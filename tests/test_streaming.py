@@ -38,7 +38,9 @@ class Job:
 
     def run(self, **rows):
         self.land(**rows)
-        self.start().awaitTermination()
+        query = self.start()
+        query.awaitTermination()
+        return query
 
     def read(self, reader, *columns):
         return sorted(map(tuple, reader(self.spark, str(self.folder)).select(*columns).collect()))
@@ -121,6 +123,25 @@ def test_a_late_opener_makes_the_dropped_mark_count(spark, tmp_path):
     assert job.read(rhythm.read_beat_audit, *columns) == [(0, 2, 1, False)]
 
 
+def test_a_late_beat_updates_the_running_totals_of_its_windows(spark, eager_compaction, tmp_path):
+    start = partial(rhythm.start_heart_rate, catalog=frame(spark, "record_catalog", [(1, None, 2, MIDNIGHT)]))
+    job, beat = Job(spark, tmp_path, start, "annotations"), (1, 1, 6, 2, "", "N")
+    job.run(annotations=[beat])
+    job.run(annotations=[beat, (1, 0, 4, 4, "", "N")])
+    windows = job.read(rhythm.read_heart_rate, "window_start_s", "n_beats", "heart_rate_bpm", "longest_rr_s")
+    assert windows == [(start_s, 2, 40.0, 2.0) for start_s in (-45, -30, -15, 0)]
+    assert Store(spark, job.folder).read(rhythm.WINDOW_TOTALS).count() == len(windows)
+
+
+def test_arrival_lags_have_one_running_total_per_model_and_day(spark, eager_compaction, tmp_path):
+    start = partial(ingest.start_arrival_lag, catalog=frame(spark, "record_catalog", [(1, None, 2, MIDNIGHT)]))
+    job = Job(spark, tmp_path, start, "signals")
+    job.run(signals=samples(0, 1))
+    job.run(signals=samples(1, 2))
+    assert job.read(ingest.read_arrival_lag, "device_model", "n_samples") == [(None, 3)]
+    assert Store(spark, job.folder).read(ingest.LAG_TOTALS).count() == 1
+
+
 def test_a_late_dropout_unites_two_episodes(spark, tmp_path):
     job = Job(spark, tmp_path, episodes.start_lead_off_episodes, "signals")
     columns = ["start_ms", "end_ms", "n_samples"]
@@ -155,7 +176,8 @@ def test_samples_and_marks_are_never_dealt_out_by_record_alone(spark, tiny_units
         start = partial(start, catalog=frame(spark, "record_catalog", [(1, None, 2, MIDNIGHT)]))
     write = Draft.write
     monkeypatch.setattr(Draft, "write", lambda self, table, df: df.explain("formatted") or write(self, table, df))
-    Job(spark, tmp_path, start, *tables).run(**{name: rows[name] for name in tables})
+    query = Job(spark, tmp_path, start, *tables).run(**{name: rows[name] for name in tables})
+    print(spark._jvm.PythonSQLUtils.explainString(query._jsq.streamingQuery().lastExecution(), "formatted"))
     exchanges = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
     by_record = " ".join(columns for columns, keys in exchanges if re.fullmatch(r"record_id#\w+", keys))
     assert exchanges and not re.search("sample_idx|time_s|ann_idx|r_idx|run_first", by_record)

@@ -39,6 +39,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], index:
     return salted_join(rows, lookup, keys, index, how)
 
 
+def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str], index: str) -> DataFrame:
+    """An inner :func:`lookup_join` inside a streaming query, so that stateful operators can follow it.
+
+    The blocks to come are not known, so a ``lookup`` too large to broadcast is copied once for each possible salt.
+    """
+    sizes = tuning(stream)
+    if lookup.count() * _LOOKUP_ROW_BYTES <= sizes.broadcast_bytes:
+        return stream.join(F.broadcast(lookup), list(keys))
+    salted = stream.withColumn("_salt", F.expr(f"pmod(hash({index}), {sizes.stream_salts})"))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {sizes.stream_salts - 1}))"))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
     """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
 

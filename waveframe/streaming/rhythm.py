@@ -1,21 +1,19 @@
 """Running reports on the annotation stream: the symbol check and the heart rate.
 
-The first is a streaming aggregation whose changed rows are upserted; for the second, each batch adds its own totals.
+Both are streaming aggregations whose changed rows are upserted.
 Annotations are some two hundred times fewer than samples, so ``dropDuplicates`` can afford to remember each one.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waveframe.functions.columns import is_beat
 from waveframe.model import RECORD
-from waveframe.operators.joins import salted_join
+from waveframe.operators.joins import stream_lookup_join
 from waveframe.operators.records import known_rates
-from waveframe.sources.versions import Draft, Store, Table
-from waveframe.streaming.sink import cached, commit_batches
+from waveframe.sources.versions import Store, Table
+from waveframe.streaming.sink import commit_batches, commit_totals
 
 # Heart-rate windows last a minute on the record's own clock and start every quarter of a minute.
 RATE_WINDOW_S = 60
@@ -26,7 +24,9 @@ PLAUSIBLE_S = (0.25, 10.0)
 
 AUDIT = Table("audit", "record_id bigint, dropped_ann_idx bigint, n_beats bigint, n_valid bigint, ok boolean", RECORD)
 WINDOW_TOTALS = Table(
-    "window_totals", "record_id bigint, window_start_s bigint, n_beats bigint, total_s double, longest_rr_s double"
+    "running_window_totals",
+    "record_id bigint, window_start_s bigint, n_beats bigint, total_s double, longest_rr_s double",
+    ["record_id", "window_start_s"],
 )
 
 
@@ -51,27 +51,21 @@ def start_heart_rate(
 ) -> StreamingQuery:
     """Keep the heart rate and the longest beat of every sliding window current."""
     marks = annotations.where(is_beat() & F.col("r_idx").isNotNull()).dropDuplicates(["record_id", "ann_idx"])
-    update = partial(_store_window_totals, rates=known_rates(catalog))
-    return commit_batches(marks, folder, update, every, compact=[WINDOW_TOTALS])
+    beats = stream_lookup_join(marks, known_rates(catalog), RECORD, "ann_idx")
+    return commit_totals(_window_totals(beats), folder, WINDOW_TOTALS, every)
 
 
 def read_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return _add_up_windows(Store(spark, folder).read(WINDOW_TOTALS)).selectExpr(
+    return Store(spark, folder).read(WINDOW_TOTALS).selectExpr(
         "record_id", "window_start_s", "n_beats", "60 / (total_s / n_beats) AS heart_rate_bpm", "longest_rr_s"
     )
 
 
-def _store_window_totals(batch: DataFrame, draft: Draft, rates: DataFrame) -> None:
+def _window_totals(beats: DataFrame) -> DataFrame:
     last_start = f"floor(r_idx / sample_rate_hz / {RATE_SLIDE_S}) * {RATE_SLIDE_S}"
     starts = f"sequence({last_start} - {RATE_WINDOW_S - RATE_SLIDE_S}, {last_start}, {RATE_SLIDE_S})"
-    beats = salted_join(batch, rates, RECORD, "ann_idx").withColumn("total_s", F.expr("rr / sample_rate_hz"))
-    windows = beats.where(F.col("total_s").between(*PLAUSIBLE_S)).selectExpr(
-        "record_id", f"explode({starts}) AS window_start_s", "1L AS n_beats", "total_s", "total_s AS longest_rr_s"
+    plausible = beats.withColumn("rr_s", F.expr("rr / sample_rate_hz")).where(F.col("rr_s").between(*PLAUSIBLE_S))
+    windows = plausible.selectExpr("record_id", f"explode({starts}) AS window_start_s", "rr_s")
+    return windows.groupBy(*WINDOW_TOTALS.key).agg(
+        F.count("*").alias("n_beats"), F.sum("rr_s").alias("total_s"), F.max("rr_s").alias("longest_rr_s")
     )
-    with cached(batch):
-        draft.write(WINDOW_TOTALS, _add_up_windows(windows))
-
-
-def _add_up_windows(windows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_beats", "total_s"))
-    return windows.groupBy("record_id", "window_start_s").agg(*sums, F.max("longest_rr_s").alias("longest_rr_s"))

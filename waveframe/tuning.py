@@ -37,6 +37,8 @@ class Tuning:
     whole_file_bytes: int = 1 << 25
     # Commits of like size that a streaming job lets pile up before it unites them.
     piled_commits: int = 16
+    # Tasks that share one record's rows of a micro-batch where a stream meets a table too large to broadcast.
+    stream_salts: int = 16
 
     def __post_init__(self) -> None:
         for field in fields(self):
