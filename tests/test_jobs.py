@@ -64,6 +64,45 @@ def test_files_have_their_paths_headers_and_order(spark, tmp_path):
     assert {(row.record_id, row.status) for row in output.report().collect()} == {(1, "complete"), (2, "signal_only")}
 
 
+def write_files(folder, files):
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+
+
+def test_every_file_on_disk_is_listed_once_with_its_own_rows(spark, tmp_path):
+    folder = tmp_path / "a folder with 100% odd+name"
+    # Files made up for the test, as other tools might leave them.
+    files = {
+        "signals/lead_no=1/1_a+b%2F_50.csv": "h\n1\n2\n",
+        "copy/lead_no=1/1_a+b%2F_50.csv": "h\n1\n",
+        "signals/lead_no=1/.hidden.csv": "h\r\n1\r2\n3",
+        "_aside/deep/down.csv": "h\n1\n",
+        "_a=1/read anyway.csv": "h\n1\n",
+        "beats/header.csv": "h\n",
+        "beats/mark.csv": "\ufeff",
+        "empty.csv": "",
+    }
+    assert NormalizedOutput(spark, folder).files_on_disk().isEmpty()
+    write_files(folder, files | {"notes.txt": "h\n1\n"})
+    found = NormalizedOutput(spark, folder).files_on_disk().select("path", "n_rows").collect()
+    assert sorted(map(tuple, found)) == sorted((path, len(text.splitlines()[1:])) for path, text in files.items())
+
+
+def test_ordinary_files_get_their_paths_from_the_scan_that_counts_them(spark, tmp_path):
+    files = [f"{kind}/lead_no={lead}/{n}.csv" for kind in ("signals", "beats") for lead in (1, 2) for n in range(5)]
+    write_files(tmp_path, dict.fromkeys(files, "h\n1\n") | {"beats/lead_no=1/empty.csv": ""})
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = NormalizedOutput(spark, tmp_path).files_on_disk()
+        assert len(found.collect()) == len(files) + 1
+    nodes, paths_from_python = [found._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "MapInArrow":
+            paths_from_python += node.metrics().apply("pythonNumRowsReceived").value()
+    assert paths_from_python == 1
+
+
 def test_a_file_that_many_tasks_render_and_read_is_whole_and_in_order(spark, tmp_path):
     folder = tmp_path / "a folder with 100% odd name"
     with configured(spark, {"spark.waveframe.part_rows": 7, "spark.sql.files.maxPartitionBytes": 5000}):

@@ -4,18 +4,29 @@ Spark cannot name a file or let several tasks write one. A file is therefore wri
 folder of its own, and the committed parts are then given their name or joined byte for byte.
 """
 
+import codecs
+import io
+import posixpath
+import re
 import shutil
+from functools import partial, reduce
 from itertools import chain, count, takewhile
 
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waveframe.functions.arrow import map_rows
 from waveframe.sources.filesystem import Folder, TaskFolder
 from waveframe.sources.lines import SPLIT
+from waveframe.sources.scratch import materialize
 
 _COPY_BYTES = 1 << 22
 _HEADER_BYTES = 1 << 12
 
+# Relative paths that Spark's file sources may take for hidden.
+_HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_/")
+
 
 def part_name(*file_keys: str, part: Column | str = "part") -> Column:
     """The column ``part_name`` for :func:`write_parts`. Parts are numbered from 0 without gaps."""
@@ -61,6 +72,47 @@ def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.select(key, F.input_file_block_start().alias(SPLIT), "*")
 
 
+def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The relative ``path`` of every CSV file below a folder, hidden or not, and the ``n_rows`` after its header."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        return spark.createDataFrame([], "path string, n_rows bigint")
+    lines = spark.read.text(folder.uri, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    counts = lines.select(F.input_file_name().alias("uri")).groupBy("uri").agg(F.count("*").alias("n_lines"))
+    depth = len(re.findall("[^/]+", folder.uri))
+    escaped = F.replace(F.regexp_replace("uri", f"^([^/]+/+){{{depth}}}", ""), F.lit("+"), F.lit("%2B"))
+    files = counts.select(F.url_decode(escaped).alias("path"), "n_lines").union(_overlooked_files(spark, folder.uri))
+    return files.groupBy("path").agg(F.expr("greatest(max(n_lines) - 1, 0) AS n_rows"))
+
+
 def file_key(path: str) -> Column:
     """The last folder and the name in a path of URL-safe characters, escaped as Spark's sources report them."""
     return F.replace(F.substring_index(path, "/", -2), F.lit("%"), F.lit("%25")).alias("file_key")
+
+
+def _overlooked_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The ``path`` and ``n_lines`` of hidden and empty CSV files. The folders of each level are listed side by side."""
+    root, tasks = TaskFolder(uri), spark.sparkContext.defaultParallelism
+    folders, files = spark.range(1).select(F.lit("").alias("path")), []
+    while n_folders := folders.count():
+        dealt = folders.repartitionByRange(min(n_folders, tasks), "path")
+        entries = map_rows(dealt, partial(_list_overlooked, root=root), "path string, is_folder boolean", [])
+        entries = materialize(entries, "entries")
+        files.append(entries.where("NOT is_folder"))
+        folders = entries.where("is_folder")
+    found = reduce(DataFrame.union, files).repartition(tasks, "path")
+    return map_rows(found, partial(_count_lines, root=root), "n_lines bigint", ["path"])
+
+
+def _list_overlooked(path, *, root):
+    for entry in root.entries(path):
+        name = posixpath.join(path, entry.base_name)
+        if entry.type == FileType.Directory:
+            yield name, True
+        elif entry.is_file and name.endswith(".csv") and (entry.size <= len(codecs.BOM_UTF8) or _HIDDEN.search(name)):
+            yield name, False
+
+
+def _count_lines(path, *, root):
+    with io.TextIOWrapper(root.open(path), encoding="latin-1") as lines:
+        yield (sum(1 for _ in lines),)

@@ -102,6 +102,11 @@ class TaskFolder:
         found = (entry.path for entry in self._fs.get_file_info(selector) if entry.is_file)
         return sorted(posixpath.relpath(path, self._path) for path in found if path.endswith(suffix))
 
+    def entries(self, subfolder: str) -> list[arrow_fs.FileInfo]:
+        """The files and folders directly in a subfolder that may be absent."""
+        selector = arrow_fs.FileSelector(posixpath.join(self._path, subfolder), allow_not_found=True)
+        return self._fs.get_file_info(selector)
+
     def move(self, name: str, folder: "TaskFolder", new_name: str) -> bool:
         """Move a file within its file system; false if it is not there, as after an earlier attempt."""
         if not self.has(name):
