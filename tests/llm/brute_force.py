@@ -1,7 +1,11 @@
 """The corpus operators' results by their definitions, for small inputs. ``texts`` maps each id to its text."""
 
 import hashlib
+import math
 import re
+import zlib
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -90,3 +94,69 @@ def nearest(vectors, query_ids, k):
         order = order[ids[order] != query_id][:k]
         found += [(query_id, rank, int(ids[row]), float(scores[row])) for rank, row in enumerate(order, 1)]
     return found
+
+
+def merkle_leaf(row):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes, arity):
+    """The root and every node's ``(before, after)`` siblings, from whole levels."""
+    witnesses, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        for witness, place in zip(witnesses, places):
+            first = place - place % arity
+            witness.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+        nodes = [sha256("".join(nodes[first : first + arity])) for first in range(0, len(nodes), arity)]
+        places = [place // arity for place in places]
+    return nodes[0], witnesses
+
+
+def merkle_manifest(rows, arity=3):
+    """``(doc_id, source, position, leaf, subroot, root, witness)`` of rows that start with their id and source."""
+    leaves = [(row[1], row[0], merkle_leaf(row)) for row in rows]
+    leaves.sort(key=lambda x: (x[0] is not None, (x[0] or "").encode(), x[1] is not None, x[1] or 0, x[2]))
+    sources = [list(members) for _, members in groupby(leaves, key=lambda leaf: leaf[0])]
+    trees = [merkle_tree([leaf for *_, leaf in members], arity) for members in sources]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, source, position, leaf, subroot, root, lower[position] + extension)
+        for members, (subroot, lower), extension in zip(sources, trees, upper)
+        for position, (source, doc_id, leaf) in enumerate(members)
+    ]
+
+
+def word_buckets(text, shortest, longest, buckets):
+    lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+    spans = ((start, start + size) for start in range(len(words)) for size in range(shortest, longest + 1))
+    return [zlib.crc32(" ".join(words[start:stop]).encode()) % buckets for start, stop in spans if stop <= len(words)]
+
+
+def resampled(rows, target, percent, features, min_words, seed):
+    """``(doc_id, n_words, n_features, weight, score, rank)`` of pairs of id and text."""
+    hashed = [word_buckets(text, *features) for _, text in rows]
+    own = Counter(bucket for buckets in hashed for bucket in buckets)
+    wanted = Counter(bucket for text in target for bucket in word_buckets(text, *features))
+    sizes = own.total() + features[2], wanted.total() + features[2]
+    gain = {b: math.floor(1000 * math.log((wanted[b] + 1) * sizes[0] / ((own[b] + 1) * sizes[1]))) for b in own}
+    found = []
+    for (doc_id, text), buckets in zip(rows, hashed):
+        weight, draw = sum(map(gain.get, buckets)), (int(sha256(f"{seed}:{doc_id}")[:8], 16) + 0.5) / 2**32
+        score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log(draw)))
+        found.append([doc_id, len(word_buckets(text, 1, 1, 1)), len(buckets), weight, score, None])
+    eligible = [row for row in found if row[0] is not None and row[1] >= min_words]
+    eligible.sort(key=lambda row: (-row[4], row[0], row[1]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[5] = rank
+    return list(map(tuple, found))
+
+
+def vector_groups(ids, matrix, labels, threshold):
+    """``(vec_id, n_links, component_id)`` of usable vectors, from the cosines of all pairs."""
+    matrix, labels = np.array(matrix, float), np.array(labels)
+    norms = np.linalg.norm(matrix, axis=1)
+    linked = (matrix @ matrix.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    components = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(np.triu(linked)))])
+    return sorted((vec_id, int(count), components[vec_id]) for vec_id, count in zip(ids, linked.sum(axis=1)))
