@@ -134,3 +134,26 @@ def test_sequence_packing(spark, small, texts, word_bpe):
     assert pieces.groupby("doc_id")["length"].sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = pieces.groupby("sequence_id")["length"].sum()
     assert lengths.max() == 2048 and lengths.mean() > 0.99 * 2048
+
+
+def test_embedding_dedup(spark, large, tmp_path):
+    rows = pd.read_parquet(f"{large}/embeddings.parquet")
+    matrix = np.stack(rows["embedding"])
+    # Near copies made up for the test, on both sides of the threshold and under their own labels.
+    noise = np.random.default_rng(0).normal(size=matrix[::2].shape) * np.linspace(0, 0.03, len(matrix[::2]))[:, None]
+    matrix[::2] = matrix[np.arange(len(noise)) % 20 * 2 + 1] + noise
+    rows.assign(embedding=list(matrix)).to_parquet(tmp_path / "embeddings.parquet")
+    exact = np.array(brute_force.vector_groups(rows["vec_id"].tolist(), matrix, rows["label"], 0.98))
+    found = queries.embedding_dedup(spark, str(tmp_path)).toPandas().sort_values("vec_id")
+    assert found["vec_id"].tolist() == exact[:, 0].tolist() and (found["n_links"] <= exact[:, 1]).all()
+    assert found["n_links"].sum() >= 0.99 * exact[:, 1].sum() > 1000
+    assert (found["component_id"] == exact[:, 2]).mean() >= 0.99
+    assert found["kept"].equals(found["vec_id"] == found["component_id"])
+
+
+def test_importance_resampling(spark, small, texts):
+    target = pd.read_parquet(f"{small}/benchmark.parquet")["text"]
+    expected = brute_force.resampled(list(texts.items()), target, 10, (1, 1, 10_000), min_words=20, seed=2024)
+    found = queries.importance_resampling(spark, small)
+    assert found.dtypes == [(name, "bigint") for name in ("doc_id", "n_features", "weight", "score", "rank")]
+    assert sorted(found.collect()) == [(doc_id, *rest) for doc_id, _, *rest in expected]

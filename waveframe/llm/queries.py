@@ -1,8 +1,9 @@
 """Each corpus operator with its production settings, ready to run on a folder of tables.
 
-The folder holds ``documents.parquet`` (``doc_id, text, lang``), ``labels.parquet`` (``doc_id, toxic``) and
-``embeddings.parquet`` (``vec_id, embedding``). Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
-Where SQL can state a result, a constant beside the query does, in DuckDB's dialect.
+The folder holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``), ``labels.parquet`` (``doc_id,
+toxic``), ``embeddings.parquet`` (``vec_id, embedding, label``) and ``benchmark.parquet`` (``text``). Vocabulary files
+come from the folder that ``TOKENIZER_DIR`` names. Where SQL can state a result, a constant beside the query does, in
+DuckDB's dialect.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from waveframe.llm.bpe import build_lexicon, encode_documents
 from waveframe.llm.corpus import one_per_id, spread, texts_of, tokenizer_file
 from waveframe.llm.exact import ascii_lower, exact_duplicates
+from waveframe.llm.importance import resample_towards
 from waveframe.llm.language import identify_languages, train_language_model
 from waveframe.llm.lines import remove_duplicate_lines
 from waveframe.llm.neighbours import build_index, search_index
@@ -19,6 +21,8 @@ from waveframe.llm.simhash import near_duplicates
 from waveframe.llm.substrings import remove_repeats
 from waveframe.llm.token_counts import count_tokens
 from waveframe.llm.toxicity import score_toxicity, train_toxicity_model
+from waveframe.llm.vector_dedup import near_duplicate_vectors
+from waveframe.llm.word_buckets import WordRuns
 from waveframe.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 4096
@@ -116,6 +120,19 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to those of its label with a cosine of 0.98 or more, its group, and whether it stays."""
+    groups = near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98, label="label")
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank if it is in the tenth that is drawn."""
+    docs, target = (_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    words = WordRuns(shortest=1, longest=1, buckets=10_000)
+    return resample_towards(docs, target, percent=10, features=words, min_words=20, seed=2024).drop("n_words")
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents packed with the production tokenizer and sequence length."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048, by_word=True)
