@@ -91,10 +91,10 @@ def warped_distance(a, b, band):
     return math.sqrt(cost[len(a) - 1, len(b) - 1])
 
 
-def split_count(t, v, tolerance):
-    """How many samples are kept by splitting at the farthest one until all are within the tolerance."""
+def split_count(t, v, tolerance, enough=math.inf):
+    """How many samples, up to ``enough``, are kept by splitting at the farthest until all are within the tolerance."""
     kept, lines = min(len(t), 2), [(0, len(t) - 1)]
-    while lines:
+    while lines and kept < enough:
         a, b = lines.pop()
         error = np.abs(v[a : b + 1] - np.interp(t[a : b + 1], t[[a, b]], v[[a, b]]))
         if error.max() > tolerance:

@@ -3,10 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from waveframe.analysis.overview import simplify_series
+from tests.conftest import configured
+from waveframe.analysis.simplify import simplify_series
 from waveframe.queries import beats, records, signals
 
 
@@ -86,3 +88,22 @@ def test_a_triangle_wave_keeps_about_one_sample_per_corner(spark, period):
     columns = ["1L AS record_id", "id AS sample_idx", "id / 250 AS time_s", "double(NULL) AS voltage_lead2"]
     wave = spark.range(65_536).selectExpr(*columns, f"abs(id % {period} * 2 / {period} - 1) AS voltage_lead1")
     assert simplify_series(wave).count() == pytest.approx(2 * 65_536 / period, abs=3)
+
+
+@pytest.mark.parametrize(("length", "block_samples"), [(194_401, 1 << 16), (21_601, 1024)])
+def test_lines_run_across_the_borders_of_blocks(spark, length, block_samples):
+    position = np.arange(length)
+    t, along, draw = position / 360, np.linspace(0, 1, length), np.random.default_rng(0)
+    hum, inner = 0.04 * np.sin(2 * np.pi * 50 * t), (0 < along) & (along < 1)
+    shapes = [hum, 0 * t, 4 * along, hum + along, 3 * np.abs(along - 0.4), np.sin(9 * along), np.floor(2.5 * along)]
+    shapes += [inner * draw.uniform(-0.05, 0.05, length), inner * np.sign(hum) * 0.045, np.where(along < 0.9, hum, 1)]
+    series = [*(np.round(shape * 200) / 200 for shape in shapes), 2 * along**2]
+    columns = {"sample_idx": position, "time_s": t, "voltage_lead2": np.nan * t}
+    rows = (pa.table(columns | {"record_id": [number] * length, "voltage_lead1": v}) for number, v in enumerate(series))
+    with configured(spark, {"spark.waveframe.block_samples": block_samples}):
+        found = simplify_series(spark.createDataFrame(pa.concat_tables(rows))).toPandas()
+    for number, v in enumerate(series):
+        kept = np.sort(found.loc[found["record_id"] == number, "sample_idx"])
+        assert (kept[0], kept[-1]) == (0, length - 1) and np.diff(kept).all()
+        assert np.abs(np.interp(t, t[kept], v[kept]) - v).max() <= 0.05 + 1e-8
+        assert len(kept) <= 1.5 * brute_force.split_count(t, v, 0.05, enough=len(kept)), number

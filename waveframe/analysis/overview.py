@@ -1,26 +1,18 @@
-"""Small stand-ins for long series: a min-max pyramid for browsing, and a thinned line within a known error."""
+"""A small stand-in for a long series: a min-max pyramid for browsing."""
 
-import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.model import SERIES
-from waveframe.operators.series import SAMPLE_TYPES, clean_samples, explode_samples, map_blocks, raw_chunks
-from waveframe.tuning import tuning
+from waveframe.operators.series import clean_samples
 
 FINEST_BUCKET_S = 0.125
 
 # Each zoom level's buckets are 2 ** this many finest buckets long: 0.125, 1, 8 and 64 seconds.
 ZOOM_DOUBLINGS = (0, 3, 6, 9)
 
-TOLERANCE_MV = 0.05
-
-# Voltages come in fixed steps, so samples often lie exactly at the tolerance; rounding must not push them over it.
-_ROUNDING_MV = 1e-10
-
 
 def waveform_overview(signals: DataFrame, doublings: Sequence[int] = ZOOM_DOUBLINGS) -> DataFrame:
     """The extremes and end values of each series per bucket at every zoom level; coarser ones roll up the finest."""
@@ -47,35 +39,3 @@ def waveform_overview(signals: DataFrame, doublings: Sequence[int] = ZOOM_DOUBLI
             F.max_by("last", "fine").alias("last_voltage"),
         )
     )
-
-
-def simplify_series(signals: DataFrame, tolerance: float = TOLERANCE_MV) -> DataFrame:
-    """Few samples of each series from which straight lines restore all others within ``tolerance``.
-
-    From each kept sample the line runs to the farthest one that it can reach. A block's border costs two samples.
-    """
-    kernel = partial(_simplify, tolerance=tolerance)
-    kept = map_blocks(raw_chunks(signals), tuning(signals).block_samples, 0, kernel, SAMPLE_TYPES)
-    return explode_samples(kept, SERIES)
-
-
-def _simplify(sample_idx, time_s, voltage, *, tolerance):
-    times, voltages, kept = time_s.tolist(), voltage.tolist(), [0]
-    while kept[-1] < len(times) - 1:
-        kept.append(_farthest_reach(times, voltages, kept[-1], tolerance))
-    yield sample_idx[kept], time_s[kept], voltage[kept]
-
-
-def _farthest_reach(times: list[float], voltages: list[float], origin: int, tolerance: float) -> int:
-    """Each sample narrows the corridor of slopes that a line from ``origin`` may have, until it closes."""
-    lowest, highest, reach = -math.inf, math.inf, origin + 1
-    time, voltage = times[origin], voltages[origin]
-    for sample in range(origin + 1, len(times)):
-        run = times[sample] - time
-        slope, leeway = (voltages[sample] - voltage) / run, (tolerance + _ROUNDING_MV) / run
-        if lowest <= slope <= highest:
-            reach = sample
-        lowest, highest = max(lowest, slope - leeway), min(highest, slope + leeway)
-        if lowest > highest:
-            break
-    return reach

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveframe.analysis import overview, quality
+from waveframe.analysis import overview, quality, simplify
 from waveframe.model import SERIES
 from waveframe.operators import series, wavelet
 from waveframe.operators.series import SAMPLE_ARRAYS, explode_samples
@@ -85,4 +85,4 @@ def waveform_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every lead to few samples that restore it within 0.05 millivolts."""
-    return overview.simplify_series(read_table(spark, data_dir, "signals"))
+    return simplify.simplify_series(read_table(spark, data_dir, "signals"))
