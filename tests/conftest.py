@@ -18,6 +18,7 @@ TINY_UNITS = {
     "window_rows": 8,
     "salt_rows": 4,
     "part_rows": 9000,
+    "copy_bytes": 100_000,
     "local_shapes": 16,
     "cell_shapes": 4,
     "broadcast_bytes": 500,

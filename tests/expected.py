@@ -312,11 +312,21 @@ def refresh_output_folder(data):
         key = row["record_id"], row["lead_no"]
         for kind, folder, infix, size in kinds:
             name = f"{key[0]}_{row['lead_name']}{infix}_{WIDTH}.csv"
-            path = f"{folder}/lead_no={key[1]}/{quote_plus(name)}"
+            path = f"{folder}/lead_no={key[1]}/shard={key[0] // 1000 % 1000}/{quote_plus(name)}"
             if row[size]:
                 yield _series(key) | {"kind": kind, "file_name": name, "path": path, "n_rows": row[size]}
 
 
+def normalize_to_remote_store(data):
+    records = bf.Records(*map(_with_rows, _deliveries(data)))
+    signals = {key: (grid[0], grid[-1], rms(values)) for key, grid, values in records.resampled(records.filtered)}
+    for row in refresh_output_folder(data):
+        del row["path"]
+        starts = (records.start_time(row["record_id"], beat_idx) for beat_idx in (0, row["n_rows"] - 1))
+        figures = signals[row["record_id"], row["lead_no"]] if row["kind"] == "signal" else (*starts, None)
+        yield row | dict(zip(["first_time", "last_time", "voltage_rms"], figures))
+
+
 def renormalize_changed_records(data):
     samples, marks = map(_with_rows, _deliveries(data))
     for row in written_series(data, bf.Records(data.samples | samples, data.marks | marks)):

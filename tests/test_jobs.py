@@ -51,16 +51,17 @@ def test_files_have_their_paths_headers_and_order(spark, tmp_path):
     files = csv_files(tmp_path)
     assert sorted(files) == sorted(row.file for row in output.files().collect())
     assert sorted(files) == [
-        "beats/lead_no=1/1_MLII__RR_50.csv",
-        "beats/lead_no=2/1_NON__RR_50.csv",
-        "signals/lead_no=1/1_MLII_50.csv",
-        "signals/lead_no=1/2_NON_50.csv",
-        "signals/lead_no=2/1_NON_50.csv",
-        "signals/lead_no=2/2_NON_50.csv",
+        "beats/lead_no=1/shard=0/1_MLII__RR_50.csv",
+        "beats/lead_no=2/shard=0/1_NON__RR_50.csv",
+        "signals/lead_no=1/shard=0/1_MLII_50.csv",
+        "signals/lead_no=1/shard=0/2_NON_50.csv",
+        "signals/lead_no=2/shard=0/1_NON_50.csv",
+        "signals/lead_no=2/shard=0/2_NON_50.csv",
     ]
-    signal = pd.read_csv(tmp_path / "signals/lead_no=1/1_MLII_50.csv")
+    signal = pd.read_csv(tmp_path / "signals/lead_no=1/shard=0/1_MLII_50.csv")
     assert list(signal) == ["Time", "Voltage"] and len(signal) == 3 * WIDTH and signal["Time"].is_monotonic_increasing
-    assert files["beats/lead_no=2/1_NON__RR_50.csv"] == "Start_Time,RR_Interval,BeatType\n26,50,N\n76,50,V\n126,50,N\n"
+    beats = files["beats/lead_no=2/shard=0/1_NON__RR_50.csv"]
+    assert beats == "Start_Time,RR_Interval,BeatType\n26,50,N\n76,50,V\n126,50,N\n"
     assert {(row.record_id, row.status) for row in output.report().collect()} == {(1, "complete"), (2, "signal_only")}
 
 
@@ -109,7 +110,7 @@ def test_a_file_that_many_tasks_render_and_read_is_whole_and_in_order(spark, tmp
         in_parts = fresh_run(spark, {1: "NVNNNNNN"}, folder)
         rows = NormalizedOutput(spark, folder).signal_rows().where("lead_no = 1").orderBy("grid_idx").collect()
     assert in_parts == fresh_run(spark, {1: "NVNNNNNN"}, tmp_path / "whole")
-    lines = in_parts["signals/lead_no=1/1_MLII_50.csv"].splitlines()[1:]
+    lines = in_parts["signals/lead_no=1/shard=0/1_MLII_50.csv"].splitlines()[1:]
     assert [row[3:] for row in rows] == [(number, *map(float, line.split(","))) for number, line in enumerate(lines)]
 
 

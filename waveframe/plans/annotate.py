@@ -1,20 +1,19 @@
 """The job for recordings that nobody has annotated: find their beats, label them, and write annotation files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.analysis.detection import detect_beats
 from waveframe.analysis.peaks import AGREEMENT_S
-from waveframe.functions.arrow import map_rows
 from waveframe.functions.columns import floor_div
 from waveframe.learning.folds import cross_fit
 from waveframe.model import RECORD
 from waveframe.operators.annotations import filter_beats
 from waveframe.operators.ordering import number_rows, with_previous
-from waveframe.sources.csv_files import join_parts, part_name, write_parts
-from waveframe.sources.filesystem import Folder, TaskFolder, TemporaryFolder
+from waveframe.sources.csv_files import deal_parts, write_parts
+from waveframe.sources.file_steps import move_files
+from waveframe.sources.filesystem import Folder, TemporaryFolder, empty_folder
+from waveframe.sources.parts import file_stem, join_parts, locate_files, part_name
 from waveframe.sources.scratch import materialize
 from waveframe.sources.text import ANNOTATION_FORMAT, MISSING, read_folder
 from waveframe.tuning import fan_out_tasks, tuning
@@ -34,9 +33,7 @@ def annotate_raw_records(
     Symbols are learned from the beats that the same detector finds in the training records. A recording is labelled by
     a model of the other folds only, so the two sets may overlap. Returns the marks as read back from the files.
     """
-    folder = Folder(recordings.sparkSession, output)
-    if folder.names():
-        raise FileExistsError(f"{folder.uri} is not empty")
+    folder = empty_folder(recordings.sparkSession, output)
     found = materialize(detect_beats(recordings), "found-beats")
     taught = found if training_signals is recordings else materialize(detect_beats(training_signals), "found-beats")
     examples = _with_known_type(taught, training_annotations).unionByName(found, allowMissingColumns=True)
@@ -65,13 +62,14 @@ def _write_files(marks: DataFrame, folder: Folder) -> None:
         {"rr": F.expr("next_idx - r_idx"), "beat_duration": F.expr("round((next_idx - r_idx) / rate_hz, 3)")}
     )
     fields = (F.col(field.column).alias(field.header) for field in ANNOTATION_FORMAT.fields)
-    lines = lines.select(part_name(*RECORD, part=floor_div("ann_idx", tuning(marks).part_rows)), "ann_idx", *fields)
-    lines = lines.repartition(fan_out_tasks(marks), "part_name")
-    with TemporaryFolder(marks.sparkSession, folder.uri, "_parts") as parts:
-        write_parts(lines, "ann_idx", f"{parts.uri}/marks", sep=" ", nullValue=MISSING)
-        join = partial(_join_file, root=TaskFolder(folder.uri), parts=f"{parts.name}/marks")
-        map_rows(marks.select(RECORD).distinct(), join, "written boolean").write.format("noop").mode("append").save()
-
-
-def _join_file(record_id, *, root, parts):
-    yield (join_parts(root, parts, (record_id,), f"{record_id}{ANNOTATION_FORMAT.suffix}"),)
+    part_rows = tuning(marks).part_rows
+    part = part_name(*RECORD, part=floor_div("ann_idx", part_rows))
+    lines = lines.select(part, F.col("ann_idx").alias("line_no"), *fields)
+    files = marks.groupBy(file_stem(*RECORD)).agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
+    files = files.withColumn("file", F.concat("stem", F.lit(ANNOTATION_FORMAT.suffix)))
+    n_parts, is_long = files.agg(F.sum("n_parts")).first()[0] or 0, F.col("n_parts") > 1
+    with TemporaryFolder(marks.sparkSession, folder.uri, "_parts") as temporary:
+        parts = Folder(marks.sparkSession, f"{temporary.uri}/marks")
+        write_parts(deal_parts(lines, n_parts, "line_no"), parts, sep=" ", nullValue=MISSING)
+        join_parts(files.where(is_long), parts)
+        move_files(locate_files(files.repartition(fan_out_tasks(marks), "stem"), parts, is_long), parts, folder)

@@ -65,13 +65,17 @@ def normalize_text_records(
     output: str,
     width: int = BEAT_WIDTH,
 ) -> NormalizedOutput:
-    """Run the job over folders of text files, which may be one and the same."""
+    """Run the job over folders of text files, which may be one and the same.
+
+    ``output`` may be any URI that the session resolves. One that it does not fails before anything is read or written.
+    """
     spark = catalog.sparkSession
+    store = Store(spark, output)
     signal_files, annotation_files = in_parallel(
         lambda: read_folder(spark, signal_folder, SIGNAL_FORMAT),
         lambda: read_folder(spark, annotation_folder, ANNOTATION_FORMAT),
     )
-    with publishing(Store(spark, output), "normalize-text", full=True) as draft:
+    with publishing(store, "normalize-text", full=True) as draft:
         write_text_records(draft, signal_files, annotation_files, catalog, lead_map, width)
     return NormalizedOutput(spark, output)
 
@@ -83,11 +87,14 @@ def export_beat_tables(
 
     The report's statuses are ``no_beats``, ``failed_symbol_check`` and ``beats_only``.
     """
-    leads = materialize(_plan_leads(annotations, catalog.select(RECORD), lead_map, _checked(width)), "leads")
+    leads, beats = in_parallel(
+        partial(_plan_leads, annotations, catalog.select(RECORD), lead_map, _checked(width)),
+        partial(_beat_tables, annotations, catalog, width),
+    )
     status = first_that_applies({"no_beats": "n_beats = 0", "failed_symbol_check": "NOT ok"}, "beats_only")
     with publishing(Store(annotations.sparkSession, output), "beat-tables", full=True) as draft:
         in_parallel(
-            lambda: stage_files(draft, leads.where("ok"), None, _beat_tables(annotations, leads, width), width),
+            lambda: stage_files(draft, leads.where("ok"), None, beats, width),
             lambda: draft.write(REPORT, leads.withColumn("status", status)),
         )
     return NormalizedOutput(annotations.sparkSession, output)
@@ -115,12 +122,12 @@ def write_records(
     """Process ``records`` into a commit. One that has a non-null ``problem`` column is only reported with it."""
     if "problem" not in records.columns:
         records = records.withColumn("problem", F.lit(None).cast("string"))
-    leads = materialize(_plan_leads(annotations, records, lead_map, _checked(width)), "leads")
-    wanted = leads.where("problem IS NULL AND n_beats > 0")
-    series, beats = in_parallel(
-        partial(remove_baseline, prune_records(signals, wanted), wanted.select(*SERIES, "n_beats")),
-        partial(_beat_tables, annotations, wanted, width),
+    leads, beats = in_parallel(
+        partial(_plan_leads, annotations, records, lead_map, _checked(width)),
+        partial(_beat_tables, annotations, records.where("problem IS NULL"), width),
     )
+    wanted = leads.where("problem IS NULL AND n_beats > 0")
+    series = partial(remove_baseline, prune_records(signals, wanted), wanted.select(*SERIES, "n_beats"))
     manifest = stage_files(draft, wanted, series, beats, width)
 
     written = manifest.where("startswith(file, 'signals/')").selectExpr(*SERIES, "true AS written")
@@ -152,9 +159,9 @@ def _checked(width: int) -> int:
     return width
 
 
-def _beat_tables(annotations: DataFrame, leads: DataFrame, width: int) -> DataFrame:
-    """The beat tables of at least those ``leads`` that are ``ok``."""
-    beats = materialize(drop_first_annotation(prune_records(annotations, leads.where("ok"))), "beats")
+def _beat_tables(annotations: DataFrame, records: DataFrame, width: int) -> DataFrame:
+    """The beat tables of at least those ``records`` that pass the symbol check."""
+    beats = materialize(drop_first_annotation(prune_records(annotations, records)), "beats")
     return assemble_beats(beats, width)
 
 
@@ -162,4 +169,4 @@ def _plan_leads(annotations: DataFrame, records: DataFrame, lead_map: DataFrame,
     """Both leads of every record with their name, the record's ``n_beats`` and whether its symbols are ``ok``."""
     audit = check_beat_counts(annotations).select("record_id", "n_beats", "ok")
     checked = records.join(audit, RECORD, "left").fillna({"n_beats": 0, "ok": False})
-    return label_leads(checked.select("*", lead_numbers(), F.lit(width).alias("width")), lead_map)
+    return materialize(label_leads(checked.select("*", lead_numbers(), F.lit(width).alias("width")), lead_map), "leads")

@@ -1,118 +1,150 @@
-"""Ordered CSV files of any length, through Spark's own sink and source.
-
-Spark cannot name a file or let several tasks write one. A file is therefore written as numbered parts, each in a
-folder of its own, and the committed parts are then given their name or joined byte for byte.
-"""
+"""Ordered CSV files of any length, through Spark's own sink and source. See :mod:`waveframe.sources.parts`."""
 
 import codecs
-import io
-import posixpath
 import re
-import shutil
-from functools import partial, reduce
-from itertools import chain, count, takewhile
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyarrow.fs import FileType
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from waveframe.functions.arrow import map_rows
-from waveframe.sources.filesystem import Folder, TaskFolder
-from waveframe.sources.lines import SPLIT
-from waveframe.sources.scratch import materialize
+from waveframe.operators.series import explode_samples
+from waveframe.session import in_session, private_session
+from waveframe.sources.file_steps import map_files, walk_files
+from waveframe.sources.filesystem import Folder
+from waveframe.sources.lines import TextFiles
+from waveframe.tuning import fan_out_tasks
+
+# A task keeps the files of all its parts open until it ends, so it gets about this many at most.
+PARTS_PER_TASK = 32
 
-_COPY_BYTES = 1 << 22
-_HEADER_BYTES = 1 << 12
+# With a writer for each part, the sink takes the rows as they come instead of sorting them.
+_NO_SORT = {"spark.sql.maxConcurrentOutputFileWriters": 2**31 - 1}
+# Hadoop would write a checksum file beside each part on a mount, which the part leaves behind when it moves.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 # Relative paths that Spark's file sources may take for hidden.
 _HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_/")
 
 
-def part_name(*file_keys: str, part: Column | str = "part") -> Column:
-    """The column ``part_name`` for :func:`write_parts`. Parts are numbered from 0 without gaps."""
-    return F.concat_ws("_", *file_keys, part).alias("part_name")
+def deal_parts(rows: DataFrame, n_parts: int, order: str, least_tasks: int | None = None) -> DataFrame:
+    """Bring the rows of each of about ``n_parts`` values of ``part_name`` together, sorted by ``order``."""
+    tasks = max(n_parts // PARTS_PER_TASK, min(least_tasks or fan_out_tasks(rows), n_parts), 1)
+    return rows.repartition(tasks, "part_name").sortWithinPartitions("part_name", order)
 
 
-def write_parts(lines: DataFrame, order: str, folder: str, **options: str) -> None:
-    """Write a file with a header for each ``part_name``, whose rows must lie in one partition already.
+def write_parts(lines: DataFrame, folder: Folder, **options: str) -> None:
+    """Write the rows of each ``part_name`` in the order in which they come, as a part in a new ``folder``.
 
-    The rows are sorted by the column ``order``, which is left out. ``folder`` must not exist.
+    They must stem from :func:`deal_parts`, and may have been expanded since. All other columns but ``line_no`` are
+    written. The header stands before line 0 alone, so that parts can be joined byte for byte.
     """
-    ordered = lines.sortWithinPartitions("part_name", order).drop(order)
-    ordered.write.partitionBy("part_name").options(header=True, maxRecordsPerFile=0, **options).csv(folder)
-
-
-def join_parts(root: TaskFolder, folder: str, file_keys: tuple, target: str) -> bool:
-    """For tasks: make one file of the parts that :func:`write_parts` put in ``folder``; false if there were none.
-
-    Both paths are relative to ``root``. Repeated and simultaneous attempts come to the same result.
-    """
-    prefix = f"{folder}/part_name={'_'.join(map(str, file_keys))}"
-    parts = list(chain.from_iterable(takewhile(bool, (root.files(f"{prefix}_{part}", ".csv") for part in count()))))
-    if len(parts) == 1:
-        root.move(parts[0], root, target)
-    elif parts:
-        with root.create(target) as whole:
-            for number, part in enumerate(parts):
-                with root.open(part) as stream:
-                    opening = stream.read(_HEADER_BYTES)
-                    whole.write(opening.partition(b"\n")[2] if number else opening)
-                    shutil.copyfileobj(stream, whole, _COPY_BYTES)
-    return root.has(target)
+    fields = lines.drop("part_name", "line_no").columns
+    doubled = lines.selectExpr("*", "explode(if(line_no = 0, array(true, false), array(false))) AS is_header")
+    texts = doubled.selectExpr("part_name", *(f"if(is_header, '{name}', string({name})) AS {name}" for name in fields))
+    writer = in_session(texts, private_session(lines.sparkSession, _NO_SORT)).write.partitionBy("part_name")
+    if folder.is_mounted and folder.is_open_to_tasks:
+        writer = writer.options(**_NO_CHECKSUM_FILES)
+    writer.options(maxRecordsPerFile=0, **options).csv(folder.uri)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all CSV files below a folder, if it exists, with the :func:`file_key` and split that they are in."""
+    """The rows of all CSV files below a folder, if it exists, with their file's URI as ``path``."""
     folder = Folder(spark, path)
     if not folder.exists():
-        return spark.createDataFrame([], f"file_key string, {SPLIT} bigint, {schema}").limit(0)
+        return spark.createDataFrame([], f"path string, {schema}").limit(0)
     rows = spark.read.csv(folder.uri, schema, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # These functions cost far less per row than the source's metadata column.
-    key = F.substring_index(F.input_file_name(), "/", -2).alias("file_key")
-    return rows.select(key, F.input_file_block_start().alias(SPLIT), "*")
+    # This function costs far less per row than the source's metadata column.
+    return rows.select(F.input_file_name().alias("path"), "*")
+
 
+def numbered_rows(folder: Folder, pattern: str, keys: Sequence[Column], columns: Mapping[str, str]) -> DataFrame:
+    """The ``keys``, ``row_no`` from 0 and typed ``columns`` of all rows in the files whose URI matches ``pattern``.
 
-def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The relative ``path`` of every CSV file below a folder, hidden or not, and the ``n_rows`` after its header."""
+    The keys are computed from that URI, given as ``path``, once for each file or split. Fields must not be quoted.
+    """
+    paths = folder.spark.createDataFrame([], "path string").limit(0)
+    if not folder.exists():
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in {"row_no": "bigint", **columns}.items())
+        return paths.select(*keys, *nulls)
+    files = TextFiles(folder.spark, folder.uri, pattern, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names, arrays = paths.select(*keys).columns, ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
+    schema = to_arrow_schema(StructType.fromDDL(", ".join(map(" ".join, columns.items()))))
+    whole = files.whole_files().select(*keys, F.col("content").cast("binary"))
+    whole = map_rows(whole, partial(_parse_file, schema=schema), f"start bigint, {arrays}", names)
+    rows = explode_samples(whole, names, "row_no")
+    if not files.has_long_files():
+        return rows
+    lines, _ = files.split_lines(lambda splits: splits.select(*keys, "place"))
+    fields = (_field("line", place).try_cast(kind) for place, kind in enumerate(columns.values()))
+    return rows.union(lines.where("line_no > 0").select(*names, F.col("line_no") - 1, *fields))
+
+
+def measure_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every CSV file below a folder, hidden or not: its relative ``path`` and the ``n_rows`` after its header.
+
+    Those that Spark reads also get the ``first`` and ``last`` number of column one and the ``rms`` of column two.
+    """
     folder = Folder(spark, path)
     if not folder.exists():
-        return spark.createDataFrame([], "path string, n_rows bigint")
-    lines = spark.read.text(folder.uri, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    counts = lines.select(F.input_file_name().alias("uri")).groupBy("uri").agg(F.count("*").alias("n_lines"))
+        return spark.createDataFrame([], "path string, n_rows bigint, first double, last double, rms double")
+    lines = spark.read.text(folder.uri, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.input_file_name().alias("uri"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        *(_field("value", place).try_cast("double").alias(name) for place, name in enumerate("xy")),
+    )
+    splits = lines.groupBy("uri", "split").agg(
+        F.count("*").alias("n_lines"), F.expr("sum(y * y) AS energy"), *_ends("x", "x", "id")
+    )
     depth = len(re.findall("[^/]+", folder.uri))
-    escaped = F.replace(F.regexp_replace("uri", f"^([^/]+/+){{{depth}}}", ""), F.lit("+"), F.lit("%2B"))
-    files = counts.select(F.url_decode(escaped).alias("path"), "n_lines").union(_overlooked_files(spark, folder.uri))
-    return files.groupBy("path").agg(F.expr("greatest(max(n_lines) - 1, 0) AS n_rows"))
+    splits = splits.withColumn("path", unescaped(F.regexp_replace("uri", f"^([^/]+/+){{{depth}}}", "")))
+    overlooked = walk_files(folder, _is_overlooked).repartition(spark.sparkContext.defaultParallelism, "path")
+    overlooked = map_files(overlooked, _count_lines, "n_lines bigint", root=folder)
+    # A file of a few bytes can be among both.
+    n_rows = "greatest(sum(if(split IS NULL, 0, n_lines)) - 1, max(n_lines) - 1, 0)"
+    files = splits.unionByName(overlooked, allowMissingColumns=True).groupBy("path")
+    files = files.agg(F.expr(f"{n_rows} AS n_rows"), *_ends("first", "last", "split"), F.sum("energy").alias("energy"))
+    return files.selectExpr("* EXCEPT (energy)", "sqrt(try_divide(energy, n_rows)) AS rms")
+
+
+def unescaped(uri: Column) -> Column:
+    """A part of a URI as the file system spells it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _parse_file(content, *, schema):
+    """Arrow parses a whole file several times faster than Spark cuts it into lines and fields."""
+    reading = arrow_csv.ReadOptions(column_names=schema.names, skip_rows=1, use_threads=False)
+    converting = arrow_csv.ConvertOptions(column_types=schema, null_values=[""])
+    table = arrow_csv.read_csv(pa.py_buffer(content), reading, convert_options=converting)
+    yield 0, *(column.combine_chunks() for column in table.columns)
 
 
-def file_key(path: str) -> Column:
-    """The last folder and the name in a path of URL-safe characters, escaped as Spark's sources report them."""
-    return F.replace(F.substring_index(path, "/", -2), F.lit("%"), F.lit("%25")).alias("file_key")
+def _field(line: str, place: int) -> Column:
+    up_to = F.substring_index(line, ",", place + 1)
+    return F.substring_index(up_to, ",", -1) if place else up_to
 
 
-def _overlooked_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The ``path`` and ``n_lines`` of hidden and empty CSV files. The folders of each level are listed side by side."""
-    root, tasks = TaskFolder(uri), spark.sparkContext.defaultParallelism
-    folders, files = spark.range(1).select(F.lit("").alias("path")), []
-    while n_folders := folders.count():
-        dealt = folders.repartitionByRange(min(n_folders, tasks), "path")
-        entries = map_rows(dealt, partial(_list_overlooked, root=root), "path string, is_folder boolean", [])
-        entries = materialize(entries, "entries")
-        files.append(entries.where("NOT is_folder"))
-        folders = entries.where("is_folder")
-    found = reduce(DataFrame.union, files).repartition(tasks, "path")
-    return map_rows(found, partial(_count_lines, root=root), "n_lines bigint", ["path"])
+def _ends(first: str, last: str, order: str) -> tuple[Column, Column]:
+    return (
+        F.expr(f"min_by({first}, if({first} IS NULL, NULL, {order})) AS first"),
+        F.expr(f"max_by({last}, if({last} IS NULL, NULL, {order})) AS last"),
+    )
 
 
-def _list_overlooked(path, *, root):
-    for entry in root.entries(path):
-        name = posixpath.join(path, entry.base_name)
-        if entry.type == FileType.Directory:
-            yield name, True
-        elif entry.is_file and name.endswith(".csv") and (entry.size <= len(codecs.BOM_UTF8) or _HIDDEN.search(name)):
-            yield name, False
+def _is_overlooked(path: str, size: int) -> bool:
+    return path.endswith(".csv") and (size <= len(codecs.BOM_UTF8) or bool(_HIDDEN.search(path)))
 
 
 def _count_lines(path, *, root):
-    with io.TextIOWrapper(root.open(path), encoding="latin-1") as lines:
-        yield (sum(1 for _ in lines),)
+    n_ended, last = 0, b"\n"
+    for piece in root.read(path):
+        n_ended += piece.count(b"\n") + piece.count(b"\r") - (last + piece).count(b"\r\n")
+        last = piece[-1:]
+    yield (n_ended + (last not in b"\r\n"),)

@@ -1,74 +1,151 @@
 """File access that Spark's readers and writers do not offer: folder listings, markers and files with fixed names.
 
-The application side goes through Hadoop, like Spark itself. Tasks have no JVM handle and use Arrow's file systems.
+The application goes through Hadoop with the session's settings and credentials, like Spark itself. Python tasks have no
+JVM handle and use Arrow's file systems, which know nothing of those. :class:`Folder` and :class:`TaskFolder` list, read
+and move alike, so one step can run on either side; see :mod:`waveframe.sources.file_steps`.
 """
 
+import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# The URI schemes, separated by commas, that executors reach by themselves, without the session's Hadoop settings.
+TASK_SCHEMES = "spark.waveframe.task_schemes"
+
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_BYTES = 1 << 22
+
+
+class Entry(NamedTuple):
+    name: str
+    size: int
+    is_folder: bool
 
 
 class Folder:
-    """A folder on any Hadoop file system, seen from the application."""
+    """A folder on any Hadoop file system, seen from the application. Fails if the session cannot resolve ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        try:
+            self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        except Py4JJavaError as error:
+            raise OSError(f"The session cannot resolve {path}: {error.java_exception.getMessage()}") from error
         self._location = self._fs.makeQualified(location)
         self.uri: str = self._location.toString()
 
     @property
     def name(self) -> str:
-        return self._location.getName()
+        return posixpath.basename(self.uri)
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it is an ordinary folder of the operating system."""
+        return self.uri.startswith("file:")
+
+    @property
+    def is_open_to_tasks(self) -> bool:
+        return self.uri.partition(":")[0] in self.spark.conf.get(TASK_SCHEMES, "file").replace(" ", "").split(",")
+
+    @property
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._location, "fs.capability.paths.concat")
 
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
     def names(self) -> list[str]:
-        """The entries of the folder in name order; none if it does not exist."""
+        """The entries of a small folder in name order; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What lies directly in a subfolder that may be absent, a page of the listing at a time."""
+        location = self._path(subfolder)
+        if self._fs.exists(location):
+            listing = self._fs.listStatusIterator(location)
+            while listing.hasNext():
+                status = listing.next()
+                yield Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
+
+    def read(self, name: str) -> Iterator[bytes]:
+        with closing(self._fs.open(self._path(name))) as stream:
+            while piece := stream.readNBytes(_READ_BYTES):
+                yield piece
+
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
     def touch(self, name: str) -> None:
         """Create an empty file, which is atomic on every file system. Fails if it exists."""
-        self._fs.create(self._hadoop_path(self._location, name), False).close()
+        self._fs.create(self._path(name), False).close()
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file that appears under its name only when complete."""
         draft = f".draft-{uuid.uuid4().hex}"
-        with closing(self._fs.create(self._hadoop_path(self._location, draft), False)) as stream:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(content)
         self.rename(draft, name)
 
+    def concatenate(self, names: Sequence[str], new_name: str) -> None:
+        """Have the file system itself join files into a new one. HDFS relinks their blocks, so no byte moves."""
+        sources = self.spark.sparkContext._gateway.new_array(self._hadoop_path, len(names))
+        for place, name in enumerate(names):
+            sources[place] = self._path(name)
+        self.touch(new_name)
+        self._fs.concat(self._path(new_name), sources)
+
     def rename(self, name: str, new_name: str) -> None:
-        if not self._fs.rename(*(self._hadoop_path(self._location, entry) for entry in (name, new_name))):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.uri}")
+        if not self.move(name, self, new_name):
+            raise FileNotFoundError(f"{self.uri}/{name}")
+
+    def move(self, name: str, folder: "Folder", new_name: str) -> bool:
+        """Move a file within its file system; false if it is not there, as after an earlier attempt."""
+        source, target = self._path(name), folder._path(new_name)
+        if not self._fs.exists(source):
+            return False
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+        return True
 
     def move_into(self, parent: "Folder") -> None:
-        parent.create()
-        if not self._fs.rename(self._location, self._hadoop_path(parent._location, self.name)):
-            raise OSError(f"Could not move {self.uri} into {parent.uri}")
+        if not self.move("", parent, self.name):
+            raise FileNotFoundError(self.uri)
 
+    def _path(self, name: str) -> object:
+        return self._hadoop_path(posixpath.join(self.uri, name))
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``, removed at the latest when the application ends."""
+
+class NewFolder(Folder):
+    """A uniquely named folder that is made here and now inside ``parent``. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A :class:`NewFolder` that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
         self._fs.deleteOnExit(self._location)
 
     def __enter__(self) -> "TemporaryFolder":
@@ -77,9 +154,14 @@ class TemporaryFolder(Folder):
     def __exit__(self, *error: object) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        self._fs.delete(self._location, True)
-        self._fs.cancelDeleteOnExit(self._location)
+
+def empty_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder at ``path``, created if need be. Fails if anything is in it."""
+    folder = Folder(spark, path)
+    if next(folder.entries(), None):
+        raise FileExistsError(f"{folder.uri} is not empty")
+    folder.create()
+    return folder
 
 
 class TaskFolder:
@@ -91,43 +173,67 @@ class TaskFolder:
         if path.startswith("//"):
             authority, _, path = path[2:].partition("/")
         self._fs, base = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        self._path = posixpath.join(base, path.lstrip("/"))
-
-    def has(self, name: str) -> bool:
-        return self._fs.get_file_info(posixpath.join(self._path, name)).is_file
-
-    def files(self, subfolder: str, suffix: str) -> list[str]:
-        """The relative paths, in order, of the files with ``suffix`` at any depth of a subfolder that may be absent."""
-        selector = arrow_fs.FileSelector(posixpath.join(self._path, subfolder), allow_not_found=True, recursive=True)
-        found = (entry.path for entry in self._fs.get_file_info(selector) if entry.is_file)
-        return sorted(posixpath.relpath(path, self._path) for path in found if path.endswith(suffix))
-
-    def entries(self, subfolder: str) -> list[arrow_fs.FileInfo]:
-        """The files and folders directly in a subfolder that may be absent."""
-        selector = arrow_fs.FileSelector(posixpath.join(self._path, subfolder), allow_not_found=True)
-        return self._fs.get_file_info(selector)
+        self._root = posixpath.join(base, path.lstrip("/"))
+
+    def names(self) -> Iterator[str]:
+        """Like :meth:`entries`, without asking a mounted file system about each."""
+        if isinstance(self._fs, arrow_fs.LocalFileSystem):
+            return (entry.name for entry in self._scan(""))
+        return (entry.name for entry in self.entries())
+
+    def size(self, name: str) -> int | None:
+        """The length of a file; none if there is no such file."""
+        return self._fs.get_file_info(self._path(name)).size
+
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What lies directly in a subfolder that may be absent."""
+        if isinstance(self._fs, arrow_fs.LocalFileSystem):
+            present = (entry for entry in self._scan(subfolder) if entry.is_dir() or entry.is_file())
+            return (Entry(entry.name, entry.stat().st_size, entry.is_dir()) for entry in present)
+        listing = self._fs.get_file_info(arrow_fs.FileSelector(self._path(subfolder), allow_not_found=True))
+        return (Entry(entry.base_name, entry.size or 0, not entry.is_file) for entry in listing)
+
+    def read(self, name: str, begin: int = 0, end: int | None = None) -> Iterator[bytes]:
+        with self._fs.open_input_file(self._path(name)) as file:
+            end = file.size() if end is None else end
+            for offset in range(begin, end, _READ_BYTES):
+                yield file.read_at(min(_READ_BYTES, end - offset), offset)
 
     def move(self, name: str, folder: "TaskFolder", new_name: str) -> bool:
         """Move a file within its file system; false if it is not there, as after an earlier attempt."""
-        if not self.has(name):
+        if self.size(name) is None:
             return False
-        target = posixpath.join(folder._path, new_name)
-        self._fs.create_dir(posixpath.dirname(target))
-        self._fs.move(posixpath.join(self._path, name), target)
+        self._fs.move(self._path(name), folder._prepared(new_name))
         return True
 
-    def open(self, name: str) -> pa.NativeFile:
-        return self._fs.open_input_stream(posixpath.join(self._path, name), compression=None)
-
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears under its name only when complete.
 
         Every attempt writes a hidden draft of its own, so lost, retried and speculative tasks cannot tear a file.
         """
-        target = posixpath.join(self._path, name)
+        target = self._prepared(name)
         draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
-        self._fs.create_dir(posixpath.dirname(target))
         with self._fs.open_output_stream(draft, compression=None) as stream:
             yield stream
         self._fs.move(draft, target)
+
+    @contextmanager
+    def write_at(self, name: str, offset: int) -> Iterator[BinaryIO]:
+        """On a mounted file system, write into a file whose other stretches are left to other tasks."""
+        with open(os.open(self._prepared(name), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+            file.seek(offset)
+            yield file
+
+    def _path(self, name: str) -> str:
+        return posixpath.join(self._root, name)
+
+    def _prepared(self, name: str) -> str:
+        self._fs.create_dir(posixpath.dirname(self._path(name)))
+        return self._path(name)
+
+    def _scan(self, subfolder: str) -> Iterator[os.DirEntry]:
+        """Arrow would hold a whole listing at once."""
+        if os.path.isdir(self._path(subfolder)):
+            with os.scandir(self._path(subfolder)) as listing:
+                yield from listing

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waveframe.operators.joins import lookup_join
-from waveframe.sources.filesystem import Folder
+from waveframe.sources.filesystem import Folder, NewFolder
 from waveframe.sources.scratch import write_table
 
 # Beyond this many commits, compacted or not, a lookup first finds out which versions and rows it has to read.
@@ -113,9 +113,14 @@ class Snapshot:
 class Draft(Snapshot):
     """A commit in the making. It sees what it has written; nobody else does yet."""
 
-    def __init__(self, spark: SparkSession, uri: str, earlier: Sequence[str], version: str) -> None:
-        super().__init__(spark, uri, [*earlier, version])
-        self.version = version
+    def __init__(self, store: "Store", earlier: Sequence[str], version: str) -> None:
+        super().__init__(store.spark, store.uri, [*earlier, version])
+        self._store, self.version = store, version
+
+    def working_folder(self, name: str) -> NewFolder:
+        """A new folder in :meth:`subfolder` that outlasts the commit, until :meth:`Store.remove_working_folders`."""
+        self._store.working_folders.append(NewFolder(self.spark, f"{self.uri}/{self.subfolder(name)}", "work"))
+        return self._store.working_folders[-1]
 
     def subfolder(self, name: str) -> str:
         """Where this commit's files of the kind ``name`` belong, relative to the store."""
@@ -133,6 +138,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.uri = spark, Folder(spark, path).uri
         self.archive = f"{self.uri}.replaced"
+        self.working_folders: list[NewFolder] = []
         self._markers = Folder(spark, f"{self.uri}/_commits")
 
     def commits(self) -> list[Commit]:
@@ -193,6 +199,11 @@ class Store:
             if _VERSION_FOLDER.fullmatch(name) and name not in live
         ]
 
+    def remove_working_folders(self) -> None:
+        """Remove those that this very object's commits made. What another run left behind is not among them."""
+        while self.working_folders:
+            self.working_folders.pop().remove()
+
     def archive_retired(self) -> None:
         """Move the :meth:`retired` folders to the archive, where they keep their relative paths."""
         for uri in self.retired():
@@ -203,7 +214,7 @@ class Store:
         before = self.commits()
         # The random part keeps a new attempt clear of whatever a failed one left behind.
         commit = Commit(f"{before[-1].covers.stop if before else 0:08d}-{uuid.uuid4().hex[:8]}", scope, label)
-        yield Draft(self.spark, self.uri, _live_versions([*before, commit])[:-1], commit.version)
+        yield Draft(self, _live_versions([*before, commit])[:-1], commit.version)
         if self.commits() != before:
             raise RuntimeError(f"Another writer committed to {self.uri} in the meantime; nothing was published")
         self._markers.touch(".".join(commit))

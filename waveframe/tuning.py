@@ -25,8 +25,10 @@ class Tuning:
     window_rows: int = 1 << 16
     # Annotations or beats of one record that share a salt in a join.
     salt_rows: int = 1 << 10
-    # Lines of a CSV file that one task renders, and the most grid points that it computes from one row.
+    # Lines or frames of a file that one task renders, and the most grid points that it computes from one row.
     part_rows: int = 1 << 20
+    # Bytes of a long file that one task copies into place; a multiple of the file system's block size.
+    copy_bytes: int = 1 << 25
     # The most beat shapes that one task holds at a time.
     local_shapes: int = 1 << 16
     # Beat shapes per cell of the similarity search.
@@ -34,7 +36,7 @@ class Tuning:
     # Tables measured to be no larger are broadcast to the samples, which saves those a shuffle.
     broadcast_bytes: int = 1 << 26
     # Text files up to this size are read whole; larger ones are split over tasks.
-    whole_file_bytes: int = 1 << 25
+    whole_file_bytes: int = 1 << 24
     # Commits of like size that a streaming job lets pile up before it unites them.
     piled_commits: int = 16
     # Tasks that share one record's rows of a micro-batch where a stream meets a table too large to broadcast.
