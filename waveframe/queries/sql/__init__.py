@@ -10,6 +10,7 @@ from importlib.resources import files
 _SHARED = (
     "samples",
     "lead_samples",
+    "graded_seconds",
     "clean_series",
     "common_ticks",
     "marks",
