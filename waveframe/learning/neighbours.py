@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import map_groups
+from waveframe.functions.arrow import Kernel, map_groups
 from waveframe.model import BEAT
 from waveframe.operators.series import explode_samples
 from waveframe.sources.scratch import materialize
@@ -30,6 +30,8 @@ TARGET_RECALL = 0.97
 _AUDIT_SHAPES = 40
 # Entries of a distance matrix that a task holds at a time.
 _DISTANCES_AT_ONCE = 1 << 20
+# Squared distances that differ by less than this share are taken as equal.
+_ROUNDING = 1e-9
 
 # Points meet within their ``cell``, at first their lead number. An ``open`` one may be matched by its own record too.
 _POINT = ["cell", "id", "record_id", "open", "shape"]
@@ -111,22 +113,32 @@ def _parents(found: DataFrame, offered: DataFrame) -> DataFrame:
 
 def _probes_needed(audit: DataFrame, centres: DataFrame, wanted: DataFrame, share: float, least: int) -> int:
     """How many of their nearest ``centres`` the audit shapes must visit to reach a ``share`` of the ``wanted`` ones."""
-    ranks = wanted.join(_match(audit, _everywhere(centres), centres.count()), ["id", "match"])
+    squared = "aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+    pairs = audit.join(wanted, "id").join(centres.selectExpr("id AS match", "shape AS centre"), "match")
+    pairs = pairs.withColumn("id", F.monotonically_increasing_id()).selectExpr(*_POINT, f"array({squared}) AS limits")
+    counts = _map_tiles(materialize(pairs, "audit"), _everywhere(centres), _count_tile, "nearer array<bigint>")
+    ranks = counts.groupBy("id").agg((F.sum("nearer") + 1).alias("rank"))
     return max(ranks.agg(F.percentile_approx("rank", share)).first()[0] or 0, least)
 
 
 def _match(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
     """``id, match, rank, distance``: for each asking id, the ``count`` nearest points offered in its cells."""
-    points = asking.selectExpr(*_POINT, "true AS asks").union(offered.selectExpr(*_POINT, "false"))
-    tile = ["cell", "tile_row", "tile_column"]
-    tiles = _cut_into_tiles(points, 8 * tuning(points).cell_shapes)
-    listed = tiles.selectExpr(*tile, "array(id, record_id, bigint(open), bigint(asks)) AS points", "shape")
-    returns = "id array<bigint>, match array<bigint>, distance array<double>"
-    found = explode_samples(map_groups(listed, tile, [], partial(_match_tile, count=count), returns), [])
+    returns = "match array<bigint>, distance array<double>"
+    found = _map_tiles(asking.select(_POINT), offered, partial(_match_tile, count=count), returns)
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "match")))
     return materialize(ranked.where(F.col("rank") <= count), "matches")
 
 
+def _map_tiles(asking: DataFrame, offered: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
+    """Let the points of each cell meet in tiles. ``kernel`` yields arrays of asking ids and of what it ``returns``."""
+    offered = offered.selectExpr(*_POINT, "false AS asks")
+    points = asking.selectExpr("*", "true AS asks").unionByName(offered, allowMissingColumns=True)
+    tiles = _cut_into_tiles(points, 8 * tuning(points).cell_shapes)
+    listed = tiles.selectExpr("*", "array(id, record_id, bigint(open), bigint(asks)) AS points")
+    found = map_groups(listed, ["cell", "tile_row", "tile_column"], [], kernel, f"id array<bigint>, {returns}")
+    return explode_samples(found, [])
+
+
 def _cut_into_tiles(points: DataFrame, side: int) -> DataFrame:
     """Cut each cell's table of asking by offered points into bounded tiles, however large or popular the cell is."""
     tiling = points.groupBy("cell").agg(
@@ -141,9 +153,9 @@ def _cut_into_tiles(points: DataFrame, side: int) -> DataFrame:
     )
 
 
-def _match_tile(points, shape, *, count):
-    ids, record, is_open, asks = points.reshape(-1, 4).T
-    shapes = shape.reshape(len(ids), -1)
+def _tile_distances(points, shapes):
+    """Runs of asking points, the offered ones, and their squared distances less a constant per row; inf if barred."""
+    _, record, is_open, asks = points.reshape(-1, 4).T
     asking, offered = np.flatnonzero(asks), np.flatnonzero(asks == 0)
     if not len(offered):
         return
@@ -151,9 +163,22 @@ def _match_tile(points, shape, *, count):
     for begin in range(0, len(asking), step):
         rows = asking[begin : begin + step]
         barred = (record[rows, None] == record[offered]) & (is_open[offered] == 0)
-        # Squared distances, less a constant per row.
-        distances = np.where(barred, np.inf, np.vecdot(others, others) - 2 * shapes[rows] @ others.T)
+        yield rows, offered, np.where(barred, np.inf, np.vecdot(others, others) - 2 * shapes[rows] @ others.T)
+
+
+def _match_tile(points, shape, *, count):
+    ids, shapes = points[::4], shape.reshape(len(points) // 4, -1)
+    for rows, offered, distances in _tile_distances(points, shapes):
         best = distances.argpartition(min(count, len(offered)) - 1, axis=1)[:, :count]
-        row, place = np.nonzero(~np.take_along_axis(barred, best, axis=1))
+        row, place = np.nonzero(np.take_along_axis(distances, best, axis=1) != np.inf)
         own, match = rows[row], offered[best[row, place]]
         yield ids[own], ids[match], np.linalg.norm(shapes[own] - shapes[match], axis=1)
+
+
+def _count_tile(points, shape, limits):
+    """How many offered points are nearer than each asking one's squared limit. Only the asking ones have a limit."""
+    ids, shapes = points[::4], shape.reshape(len(points) // 4, -1)
+    for rows, _, distances in _tile_distances(points, shapes):
+        own, limits = np.split(limits, [len(rows)])
+        size = np.vecdot(shapes[rows], shapes[rows])
+        yield ids[rows], (distances < (own - size - _ROUNDING * (own + size))[:, None]).sum(axis=1)
