@@ -12,8 +12,10 @@ from sentencepiece import SentencePieceProcessor
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
+from tests.llm.made_up import documents
 from waveframe.llm import queries
 from waveframe.llm.corpus import tokenizer_file
+from waveframe.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,21 @@ def test_toxicity(spark, large):
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
+def test_a_very_long_text_is_toxic_only_if_a_passage_is(spark, large):
+    docs, labels = (spark.read.parquet(f"{large}/{name}.parquet") for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.filter("doc_id % 3 > 0"))
+    unseen = docs.join(labels.filter("doc_id % 3 = 0"), "doc_id").orderBy("doc_id").toPandas().groupby("toxic")["text"]
+
+    def flagged(texts):
+        scores = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+        return [row.score >= 0.7 for row in sorted(scores)]
+
+    clean, toxic = "\n".join(unseen.get_group(0)), unseen.get_group(1)
+    middle, passages = clean.index(" ", len(clean) // 2), toxic[flagged(toxic)][:8]
+    alone, *spoilt = flagged([clean, *(f"{clean[:middle]} {passage}{clean[middle:]}" for passage in passages)])
+    assert len(clean) > 2_000_000 and not alone and sum(spoilt) >= 6
+
+
 def test_nearest_neighbours(spark, large):
     vectors = pd.read_parquet(f"{large}/embeddings.parquet").set_index("vec_id")["embedding"].to_dict()
     exact = brute_force.nearest(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], k=20)

@@ -1,5 +1,7 @@
+import math
+from collections import Counter
+
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,9 +14,9 @@ INSULT = "zyxwit"
 LABELS = "doc_id long, toxic int, text string"
 
 
-def grams(text):
+def grams(text, sizes=(3, 4)):
     words = [f" {word} " for word in text.lower().split()]
-    return {word[start : start + size] for word in words for size in (3, 4) for start in range(len(word) - size + 1)}
+    return {word[start : start + size] for word in words for size in sizes for start in range(len(word) - size + 1)}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def model(spark):
     texts = {number: f"{prose(number, 30)} {INSULT * (number % 5 == 0)}" for number in range(200)} | {200: None}
     labels = [(number, int(number % 5 == 0), "theirs") for number in range(200)]
     labels += [(0, 0, None), (1, 0, None), (2, 7, None), (200, None, None), (None, 1, None), (999, 1, None)]
-    return train_toxicity_model(messy_documents(spark, texts), spark.createDataFrame(labels, LABELS), max_features=64)
+    return train_toxicity_model(messy_documents(spark, texts), spark.createDataFrame(labels, LABELS))
 
 
 @given(*[st.text("abÉé \n", max_size=20)] * 2)
@@ -32,7 +34,7 @@ def test_hashes_stand_for_the_ngrams_within_words(a, b):
 
 
 def test_features_are_scaled_by_their_smoothed_log_count_ratio(model):
-    (numbers,) = model.features.present(pa.array([INSULT[:4]]))
+    numbers = next(model.features.by_window([INSULT[:4]]))[0].numbers
     assert len(numbers) and model.ratios[numbers] == pytest.approx(np.log((1 + 1 / 200) / (1 / 200)))
 
 
@@ -45,6 +47,51 @@ def test_an_insult_is_found_anywhere_and_other_texts_are_left_alone(spark, like_
     assert {row.doc_id for row in found if row.score >= 0.7} == {0, 1, 2}
 
 
+def test_hundreds_of_rare_insults_are_all_learned(spark):
+    insults = [prose(-number, 4).replace(" ", "")[:7] for number in range(10_000, 10_200)]
+    texts = {n: f"{prose(n, 20)} {insults[n // 2 % 200] * (n % 2)}" for n in range(6800)}
+    labels = spark.createDataFrame([(number, number % 2, None) for number in range(6000)], LABELS)
+    docs = documents(spark, texts)
+    found = score_toxicity(docs.filter("doc_id >= 6000"), train_toxicity_model(docs, labels)).toPandas()
+    flagged = (found["score"] >= 0.7).groupby(found["doc_id"] % 2).mean()
+    assert flagged[1] >= 0.98 and flagged[0] <= 0.01
+
+
+def test_features_and_scores_equal_plain_loops(spark):
+    texts = [f"{prose(number, 20, 'abcdef')} {['ab', 'cafe', 'zyx'][number % 3]}" for number in range(90)]
+    labels = spark.createDataFrame([(number, int(number % 3 > 0), None) for number in range(90)], LABELS)
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels, ngrams=NGrams(3, 4))
+
+    def log_likelihood(hits, trials):
+        return sum(count * math.log(count / trials) for count in (hits, trials - hits) if count)
+
+    def strength(gram, words):
+        count = sum(f" {word} ".startswith(gram, start) for word in words for start in range(len(word)))
+        return count and 1 + math.log(count)
+
+    def signed_hash(gram):
+        state = 1
+        for character in gram:
+            state = (state + ord(character)) * 0x9E3779B97F4A7C15
+        return (state + 2**63) % 2**64
+
+    anywhere, clean = (Counter(gram for text in part for gram in grams(text)) for part in (texts, texts[::3]))
+    ratios = {
+        gram: math.log(((count - clean[gram]) / 60 + 1 / 90) / (clean[gram] / 30 + 1 / 90))
+        for gram, count in anywhere.items()
+        if log_likelihood(count - clean[gram], 60) + log_likelihood(clean[gram], 30) - log_likelihood(count, 90) > 5.415
+    }
+    weights = dict(zip(sorted(ratios, key=signed_hash), model.weights, strict=True))
+    asked = ["", "ab", "CAFE zyx cafe cafes zyxzyx", prose(1, 512, "abcz"), f"{prose(2, 1500, 'abd')} zyx"]
+    expected = []
+    for words in map(str.split, asked):
+        windows = [set(map(str.lower, words[begin : begin + 512])) for begin in range(0, len(words) or 1, 512)]
+        worst = max(sum(weights[gram] * ratios[gram] * strength(gram, words) for gram in ratios) for words in windows)
+        expected.append(1 / (1 + math.exp(-worst - model.bias) * len(windows) ** 0.125))
+    found = sorted(score_toxicity(documents(spark, enumerate(asked)), model).collect())
+    assert [row.score for row in found] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("marks", "share"), [([], 1 / 2), ([0, 0], 1 / 4), ([1], 2 / 3)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, marks, share):
     docs = documents(spark, {0: "one", 1: None})

@@ -1,20 +1,24 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and bigrams" (2012). A feature is the presence of an n-gram, so a few insults weigh
-as much in a long text as in a short one.
+After Wang and Manning, "Baselines and bigrams" (2012). A feature's strength grows with the logarithm of how often its
+n-gram occurs among the distinct words of a window. The windows cover the whole text and the worst one decides, so a few
+insults stand out in a long text as in a short one, while the faint evidence in a long clean text does not add up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waveframe.llm.batches import Batches, in_slices, lists, offsets_of
 from waveframe.llm.corpus import one_per_id, spread, stored, texts_of, uniform
-from waveframe.llm.optimize import adam
 from waveframe.tuning import fan_out_tasks
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +28,12 @@ _STEP = 1 << 16
 # The leading bits of a hash that tell at a glance whether it can be a feature.
 _SIEVE_BITS = 20
 
+WINDOW_WORDS = 512
+# The more windows, the likelier one looks bad by chance. The worst one's odds are divided by this power of their count.
+LENGTH_DISCOUNT = 0.125
+# The likelihood-ratio statistic that an n-gram unrelated to the labels exceeds once in a thousand.
+SIGNIFICANT = 10.83
+
 
 @dataclass(frozen=True)
 class NGrams:
@@ -49,23 +59,38 @@ class NGrams:
             yield np.concatenate(found).view(np.int64)
 
 
+class Window(NamedTuple):
+    """The features in a run of words."""
+
+    numbers: np.ndarray
+    strengths: np.ndarray
+
+    def evidence(self, weights: np.ndarray) -> float:
+        return (weights[self.numbers] * self.strengths).sum()
+
+
 class Features:
     """A fixed set of n-grams, numbered in the order of their hashes."""
 
     def __init__(self, ngrams: NGrams, sorted_hashes: np.ndarray) -> None:
         self._ngrams, self._hashes = ngrams, sorted_hashes
 
-    def present(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the numbers of the features in it."""
+    def by_window(self, texts: Iterable[str]) -> Iterator[list[Window]]:
+        """The windows of each text, which has at least one."""
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self._hashes >> 64 - _SIEVE_BITS] = True
-        for text in texts:
-            seen = np.zeros(len(self._hashes), bool)
-            for hashes in self._ngrams.hashes(text.as_py()):
-                hashes = hashes[sieve[hashes >> 64 - _SIEVE_BITS]]
-                numbers = np.searchsorted(self._hashes[:-1], hashes)
-                seen[numbers[self._hashes[numbers] == hashes]] = True
-            yield np.flatnonzero(seen)
+
+        def numbers(hashes: np.ndarray) -> np.ndarray:
+            hashes = hashes[sieve[hashes >> 64 - _SIEVE_BITS]]
+            places = np.searchsorted(self._hashes[:-1], hashes)
+            return places[self._hashes[places] == hashes]
+
+        def window(words: list[str]) -> Window:
+            found, counts = _tally(list(map(numbers, self._ngrams.hashes(" ".join(words)))))
+            return Window(found, 1 + np.log(counts))
+
+        for words in map(str.split, texts):
+            yield [window(words[begin : begin + WINDOW_WORDS]) for begin in range(0, len(words) or 1, WINDOW_WORDS)]
 
 
 @dataclass(frozen=True)
@@ -79,9 +104,13 @@ class ToxicityModel:
         """The probability that a non-null text is toxic."""
         features, scaled, bias = self.features, self.ratios * self.weights, self.bias
 
+        def evidence(windows: list[Window]) -> float:
+            return max(window.evidence(scaled) for window in windows) - LENGTH_DISCOUNT * np.log(len(windows))
+
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(np.array([scaled[numbers].sum() for numbers in features.present(texts)]) + bias))
+            by_window = features.by_window(text.as_py() for text in texts)
+            return pa.array(_sigmoid(np.fromiter(map(evidence, by_window), float) + bias))
 
         return toxicity(text)
 
@@ -90,34 +119,29 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 12_000,
-    max_features: int = 1024,
     ngrams: NGrams = NGrams(),
-    penalty: float = 30.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     The model is fitted on a sample of at most ``max_examples`` labelled documents, whole. Spark counts all their
-    n-grams; the ``max_features`` that best tell the classes apart become the features. The regression thus sees a
-    matrix bounded by those two numbers. It has an L2 ``penalty`` and gives both classes the same total weight.
+    n-grams, and every one whose rate differs significantly between the classes becomes a feature, however many do. Each
+    document is represented by the window that naive Bayes finds most toxic. Spark fits the regression, which has an L2
+    ``penalty`` and gives both classes the same total weight.
 
     Labels that are null or neither 0 nor 1, or that have no id or no document, are skipped. A document that is labelled
-    both ways is toxic, and rows that share an id are one document (see :func:`one_per_id`). Without examples of both
-    classes every text gets the smoothed share of toxic ones, which is one half if there are none at all.
+    both ways is toxic, and rows that share an id are one document (see :func:`one_per_id`). Without a feature, as
+    when a class has no example, a short text gets the smoothed share of toxic ones: one half if there are none at all.
     """
     sample = _sample_labels(labels, max_examples)
     examples = one_per_id(texts_of(docs).join(F.broadcast(sample), "doc_id"))
     examples = stored(examples.repartition(min(fan_out_tasks(docs), max_examples // 1000 + 1)), "examples")
-    hashes, ratios = _select_features(examples, ngrams, max_features)
+    sizes = {0: 0, 1: 0} | dict(examples.groupBy("toxic").count().collect())
+    hashes, ratios = _select_features(examples, ngrams, sizes)
     features = Features(ngrams, hashes)
-
-    @F.arrow_udf("array<int>")
-    def feature_numbers(texts: pa.Array) -> pa.Array:
-        numbers = list(features.present(texts))
-        return lists(np.concatenate(numbers).astype(np.int32), offsets_of(list(map(len, numbers))))
-
-    matrix = examples.select("doc_id", "toxic", feature_numbers("text").alias("numbers")).toArrow().sort_by("doc_id")
-    weights, bias = _fit(matrix["numbers"].combine_chunks(), matrix["toxic"].to_numpy(), ratios, penalty)
-    return ToxicityModel(features, ratios, weights, bias)
+    if not len(hashes):
+        return ToxicityModel(features, ratios, np.empty(0), float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
+    return ToxicityModel(features, ratios, *_fit(_feature_vectors(examples, features, ratios), sizes, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,8 +160,8 @@ def _sample_labels(labels: DataFrame, limit: int) -> DataFrame:
     return labels.sparkSession.createDataFrame(drawn.toArrow())
 
 
-def _select_features(examples: DataFrame, ngrams: NGrams, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the n-grams with the largest chi-squared statistic, and their log-count ratios."""
+def _select_features(examples: DataFrame, ngrams: NGrams, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the n-grams that tell the classes apart, and their log-count ratios."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,35 +171,45 @@ def _select_features(examples: DataFrame, ngrams: NGrams, limit: int) -> tuple[n
                         hashes, counts = _tally(each)
                         yield pa.record_batch({"hash": hashes, "toxic": counts * label, "clean": counts * (1 - label)})
 
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
+    if not all(sizes.values()):
         return np.empty(0, np.int64), np.empty(0)
     partial = examples.select("toxic", "text").mapInArrow(count, "hash long, toxic long, clean long")
     counts = partial.groupBy("hash").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean, everything = F.col("toxic"), F.col("clean"), sizes[0] + sizes[1]
-    chi_squared = (toxic / sizes[1] - clean / sizes[0]) ** 2 / ((toxic + clean + 1) * (everything - toxic - clean + 1))
+    apart = _log_likelihood(toxic, sizes[1]) + _log_likelihood(clean, sizes[0])
+    statistic = 2 * (apart - _log_likelihood(toxic + clean, everything))
     # Smoothing gives both classes the same small rate, so that a rare n-gram is no evidence for the smaller class.
     ratio = F.log((toxic / sizes[1] + 1 / everything) / (clean / sizes[0] + 1 / everything))
-    best = counts.orderBy(chi_squared.desc(), "hash").limit(limit).select("hash", ratio.alias("ratio"))
-    best = best.toArrow().sort_by("hash")
-    return best["hash"].to_numpy(), best["ratio"].to_numpy()
-
-
-def _fit(
-    numbers: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 250
-) -> tuple[np.ndarray, float]:
-    row, column = numbers.value_parent_indices().to_numpy(), numbers.flatten().to_numpy().astype(np.int64)
-    sizes = np.bincount(labels, minlength=2)
-    weights, bias = np.zeros(len(ratios)), np.log([(sizes[1] + 1) / (sizes[0] + 1)])
-
-    def gradients() -> list[np.ndarray]:
-        scores = _sigmoid(np.bincount(row, (weights * ratios)[column], len(labels)) + bias)
-        error = (scores - labels) * sizes.max() / sizes[labels]
-        return [np.bincount(column, error[row], len(ratios)) * ratios + penalty * weights, error.sum()]
-
-    if len(ratios):
-        adam([weights, bias], gradients, steps, rate=0.05)
-    return weights, float(bias[0])
+    chosen = counts.filter(statistic >= SIGNIFICANT).select("hash", ratio.alias("ratio")).toArrow().sort_by("hash")
+    return chosen["hash"].to_numpy(), chosen["ratio"].to_numpy()
+
+
+def _log_likelihood(hits: Column, trials: int) -> Column:
+    return sum(count * F.zeroifnull(F.log(count / trials)) for count in (hits, trials - hits))
+
+
+def _feature_vectors(examples: DataFrame, features: Features, ratios: np.ndarray) -> DataFrame:
+    @F.arrow_udf("struct<indices: array<int>, values: array<double>>")
+    def worst_window(texts: pa.Array) -> pa.Array:
+        by_window = features.by_window(text.as_py() for text in texts)
+        numbers, strengths = zip(*(max(windows, key=lambda window: window.evidence(ratios)) for windows in by_window))
+        indices, offsets = np.concatenate(numbers).astype(np.int32), offsets_of(list(map(len, numbers)))
+        columns = lists(indices, offsets), lists(ratios[indices] * np.concatenate(strengths), offsets)
+        return pa.StructArray.from_arrays(columns, ["indices", "values"])
+
+    # SQL has no constructor for sparse vectors, but reads their JSON form.
+    sparse = F.expr(f"to_json(struct(struct(0 AS type, {len(ratios)} AS size, worst.indices, worst.values) AS vector))")
+    vector = F.from_json(sparse, StructType().add("vector", VectorUDT()))["vector"].alias("features")
+    return stored(examples.withColumn("worst", worst_window("text")).select("toxic", vector), "feature-vectors")
+
+
+def _fit(vectors: DataFrame, sizes: dict[int, int], penalty: float) -> tuple[np.ndarray, float]:
+    larger = max(sizes.values())
+    weighted = vectors.withColumn("weight", larger / F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0]))
+    # Standardizing the features would undo their scaling by the ratios.
+    settings = {"regParam": penalty / (2 * larger), "standardization": False, "maxIter": 60, "family": "binomial"}
+    fitted = LogisticRegression(labelCol="toxic", weightCol="weight", **settings).fit(weighted)
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _tally(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
