@@ -19,7 +19,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject texts that have no letter or are not clearly in one of the languages that ``lang`` names."""
+    """Reject texts that have no letter or are not clearly in one of the languages that ``lang`` names.
+
+    That includes other scripts and encoded data, whose bytes are unlike those of any such language.
+    """
     return keep_languages(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 

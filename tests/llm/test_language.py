@@ -1,9 +1,11 @@
+from copy import deepcopy
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import CLASHING, ODD_TEXTS, as_tuples, documents, messy_documents, messy_rows, prose
-from waveframe.llm.byte_network import ByteNetwork
+from waveframe.llm.byte_network import PADDING, ByteNetwork
 from waveframe.llm.language import identify_languages, keep_languages, train_language_model
 
 ALPHABETS = {"la": "abcdefgh", "el": "αβγδεζηθ", "ru": "абвгдежз"}
@@ -49,6 +51,27 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert identify_languages(documents(spark, {1: text}), model).first().lang_pred == "ru"
 
 
+def test_probabilities_equal_plain_loops(model):
+    embedding, filters, bias, output, output_bias = model.network.weights
+    reach, texts, expected = model.network.reach, ["a", "βγ жз ab", f"{prose(1, 9, 'abγδ')} {prose(2, 9, 'аб')}"], []
+    for data in map(str.encode, texts):
+        stride, evidence = model.window_bytes - reach + 1, 0
+        for begin in range(0, len(data), stride):
+            window = [*data[begin:], *[PADDING] * model.window_bytes][: model.window_bytes]
+            patches = (np.concatenate([embedding[byte] for byte in window[at : at + reach]]) for at in range(stride))
+            logits = np.maximum(np.max([patch @ filters for patch in patches], axis=0) + bias, 0) @ output + output_bias
+            evidence += min(len(data) - begin, stride) / len(data) * logits.astype(float)
+        expected.append(np.exp(evidence) / np.exp(evidence).sum())
+    np.testing.assert_allclose(model.probabilities(pa.array(texts)), expected, rtol=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = deepcopy(model)
+    for weight in undecided.network.weights[-2:]:
+        weight[:] = 0
+    assert identify_languages(documents(spark, {1: "abc"}), undecided).first() == (1, "el", pytest.approx(1 / 3))
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = train_language_model(labelled(spark, step=-1), max_windows=100, window_bytes=32, steps=100)
     assert all(map(np.array_equal, again.network.weights, model.network.weights))

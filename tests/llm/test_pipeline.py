@@ -1,3 +1,6 @@
+import base64
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -50,6 +53,33 @@ def test_a_whole_run_packs_what_is_left(spark, word_bpe, tmp_path):
     assert packed == {doc_id: len(word_bpe.encode(text).ids) + 1 for doc_id, text in left.items()}
 
 
+def test_the_language_stage_rejects_unknown_scripts_and_encoded_data(spark, data_root):
+    # Sentences and random bytes made up for the test.
+    noise = random.Random(0).randbytes(900)
+    unknown = ["これは日本語の文章です。" * 9, "Это текст о погоде. " * 9, base64.b64encode(noise).decode(), noise.hex()]
+    known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    docs = known.unionByName(documents(spark, enumerate(unknown, -9)), allowMissingColumns=True)
+    kept = [row.doc_id for row in STAGES["language_id"](spark, docs, "").select("doc_id").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * known.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [
+        ("language_id", {3}),
+        ("exact_dedup", {2, 3}),
+        ("simhash_dedup", {1, 3}),
+        ("suffix_array_dedup", {1, 2, 3}),
+        ("sequence_packing", {1, 2, 3}),
+    ],
+)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, name, left):
+    texts = {1: None, 2: "", 3: prose(7, 200_000)}
+    rows = STAGES[name](spark, corpus(spark, list(texts.items())), "").collect()
+    assert {row.doc_id for row in rows} == left
+    assert name == "sequence_packing" or all((row.text or "") == (texts[row.doc_id] or "") for row in rows)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_no_documents(spark, name):
     assert STAGES[name](spark, corpus(spark, []), "").collect() == []

@@ -18,6 +18,8 @@ MAX_LANGUAGES = 10_000
 # Training windows taken from one text, and windows that go through the network at a time.
 _WINDOWS_PER_TEXT = 4
 _WINDOW_BATCH = 32
+# The commonest pairs of bytes that make up this share of a language's sample are familiar.
+_FAMILIAR_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,16 @@ class LanguageModel:
     languages: list[str]
     network: ByteNetwork
     window_bytes: int
+    familiar_pairs: np.ndarray
+    coverage: list[float]
+
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's byte pairs that are common in some learned language; 1 if it has none.
+
+        A softmax must pick a language even for a foreign script or encoded data, often with confidence. This tells.
+        """
+        pairs = (_byte_pairs(text.as_py()) for text in texts.cast(pa.large_binary()))
+        return np.array([self.familiar_pairs[own].mean() if len(own) else 1.0 for own in pairs])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row for each text: the softmax of its windows' log-probabilities, averaged by their lengths.
@@ -68,7 +80,7 @@ def train_language_model(
     if len(languages) > 1:
         data, offsets = byte_view(sample["window"].combine_chunks())
         network.fit(_windows(data, offsets[:-1], offsets[1:], window_bytes), labels, steps)
-    return LanguageModel(languages.tolist(), network, window_bytes)
+    return LanguageModel(languages.tolist(), network, window_bytes, *_familiar_pairs(sample))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,16 +94,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
+    min_familiarity: float = 0.6,
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages``, by default any, with ``min_score``.
 
-    A model that knows no language has no grounds to reject a text, unless it lacks letters or ``languages`` is given.
+    A text also goes if its :meth:`~LanguageModel.familiarity` is below ``min_familiarity`` times what its language's
+    sample can be expected to cover, so a scant sample rejects little. A model that knows no language has no grounds to
+    reject a text, unless it lacks letters or ``languages`` is given.
     """
     if not model.languages and languages is None:
         return docs.filter(has_letter())
+
+    @F.arrow_udf("double")
+    def familiarity(texts: pa.Array) -> pa.Array:
+        return pa.array(model.familiarity(texts))
+
     found, wanted = language_of_text(model), model.languages if languages is None else list(languages)
-    return docs.filter(has_letter() & found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    names, shares = F.lit(model.languages).cast("array<string>"), F.lit(model.coverage).cast("array<double>")
+    expected = F.try_element_at(F.map_from_arrays(names, shares), found["lang_pred"])
+    is_clear = (found["score"] >= min_score) & (familiarity(whole_text()) >= min_familiarity * expected)
+    return docs.filter(has_letter() & found["lang_pred"].isin(wanted) & is_clear)
 
 
 def language_of_text(model: LanguageModel) -> Column:
@@ -127,6 +153,22 @@ def _sample_windows(rows: DataFrame, limit: int, window_bytes: int) -> pa.Table:
     return windows.orderBy(F.xxhash64("window", "lang")).limit(limit).toArrow()
 
 
+def _familiar_pairs(sample: pa.Table) -> tuple[np.ndarray, list[float]]:
+    """Which pairs are familiar, and for each language the Good-Turing estimate of the share that its sample covers."""
+    familiar, coverage = np.zeros(1 << 16, bool), []
+    for windows in sample.group_by("lang").aggregate([("window", "list")]).sort_by("lang")["window_list"].to_pylist():
+        pairs, counts = np.unique(np.concatenate(list(map(_byte_pairs, windows))), return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        familiar[pairs[order[: np.searchsorted(counts[order].cumsum(), _FAMILIAR_SHARE * counts.sum()) + 1]]] = True
+        coverage.append(float(counts[counts > 1].sum() / max(counts.sum(), 1)))
+    return familiar, coverage
+
+
+def _byte_pairs(text: bytes) -> np.ndarray:
+    codes = np.frombuffer(text.lower(), np.uint8).astype(np.uint16)
+    return codes[:-1] << 8 | codes[1:]
+
+
 def _windows(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     positions = begins.astype(np.uint32) + np.arange(length, dtype=np.uint32)[:, None]
     return np.where(positions < ends, data.take(positions, mode="clip"), np.int16(PADDING))
