@@ -1,82 +1,118 @@
 """Nearest neighbours by inner product, from a vantage-point tree for each shard of the vectors.
 
+A shard holds vectors of like length and direction. A query first searches its most promising shard. What it finds there
+sets a floor, and it then travels only to the shards whose :mod:`~waveframe.llm.cones` can still beat that floor.
+
 Both functions read ``vec_id`` and ``embedding`` and ignore other columns. Rows without an id take no part, nor do
 vectors that are null, empty or zero or hold a null or non-finite component. Of rows that share an id, the greatest
 vector counts. A vector is compared only with those of its own length.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import map_groups, map_rows
-from waveframe.llm.batches import offsets_of, ranges
-from waveframe.llm.corpus import one_per_id, stored, total
+from waveframe.functions.arrow import map_groups, to_matrix
+from waveframe.llm.batches import lists, offsets_of, ranges
+from waveframe.llm.cones import Cones, choose_centres, directions_of, nearest_centres
+from waveframe.llm.corpus import one_per_id, stored, uniform
 from waveframe.llm.vantage_tree import VantageTree
+from waveframe.operators.joins import lookup_join
 
 _LEAST_SHARDS = 4
+# A centre is drawn for each so many vectors. Their number and that of the length bands bound the table of cones.
+_CELL_VECTORS, _MOST_CENTRES = 64, 4096
+# Lengths fall into bands half an octave wide, so many on either side of the usual length.
+_BANDS_EACH_WAY = 4
 # Vector components that are multiplied at a time for the exact scores.
 _SCORE_VALUES = 1 << 18
 
+_SHARD = ["dimension", "shard"]
+_TREE_TYPES = (
+    "ids array<long>, copies array<long>, points array<double>, vantages array<double>, radii array<double>, "
+    "scale double"
+)
 
-def build_index(vectors: DataFrame, shard_values: int = 1 << 19, leaf_size: int = 64) -> DataFrame:
-    """A tree for each random shard of about ``shard_values`` components, as one row. It can be kept as Parquet.
 
-    Equal vectors of a shard are one point with several ids, so a much repeated vector costs no more than any other.
-    """
+class VectorIndex(NamedTuple):
+    """A row for each shard's tree and one for each cell's cone. Both can be kept as Parquet."""
+
+    trees: DataFrame
+    cones: DataFrame
 
-    def build(dimension: int, ids: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
-        points, point_of = np.unique(values.reshape(-1, dimension), axis=0, return_inverse=True)
-        tree, order = VantageTree.build(points, leaf_size)
-        place = np.argsort(order)[point_of.ravel()]
-        ids = ids[np.argsort(place, kind="stable")]
-        yield ids, np.bincount(place), tree.points.ravel(), tree.vantages.ravel(), tree.radii, tree.scale
 
-    returns = (
-        "ids array<long>, copies array<long>, points array<double>, vantages array<double>, radii array<double>, "
-        "scale double"
+def build_index(
+    vectors: DataFrame, shard_values: int = 1 << 19, leaf_size: int = 64, sample_values: int = 1 << 21
+) -> VectorIndex:
+    """Index every row, in shards of about ``shard_values`` components.
+
+    The cells' centres are drawn from a sample of about ``sample_values`` components. Small cells share a shard and a
+    crowded one is dealt to several. Equal vectors of a shard are one point with several ids.
+    """
+    rows = _usable(vectors)
+    centres, usual_length = _draw_centres(rows, sample_values)
+    placed = stored(rows.withColumn("place", _cell_of(centres, usual_length)).select(*rows.columns, "place.*"), "cells")
+    cells = placed.groupBy("band", "cell").agg(
+        F.count("*").alias("n_vectors"),
+        F.min("cosine").alias("least_cosine"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+        F.sum("dimension").alias("size"),
     )
-    shards = _dealt(vectors, "shard", shard_values, _LEAST_SHARDS)
-    return stored(map_groups(shards, ["dimension", "shard"], ["vec_id"], build, returns), "vantage-trees")
+    cells = _with_shards(cells.toArrow().sort_by([("band", "ascending"), ("cell", "ascending")]), shard_values)
+    own_centres = lists(centres[cells["cell"].to_numpy()].ravel(), np.arange(len(cells) + 1) * centres.shape[1])
+    cones = stored(vectors.sparkSession.createDataFrame(cells.append_column("centre", own_centres)), "cones")
+
+    shards = placed.join(F.broadcast(cones.select("band", "cell", "first_shard", "n_shards")), ["band", "cell"])
+    shards = shards.selectExpr("*", "first_shard + pmod(xxhash64(vec_id), n_shards) AS shard", "array(vec_id) AS ids")
+    trees = map_groups(shards, _SHARD, ["vec_id"], partial(_build_tree, leaf_size=leaf_size), _TREE_TYPES)
+    return VectorIndex(stored(trees, "vantage-trees"), cones)
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, block_values: int = 1 << 17
+    index: VectorIndex, queries: DataFrame, k: int = 20, factor: float = 1.0, block_values: int = 1 << 20
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, other than the row with its own id.
 
     Scores are inner products of the original vectors in double precision; ties go to the smaller id. With ``factor`` 1
-    the search is exact. A larger one prunes branches as if they were that many times farther, trading recall for work.
-    Every block of about ``block_values`` query components visits every tree. Without candidates a query has no rows.
+    the search is exact. A larger one prunes shards and branches as if they were that many times farther, trading recall
+    for work. One task searches a tree for about ``block_values`` query components, so only a tree that more ask for is
+    copied. Without candidates a query has no rows.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-
-    def gather(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
-        yield ids, values
-
-    def search(dimension, query_ids, query_values, ids, copies, points, vantages, radii, scale) -> Iterator[tuple]:
-        tree = VantageTree(points.reshape(-1, dimension), vantages.reshape(-1, dimension), radii, scale)
-        asked = query_values.reshape(-1, dimension)
-        # One more than k, because the query's own row may be among them.
-        query, point = tree.search(asked, k + 1, factor)
-        parts = np.array_split(np.arange(len(query)), len(query) * dimension // _SCORE_VALUES + 1)
-        score = np.concatenate([(asked[query[part]] * tree.points[point[part]]).sum(axis=1) for part in parts])
-        taken = np.minimum(copies[point], k + 1)
-        vec_id = ids[ranges(offsets_of(copies)[point], taken)]
-        yield _best(query_ids[query].repeat(taken), vec_id, score.repeat(taken), k)
-
-    blocks = _dealt(queries, "block", block_values, 1)
-    returns = "query_ids array<long>, query_values array<double>"
-    blocks = stored(map_groups(blocks, ["dimension", "block"], ["vec_id"], gather, returns), "query-blocks")
-    visits = index.withColumn("block", _each(blocks, "block")).join(
-        blocks.withColumn("shard", _each(index, "shard")).hint("merge"), ["dimension", "shard", "block"]
-    )
-    found = map_rows(visits, search, "query_id array<long>, vec_id array<long>, score array<double>", keep=[])
+    table = index.cones.select(*Cones._fields).toArrow()
+    if not len(table):
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    cones = Cones(*(to_matrix(column.combine_chunks()) for column in table.columns))
+    visit = partial(_visit, index.trees, k=k, factor=factor, block_values=block_values)
+
+    @F.arrow_udf("array<long>")
+    def home(values: pa.Array) -> pa.Array:
+        directions, _ = directions_of(values, cones.centre.shape[1])
+        return lists(cones.most_promising(directions, k + 1), np.arange(len(values) + 1))
+
+    @F.arrow_udf("array<long>")
+    def within_reach(values: pa.Array, floors: pa.Array) -> pa.Array:
+        directions, lengths = directions_of(values, cones.centre.shape[1])
+        shards = cones.within_reach(directions, floors.to_numpy() / lengths, factor)
+        return lists(np.concatenate(shards), offsets_of(list(map(len, shards))))
+
+    no_floor = F.lit(-np.inf)
+    asked = stored(_usable(queries).withColumns({"floor": no_floor, "shards": home("values")}), "queries")
+    first = stored(visit(asked), "first-found")
+    floors = first.groupBy(F.col("query_id").alias("vec_id"))
+    floors = floors.agg(F.count("*").alias("found"), F.min("score").alias("low"))
+    floor = F.when((F.col("found") == k) & (F.col("low") < np.inf), F.col("low")).otherwise(no_floor)
+    others = F.array_except(within_reach("values", "floor"), "shards")
+    again = asked.join(floors, "vec_id", "left").withColumn("floor", floor).withColumn("shards", others)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select(F.inline(F.arrays_zip(*found.columns))).withColumn("rank", rank)
+    ranked = first.union(visit(stored(again.select(asked.columns), "queries"))).withColumn("rank", rank)
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -87,19 +123,91 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _dealt(vectors: DataFrame, group: str, group_values: int, least_groups: int) -> DataFrame:
-    """The usable vectors, each in a random numbered ``group``."""
+def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("values"))
     finite = F.forall("values", lambda value: F.abs(value) < float("inf"))
     usable = one_per_id(rows, "vec_id", "values").filter(finite & F.exists("values", lambda value: value != 0))
-    groups = max(total(rows, F.array_size("values")) // group_values + 1, least_groups)
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
-    return usable.select("*", F.array("vec_id").alias("ids"), F.size("values").alias("dimension"), number.alias(group))
-
-
-def _each(groups: DataFrame, number: str) -> Column:
-    last = groups.agg(F.max(number)).first()[0] or 0
-    return F.explode(F.sequence(F.lit(0), F.lit(last).cast("long")))
+    return usable.withColumn("dimension", F.size("values"))
+
+
+def _draw_centres(rows: DataFrame, sample_values: int) -> tuple[np.ndarray, float]:
+    """The cells' centres, and the usual length of a vector."""
+    count, size = rows.selectExpr("count(*)", "coalesce(sum(dimension), 0)").first()
+    sample = rows.filter(uniform("vec_id") * size < sample_values).toArrow().sort_by("vec_id")
+    if not len(sample):
+        return np.ones((1, 1)), 1.0
+    directions, lengths = directions_of(sample["values"].combine_chunks(), int(np.median(sample["dimension"])))
+    wanted = min(count // _CELL_VECTORS, len(sample) // 8, _MOST_CENTRES - 1) + 1
+    return choose_centres(directions, wanted), float(np.median(lengths))
+
+
+def _cell_of(centres: np.ndarray, usual_length: float) -> Column:
+    @F.arrow_udf("struct<band: long, cell: long, cosine: double, length: double>")
+    def place(values: pa.Array) -> pa.Array:
+        directions, lengths = directions_of(values, centres.shape[1])
+        bands = np.rint(2 * (np.log2(lengths) - np.log2(usual_length))).clip(-_BANDS_EACH_WAY, _BANDS_EACH_WAY)
+        columns = bands.astype(np.int64), *nearest_centres(directions, centres), lengths
+        return pa.StructArray.from_arrays(columns, ["band", "cell", "cosine", "length"])
+
+    return place("values")
+
+
+def _with_shards(cells: pa.Table, shard_values: int) -> pa.Table:
+    """Fill shards with cells in their order. A new band starts a new shard, so that no long vector flattens a tree."""
+    sizes = cells["size"].to_pylist()
+    capacity = min(shard_values, sum(sizes) // _LEAST_SHARDS + 1)
+    firsts, counts, n_shards, room, last_band = [], [], 0, 0, None
+    for band, size in zip(cells["band"].to_pylist(), sizes):
+        counts.append(-(-size // capacity))
+        if size > room or band != last_band:
+            n_shards, room, last_band = n_shards + counts[-1], capacity, band
+        firsts.append(n_shards - counts[-1])
+        room -= size
+    columns = {"first_shard": pa.array(firsts, pa.int64()), "n_shards": pa.array(counts, pa.int64())}
+    return pa.table(dict(zip(cells.column_names, cells.columns)) | columns)
+
+
+def _build_tree(dimension, ids, values, *, leaf_size) -> Iterator[tuple]:
+    points, point_of = np.unique(values.reshape(-1, dimension), axis=0, return_inverse=True)
+    tree, order = VantageTree.build(points, leaf_size)
+    place = np.argsort(order)[point_of.ravel()]
+    ids = ids[np.argsort(place, kind="stable")]
+    yield ids, np.bincount(place), tree.points.ravel(), tree.vantages.ravel(), tree.radii, tree.scale
+
+
+def _visit(trees: DataFrame, queries: DataFrame, k: int, factor: float, block_values: int) -> DataFrame:
+    """``query_id, vec_id, score``: the best ``k`` that reach a query's ``floor`` in each of its ``shards``."""
+    visits = queries.selectExpr("vec_id", "dimension", "explode(shards) AS shard", "floor", "values")
+    demand = visits.groupBy(_SHARD).agg(F.ceil(F.sum("dimension") / block_values).alias("n_blocks"))
+    demand = stored(demand, "demand")
+    listed = "array(vec_id) AS asking", "array(floor) AS floors", "values"
+    visitors = lookup_join(visits, demand, _SHARD, "vec_id", "inner")
+    visitors = visitors.selectExpr(*_SHARD, "pmod(xxhash64(shard, vec_id), n_blocks) AS block", *listed)
+    hosts = trees.join(demand.hint("shuffle_hash"), _SHARD)
+    hosts = hosts.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    found = map_groups(
+        hosts.unionByName(visitors, allowMissingColumns=True),
+        [*_SHARD, "block"],
+        [F.desc_nulls_last("scale")],
+        partial(_search_tree, k=k, factor=factor),
+        "query_id array<long>, vec_id array<long>, score array<double>",
+        keep=[],
+    )
+    return found.select(F.inline(F.arrays_zip(*found.columns)))
+
+
+def _search_tree(dimension, asking, floors, values, ids, copies, points, vantages, radii, scale, *, k, factor):
+    if scale is None or not len(asking):
+        return
+    tree = VantageTree(points.reshape(-1, dimension), vantages.reshape(-1, dimension), radii, scale)
+    asked = values.reshape(-1, dimension)
+    # One more than k, because the query's own row may be among them.
+    query, point = tree.search(asked, k + 1, factor, floors)
+    parts = np.array_split(np.arange(len(query)), len(query) * dimension // _SCORE_VALUES + 1)
+    score = np.concatenate([(asked[query[part]] * tree.points[point[part]]).sum(axis=1) for part in parts])
+    taken = np.minimum(copies[point], k + 1)
+    vec_id = ids[ranges(offsets_of(copies)[point], taken)]
+    yield _best(asking[query].repeat(taken), vec_id, score.repeat(taken), k)
 
 
 def _best(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -51,7 +51,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner product.
 
-    The search is exact, since a relaxed one misses most neighbours once a few vectors are longer than the rest.
+    The search is exact. How much a larger factor would lose depends on the vectors; measure it with ``recall``.
     """
     vectors = _table(spark, data_dir, "embeddings")
     return search_index(build_index(vectors), vectors.filter("vec_id % 20 = 0"), k=20)

@@ -26,7 +26,7 @@ class VantageTree(NamedTuple):
     @classmethod
     def build(cls, points: np.ndarray, leaf_size: int) -> tuple["VantageTree", np.ndarray]:
         """The tree of non-zero ``points``, and the order in which it holds them."""
-        scale = float(np.linalg.norm(points, axis=1).max())
+        scale = float(_lengths(points).max())
         inside = points / scale
         lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))])
         nodes = (1 << (-(-len(points) // max(leaf_size, 2)) - 1).bit_length()) - 1
@@ -44,13 +44,17 @@ class VantageTree(NamedTuple):
             spans += [(low, middle), (middle, high)]
         return cls(points[order], vantages[:, :-1], radii, scale), order
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, factor: float, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a point, as two arrays of positions, with each query's ``k`` largest products and ties.
 
         A branch is skipped if ``factor`` times the least distance that it can hold exceeds the ``k``-th best so far.
+        Products below a query's floor are not wanted.
         """
-        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        best = np.full((len(queries), k), -np.inf)
+        lengths = _lengths(queries)
+        directions = queries / lengths[:, None]
+        best = (floors / lengths / self.scale).repeat(k).reshape(-1, k)
         found = []
 
         def scan(asking: np.ndarray, low: int, high: int) -> None:
@@ -89,6 +93,11 @@ class VantageTree(NamedTuple):
             stack.append((2 * node + 1, low, middle, asking, np.maximum(bound, outside)))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Unlike a sum of squares, this neither underflows nor overflows on the way."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def _distance(product: np.ndarray) -> np.ndarray:
     """The distance between unit vectors with this inner product."""
     return np.sqrt(np.maximum(2 - 2 * product, 0))
