@@ -126,7 +126,7 @@ def test_a_full_run_moves_all_earlier_output_to_the_archive_and_leaves_strangers
     assert spark.read.csv(str(folder / "signals"), header=True).count() == 2 * 2 * WIDTH
     assert spark.read.parquet(str(folder / "report")).count() == 2
     assert NormalizedOutput(spark, folder).beat_rows().isEmpty()
-    assert csv_files(tmp_path / "out.replaced" / Store(spark, folder).commits()[-1].version) == earlier
+    assert csv_files(tmp_path / "out.replaced" / Store(spark, folder).last_commit().version) == earlier
     assert all(path.read_text() == "mine" for path in strangers)
 
 

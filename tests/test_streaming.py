@@ -88,21 +88,21 @@ def eager_compaction(spark):
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_a_compaction_changes_no_beat(spark, eager_compaction, tmp_path, monkeypatch, published):
-    job, touch = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations"), Folder.touch
+    job, rename = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations"), Folder.rename
 
-    def crash(folder, name):
-        if published or ".change." in name:
-            touch(folder, name)
-        if ".change." not in name:
+    def crash(folder, name, new_name):
+        if published or ".since-0." in new_name:
+            rename(folder, name, new_name)
+        if ".since-0." not in new_name:
             raise ZeroDivisionError
 
     job.run(signals=samples(1, 2), annotations=[(1, 0, 0, 3, "", "N"), (1, 1, 3, 3, "", "N")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(Folder, "touch", crash)
+        patch.setattr(Folder, "rename", crash)
         job.run(signals=samples(3, 4))
     job.run(signals=samples(4, 5, 6))
     assert job.read(beats.read_complete_beats, "ann_idx", "max_voltage") == [(0, 1.0), (0, 3.0), (1, 1.0), (1, 6.0)]
-    assert len(Store(spark, job.folder).snapshot().versions) == 2
+    assert len(Store(spark, job.folder).snapshot().numbers) == 1
 
 
 def test_late_samples_correct_what_has_been_compacted(spark, eager_compaction, tmp_path):
@@ -111,7 +111,7 @@ def test_late_samples_correct_what_has_been_compacted(spark, eager_compaction, t
         job.run(signals=samples(*range(first, first + 200)))
     voltages = [row[2] for row in job.read(signals.read_filtered, "lead_no", "sample_idx", "voltage") if row[0] == 1]
     np.testing.assert_allclose(voltages, brute_force.remove_baseline(np.arange(600.0)), atol=1e-8)
-    assert len(Store(spark, job.folder).snapshot().versions) == 2
+    assert len(Store(spark, job.folder).snapshot().numbers) == 1
 
 
 def test_a_late_opener_makes_the_dropped_mark_count(spark, tmp_path):
@@ -151,6 +151,15 @@ def test_a_late_dropout_unites_two_episodes(spark, tmp_path):
     assert job.read(episodes.read_lead_off_episodes, *columns) == [(0, 3000, 3), (5000, 5000, 1)]
 
 
+def test_a_batch_rewrites_only_the_episodes_near_it_and_long_ones_stay_whole(spark, tmp_path):
+    job = Job(spark, tmp_path, episodes.start_lead_off_episodes, "signals")
+    job.run(signals=[(1, i, time, None, 1.0) for i, time in enumerate([-0.5, 0.5, 9.0, 599.5])])
+    job.run(signals=[(1, 9, 600.5, None, 1.0)])
+    found = job.read(episodes.read_lead_off_episodes, "start_ms", "end_ms", "n_samples")
+    assert found == [(-500, 500, 2), (9000, 9000, 1), (599_500, 600_500, 2)]
+    assert Store(spark, job.folder).snapshot().history(episodes.EPISODES).count() == 5
+
+
 def test_a_beat_is_published_once_when_its_last_sample_arrives(spark, tmp_path):
     job, mark = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations"), (1, 0, 0, 3, "", "N")
     job.run(signals=samples(1, 3, 3), annotations=[mark])
@@ -200,8 +209,9 @@ def test_samples_arriving_in_order_rewrite_only_the_end_of_the_series(spark, tin
     job = Job(spark, tmp_path, signals.start_remove_baseline, "signals")
     job.run(signals=samples(*range(14_000)))
     job.run(signals=samples(*range(14_000, 14_100)))
-    snapshot = Store(spark, job.folder).snapshot()
-    rewritten = snapshot.history(signals.FILTERED).where(f"version = '{snapshot.versions[-1]}' AND lead_no = 1")
+    store = Store(spark, job.folder)
+    rewritten = store.snapshot().history(signals.FILTERED)
+    rewritten = rewritten.where(f"version = '{store.last_commit().version}' AND lead_no = 1")
     assert sorted(row.start for row in rewritten.select("start").collect()) == [5 * 2304, 6 * 2304]
     voltages = [row[2] for row in job.read(signals.read_filtered, "lead_no", "sample_idx", "voltage") if row[0] == 1]
     np.testing.assert_allclose(voltages, brute_force.remove_baseline(np.arange(14_100.0)), atol=1e-8)

@@ -1,12 +1,14 @@
 import pytest
 
 from tests.conftest import configured
+from waveframe.sources import versions
 from waveframe.sources.scratch import scratch_folder, scratch_scope
 from waveframe.sources.versions import Store, Table
 from waveframe.threads import in_parallel
 
 SEEN = Table("seen", "key int", ["key"])
 VALUES = Table("values", "key int, value string", ["key"], claims=SEEN)
+PAGES = Table("pages", "record_id bigint, page bigint", along="page")
 
 
 @pytest.fixture
@@ -60,20 +62,21 @@ def test_a_long_key_is_never_shuffled_whole(spark, store, capsys, broadcast_byte
 
 def test_a_full_commit_hides_and_retires_everything_before_it(store):
     put(store, {1: "a"})
+    first = store.last_commit().version
     put(store, {2: "b"}, full=True)
     assert contents(store.read(VALUES)) == [(2, "b")]
-    first = store.commits()[0].version
     assert store.retired() == [f"{store.uri}/{name}/version={first}" for name in ("seen", "values")]
 
 
-def test_a_failed_commit_changes_nothing(store):
+@pytest.mark.parametrize("restarted", [False, True])
+def test_a_failed_commit_changes_nothing(spark, store, restarted):
     put(store, {1: "a"})
     with pytest.raises(ZeroDivisionError), store.commit("test", full=True) as draft:
         write(draft, {1: "x"})
         raise ZeroDivisionError
-    put(store, {2: "b"})
+    assert contents(store.read(VALUES)) == [(1, "a")] and len(store.retired()) == 2
+    put(Store(spark, store.uri) if restarted else store, {2: "b"})
     assert contents(store.read(VALUES)) == [(1, "a"), (2, "b")]
-    assert len(store.retired()) == 2
 
 
 def test_the_slower_of_two_writers_is_refused(store):
@@ -83,28 +86,44 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert contents(store.read(VALUES)) == [(1, "f")]
 
 
-def test_a_lookup_opens_only_the_versions_that_it_needs(spark, store):
+def rows_scanned(rows):
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_reads_only_the_versions_that_it_needs(spark, store):
     for number in range(6):
-        put(store, {number: "a", 9: str(number)})
-    rows = store.snapshot().read(VALUES, among=spark.createDataFrame([(2,), (9,)], "key int"))
-    assert contents(rows) == [(2, "a"), (9, "5")]
-    assert len({path.split("/")[-2] for path in rows.inputFiles() if "/values/" in path}) == 2
+        put(store, {number: "a"})
+    put(store, {5: "b"})
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = store.snapshot().read(VALUES, among=spark.createDataFrame([(2,), (5,)], "key int"))
+        assert contents(rows) == [(2, "a"), (5, "b")] and rows_scanned(rows) == 3
 
 
-@pytest.mark.parametrize(("piled_commits", "versions"), [(100, 20), (4, 2)])
-def test_a_lookup_of_recent_pages_reads_no_more_rows_as_the_history_grows(spark, store, piled_commits, versions):
-    pages, rows_read = Table("pages", "record_id bigint, page bigint", order=["record_id", "page"]), []
+@pytest.mark.parametrize(("record_id", "page"), [("id", "{0}"), ("300 * {0} + id", "0")])
+def test_a_lookup_of_hundreds_of_records_reads_no_more_rows_as_the_history_grows(spark, store, record_id, page):
+    rows_read = []
     for number in range(20):
-        batch = spark.range(30).coalesce(1).selectExpr("id % 3 AS record_id", f"{10 * number} + id div 3 AS page")
+        columns = f"{record_id.format(number)} AS record_id", f"bigint({page.format(number)}) AS page"
+        batch = spark.range(300).coalesce(1).selectExpr(*columns)
         with store.commit("test") as draft, configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-            draft.write(pages, batch)
+            draft.write(PAGES, batch)
             if number in (4, 19):
-                found = draft.read(pages, among=batch)
-                assert len(found.collect()) == 30
-                scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-                rows_read.append(scan.metrics().apply("numOutputRows").value())
-        store.compact_recent([pages], piled_commits)
-    assert rows_read == [30, 30] and len(store.snapshot().versions) == versions
+                found = draft.read(PAGES, among=batch)
+                assert len(found.collect()) == 300
+                rows_read.append(rows_scanned(found))
+    assert rows_read == [300, 300]
+
+
+@pytest.mark.parametrize("filter_keys", [1, 100])
+def test_lookups_of_few_and_of_many_keys_agree(spark, store, monkeypatch, filter_keys):
+    monkeypatch.setattr(versions, "_FILTER_KEYS", filter_keys)
+    rows = spark.range(-150, 150).selectExpr("pmod(id, 5) AS record_id", "id AS page")
+    with store.commit("test") as draft:
+        draft.write(PAGES, rows)
+    for wanted, columns in (("record_id < 2", ["record_id"]), ("page % 64 IN (-1, 0)", rows.columns)):
+        found = store.snapshot().read(PAGES, among=rows.where(wanted).select(columns))
+        assert contents(found) == contents(rows.where(wanted))
 
 
 def test_compaction_keeps_the_contents_and_refuses_to_hide_a_table(store):
@@ -113,30 +132,36 @@ def test_compaction_keeps_the_contents_and_refuses_to_hide_a_table(store):
     with pytest.raises(ValueError, match="would hide seen"):
         store.compact([VALUES])
     store.compact([VALUES, SEEN])
-    assert len(store.snapshot().versions) == 1 and contents(store.read(VALUES)) == [(1, "x"), (2, "b")]
+    assert len(store.snapshot().numbers) == 1 and contents(store.read(VALUES)) == [(1, "x"), (2, "b")]
 
 
-def test_uniting_recent_commits_keeps_the_contents_and_few_markers(store):
-    expected = {}
-    for values in [{1: "a", 2: "b"}, {3: "c"}, {4: "d"}, {4: "e"}, {1: ""}, {2: "fg"}, {5: "h"}, {3: ""}, {}, {1: "i"}]:
+def test_rewrites_leave_readers_time_and_remove_only_what_the_same_run_wrote(spark, tmp_path):
+    earlier, store, expected = Store(spark, tmp_path / "out"), Store(spark, tmp_path / "out"), {1: "a", 2: "b"}
+    put(earlier, expected)
+    inherited = f"version={earlier.last_commit().version}"
+    for values in [{3: "c"}, {1: ""}, {2: "fg"}, {}]:
         put(store, values)
         opened_before = store.read(VALUES)
-        store.compact_recent([VALUES, SEEN], 2)
+        store.compact([VALUES, SEEN])
         expected |= values
         rows = sorted((key, letter) for key, value in expected.items() for letter in value)
         assert contents(store.read(VALUES)) == rows == contents(opened_before)
-    assert len(store.snapshot().versions) == 2 and len(store.commits()) == 4
+    assert [path.name for path in (tmp_path / "out.replaced/values").iterdir()] == [inherited]
+    assert len(list((tmp_path / "out/values").iterdir())) == 3
 
 
-def test_markers_grow_with_the_logarithm_of_the_history(store):
-    count, commit_sizes = 4, [1, 4, 16, 64]
-    for number in range(sum(commit_sizes)):
+def test_there_is_one_marker_however_long_the_history(store, tmp_path):
+    for number in range(85):
         with store.commit(f"batch-{number}"):
             pass
-        store.compact_recent([], count)
-        commits = store.commits()
-        assert len(commits) <= count * len(commit_sizes) and commits[-1].label == f"batch-{number}"
-    assert len(store.snapshot().versions) == len(commit_sizes)
+    assert len(list(tmp_path.glob("_commits/[!.]*"))) == 1 and store.last_commit().label == "batch-84"
+
+
+def test_a_folder_in_an_earlier_layout_is_refused_rather_than_read_as_empty(store, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits/00000000-0123abcd.change.batch-0").touch()
+    with pytest.raises(ValueError, match="earlier release"):
+        store.read(VALUES)
 
 
 def test_pinned_settings_cannot_change(store):

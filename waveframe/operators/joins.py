@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.functions.columns import floor_div
+from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
 
 # An upper bound for a row of a key and one short value in a hash table.
@@ -43,8 +44,9 @@ def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]
     """An inner :func:`lookup_join` inside a streaming query, so that stateful operators can follow it.
 
     The blocks to come are not known, so a ``lookup`` too large to broadcast is copied once for each possible salt.
+    It is stored as it stands when the query starts, so that it cannot outgrow its measure.
     """
-    sizes = tuning(stream)
+    sizes, lookup = tuning(stream), materialize(lookup, "lookup")
     if lookup.count() * _LOOKUP_ROW_BYTES <= sizes.broadcast_bytes:
         return stream.join(F.broadcast(lookup), list(keys))
     salted = stream.withColumn("_salt", F.expr(f"pmod(hash({index}), {sizes.stream_salts})"))

@@ -130,10 +130,12 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A uniquely named folder that is made here and now inside ``parent``. Only such a folder can be removed."""
+    """A folder that is made here and now, which fails if it exists. Only such a folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.uri)
         self.create()
 
     def remove(self) -> None:
@@ -142,10 +144,10 @@ class NewFolder(Folder):
 
 
 class TemporaryFolder(NewFolder):
-    """A :class:`NewFolder` that is removed at the latest when the application ends."""
+    """A new, uniquely named folder inside ``parent``, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, parent, prefix)
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._location)
 
     def __enter__(self) -> "TemporaryFolder":

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
 
-Such uniquely named folders, made in the same run, are the only thing that the library ever removes.
+Uniquely named folders such as these, made in the same run, are the only thing that the library ever removes.
 """
 
 import tempfile
@@ -40,9 +40,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if the path exists."""
-    df.write.partitionBy(*partition_by).options(**_PARQUET_OPTIONS).parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
+    """Write a new Parquet table and return it as read back. By default this fails if the path exists."""
+    df.write.mode(mode).partitionBy(*partition_by).options(**_PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

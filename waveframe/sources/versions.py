@@ -1,37 +1,37 @@
-"""Output folders that change by atomic commits and never lose a file.
+"""Output folders of Parquet tables that change all at once or not at all.
 
-Every run, wave or micro-batch writes new files under ``<table>/version=<id>/`` and then creates one empty marker in
-``_commits/``. Readers go by the markers alone, so a job that stops at any point has changed nothing. A *full* commit
-hides everything before it, and a compaction the commits that it unites; any other replaces the keys that it claims.
-What is no longer read can be moved to an archive beside the folder, ``<folder>.replaced``, which the owner looks after.
+Every run, wave or micro-batch writes new files under ``<table>/version=<id>/`` and then renames the one marker in
+``_commits/``, which says what range of versions counts. A job that stops at any point before that has changed nothing.
+A *full* commit hides everything before it; any other replaces the keys that it claims. What earlier runs wrote and is
+no longer read moves to an archive beside the folder, ``<folder>.replaced``, which the owner looks after.
 
 A folder has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from itertools import takewhile
-from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveframe.operators.joins import lookup_join
+from waveframe.functions.columns import floor_div
+from waveframe.operators.joins import lookup_join, salted_join
 from waveframe.sources.filesystem import Folder, NewFolder
 from waveframe.sources.scratch import write_table
 
-# Beyond this many commits, compacted or not, a lookup first finds out which versions and rows it has to read.
-_FEW_COMMITS = 3
-# The most boxes around the wanted keys that a scan is given.
-_KEY_BOXES = 32
+# Pages or time buckets in one partition of a table that is stored by them.
+_RANGE_LENGTH = 64
+# A lookup of up to this many keys gives them to the scan as a filter.
+_FILTER_KEYS = 1 << 14
 
 _VERSION_FOLDER = re.compile(r"version=[0-9]{8}-[0-9a-f]{8}")
+_MARKER = re.compile(r"([0-9]{8}-[0-9a-f]{8})\.since-([0-9]+)\.(.*)")
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Table:
     Without a ``key`` commits only add rows. With one, a commit replaces all earlier rows of the keys that it wrote
     to the table ``claims``, by default this one. A separate table lets a commit replace a key's rows with none.
     Where keys are never null and one may hold very many rows, ``index`` names the integer column to salt them by.
-    Compaction sorts the rows by ``order``, by default the key, so that lookups on those columns can skip most of them.
+    A table of history is partitioned by ranges of the integer column that runs ``along`` each record.
     """
 
     name: str
@@ -49,61 +49,53 @@ class Table:
     key: Sequence[str] = ()
     claims: "Table | None" = None
     index: str | None = None
-    order: Sequence[str] = ()
+    along: str | None = None
 
 
 class Commit(NamedTuple):
+    """The last ``version`` of a folder, and the number ``since`` which versions count."""
+
     version: str
-    scope: str
+    since: int
     label: str
 
     @property
-    def covers(self) -> range:
-        """The numbers of the commits that this one stands for, its own last."""
-        number = _number(self.version)
-        first = {"change": number, "full": 0}.get(self.scope, self.scope.removeprefix("from-"))
-        return range(int(first), number + 1)
+    def number(self) -> int:
+        return _number(self.version)
+
+    @property
+    def marker(self) -> str:
+        return f"{self.version}.since-{self.since}.{self.label}"
 
 
 class Snapshot:
-    """The tables of a folder as of a fixed list of versions."""
+    """The tables of a folder as a range of version numbers has them."""
 
-    def __init__(self, spark: SparkSession, uri: str, versions: Sequence[str]) -> None:
-        self.spark, self.uri, self.versions = spark, uri, list(versions)
+    def __init__(self, spark: SparkSession, uri: str, numbers: range) -> None:
+        self.spark, self.uri, self.numbers = spark, uri, numbers
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those that match a row of ``among`` on its (key) columns."""
-
-        def scan(source: Table, versions: Sequence[str]) -> DataFrame:
-            rows = self._scan(source, versions).where(nearby)
-            return rows if among is None else rows.join(among, among.columns, "left_semi").select(rows.columns)
-
-        def newest(versions: Sequence[str]) -> DataFrame:
-            return scan(claims, versions).groupBy(*table.key).agg(F.max("version").alias("version"))
-
-        claims = table.claims or table
-        holding = self._versions_with(table)
-        claiming = self._versions_with(claims) if table.key else []
-        is_selective = among is not None and any(_number(version) >= _FEW_COMMITS for version in holding + claiming)
-        nearby = _boxes_around(among) if is_selective else F.lit(True)
-        if is_selective and claiming:
-            owners = {row.version for row in newest(claiming).select("version").distinct().collect()}
-            holding = [version for version in holding if version in owners]
-        rows = scan(table, holding)
-        if later := [version for version in claiming if holding and version > holding[0]]:
-            rows = _without_superseded(rows, newest(later), table)
-        return rows.drop("version")
+        holding, claims = self._versions_with(table), table.claims or table
+        select = _selection(among, table) if holding and among is not None else lambda rows: rows
+        rows = select(self._scan(table, holding))
+        claiming = self._versions_with(claims) if table.key and holding else []
+        if later := [version for version in claiming if version > holding[0]]:
+            newest = select(self._scan(claims, later)).groupBy(*table.key).agg(F.max("version").alias("version"))
+            rows = _without_superseded(rows, newest, table)
+        return rows.drop("version", "range")
 
     def history(self, table: Table) -> DataFrame:
         """All rows since the last full commit, superseded ones included, with their ``version``."""
-        return self._scan(table, self._versions_with(table))
+        return self._scan(table, self._versions_with(table)).drop("range")
 
     def _versions_with(self, table: Table) -> list[str]:
-        written = set(Folder(self.spark, f"{self.uri}/{table.name}").names())
-        return [version for version in self.versions if f"version={version}" in written]
+        written = _versions_in(self.spark, self.uri, table.name)
+        return [version for version in written if _number(version) in self.numbers]
 
     def _scan(self, table: Table, versions: Sequence[str]) -> DataFrame:
-        schema, base = f"{table.schema}, version string", f"{self.uri}/{table.name}"
+        partitions = "version string, range bigint" if table.along else "version string"
+        schema, base = f"{table.schema}, {partitions}", f"{self.uri}/{table.name}"
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{base}/version={version}" for version in versions]
@@ -113,23 +105,29 @@ class Snapshot:
 class Draft(Snapshot):
     """A commit in the making. It sees what it has written; nobody else does yet."""
 
-    def __init__(self, store: "Store", earlier: Sequence[str], version: str) -> None:
-        super().__init__(store.spark, store.uri, [*earlier, version])
-        self._store, self.version = store, version
-
-    def working_folder(self, name: str) -> NewFolder:
-        """A new folder in :meth:`subfolder` that outlasts the commit, until :meth:`Store.remove_working_folders`."""
-        self._store.working_folders.append(NewFolder(self.spark, f"{self.uri}/{self.subfolder(name)}", "work"))
-        return self._store.working_folders[-1]
+    def __init__(self, store: "Store", commit: Commit) -> None:
+        super().__init__(store.spark, store.uri, range(commit.since, commit.number + 1))
+        self._store, self.version = store, commit.version
 
     def subfolder(self, name: str) -> str:
         """Where this commit's files of the kind ``name`` belong, relative to the store."""
         return f"{name}/version={self.version}"
 
+    def working_folder(self, name: str) -> NewFolder:
+        """A new folder in :meth:`subfolder` that outlasts the commit, until :meth:`Store.remove_working_folders`."""
+        self._store.working_folders.append(NewFolder(self.spark, f"{self.uri}/{self.subfolder(name)}/work"))
+        return self._store.working_folders[-1]
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as read back."""
-        columns = StructType.fromDDL(table.schema).names
-        return write_table(rows.select(columns), f"{self.uri}/{self.subfolder(table.name)}")
+        folder = NewFolder(self.spark, f"{self.uri}/{self.subfolder(table.name)}")
+        self._store.own_versions[folder.uri] = folder
+        rows = rows.select(StructType.fromDDL(table.schema).names)
+        if not table.along:
+            return write_table(rows, folder.uri, mode="append")
+        ranged = rows.withColumn("range", floor_div(table.along, _RANGE_LENGTH))
+        ranged = ranged.sortWithinPartitions("range", "record_id", table.along)
+        return write_table(ranged, folder.uri, ["range"], mode="append").drop("range")
 
 
 class Store:
@@ -138,42 +136,58 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.uri = spark, Folder(spark, path).uri
         self.archive = f"{self.uri}.replaced"
+        # What the commits of this very object have made. Nothing else is ever removed.
         self.working_folders: list[NewFolder] = []
-        self._markers = Folder(spark, f"{self.uri}/_commits")
+        self.own_versions: dict[str, NewFolder] = {}
+        self._markers, self._is_swept = Folder(spark, f"{self.uri}/_commits"), False
 
-    def commits(self) -> list[Commit]:
-        return [Commit(*name.split(".", 2)) for name in self._markers.names()]
+    def last_commit(self) -> Commit | None:
+        # Where renaming means copying, there are two markers for a moment.
+        if not (names := self._markers.names()):
+            return None
+        if not (marker := _MARKER.fullmatch(names[-1])):
+            raise ValueError(f"{self.uri} has the layout of an earlier release; run the job into a new folder")
+        return Commit(marker[1], int(marker[2]), marker[3])
 
-    def snapshot(self, commits: Sequence[Commit] | None = None) -> Snapshot:
-        """The folder after ``commits``, by default all."""
-        return Snapshot(self.spark, self.uri, _live_versions(self.commits() if commits is None else commits))
+    def snapshot(self) -> Snapshot:
+        last = self.last_commit()
+        return Snapshot(self.spark, self.uri, range(last.since, last.number + 1) if last else range(0))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def commit(self, label: str, full: bool = False) -> AbstractContextManager[Draft]:
+    @contextmanager
+    def commit(self, label: str, full: bool = False) -> Iterator[Draft]:
         """Publish everything written to the draft when the block ends without an error."""
-        return self._publish("full" if full else "change", label)
-
-    def compact(self, tables: Sequence[Table]) -> None:
-        """Rewrite the current rows as one full commit. ``tables`` must name everything that the folder holds."""
-        self._rewrite(tables, self.snapshot(), "full", "compact")
+        last = self.last_commit()
+        number = last.number + 1 if last else 0
+        commit = Commit(f"{number:08d}-{uuid.uuid4().hex[:8]}", last.since if last and not full else number, label)
+        if not self._is_swept:
+            # A failed attempt would otherwise count as soon as its number does.
+            self._set_aside(self._version_folders(lambda version: _number(version) >= number))
+        self._is_swept = False
+        yield Draft(self, commit)
+        if self.last_commit() != last:
+            self._set_aside(self._version_folders(commit.version.__eq__))
+            raise RuntimeError(f"Another writer committed to {self.uri} in the meantime; nothing was published")
+        if last:
+            self._markers.rename(last.marker, commit.marker)
+        else:
+            self._markers.touch(commit.marker)
+        self._is_swept = True
 
-    def compact_recent(self, tables: Sequence[Table], count: int) -> None:
-        """Unite the newest commits, under the last one's label, whenever ``count`` of like size have piled up.
+    def compact(self, tables: Sequence[Table], label: str = "compact") -> None:
+        """Rewrite the current rows as one full commit. ``tables`` must name everything that the folder holds.
 
-        Both the number of commits and the times that a row is rewritten thus grow with the logarithm of the history.
-        What this hides goes to the archive only when it next has work to do, which leaves readers time to finish.
+        What this hides stays until the next time, which leaves readers time to finish.
         """
-        commits = self.commits()
-        if not _pile(commits, count):
-            return
-        self.archive_retired()
-        for hidden in sorted(set(commits) - set(_live(commits))):
-            marker = Folder(self.spark, f"{self._markers.uri}/{'.'.join(hidden)}")
-            marker.move_into(Folder(self.spark, f"{self.archive}/{self._markers.name}"))
-        while pile := _pile(self.commits(), count):
-            self._rewrite(tables, self.snapshot(pile), f"from-{pile[0].covers.start}", pile[-1].label)
+        if missing := set(self._data_folders()) - {table.name for table in tables}:
+            raise ValueError(f"Compacting {self.uri} would hide {', '.join(sorted(missing))}")
+        self.clear_retired()
+        current = self.snapshot()
+        with self.commit(label, full=True) as draft:
+            for table in tables:
+                draft.write(table, _clustered(current.read(table), table))
 
     def pin(self, **settings: object) -> None:
         """Remember settings that the stored keys depend on, and refuse different ones later."""
@@ -190,46 +204,57 @@ class Store:
 
         Ask only while no job is writing, since a commit in the making looks like a failed attempt.
         """
-        live = {f"version={version}" for version in _live_versions(self.commits())}
-        folders = [Folder(self.spark, f"{self.uri}/{name}") for name in self._data_folders()]
-        return [
-            f"{folder.uri}/{name}"
-            for folder in folders
-            for name in folder.names()
-            if _VERSION_FOLDER.fullmatch(name) and name not in live
-        ]
+        counting = self.snapshot().numbers
+        return self._version_folders(lambda version: _number(version) not in counting)
+
+    def clear_retired(self) -> None:
+        """Move the :meth:`retired` folders to the archive. Those that this object wrote itself are removed instead."""
+        self._set_aside(self.retired())
 
     def remove_working_folders(self) -> None:
-        """Remove those that this very object's commits made. What another run left behind is not among them."""
         while self.working_folders:
             self.working_folders.pop().remove()
 
-    def archive_retired(self) -> None:
-        """Move the :meth:`retired` folders to the archive, where they keep their relative paths."""
-        for uri in self.retired():
-            Folder(self.spark, uri).move_into(Folder(self.spark, f"{self.archive}/{uri.split('/')[-2]}"))
+    def _set_aside(self, uris: Sequence[str]) -> None:
+        for uri in uris:
+            if uri in self.own_versions:
+                self.own_versions.pop(uri).remove()
+            else:
+                Folder(self.spark, uri).move_into(Folder(self.spark, f"{self.archive}/{uri.split('/')[-2]}"))
 
-    @contextmanager
-    def _publish(self, scope: str, label: str) -> Iterator[Draft]:
-        before = self.commits()
-        # The random part keeps a new attempt clear of whatever a failed one left behind.
-        commit = Commit(f"{before[-1].covers.stop if before else 0:08d}-{uuid.uuid4().hex[:8]}", scope, label)
-        yield Draft(self, _live_versions([*before, commit])[:-1], commit.version)
-        if self.commits() != before:
-            raise RuntimeError(f"Another writer committed to {self.uri} in the meantime; nothing was published")
-        self._markers.touch(".".join(commit))
-
-    def _rewrite(self, tables: Sequence[Table], source: Snapshot, scope: str, label: str) -> None:
-        if missing := set(self._data_folders()) - {table.name for table in tables}:
-            raise ValueError(f"Compacting {self.uri} would hide {', '.join(sorted(missing))}")
-        with self._publish(scope, label) as draft:
-            for table in tables:
-                draft.write(table, _clustered(source.read(table), table))
+    def _version_folders(self, wanted: Callable[[str], bool]) -> list[str]:
+        return [
+            f"{self.uri}/{name}/version={version}"
+            for name in self._data_folders()
+            for version in filter(wanted, _versions_in(self.spark, self.uri, name))
+        ]
 
     def _data_folders(self) -> list[str]:
         return [name for name in Folder(self.spark, self.uri).names() if not name.startswith("_")]
 
 
+def _selection(among: DataFrame, table: Table) -> Callable[[DataFrame], DataFrame]:
+    """A semi-join with ``among``. Few keys are also a filter, by which Spark skips partitions and row groups."""
+    names, distinct = among.columns, among.dropna().distinct()
+    keys = distinct.limit(_FILTER_KEYS + 1).toArrow()
+
+    def joined(rows: DataFrame) -> DataFrame:
+        if table.along and table.along not in names:
+            return salted_join(rows, distinct, names, table.along, "left_semi").select(rows.columns)
+        return rows.join(distinct, names, "left_semi").select(rows.columns)
+
+    def filtered(rows: DataFrame) -> DataFrame:
+        values = {name: set(keys[name].to_pylist()) for name in names if pa.types.is_integer(keys[name].type)}
+        if table.along in values:
+            values["range"] = {value // _RANGE_LENGTH for value in values[table.along]}
+        for name, wanted in values.items():
+            rows = rows.where(f"{name} IN ({', '.join(map(str, wanted))})" if wanted else "false")
+        few = among.sparkSession.createDataFrame(keys, distinct.schema)
+        return rows.join(F.broadcast(few), names, "left_semi").select(rows.columns)
+
+    return joined if len(keys) > _FILTER_KEYS else filtered
+
+
 def _without_superseded(rows: DataFrame, newest: DataFrame, table: Table) -> DataFrame:
     if table.index:
         dated = lookup_join(rows, newest.withColumnRenamed("version", "_newest"), table.key, table.index, "left")
@@ -239,37 +264,14 @@ def _without_superseded(rows: DataFrame, newest: DataFrame, table: Table) -> Dat
 
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
-    order = [name for name in (*(table.order or table.key), table.index) if name]
+    order = ["record_id", table.along] if table.along else [name for name in (*table.key, table.index) if name]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
 
 
-def _boxes_around(keys: DataFrame) -> Column:
-    """A condition that all ``keys`` meet, by which Parquet's statistics let a scan skip the rows far from them."""
-    box = F.pmod(F.xxhash64(keys.columns[0]), F.lit(_KEY_BOXES))
-    spans = keys.groupBy(box).agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in keys.columns))
-    boxes = (reduce(and_, (F.col(name).between(*row[name]) for name in keys.columns)) for row in spans.collect())
-    return reduce(or_, boxes, F.lit(False))
+def _versions_in(spark: SparkSession, uri: str, name: str) -> list[str]:
+    names = filter(_VERSION_FOLDER.fullmatch, Folder(spark, f"{uri}/{name}").names())
+    return [name.removeprefix("version=") for name in names]
 
 
 def _number(version: str) -> int:
     return int(version.partition("-")[0])
-
-
-def _live(commits: Sequence[Commit]) -> list[Commit]:
-    live = []
-    for commit in commits:
-        while live and live[-1].covers.stop > commit.covers.start:
-            live.pop()
-        live.append(commit)
-    return live
-
-
-def _live_versions(commits: Sequence[Commit]) -> list[str]:
-    return [commit.version for commit in _live(commits)]
-
-
-def _pile(commits: Sequence[Commit], count: int) -> list[Commit]:
-    """The newest live commits that each cover no more than the last, if there are ``count`` and several of them."""
-    live = _live(commits)
-    pile = list(takewhile(lambda commit: len(commit.covers) <= len(live[-1].covers), reversed(live)))
-    return pile[::-1] if len(pile) >= max(count, 2) else []

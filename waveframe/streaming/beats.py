@@ -21,7 +21,6 @@ from waveframe.operators.positions import (
     with_pages,
     with_sample_range,
 )
-from waveframe.operators.records import prune_records
 from waveframe.operators.series import explode_samples
 from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Draft, Store, Table
@@ -34,10 +33,10 @@ _MARK_TYPES = "record_id bigint, ann_idx bigint, beat_type string, first_sample
 _RUN_TYPES = f"{RUN_KEY_TYPES}, voltage_lead1 array<double>, voltage_lead2 array<double>"
 _LENGTH = "last_sample - first_sample + 1"
 
-RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}", order=PAGE)
+RUNS = Table("runs", f"record_id bigint, {_RUN_TYPES}", along="page")
 # Ordinary marks, once for each page that they reach into, and the rare ones that are too long for that.
-MARKS = Table("marks", f"{_MARK_TYPES}, page bigint", order=PAGE)
-LONG_MARKS = Table("long_marks", _MARK_TYPES, order=["record_id", "ann_idx"])
+MARKS = Table("marks", f"{_MARK_TYPES}, page bigint", along="page")
+LONG_MARKS = Table("long_marks", _MARK_TYPES)
 BEATS = Table(
     "beats",
     "record_id bigint, lead_no int, ann_idx bigint, beat_type string, "
@@ -100,7 +99,7 @@ def _update_beats(batch: DataFrame, draft: Draft) -> None:
 
 def _possibly_complete(marks: DataFrame, draft: Draft) -> DataFrame:
     """A mark longer than all its record's samples cannot be complete, and might name countless pages."""
-    runs = prune_records(draft.read(RUNS), marks)
+    runs = draft.read(RUNS, among=marks.select(RECORD))
     arrived = runs.groupBy(RECORD).agg(F.expr("sum(run_last - run_first + 1) AS arrived"))
     return salted_join(marks, arrived, RECORD, "ann_idx").where(f"{_LENGTH} <= arrived").select(_MARK)
 

@@ -1,5 +1,7 @@
 """Group arriving electrode dropouts into episodes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,41 +16,46 @@ from waveframe.streaming.sink import commit_batches
 # A dropout this many milliseconds or more after the one before starts a new episode.
 EPISODE_GAP_MS = 2000
 
-_SPAN_TYPES = "record_id bigint, lead_no int, start_ms bigint, end_ms bigint, n_samples bigint"
+# Episodes are stored cut at the borders of periods this long, a multiple of the gap, so a batch redoes only its own.
+_PERIOD_MS = 300 * EPISODE_GAP_MS
+_PERIOD = [*SERIES, "period"]
+
+_SPAN_TYPES = "record_id bigint, lead_no int, period bigint, start_ms bigint, end_ms bigint, n_samples bigint"
 DROPOUTS = Table("dropouts", _SPAN_TYPES)
-EPISODES = Table("episodes", _SPAN_TYPES, SERIES)
+EPISODES = Table("episodes", _SPAN_TYPES, _PERIOD, along="period")
 
 
 def start_lead_off_episodes(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each series' episodes current. A series' list is replaced as a whole, since a late dropout can unite two."""
+    """Keep each series' episodes current. A period's list is replaced whole, since a late dropout can unite two."""
     incomplete = is_finite("time_s") & ~F.least(*map(is_finite, LEAD_COLUMNS.values()))
     rows = signals.where(incomplete).select("record_id", "sample_idx", "time_s", *LEAD_COLUMNS.values())
     leads = explode_arrivals(first_arrivals(rows)).select("record_id", "time_s", lead_voltages())
     dropouts = leads.where(~is_finite("voltage")).withColumn("ms", F.expr("floor(time_s * 1000 + 0.5D)"))
-    spans = dropouts.selectExpr(*SERIES, "ms AS start_ms", "ms AS end_ms", "1L AS n_samples")
+    dropouts = dropouts.withColumn("period", floor_div("ms", _PERIOD_MS))
+    spans = dropouts.selectExpr(*_PERIOD, "ms AS start_ms", "ms AS end_ms", "1L AS n_samples")
     return commit_batches(spans, folder, _update_episodes, every, compact=[DROPOUTS, EPISODES])
 
 
 def read_lead_off_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return Store(spark, folder).read(EPISODES)
+    return merge_spans(Store(spark, folder).read(EPISODES))
 
 
-def merge_spans(spans: DataFrame, gap_ms: int = EPISODE_GAP_MS) -> DataFrame:
-    """Unite the spans of a series that overlap or lie less than ``gap_ms`` apart."""
-    reached = max_before(_unite(spans, F.col("start_ms")), SERIES, "start_ms", F.col("end_ms"), "reached")
+def merge_spans(spans: DataFrame, gap_ms: int = EPISODE_GAP_MS, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Unite the spans with equal ``keys`` that overlap or lie less than ``gap_ms`` apart."""
+    reached = max_before(_unite(spans, keys, F.col("start_ms")), keys, "start_ms", F.col("end_ms"), "reached")
     opens = F.expr(f"int(reached IS NULL OR start_ms - reached >= {gap_ms})")
-    return _unite(sum_before(reached, SERIES, "start_ms", opens, "opened"), F.col("opened") + opens)
+    return _unite(sum_before(reached, keys, "start_ms", opens, "opened"), keys, F.col("opened") + opens)
 
 
 def _update_episodes(batch: DataFrame, draft: Draft) -> None:
     # Dropouts within one gap's length always share an episode, which shrinks a dead lead to a row per two seconds.
-    fresh = draft.write(DROPOUTS, _unite(batch, floor_div("start_ms", EPISODE_GAP_MS)))
-    known = draft.read(EPISODES, among=fresh.select(SERIES))
-    draft.write(EPISODES, merge_spans(fresh.unionByName(known)))
+    fresh = draft.write(DROPOUTS, _unite(batch, _PERIOD, floor_div("start_ms", EPISODE_GAP_MS)))
+    known = draft.read(EPISODES, among=fresh.select(_PERIOD))
+    draft.write(EPISODES, merge_spans(fresh.unionByName(known), keys=_PERIOD))
 
 
-def _unite(spans: DataFrame, group: Column) -> DataFrame:
-    united = spans.groupBy(*SERIES, group.alias("group")).agg(
+def _unite(spans: DataFrame, keys: Sequence[str], group: Column) -> DataFrame:
+    united = spans.groupBy(*keys, group.alias("group")).agg(
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n_samples").alias("n_samples")
     )
     return united.drop("group")

@@ -31,12 +31,11 @@ from waveframe.streaming.sink import commit_batches
 from waveframe.tuning import tuning
 
 _BUCKET = ["record_id", "bucket"]
+_BUCKET_TYPES = "record_id bigint, bucket bigint, lead_no int"
 
-CHUNKS = Table("chunks", f"record_id bigint, bucket bigint, lead_no int, {OUTLINE_TYPES}, {SAMPLE_TYPES}", _BUCKET)
+CHUNKS = Table("chunks", f"{_BUCKET_TYPES}, {OUTLINE_TYPES}, {SAMPLE_TYPES}", _BUCKET, along="bucket")
 FILTERED = Table("filtered", f"record_id bigint, lead_no int, start bigint, {SAMPLE_TYPES}", [*SERIES, "start"])
-TICKS = Table(
-    "ticks", "record_id bigint, bucket bigint, lead_no int, tick array<bigint>, voltage array<double>", _BUCKET
-)
+TICKS = Table("ticks", f"{_BUCKET_TYPES}, tick array<bigint>, voltage array<double>", _BUCKET)
 
 
 def start_remove_baseline(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -37,8 +37,8 @@ class Tuning:
     broadcast_bytes: int = 1 << 26
     # Text files up to this size are read whole; larger ones are split over tasks.
     whole_file_bytes: int = 1 << 24
-    # Commits of like size that a streaming job lets pile up before it unites them.
-    piled_commits: int = 16
+    # Commits that a streaming job lets pile up before it rewrites its tables as one.
+    piled_commits: int = 32
     # Tasks that share one record's rows of a micro-batch where a stream meets a table too large to broadcast.
     stream_salts: int = 16
 
