@@ -152,7 +152,9 @@ def test_a_resumed_run_equals_an_uninterrupted_one_and_redoes_nothing(spark, tmp
     inputs, folder = tables(spark, {1: "NN", 2: "NV", 3: "N~", 4: "VVN", 5: "NN"}), tmp_path / "resumed"
     waves = incremental.normalize_in_waves(*inputs, str(folder), WIDTH, waves=3)
     n_finished = next(waves)
-    finished, untouched = csv_files(folder), on_disk(folder)
+    finished = csv_files(folder)
+    # Each commit renames the folder's one marker.
+    untouched = {path: changed for path, changed in on_disk(folder).items() if path.parent.name != "_commits"}
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(normalize, "stage_files", lambda *arguments: (output_folder.stage_files(*arguments), 1 / 0))

@@ -1,17 +1,21 @@
 """How the streaming jobs behave between batches and across crashes. Their final results are in test_queries."""
 
+import os
 import re
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from inspect import signature
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.conftest import configured
-from tests.made_up import MIDNIGHT, annotation_text, frame, recording, signal_text
+from tests.made_up import MIDNIGHT, annotation_text, arrow_table, frame, recording, signal_text
+from tests.test_versions import rows_scanned
 from waveframe.plans.output import NormalizedOutput
 from waveframe.sources.filesystem import Folder
 from waveframe.sources.tables import SCHEMAS
@@ -217,6 +221,29 @@ def test_samples_arriving_in_order_rewrite_only_the_end_of_the_series(spark, tin
     np.testing.assert_allclose(voltages, brute_force.remove_baseline(np.arange(14_100.0)), atol=1e-8)
 
 
+def test_the_last_of_twenty_batches_reads_no_more_stored_rows_than_the_fifth(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        rows = [(record_id, number, 32.0 * number, 1.0, 1.0) for record_id in range(200)]
+        pq.write_table(arrow_table("signals", rows), tmp_path / f"{number}.parquet")
+        os.utime(tmp_path / f"{number}.parquet", (number, number))
+    read, rows_read = Draft.read, Counter()
+
+    def counted(draft, table, among):
+        found = read(draft, table, among)
+        if draft.numbers[-1] in (4, 19):
+            with configured(draft.spark, {"spark.sql.adaptive.enabled": "false"}):
+                found.toArrow()
+            rows_read[draft.numbers[-1]] += rows_scanned(found)
+        return found
+
+    monkeypatch.setattr(Draft, "read", counted)
+    stream = spark.readStream.schema(SCHEMAS["signals"]).option("maxFilesPerTrigger", 1)
+    with configured(spark, {SHUFFLE_PARTITIONS: 1}):
+        signals.start_resample(stream.parquet(f"{tmp_path}/*.parquet"), str(tmp_path / "out")).awaitTermination()
+    assert 0 < rows_read[19] <= rows_read[4]
+    assert signals.read_ticks(spark, str(tmp_path / "out")).count() == 20 * 200 * 2
+
+
 def test_a_file_waits_for_its_counterpart_and_only_later_ones_replace_the_output(spark, tmp_path):
     catalog, lead_map = frame(spark, "record_catalog", [(1, None, 50, MIDNIGHT)]), frame(spark, "lead_map", [])
     start = partial(deliveries.start_normalize_deliveries, catalog=catalog, lead_map=lead_map, width=10)
