@@ -80,14 +80,12 @@ class Features:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self._hashes >> 64 - _SIEVE_BITS] = True
 
-        def numbers(hashes: np.ndarray) -> np.ndarray:
-            hashes = hashes[sieve[hashes >> 64 - _SIEVE_BITS]]
-            places = np.searchsorted(self._hashes[:-1], hashes)
-            return places[self._hashes[places] == hashes]
-
         def window(words: list[str]) -> Window:
-            found, counts = _tally(list(map(numbers, self._ngrams.hashes(" ".join(words)))))
-            return Window(found, 1 + np.log(counts))
+            steps = self._ngrams.hashes(" ".join(words))
+            hashes, counts = _tally([step[sieve[step >> 64 - _SIEVE_BITS]] for step in steps])
+            numbers = np.searchsorted(self._hashes[:-1], hashes)
+            found = self._hashes[numbers] == hashes
+            return Window(numbers[found], 1 + np.log(counts[found]))
 
         for words in map(str.split, texts):
             yield [window(words[begin : begin + WINDOW_WORDS]) for begin in range(0, len(words) or 1, WINDOW_WORDS)]
