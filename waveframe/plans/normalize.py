@@ -141,12 +141,9 @@ def write_text_records(
 ) -> None:
     """Process the catalogued records that have either file into a commit, and report what could not be read."""
     problem = first_that_applies({"missing_file": "count(*) < 2", "bad_header": "max(size(missing_columns)) > 0"}, None)
+    signals, annotations = in_parallel(signals.materialized, annotations.materialized)
     headers = select_records(signals.headers.unionByName(annotations.headers), catalog)
-    signals, annotations, records = in_parallel(
-        signals.materialized,
-        annotations.materialized,
-        lambda: materialize(headers.groupBy(RECORD).agg(problem.alias("problem")), "records"),
-    )
+    records = materialize(headers.groupBy(RECORD).agg(problem.alias("problem")), "records")
     in_parallel(
         lambda: write_records(draft, signals.rows, annotations.rows, records, lead_map, width),
         lambda: draft.write(TEXT_PROBLEMS, select_records(signals.problems.unionByName(annotations.problems), records)),

@@ -1,4 +1,4 @@
-"""Ordered CSV files of any length, through Spark's own sink and source. See :mod:`waveframe.sources.parts`."""
+"""Ordered CSV files of any length, written by Spark's own sink. See :mod:`waveframe.sources.parts`."""
 
 import codecs
 import re
@@ -53,16 +53,6 @@ def write_parts(lines: DataFrame, folder: Folder, **options: str) -> None:
     writer.options(maxRecordsPerFile=0, **options).csv(folder.uri)
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all CSV files below a folder, if it exists, with their file's URI as ``path``."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        return spark.createDataFrame([], f"path string, {schema}").limit(0)
-    rows = spark.read.csv(folder.uri, schema, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # This function costs far less per row than the source's metadata column.
-    return rows.select(F.input_file_name().alias("path"), "*")
-
-
 def numbered_rows(folder: Folder, pattern: str, keys: Sequence[Column], columns: Mapping[str, str]) -> DataFrame:
     """The ``keys``, ``row_no`` from 0 and typed ``columns`` of all rows in the files whose URI matches ``pattern``.
 
