@@ -7,7 +7,12 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark would start new Python workers and compile all generated code again for each session, so that each can have
+# files of its own. The library adds none.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SETTINGS = {
+    **_SHARED_WORKERS,
     # Rows hold long arrays; with small batches the JVM and Python work at the same time instead of in turns.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 23),
     # One job has more distinct stages than the default cache of generated code holds.
@@ -22,10 +27,13 @@ def session_builder() -> SparkSession.Builder:
 
 
 def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """A session that has ``settings`` and otherwise those that ``spark`` has now, whatever is set there later."""
+    """A session that has ``settings`` and otherwise those that ``spark`` has now, whatever is set there later.
+
+    All such sessions share their Python workers, so a stream may open one in every batch.
+    """
     session = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    for key, value in {**inherited, **_SHARED_WORKERS, **settings}.items():
         # A builder can leave application-wide settings on a session. They have no effect there, and cannot be set.
         with suppress(AnalysisException):
             session.conf.set(key, value)
