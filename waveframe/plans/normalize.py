@@ -94,7 +94,7 @@ def export_beat_tables(
     status = first_that_applies({"no_beats": "n_beats = 0", "failed_symbol_check": "NOT ok"}, "beats_only")
     with publishing(Store(annotations.sparkSession, output), "beat-tables", full=True) as draft:
         in_parallel(
-            lambda: stage_files(draft, leads.where("ok"), None, beats, width),
+            lambda: stage_files(draft, leads.where("ok"), None, lambda: beats, width),
             lambda: draft.write(REPORT, leads.withColumn("status", status)),
         )
     return NormalizedOutput(annotations.sparkSession, output)
@@ -122,11 +122,9 @@ def write_records(
     """Process ``records`` into a commit. One that has a non-null ``problem`` column is only reported with it."""
     if "problem" not in records.columns:
         records = records.withColumn("problem", F.lit(None).cast("string"))
-    leads, beats = in_parallel(
-        partial(_plan_leads, annotations, records, lead_map, _checked(width)),
-        partial(_beat_tables, annotations, records.where("problem IS NULL"), width),
-    )
+    leads = _plan_leads(annotations, records, lead_map, _checked(width))
     wanted = leads.where("problem IS NULL AND n_beats > 0")
+    beats = partial(_beat_tables, annotations, wanted.where("ok"), width)
     series = partial(remove_baseline, prune_records(signals, wanted), wanted.select(*SERIES, "n_beats"))
     manifest = stage_files(draft, wanted, series, beats, width)
 
