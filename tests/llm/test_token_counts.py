@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tests.conftest import configured
 from tests.llm.made_up import ODD_TEXTS, as_tuples, documents, in_any_order, messy_documents, messy_rows, prose
-from waveframe.llm.corpus import tokenizer_file
+from tests.test_output_files import plan_nodes
+from waveframe.llm import token_counts
+from waveframe.llm.corpus import stored, tokenizer_file
 from waveframe.llm.token_counts import CountCache, count_tokens
 
 PIECES = "piece_bpe_32k.model"
@@ -29,5 +32,18 @@ def test_stored_counts_are_used_for_their_own_tokenizer_only(spark, tmp_path):
     assert as_tuples(other) == [(1, 3, 1), (2, 3, 1), (3, 1, 1)]
 
 
+def test_a_large_cache_is_not_shuffled_for_a_few_documents(spark, like_a_cluster, tmp_path, monkeypatch):
+    path, steps = tokenizer_file(PIECES), []
+    counts = spark.range(50_000).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS n_tokens")
+    CountCache(spark, str(tmp_path), path).append(counts)
+    monkeypatch.setattr(token_counts, "stored", lambda rows, purpose: steps.append(rows) or stored(rows, purpose))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps.append(count_tokens(documents(spark, {1: "77", 2: "77", 3: "a"}), path, str(tmp_path)))
+        results = [sorted(step.collect()) for step in steps]
+    exchanges = [node for step in steps for node in plan_nodes(step) if node.nodeName() == "Exchange"]
+    assert results[-1] == [(1, 2, 77), (2, 2, 77), (3, 1, 1)]
+    assert 0 < sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) < 50
+
+
 def test_no_documents(spark, tmp_path):
     assert count_tokens(documents(spark, {}), tokenizer_file(PIECES), str(tmp_path)).collect() == []

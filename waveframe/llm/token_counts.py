@@ -13,6 +13,7 @@ from waveframe.llm.encoders import ID_BYTES, shared_encoder, tokenizer_version
 from waveframe.llm.joins import skewed_join
 from waveframe.operators.joins import possibly_among
 from waveframe.sources.filesystem import Folder
+from waveframe.sources.scratch import write_table
 
 _SLICE_BYTES = 1 << 20
 
@@ -33,8 +34,9 @@ class CountCache:
         reader = self._spark.read.schema("digest binary, n_tokens long").option("recursiveFileLookup", True)
         return reader.parquet(self._folder.uri)
 
-    def append(self, counts: DataFrame) -> None:
-        counts.select("digest", "n_tokens").write.parquet(f"{self._folder.uri}/{uuid.uuid4().hex}")
+    def append(self, counts: DataFrame) -> DataFrame:
+        """Store ``counts``, and return just those as read back."""
+        return write_table(counts.select("digest", "n_tokens"), f"{self._folder.uri}/{uuid.uuid4().hex}")
 
 
 def count_tokens(
@@ -44,7 +46,8 @@ def count_tokens(
 
     Normalizing makes null the empty text, repairs malformed UTF-8 and then applies ``normalize``, if given. Counts are
     looked up in ``cache_dir`` by the SHA-256 of that text and the version digest of the tokenizer. Each distinct text
-    that is missing is tokenized once and appended; a run without misses shuffles no text.
+    that is missing is tokenized once and appended; a run without misses shuffles no text. The cache is scanned once,
+    and :func:`possibly_among` drops the counts of other texts there, before any shuffle.
 
     Null and empty texts have no tokens, and long ones are counted whole. Null and repeated ids pass through, a result
     for each row. Other columns are ignored, and no rows give no rows.
@@ -56,12 +59,14 @@ def count_tokens(
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     rows = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "digests")
 
-    missing = stored(rows.select("digest").distinct().join(cache.read(), "digest", "anti"), "misses")
+    cached = possibly_among(cache.read(), rows, "digest").distinct()
+    wanted = stored(rows.groupBy("digest").agg(F.count("*").alias("size")).join(cached, "digest", "left"), "lookups")
+    counts, missing = wanted.drop("size").dropna(), wanted.filter("n_tokens IS NULL").select("digest")
     if not missing.isEmpty():
         distinct = possibly_among(texts, missing, "digest").groupBy("digest").agg(F.first("text").alias("text"))
         n_tokens = _token_count(docs.sparkSession, tokenizer_path, F.col("text"))
-        cache.append(distinct.join(missing, "digest").withColumn("n_tokens", n_tokens))
-    counted = skewed_join(rows, cache.read().distinct(), ["digest"], ["doc_id"])
+        counts = counts.unionByName(cache.append(distinct.join(missing, "digest").withColumn("n_tokens", n_tokens)))
+    counted = skewed_join(rows, counts, ["digest"], ["doc_id"], sizes=wanted)
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
