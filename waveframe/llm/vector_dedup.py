@@ -3,7 +3,8 @@
 Equal vectors collapse into one *point*. Points get learned binary codes, and those that share a substring of their
 codes meet in a bucket of that substring's table. Only codes travel to the buckets. The few points that find a close
 code there then fetch their vectors, which decide. Links are counted and reduced to stars where they are found, so a
-group's pairs never become rows, and crowded buckets are cut into tiles of bounded size.
+group's pairs never become rows, and crowded buckets are cut into tiles of bounded size. The points in the dense core of
+a large group meet only those outside it, and their links to each other are a sum; see :mod:`waveframe.llm.cores`.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from waveframe.functions.arrow import Kernel, map_groups
 from waveframe.llm.batches import lists, ranges
 from waveframe.llm.components import connected_components, spanning_stars
+from waveframe.llm.cores import NO_CORE, Cores, find_cores
 from waveframe.llm.corpus import one_per_id, stored, uniform
 from waveframe.llm.joins import skewed_join
 from waveframe.llm.quantisation import BinaryCodes, learn_codes, unit
@@ -29,6 +31,7 @@ _CODED_COMPONENTS = 1024
 
 _DIGEST = ["digest1", "digest2"]
 _BUCKET = ["kind", "table", "key"]
+_CORE = ["kind", "core"]
 _TILE = [*_BUCKET, "tile_row", "tile_column"]
 
 
@@ -55,15 +58,17 @@ def near_duplicate_vectors(
     rows = _with_kind(vectors, label)
     points = rows.filter("kind IS NOT NULL").groupBy(*_DIGEST, "kind", "vector")
     points = stored(points.agg(F.min("vec_id").alias("point"), F.count("*").alias("size")), "points")
-    codes = _fit_codes(points, threshold, recall, max_sample)
+    codes, cores = _fit(points, threshold, recall, max_sample, tile_points)
+    coded = stored(_encode(points, codes, cores), "codes")
 
-    tiles = _cut_into_tiles(_table_entries(points, codes), tile_points)
-    close = _map_tiles(tiles, partial(_retrieve, codes=codes), "point long, stripe long, code array<long>")
+    tiles = _cut_into_tiles(_table_entries(coded, codes), tile_points)
+    close = _map_tiles(tiles, partial(_retrieve, codes=codes), "point long, stripe long, core long, code array<long>")
     fetched = skewed_join(stored(close, "candidates"), points.select("point", "size", "vector"), ["point"], _TILE)
     returns = "point array<long>, n_links array<long>, a array<long>, b array<long>"
     found = _map_tiles(fetched, partial(_rerank, codes=codes, threshold=threshold), returns).drop(*_TILE)
+    found = stored(found.unionByName(_links_within_cores(coded)), "reranked")
 
-    groups = points.drop("kind", "vector").join(_link_groups(stored(found, "reranked")), "point", "left")
+    groups = points.drop("kind", "vector").join(_link_groups(found), "point", "left")
     members = skewed_join(rows.select("vec_id", *_DIGEST), groups, _DIGEST, ["vec_id"], "left", sizes=points)
     return members.selectExpr(
         "vec_id",
@@ -86,13 +91,16 @@ def _with_kind(vectors: DataFrame, label: str | None) -> DataFrame:
     return rows.withColumns({name: F.xxhash64(F.lit(name), "kind", "vector") for name in _DIGEST})
 
 
-def _fit_codes(points: DataFrame, threshold: float, recall: float, max_sample: int) -> BinaryCodes:
+def _fit(
+    points: DataFrame, threshold: float, recall: float, max_sample: int, tile_points: int
+) -> tuple[BinaryCodes, Cores]:
     n_points, largest = points.groupBy("kind").count().agg(F.sum("count"), F.max("count")).first()
     drawn = points.filter(uniform("point") * (n_points or 0) < max_sample).orderBy(uniform("point")).limit(max_sample)
     sample = drawn.select("vector").toArrow()["vector"].combine_chunks() if n_points else pa.array([[1.0]])
     components = min(sample.value_lengths().to_numpy().max(), _CODED_COMPONENTS)
     key_bits = min(max(((largest or 0) // _BUCKET_POINTS).bit_length(), _LEAST_KEY_BITS), _MOST_KEY_BITS)
-    return learn_codes(_directions(sample, components), threshold, key_bits, recall)
+    directions, tile_share = _directions(sample, components), tile_points / (n_points or 1)
+    return learn_codes(directions, threshold, key_bits, recall), find_cores(directions, threshold, tile_share)
 
 
 def _directions(vectors: pa.ListArray, components: int) -> np.ndarray:
@@ -102,54 +110,75 @@ def _directions(vectors: pa.ListArray, components: int) -> np.ndarray:
     return unit(np.bincount(cells, vectors.flatten().to_numpy(), len(vectors) * components).reshape(-1, components))
 
 
-def _table_entries(points: DataFrame, codes: BinaryCodes) -> DataFrame:
+def _encode(points: DataFrame, codes: BinaryCodes, cores: Cores) -> DataFrame:
     @F.arrow_udf("array<long>")
     def encode(vectors: pa.Array) -> pa.Array:
         words = codes.encode(_directions(vectors, len(codes.mean)))
         return lists(words.ravel(), np.arange(len(words) + 1) * words.shape[1])
 
-    coded = stored(points.select("point", "kind", encode("vector").alias("code")), "codes")
+    @F.arrow_udf("long")
+    def core_of(vectors: pa.Array) -> pa.Array:
+        keeps_its_angles = vectors.value_lengths().to_numpy() <= len(codes.mean)
+        return pa.array(np.where(keeps_its_angles, cores.of(_directions(vectors, len(codes.mean))), NO_CORE))
+
+    return points.select("point", "size", "kind", encode("vector").alias("code"), core_of("vector").alias("core"))
+
+
+def _table_entries(coded: DataFrame, codes: BinaryCodes) -> DataFrame:
     tables = zip(codes.words.tolist(), codes.masks.tolist())
     keys = F.array(*(F.col("code")[word].bitwiseAND(F.lit(mask)) for word, mask in tables))
-    return coded.select("*", F.posexplode(keys).alias("table", "key"))
+    return coded.drop("size").select("*", F.posexplode(keys).alias("table", "key"))
 
 
 def _cut_into_tiles(entries: DataFrame, tile_points: int) -> DataFrame:
-    """Deal a bucket's points to stripes of about ``tile_points``, and let every two stripes meet in a tile."""
-    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"))
+    """Deal a bucket's points to stripes of about ``tile_points``, and let every two stripes meet in a tile.
+
+    The largest core in a crowded bucket gets *inner* stripes of its own, which meet only the *outer* ones.
+    """
+    in_core = f"if(core = {NO_CORE}, NULL, count)"
+    sizes = entries.groupBy(*_BUCKET, "core").count().groupBy(_BUCKET)
+    sizes = sizes.agg(
+        F.sum("count").alias("size"),
+        F.expr(f"max_by(core, {in_core}) AS largest_core"),
+        F.expr(f"coalesce(max({in_core}), 0) AS inside"),
+    )
     crowded = stored(sizes.filter(F.col("size") > tile_points), "crowded")
-    stripes = f"coalesce(ceil(size / {tile_points}), 1)"
-    own, others = f"pmod(xxhash64(point, key), {stripes}) AS stripe", f"explode(sequence(0, {stripes} - 1)) AS other"
-    dealt = skewed_join(entries, crowded, _BUCKET, ["point"], "left", sizes=crowded).selectExpr("*", own, others)
+    inner, outer = f"ceil(inside / {tile_points})", f"coalesce(ceil((size - inside) / {tile_points}), 1)"
+    draw, is_inner = "xxhash64(point, key)", "core <=> largest_core"
+    striped = skewed_join(entries, crowded, _BUCKET, ["point"], "left", sizes=crowded).selectExpr(
+        *entries.columns,
+        f"if({is_inner}, {outer} + pmod({draw}, {inner}), pmod({draw}, {outer})) AS stripe",
+        f"{outer} + if({is_inner}, 0, coalesce({inner}, 0)) AS partners",
+    )
+    dealt = striped.filter("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     corner = "least(stripe, other) AS tile_row", "greatest(stripe, other) AS tile_column"
     return dealt.selectExpr(*entries.columns, "stripe", *corner)
 
 
 def _map_tiles(members: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
     """Call ``kernel`` on each tile, with the values of all its members as arrays."""
-    listed = {name: F.array(name) for name in ("point", "stripe", "size") if name in members.columns}
+    listed = {name: F.array(name) for name in ("point", "stripe", "core", "size") if name in members.columns}
     return map_groups(members.withColumns(listed), _TILE, [], kernel, returns)
 
 
-def _candidates(
-    codes: BinaryCodes, table: int, tile_row: int, tile_column: int, stripe: np.ndarray, code: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _candidates(codes, table, tile_row, tile_column, stripe, core, code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The members along the two sides of a tile, and which of their pairs are to be compared here."""
     left, right = np.flatnonzero(stripe == tile_row), np.flatnonzero(stripe == tile_column)
-    pairs = codes.candidates(table, code[left], code[right])
+    apart = (core[left, None] != core[right]) | (core[right] == NO_CORE)
+    pairs = codes.candidates(table, code[left], code[right]) & apart
     return left, right, np.triu(pairs, 1) if tile_row == tile_column else pairs
 
 
-def _retrieve(table, tile_row, tile_column, point, stripe, code, *, codes) -> Iterator[tuple]:
+def _retrieve(table, tile_row, tile_column, point, stripe, core, code, *, codes) -> Iterator[tuple]:
     if len(point) > 1:
         code = code.reshape(len(point), -1)
-        left, right, pairs = _candidates(codes, table, tile_row, tile_column, stripe, code)
+        left, right, pairs = _candidates(codes, table, tile_row, tile_column, stripe, core, code)
         close = np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])
-        yield from zip(point[close].tolist(), stripe[close].tolist(), code[close])
+        yield from zip(point[close].tolist(), stripe[close].tolist(), core[close].tolist(), code[close])
 
 
-def _rerank(table, tile_row, tile_column, point, stripe, code, size, vector, *, codes, threshold) -> Iterator[tuple]:
-    left, right, pairs = _candidates(codes, table, tile_row, tile_column, stripe, code.reshape(len(point), -1))
+def _rerank(table, tile_row, tile_column, point, stripe, core, code, size, vector, *, codes, threshold):
+    left, right, pairs = _candidates(codes, table, tile_row, tile_column, stripe, core, code.reshape(len(point), -1))
     directions = unit(vector.astype(np.float64).reshape(len(point), -1))
     rows, columns = np.nonzero(pairs & (directions[left] @ directions[right].T >= threshold))
     if len(rows):
@@ -158,8 +187,17 @@ def _rerank(table, tile_row, tile_column, point, stripe, code, size, vector, *,
         yield point[n_links > 0], n_links[n_links > 0], *spanning_stars(point[a], point[b])
 
 
+def _links_within_cores(coded: DataFrame) -> DataFrame:
+    """What :func:`_rerank` would give for the pairs inside cores: each point's count, and a star to the smallest."""
+    members = coded.filter(F.col("core") != NO_CORE).drop("code")
+    cores = members.groupBy(_CORE).agg(F.sum("size").alias("n_rows"), F.min("point").alias("smallest"))
+    return skewed_join(members, cores, _CORE, ["point"]).selectExpr(
+        "array(point) AS point", "array(n_rows - size) AS n_links", "array(point) AS a", "array(smallest) AS b"
+    )
+
+
 def _link_groups(found: DataFrame) -> DataFrame:
-    """``point, n_links, smallest`` for the points that have a link."""
+    """``point, n_links, smallest`` for the points that have a link or lie in a core."""
     counts = found.select(F.inline(F.arrays_zip("point", "n_links")))
     counts = counts.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     members = stored(connected_components(found.select(F.inline(F.arrays_zip("a", "b"))).distinct()), "members")
