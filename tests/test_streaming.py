@@ -221,6 +221,50 @@ def test_samples_arriving_in_order_rewrite_only_the_end_of_the_series(spark, tin
     np.testing.assert_allclose(voltages, brute_force.remove_baseline(np.arange(14_100.0)), atol=1e-8)
 
 
+@pytest.fixture
+def largest_lookups(monkeypatch):
+    """For each table, the most rows that one lookup has returned."""
+    read, largest = Draft.read, Counter()
+
+    def counted(draft, table, among):
+        found = read(draft, table, among)
+        largest[table.name] = max(largest[table.name], found.count())
+        return found
+
+    monkeypatch.setattr(Draft, "read", counted)
+    return largest
+
+
+def test_only_samples_from_before_its_tail_make_a_record_be_read_whole(spark, tiny_units, tmp_path, largest_lookups):
+    job = Job(spark, tmp_path, signals.start_remove_baseline, "signals")
+    voltages, very_late, slightly_late, arrived = np.random.default_rng(0).random(30_200), 100, 29_400, set()
+
+    def deliver(positions):
+        largest_lookups.clear()
+        arrived.update(positions)
+        # The second lead starts only with the second batch, so it has no tail then.
+        job.run(signals=[(1, i, i / 250, float(voltages[i]), 1.0 if i >= 30_000 else None) for i in positions])
+        found = job.read(signals.read_filtered, "lead_no", "sample_idx", "voltage")
+        expected = brute_force.remove_baseline(voltages[sorted(arrived)])
+        np.testing.assert_allclose([row[2] for row in found if row[0] == 1], expected, atol=1e-8)
+        assert [row[1] for row in found if row[0] == 2] == sorted(i for i in arrived if i >= 30_000)
+        return max(largest_lookups.values())
+
+    n_chunks = deliver(set(range(30_000)) - {very_late, slightly_late})
+    assert deliver([slightly_late, *range(30_000, 30_100)]) < n_chunks / 2
+    assert deliver([very_late]) >= n_chunks
+    assert deliver(range(30_100, 30_200)) < n_chunks / 2
+
+
+def test_long_marks_that_are_over_or_still_open_cost_no_history(spark, tiny_units, tmp_path, largest_lookups):
+    job = Job(spark, tmp_path, beats.start_segment_beats, "signals", "annotations")
+    job.run(signals=samples(*range(5000)), annotations=[(1, 0, 0, 2000, "", "N"), (1, 1, 0, 10**18, "", "N")])
+    largest_lookups.clear()
+    job.run(signals=samples(5000))
+    assert largest_lookups[beats.RUNS.name] == 0
+    assert job.read(beats.read_complete_beats, "ann_idx", "n_finite") == [(0, 2000)] * 2
+
+
 def test_the_last_of_twenty_batches_reads_no_more_stored_rows_than_the_fifth(spark, tmp_path, monkeypatch):
     for number in range(20):
         rows = [(record_id, number, 32.0 * number, 1.0, 1.0) for record_id in range(200)]

@@ -18,6 +18,7 @@ from waveframe.operators.positions import (
     cut_overlap,
     find_runs,
     overlaps,
+    page_of,
     with_pages,
     with_sample_range,
 )
@@ -77,7 +78,8 @@ def _update_beats(batch: DataFrame, draft: Draft) -> None:
     waiting = draft.read(MARKS, among=touched)
     long_marks = draft.read(LONG_MARKS, among=touched.select(RECORD).union(new_long_marks.select(RECORD)).distinct())
     if not long_marks.isEmpty():
-        possible = materialize(_possibly_complete(long_marks, draft), "long-marks")
+        in_question = _reached_by(new_runs, long_marks).union(new_long_marks).distinct()
+        possible = materialize(_possibly_complete(in_question, draft), "long-marks")
         waiting, new_marks = waiting.union(with_pages(possible)), new_marks.union(possible.intersect(new_long_marks))
     affected = overlaps(new_runs.select(*PAGE, *RUN), waiting).select(_MARK).union(new_marks).distinct()
     affected = materialize(with_pages(affected), "marks")
@@ -97,11 +99,23 @@ def _update_beats(batch: DataFrame, draft: Draft) -> None:
     draft.write(BEATS, beats)
 
 
+def _reached_by(runs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The marks that overlap the span of their record's ``runs``."""
+    spans = runs.groupBy(RECORD).agg(F.min("run_first").alias("low"), F.max("run_last").alias("high"))
+    spanned = salted_join(marks, spans, RECORD, "ann_idx")
+    return spanned.where("first_sample <= high AND last_sample >= low").select(_MARK)
+
+
 def _possibly_complete(marks: DataFrame, draft: Draft) -> DataFrame:
-    """A mark longer than all its record's samples cannot be complete, and might name countless pages."""
-    runs = draft.read(RUNS, among=marks.select(RECORD))
+    """A mark longer than all its record's samples cannot be complete, and might name countless pages.
+
+    Counting those samples reads the record's history, so it waits until the mark's last page has begun to arrive.
+    """
+    ends = marks.withColumn("page", page_of(marks, "last_sample"))
+    ended = materialize(ends.join(draft.read(RUNS, among=ends.select(PAGE)), PAGE, "left_semi"), "ended-marks")
+    runs = draft.read(RUNS, among=ended.select(RECORD))
     arrived = runs.groupBy(RECORD).agg(F.expr("sum(run_last - run_first + 1) AS arrived"))
-    return salted_join(marks, arrived, RECORD, "ann_idx").where(f"{_LENGTH} <= arrived").select(_MARK)
+    return salted_join(ended, arrived, RECORD, "ann_idx").where(f"{_LENGTH} <= arrived").select(_MARK)
 
 
 def _split_bundle(sample_idx, voltage_lead1, voltage_lead2, *, page_samples):

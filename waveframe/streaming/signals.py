@@ -26,6 +26,7 @@ from waveframe.operators.series import (
     time_bucket,
 )
 from waveframe.operators.wavelet import block_samples, filter_chunks, halo_samples
+from waveframe.sources.scratch import materialize
 from waveframe.sources.versions import Draft, Store, Table
 from waveframe.streaming.sink import commit_batches
 from waveframe.tuning import tuning
@@ -34,15 +35,20 @@ _BUCKET = ["record_id", "bucket"]
 _BUCKET_TYPES = "record_id bigint, bucket bigint, lead_no int"
 
 CHUNKS = Table("chunks", f"{_BUCKET_TYPES}, {OUTLINE_TYPES}, {SAMPLE_TYPES}", _BUCKET, along="bucket")
+# The outlines of each series' last chunks, and the number of its samples that lie before them.
+TAILS = Table("tails", f"{_BUCKET_TYPES}, {OUTLINE_TYPES}, skipped bigint", RECORD)
 FILTERED = Table("filtered", f"record_id bigint, lead_no int, start bigint, {SAMPLE_TYPES}", [*SERIES, "start"])
 TICKS = Table("ticks", f"{_BUCKET_TYPES}, tick array<bigint>, voltage array<double>", _BUCKET)
 
 
 def start_remove_baseline(signals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Publish drift-free samples, and correct those that later samples change."""
+    """Publish drift-free samples, and correct those that later samples change.
+
+    Samples that come in order, or up to about a block late, cost the same however long their record has grown.
+    """
     sizes = {"bucket_seconds": tuning(signals).bucket_seconds, "block_samples": block_samples(signals)}
-    Store(signals.sparkSession, folder).pin(**sizes)
-    return commit_batches(signals, folder, _update_filtered, every, compact=[CHUNKS, FILTERED])
+    Store(signals.sparkSession, folder).pin(**sizes, tail_samples=_tail_samples(signals))
+    return commit_batches(signals, folder, _update_filtered, every, compact=[CHUNKS, TAILS, FILTERED])
 
 
 def read_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,33 +66,66 @@ def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_chunks(batch: DataFrame, draft: Draft) -> DataFrame:
-    """Rewrite the chunks of the buckets that the batch touches; returns those buckets."""
+    """Rewrite the chunks of the buckets that the batch touches; returns their outlines."""
     touched = batch.where(is_finite("time_s")).select("record_id", time_bucket(batch).alias("bucket")).distinct()
     voltages = (f"if(lead_no = {lead_no}, voltage, NULL) AS {name}" for lead_no, name in LEAD_COLUMNS.items())
     stored = explode_samples(draft.read(CHUNKS, among=touched), SERIES)
     stored = stored.selectExpr("record_id", "sample_idx", "time_s", *voltages)
-    return draft.write(CHUNKS, clean_chunks(batch.select(stored.columns).union(stored))).select(_BUCKET)
+    return draft.write(CHUNKS, clean_chunks(batch.select(stored.columns).union(stored))).drop(*SAMPLE_ARRAYS)
 
 
 def _update_filtered(batch: DataFrame, draft: Draft) -> None:
-    changed = _merge_chunks(batch, draft).groupBy(RECORD).agg(F.min("bucket").alias("first_changed"))
-    chunks = draft.read(CHUNKS, among=changed.select(RECORD))
-    layout = lay_out(chunks.select(*SERIES, "bucket", *OUTLINE).join(changed, RECORD), SERIES)
-
-    # A sample that arrives in order only affects the series' last blocks. A late one moves all samples after it
-    # against the wavelet's grid, so everything from there on is stale.
-    size, halo = block_samples(batch), halo_samples()
-    first_change = F.min(F.when(F.expr("bucket >= first_changed"), F.col("start"))).over(Window.partitionBy(SERIES))
+    layout = materialize(_lay_out_changes(_merge_chunks(batch, draft), draft), "layout")
+    series = Window.partitionBy(SERIES)
+    tails = layout.where(f"start + size > n_samples - {_tail_samples(batch)}")
+    draft.write(TAILS, tails.select(*SERIES, "bucket", "outline.*", F.min("start").over(series).alias("skipped")))
+
+    first_change = F.min(F.when(F.expr("bucket >= first_changed"), F.col("start"))).over(series)
     needed = (
         layout.withColumn("first_change", first_change)
-        .selectExpr("* EXCEPT (first_changed, first_change)", f"(first_change - {halo}) div {size} * {size} AS stale")
-        .where(f"start + size > stale - {halo}")
+        .selectExpr("* EXCEPT (outline, first_changed, first_change)", f"{_first_stale_block(batch)} AS stale")
+        .where(f"start + size > stale - {halo_samples()}")
     )
     samples = draft.read(CHUNKS, among=needed.select(_BUCKET)).select(*SERIES, "t_first", *SAMPLE_ARRAYS)
     placed = samples.join(needed.drop("bucket").hint("shuffle_hash"), [*SERIES, "t_first"])
     draft.write(FILTERED, filter_chunks(placed, only=F.expr("start >= stale")))
 
 
+def _lay_out_changes(fresh: DataFrame, draft: Draft) -> DataFrame:
+    """The layout, ``outline`` and ``first_changed`` bucket of the records with ``fresh`` chunks, as far back as needed.
+
+    A record is placed from its tails. Only if a change reaches back beyond them are all its outlines read.
+    """
+    changed = fresh.groupBy(RECORD).agg(F.min("bucket").alias("first_changed"))
+    tails = draft.read(TAILS, among=changed.select(RECORD))
+    first_change = F.expr("skipped + sum(if(bucket < first_changed, size, 0)) AS first_change")
+    reach = tails.join(changed, RECORD).groupBy(*SERIES, "skipped").agg(first_change)
+    late = reach.where(f"skipped > greatest({_first_stale_block(fresh)} - {halo_samples()}, 0)").select(RECORD)
+
+    recent = tails.join(fresh, _BUCKET, "left_anti").unionByName(fresh, allowMissingColumns=True)
+    whole = draft.read(CHUNKS, among=late).select(fresh.columns)
+    outlines = recent.join(late, RECORD, "left_anti").unionByName(whole, allowMissingColumns=True)
+    layout = lay_out(outlines.join(changed, RECORD).withColumn("outline", F.struct(*OUTLINE)), SERIES)
+    layout = layout.withColumn("skipped", F.max(F.coalesce("skipped", F.lit(0))).over(Window.partitionBy(SERIES)))
+    moved = {name: F.col(name) + F.col("skipped") for name in ("start", "n_samples")}
+    return layout.withColumns(moved).drop("skipped", "t_start")
+
+
+def _first_stale_block(df: DataFrame) -> str:
+    """SQL for the ``start`` of the first block that a change at the position ``first_change`` reaches.
+
+    A sample that arrives in order only affects the series' last blocks. A late one moves all samples after it against
+    the wavelet's grid, so everything from there on is stale.
+    """
+    size = block_samples(df)
+    return f"(first_change - {halo_samples()}) div {size} * {size}"
+
+
+def _tail_samples(df: DataFrame) -> int:
+    """Enough to redo all blocks that a change within one block of the end reaches."""
+    return 2 * (block_samples(df) + halo_samples())
+
+
 def _update_ticks(batch: DataFrame, draft: Draft) -> None:
     changed = _merge_chunks(batch, draft)
     reach = math.ceil(MAX_GAP_S / tuning(batch).bucket_seconds)
