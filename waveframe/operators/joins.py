@@ -11,6 +11,8 @@ from waveframe.tuning import tuning
 
 # An upper bound for a row of a key and one short value in a hash table.
 _LOOKUP_ROW_BYTES = 128
+# A bitmap travels in rows of so many 64-bit words, each of which takes at most so many bytes in a hash table.
+_BITMAP_ROW_WORDS, _BITMAP_ROW_BYTES = 8, 256
 
 
 def salted_join(
@@ -54,13 +56,17 @@ def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]
     return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 27) -> DataFrame:
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int | None = None) -> DataFrame:
     """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
 
-    What is broadcast is a bitmap of key hashes, at most ``bits`` long. The fuller it gets, the fewer rows it drops.
+    What is broadcast is a bitmap of key hashes, at most ``bits`` long: by default as many as fit in ``broadcast_bytes``
+    with any number of keys. The fuller it gets, the fewer rows it drops.
     """
-    slot = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
-    word = F.shiftright(slot, 6)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_mask")) != 0), "semi")
+    row_bits = 64 * _BITMAP_ROW_WORDS
+    bits = bits or max(tuning(rows).broadcast_bytes // _BITMAP_ROW_BYTES, 1) * row_bits
+    slot = f"pmod(xxhash64(try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})), {bits})"
+    row, word, mask = f"{slot} div {row_bits}", f"int({slot} % {row_bits} div 64)", f"shiftleft(1L, int({slot} % 64))"
+    words = ", ".join(f"bit_or(if(word = {place}, mask, 0))" for place in range(_BITMAP_ROW_WORDS))
+    marks = wanted.selectExpr(f"{row} AS _row", f"{word} AS word", f"{mask} AS mask")
+    bitmap = marks.groupBy("_row").agg(F.expr(f"array({words}) AS _words"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{row} = _row AND (_words[{word}] & {mask}) != 0"), "semi")
