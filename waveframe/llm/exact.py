@@ -25,6 +25,8 @@ def exact_duplicates(
     Each step of the refinement passes on only the groups that still have two members, and only the documents left
     after the second are folded and hashed in full. They are picked in the scan by :func:`possibly_among`, which lets
     others through as it fills up; hashing those still costs less than shuffling texts. Large groups are salted.
+    Length and prefix come from one scan, since Parquet cannot read part of a value. Grouping by length shuffles only
+    counts, and keeps the documents of a length of their own out of all later shuffles.
 
     Null and empty texts equal each other. Rows without an id are left out, and rows that share an id are one document
     (see :func:`one_per_id`). Texts may have any length, other columns are ignored, and no rows give no rows.
@@ -34,7 +36,7 @@ def exact_duplicates(
     outlines = stored(
         texts.select("doc_id", F.octet_length("text").alias("length"), prefix.alias("prefix")), "outlines"
     )
-    same_length = in_shared_groups(outlines, ["length"], ["doc_id"]).drop("size")
+    same_length = possibly_among(outlines, outlines.groupBy("length").count().filter("count > 1"), "length")
     same_prefix = stored(in_shared_groups(same_length, ["length", "prefix"], ["doc_id"]).select("doc_id"), "survivors")
 
     digest = F.unhex(F.sha2(fold(F.col("text")), 256)).alias("digest")
