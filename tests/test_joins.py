@@ -16,6 +16,15 @@ def test_a_crowded_bitmap_stays_within_the_broadcast_limit_and_loses_no_key(spar
     assert counts[False] < 0.3 * n_wanted
 
 
+def test_a_sparse_bitmap_is_small_and_passes_exactly_the_slots_of_its_keys(spark):
+    rows, wanted, bits = spark.range(500_000), spark.range(0, 500_000, 2), 1 << 27
+    with configured(spark, {"spark.sql.maxBroadcastTableSize": 1 << 23}):
+        kept = possibly_among(rows, wanted, "id", bits).toArrow()
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits)).alias("slot")
+    expected = rows.select("id", slot).join(wanted.select(slot), "slot", "semi").select("id").toArrow()
+    assert kept.sort_by("id") == expected.sort_by("id")
+
+
 def test_keys_of_another_type_and_null_keys_are_found_in_a_bitmap(spark):
     rows = spark.createDataFrame([(1,), (-2,), (3,), (None,)], "key bigint")
     wanted = spark.createDataFrame([(1,), (-2,), (None,)], "key int")

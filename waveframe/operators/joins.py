@@ -11,8 +11,8 @@ from waveframe.tuning import tuning
 
 # An upper bound for a row of a key and one short value in a hash table.
 _LOOKUP_ROW_BYTES = 128
-# A bitmap travels in rows of so many 64-bit words, each of which takes at most so many bytes in a hash table.
-_BITMAP_ROW_WORDS, _BITMAP_ROW_BYTES = 8, 256
+# A row of a bitmap stands for 64 words of 64 bits, and takes at most so many bytes in a hash table.
+_BITMAP_ROW_BITS, _BITMAP_ROW_BYTES = 64 * 64, 2048
 
 
 def salted_join(
@@ -60,13 +60,18 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, bits: int | Non
     """Without a shuffle, drop rows whose ``key`` is certainly not in ``wanted``. An exact join must follow.
 
     What is broadcast is a bitmap of key hashes, at most ``bits`` long: by default as many as fit in ``broadcast_bytes``
-    with any number of keys. The fuller it gets, the fewer rows it drops.
+    with any number of keys. The fuller it gets, the fewer rows it drops. Its empty words are left out, and a word is
+    found by counting the used ones before it in its row.
     """
-    row_bits = 64 * _BITMAP_ROW_WORDS
-    bits = bits or max(tuning(rows).broadcast_bytes // _BITMAP_ROW_BYTES, 1) * row_bits
+    bits = bits or max(tuning(rows).broadcast_bytes // _BITMAP_ROW_BYTES, 1) * _BITMAP_ROW_BITS
     slot = f"pmod(xxhash64(try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})), {bits})"
-    row, word, mask = f"{slot} div {row_bits}", f"int({slot} % {row_bits} div 64)", f"shiftleft(1L, int({slot} % 64))"
-    words = ", ".join(f"bit_or(if(word = {place}, mask, 0))" for place in range(_BITMAP_ROW_WORDS))
-    marks = wanted.selectExpr(f"{row} AS _row", f"{word} AS word", f"{mask} AS mask")
-    bitmap = marks.groupBy("_row").agg(F.expr(f"array({words}) AS _words"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{row} = _row AND (_words[{word}] & {mask}) != 0"), "semi")
+    row, word, bit = f"{slot} div {_BITMAP_ROW_BITS}", f"int({slot} div 64 % 64)", f"int({slot} % 64)"
+    marks = wanted.selectExpr(f"{row} AS _row", f"{word} AS word", f"shiftleft(1L, {bit}) AS mask")
+    words = marks.groupBy("_row", "word").agg(F.bit_or("mask").alias("mask"))
+    bitmap = words.groupBy("_row").agg(
+        F.expr("bit_or(shiftleft(1L, word)) AS _used"),
+        F.expr("sort_array(collect_list(struct(word, mask))).mask AS _words"),
+    )
+    stored_word = f"get(_words, bit_count(_used & ~shiftleft(-1L, {word})))"
+    is_set = f"getbit(_used, {word}) = 1 AND getbit({stored_word}, {bit}) = 1"
+    return rows.join(F.broadcast(bitmap), F.expr(f"{row} = _row AND {is_set}"), "semi")
