@@ -1,9 +1,15 @@
 """How many bytes the jobs shuffle, store and hand to Python. All recordings here are made up for the tests."""
 
+from contextlib import suppress
+from pathlib import Path
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import MIDNIGHT, combined, recording, write_tables
+from tests.conftest import configured
+from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
+from waveframe.learning.neighbours import similar_beats
 from waveframe.plans.normalize import normalize_beats
 from waveframe.sources.tables import read_tables
 
@@ -28,8 +34,41 @@ def tables(spark, folder):
     return read_tables(spark, folder, "signals", "annotations")
 
 
+def shuffled_by(spark, job):
+    """The rows of ``job()``, and the bytes of the shuffle files that were written for them."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            # Spark removes the files of earlier jobs whenever it likes.
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = job()
+        rows = result.toArrow()
+    return rows, sum(size for path, size in sizes().items() if path not in before)
+
+
 def test_stretched_beats_are_stored_with_zstandard(spark, folder, tmp_path):
     inputs = read_tables(spark, folder, "signals", "annotations", "record_catalog")
     assert normalize_beats(*inputs, str(tmp_path), width=300).count() == len(RECORDS) * 2 * 100 * 300
     files = [pq.read_metadata(path) for path in tmp_path.glob("stretched_beats/*/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_shape_travels_once_per_shard_and_still_finds_its_neighbours(spark):
+    points, records = np.random.default_rng(0).normal(size=(1500, 64)), np.arange(1500) // 10
+    shapes = spark.createDataFrame([(i // 10, 1, i, "N", point.tolist()) for i, point in enumerate(points)], SHAPES)
+    with configured(spark, {"spark.waveframe.cell_shapes": 16, "spark.waveframe.local_shapes": 2400}):
+        found, n_bytes = shuffled_by(spark, lambda: similar_beats(shapes))
+    true = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    true[records[:, None] == records] = np.inf
+    own, match, distance = (found[name].to_numpy() for name in ("beat_idx", "match_beat_idx", "distance"))
+    assert len(own) == len(set(zip(own, match))) == 5 * len(points)
+    np.testing.assert_allclose(distance, true[own, match], atol=1e-9)
+    assert np.mean(distance <= np.sort(true)[own, 4] + 1e-9) >= 0.9
+    assert n_bytes / points.nbytes < 12

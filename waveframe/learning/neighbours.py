@@ -1,26 +1,27 @@
 """For every beat shape, the most similar shapes of the same lead number in other records.
 
-This is an inverted-file search with two levels. Shapes lie in cells around randomly drawn centres, and the centres in
-groups around a few of themselves. A shape looks for the nearest groups, in them for the nearest cells, and in those for
-its matches. Every step is the same tiled join, so nothing is collected or broadcast and the index has no size limit.
+This is an inverted-file search. Every shape lies in the *cell* of its nearest centre, and looks for its matches in the
+cells nearest to it. The centres are a bounded random sample that every task gets, so no shape moves to find its cells.
+Neighbouring cells form a *shard*, and a shape travels to a shard once, however many cells it visits there.
 
-How many groups and cells it takes is measured rather than assumed: audit shapes are searched exhaustively, and the
-numbers are set so that they reach the wanted share of their true neighbours.
+How many cells it takes is measured rather than assumed: audit shapes are searched exhaustively, and the number is set
+so that they reach the wanted share of their true neighbours.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import Kernel, map_groups
+from waveframe.functions.arrow import map_groups, map_matrices, run_bounds, summarize_matrices, to_matrix
 from waveframe.model import BEAT
+from waveframe.operators.joins import lookup_join
 from waveframe.operators.series import explode_samples
 from waveframe.sources.scratch import materialize
-from waveframe.threads import in_parallel
 from waveframe.tuning import tuning
 
 MATCHES = 5
@@ -30,155 +31,215 @@ TARGET_RECALL = 0.97
 _AUDIT_SHAPES = 40
 # Entries of a distance matrix that a task holds at a time.
 _DISTANCES_AT_ONCE = 1 << 20
-# Squared distances that differ by less than this share are taken as equal.
-_ROUNDING = 1e-9
+# Cells outgrow ``cell_shapes`` where a lead number would have more centres than so many times the square root of its
+# shapes, as choosing cells would then cost more than searching them, or more than the most that a task is given.
+_CENTRES_PER_ROOT, _MOST_CENTRES = 4, 1 << 15
 
-# Points meet within their ``cell``, at first their lead number. An ``open`` one may be matched by its own record too.
-_POINT = ["cell", "id", "record_id", "open", "shape"]
+_SHARD = ["lead_no", "shard"]
 
 
-def similar_beats(shapes: DataFrame, matches: int = MATCHES, recall: float = TARGET_RECALL) -> DataFrame:
-    """Up to ``matches`` rows per shape, by ``match_rank``, each with the true Euclidean ``distance`` of the pair.
+class _Offered(NamedTuple):
+    """Shapes to choose from. One that is ``closed`` cannot be chosen by a shape of the same record."""
 
-    A shape gets fewer only if fewer candidates exist.
-    """
-    draw = F.pmod(F.xxhash64(*BEAT), F.lit(1 << 53)) / float(1 << 53)
-    numbered = shapes.selectExpr(*BEAT, "shape", "monotonically_increasing_id() AS id", "false AS open")
-    shapes = _everywhere(materialize(numbered.withColumn("draw", draw), "numbered-shapes"))
-    groups, cells, members = _build_index(materialize(_without_surplus_copies(shapes, matches), "candidates"))
-
-    audit = shapes.where(_drawn(shapes, lambda size: _AUDIT_SHAPES * math.log2(size)))
-    true_cells = _parents(_match(audit, _everywhere(members), matches), members)
-    # Each level may lose half of what may be lost. Every offered group or cell holds a shape of another record.
-    measure = partial(_probes_needed, audit, share=(1 + recall) / 2, least=matches)
-    probes = in_parallel(partial(measure, groups, _parents(true_cells, cells)), partial(measure, cells, true_cells))
-    visitors = shapes
-    for level, count in zip((groups, cells), probes):
-        visitors = _enter(shapes, _match(visitors, level, count))
-
-    matched = shapes.selectExpr("id AS match", "record_id AS match_record_id", "beat_idx AS match_beat_idx")
-    found = _match(visitors, members, matches).join(matched, "match").join(shapes.select("id", *BEAT), "id")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "match_record_id", "match_beat_idx"))
-    return found.select(*BEAT, rank.alias("match_rank"), "match_record_id", "match_beat_idx", "distance")
+    shapes: np.ndarray
+    records: np.ndarray | int = 0
+    closed: np.ndarray | bool = True
 
 
-def _build_index(candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The groups' centres, the cells' centres within their groups, and the candidates within their cells."""
-    cell_size = tuning(candidates).cell_shapes
-    leads_group = _drawn(candidates, lambda size: math.sqrt(size / cell_size))
-    centres = candidates.where(_drawn(candidates, lambda size: size / cell_size)).withColumn("open", F.lit(True))
-    leaders, others = centres.where(leads_group), centres.where(~leads_group)
-    groups = _match(candidates, leaders, 1)
-    centres = _enter(others, groups).unionByName(leaders.withColumn("cell", F.col("id")))
-    members = materialize(_enter(candidates, _match(_enter(candidates, groups), centres, 1)), "members")
-    cells = _occupied(centres, members)
-    return _occupied(leaders, cells), cells, members
+class _Cells(NamedTuple):
+    """The cells of a lead number that have members. One with a single record's members is closed to that record."""
 
+    centres: _Offered
+    numbers: np.ndarray
+    shards: np.ndarray
 
-def _without_surplus_copies(shapes: DataFrame, matches: int) -> DataFrame:
-    """Of many identical shapes, such as flat lines, the first few from two or more records answer every search."""
-    for group, enough in ((["lead_no", "shape", "record_id"], matches), (["lead_no", "shape"], 2 * matches)):
-        place = F.row_number().over(Window.partitionBy(group).orderBy("record_id", "beat_idx"))
-        shapes = shapes.withColumn("place", place).where(F.col("place") <= enough)
-    return shapes.drop("place")
+
+def similar_beats(shapes: DataFrame, matches: int = MATCHES, recall: float = TARGET_RECALL) -> DataFrame:
+    """Up to ``matches`` rows per shape, by ``match_rank``, each with the true Euclidean ``distance`` of the pair.
+
+    A shape gets fewer only if fewer candidates exist. ``shapes`` is read several times and should be stored.
+    """
+    sizes = tuning(shapes)
+    shard_size = max(sizes.local_shapes // 4, 1)
+    shapes = shapes.select(*BEAT, "shape", (F.pmod(F.xxhash64(*BEAT), F.lit(1 << 53)) / float(1 << 53)).alias("draw"))
+    leads = shapes.groupBy("lead_no").agg(F.count("*"), F.min("draw")).collect()
+
+    drawn = _draw(shapes, leads, lambda n: min(n / sizes.cell_shapes, _CENTRES_PER_ROOT * math.sqrt(n), _MOST_CENTRES))
+    centres = {lead_no: np.unique(sample, axis=0) for lead_no, (sample, _) in drawn.items()}
+    points = map_matrices(shapes, partial(_own_cell, centres=centres), "cell int", [*BEAT, "shape"])
+    points = materialize(points.withColumn("id", F.monotonically_increasing_id()), "numbered-shapes")
+    members = _without_surplus_copies(points, matches)
+    index = _build_index(members, centres, shard_size)
+
+    audit = _draw(shapes, leads, lambda n: _AUDIT_SHAPES * math.log2(n))
+    visitors = _visitors(points, index, _probes_needed(audit, members, index, matches, recall))
+    tiles = _cut_into_tiles(visitors.unionByName(_hosts(members, index)), 3 * shard_size, shard_size)
+    listed = tiles.selectExpr("*", "array(id, record_id, beat_idx, bigint(asks), size(cells)) AS points")
+    pair = ["id", "record_id", "beat_idx", "match_record_id", "match_beat_idx"]
+    returns = ", ".join([*(f"{name} array<bigint>" for name in pair), "distance array<double>"])
+    found = map_groups(listed, [*_SHARD, "tile_row", "tile_column"], [], partial(_match_tile, count=matches), returns)
+
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "match_record_id", "match_beat_idx"))
+    ranked = explode_samples(found, ["lead_no"]).withColumn("match_rank", rank).where(F.col("match_rank") <= matches)
+    return ranked.select(*BEAT, "match_rank", "match_record_id", "match_beat_idx", "distance")
 
 
-def _drawn(points: DataFrame, count: Callable[[int], float]) -> Column:
-    """True for about ``count(size)`` of the points of each lead number, and for at least one."""
+def _draw(shapes: DataFrame, leads: Sequence[Row], count: Callable[[int], float]) -> dict[int, list[np.ndarray]]:
+    """The shapes and records of about ``count(size)`` of the rows of each lead number, and of at least one."""
     limit = F.lit(None)
-    for lead_no, size, lowest in points.groupBy("lead_no").agg(F.count("*"), F.min("draw")).collect():
+    for lead_no, size, lowest in leads:
         limit = F.when(F.col("lead_no") == lead_no, max(count(size) / size, lowest)).otherwise(limit)
-    return F.col("draw") <= limit
+    return _collect_by_lead(shapes.where(F.col("draw") <= limit).select("lead_no", "shape", "record_id"))
 
 
-def _everywhere(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.col("lead_no").cast("long"))
+def _collect_by_lead(bounded: DataFrame) -> dict[int, list[np.ndarray]]:
+    """For each value of the first column, the other columns of its rows."""
+    if not len(table := bounded.toArrow()):
+        return {}
+    lead_no, *columns = (to_matrix(column.combine_chunks()) for column in table.columns)
+    return {lead: [column[rows] for column in columns] for lead, rows in _by_lead(lead_no)}
 
 
-def _enter(points: DataFrame, found: DataFrame) -> DataFrame:
-    """Each point once in the cell around each centre that was found for it."""
-    return points.drop("cell").join(found.selectExpr("id", "match AS cell").hint("shuffle_hash"), "id")
+def _without_surplus_copies(points: DataFrame, matches: int) -> DataFrame:
+    """Of many identical shapes, such as flat lines, the first few from two or more records answer every search."""
+    kept = points.selectExpr("id", *BEAT, "struct(xxhash64(shape), xxhash64(1, shape)) AS digest")
+    for group, enough in ((["lead_no", "digest", "record_id"], matches), (["lead_no", "digest"], 2 * matches)):
+        place = F.row_number().over(Window.partitionBy(group).orderBy("record_id", "beat_idx"))
+        kept = kept.withColumn("place", place).where(F.col("place") <= enough)
+    surplus = materialize(points.select("id").join(kept, "id", "left_anti"), "surplus")
+    return lookup_join(points, surplus, ["id"], "id", "left_anti")
+
+
+def _build_index(members: DataFrame, centres: dict[int, np.ndarray], shard_size: int) -> dict[int, _Cells]:
+    closed = F.min("record_id") == F.max("record_id")
+    cells = members.groupBy("lead_no", "cell").agg(F.count("*"), F.min("record_id"), closed)
+    index = {}
+    for lead_no, (numbers, sizes, *owners) in _collect_by_lead(cells).items():
+        own, shards = centres[lead_no][numbers], np.zeros(len(numbers), int)
+        for shard, places in enumerate(_shards(np.arange(len(numbers)), own, sizes, shard_size)):
+            shards[places] = shard
+        index[lead_no] = _Cells(_Offered(own, *owners), numbers, shards)
+    return index
+
+
+def _shards(places: np.ndarray, centres: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """Halve cells across their main axis until they hold fewer than ``limit`` members or only one is left."""
+    if len(places) == 1 or sizes[places].sum() < limit:
+        yield places
+        return
+    centred = centres[places] - centres[places].mean(axis=0)
+    axis = np.linalg.eigh(np.nan_to_num(centred.T @ centred, posinf=0, neginf=0)).eigenvectors[:, -1]
+    places = places[np.argsort(centred @ axis)]
+    running = sizes[places].cumsum()
+    for half in np.split(places, [max(running.searchsorted(running[-1] / 2), 1)]):
+        yield from _shards(half, centres, sizes, limit)
+
+
+def _probes_needed(audit: dict, members: DataFrame, index: dict[int, _Cells], matches: int, recall: float) -> int:
+    """How many of their nearest cells the audit shapes must visit to reach the share ``recall`` of their matches."""
+    returns = "asker array<int>, cell array<int>, distance array<double>"
+    found = summarize_matrices(members, ["lead_no"], partial(_search_all, audit=audit, count=matches), returns)
+    rank = F.row_number().over(Window.partitionBy("lead_no", "asker").orderBy("distance", "cell"))
+    nearest = explode_samples(found, ["lead_no"]).withColumn("rank", rank).where(F.col("rank") <= matches)
+    ranks = []
+    for lead_no, (askers, wanted) in _collect_by_lead(nearest.select("lead_no", "asker", "cell")).items():
+        cells = index[lead_no]
+        place = dict(zip(cells.numbers, range(len(cells.numbers))))
+        rows = (row for distances in _distances(*audit[lead_no], cells.centres) for row in distances)
+        for asker, row in enumerate(rows):
+            ranks += [(row <= row[place[cell]]).sum() for cell in wanted[askers == asker]]
+    # Every cell that a shape can visit holds a shape of another record, so that many cells always give enough matches.
+    return max(int(np.quantile(ranks or [0], recall, method="higher")), matches)
+
+
+def _visitors(points: DataFrame, index: dict[int, _Cells], probes: int) -> DataFrame:
+    """Each shape once for every shard that it visits, with the ``cells`` that it is to search there."""
+    carried, kernel = ["id", *BEAT, "shape"], partial(_nearest_cells, index=index, count=probes)
+    routed = map_matrices(points, kernel, "cells array<int>, shards array<int>", carried)
+    visits = routed.selectExpr("*", "explode(array_remove(array_distinct(shards), -1)) AS shard")
+    cells = "filter(cells, (cell, i) -> shards[i] = shard) AS cells"
+    return visits.selectExpr(*carried, "shard", cells, "true AS asks")
+
+
+def _hosts(members: DataFrame, index: dict[int, _Cells]) -> DataFrame:
+    rows = [(lead, *pair) for lead, own in index.items() for pair in zip(own.numbers.tolist(), own.shards.tolist())]
+    shards = members.sparkSession.createDataFrame(rows, "lead_no int, cell int, shard int")
+    placed = members.join(F.broadcast(shards), ["lead_no", "cell"])
+    return placed.selectExpr("* EXCEPT (cell)", "array(cell) AS cells", "false AS asks")
+
+
+def _cut_into_tiles(points: DataFrame, height: int, width: int) -> DataFrame:
+    """Cut each shard's table of visitors by members into bounded tiles, however large or popular the shard is."""
+    tiling = points.groupBy(_SHARD).agg(
+        F.expr(f"count_if(asks) div {height} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {width} + 1 AS n_columns")
+    )
+    own = "xxhash64(id)"
+    # There are no more shards than centres.
+    return (
+        points.join(F.broadcast(materialize(tiling, "tiling")), _SHARD, "left")
+        .selectExpr("*", f"explode(if(asks, array(pmod({own}, n_rows)), sequence(0, n_rows - 1))) AS tile_row")
+        .selectExpr("*", f"explode(if(asks, sequence(0, n_columns - 1), array(pmod({own}, n_columns)))) AS tile_column")
+    )
 
 
-def _occupied(centres: DataFrame, members: DataFrame) -> DataFrame:
-    """The centres that have members. One with a single record's members is closed to that record."""
-    mixed = F.expr("bool_or(open) OR min(record_id) < max(record_id) AS open")
-    owners = members.groupBy(F.col("cell").alias("id")).agg(F.min("record_id").alias("record_id"), mixed)
-    return materialize(centres.drop("record_id", "open").join(owners.hint("shuffle_hash"), "id"), "centres")
+def _by_lead(lead_no: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return ((lead, lead_no == lead) for lead in np.unique(lead_no).tolist())
 
 
-def _parents(found: DataFrame, offered: DataFrame) -> DataFrame:
-    return found.join(offered.selectExpr("id AS match", "cell"), "match").selectExpr("id", "cell AS match")
+def _distances(shapes: np.ndarray, records: np.ndarray, offered: _Offered) -> Iterator[np.ndarray]:
+    """For runs of shapes, their squared distances to the offered ones less a constant per row; inf if barred."""
+    step, sizes = max(_DISTANCES_AT_ONCE // len(offered.shapes), 1), np.vecdot(offered.shapes, offered.shapes)
+    for begin in range(0, len(shapes), step):
+        barred = (records[begin : begin + step, None] == offered.records) & offered.closed
+        yield np.where(barred, np.inf, sizes - 2 * shapes[begin : begin + step] @ offered.shapes.T)
 
 
-def _probes_needed(audit: DataFrame, centres: DataFrame, wanted: DataFrame, share: float, least: int) -> int:
-    """How many of their nearest ``centres`` the audit shapes must visit to reach a ``share`` of the ``wanted`` ones."""
-    squared = "aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-    pairs = audit.join(wanted, "id").join(centres.selectExpr("id AS match", "shape AS centre"), "match")
-    pairs = pairs.withColumn("id", F.monotonically_increasing_id()).selectExpr(*_POINT, f"array({squared}) AS limits")
-    counts = _map_tiles(materialize(pairs, "audit"), _everywhere(centres), _count_tile, "nearer array<bigint>")
-    ranks = counts.groupBy("id").agg((F.sum("nearer") + 1).alias("rank"))
-    return max(ranks.agg(F.percentile_approx("rank", share)).first()[0] or 0, least)
+def _smallest(distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    # Without the copy, the few places would keep the whole matrix alive.
+    places = distances.argpartition(min(count, distances.shape[1]) - 1, axis=1)[:, :count].copy()
+    return places, np.take_along_axis(distances, places, axis=1)
 
 
-def _match(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
-    """``id, match, rank, distance``: for each asking id, the ``count`` nearest points offered in its cells."""
-    returns = "match array<bigint>, distance array<double>"
-    found = _map_tiles(asking.select(_POINT), offered, partial(_match_tile, count=count), returns)
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "match")))
-    return materialize(ranked.where(F.col("rank") <= count), "matches")
+def _nearest(shapes: np.ndarray, records: np.ndarray, offered: _Offered, count: int) -> Iterator[np.ndarray]:
+    """The places of each shape's ``count`` nearest offered ones, and their :func:`_distances`."""
+    return map(np.concatenate, zip(*(_smallest(run, count) for run in _distances(shapes, records, offered))))
 
 
-def _map_tiles(asking: DataFrame, offered: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
-    """Let the points of each cell meet in tiles. ``kernel`` yields arrays of asking ids and of what it ``returns``."""
-    offered = offered.selectExpr(*_POINT, "false AS asks")
-    points = asking.selectExpr("*", "true AS asks").unionByName(offered, allowMissingColumns=True)
-    tiles = _cut_into_tiles(points, 8 * tuning(points).cell_shapes)
-    listed = tiles.selectExpr("*", "array(id, record_id, bigint(open), bigint(asks)) AS points")
-    found = map_groups(listed, ["cell", "tile_row", "tile_column"], [], kernel, f"id array<bigint>, {returns}")
-    return explode_samples(found, [])
+def _own_cell(lead_no, record_id, shape, *, centres):
+    cell = np.zeros((len(shape), 1), int)
+    for lead, rows in _by_lead(lead_no):
+        cell[rows], _ = _nearest(shape[rows], record_id[rows], _Offered(centres[lead], closed=False), 1)
+    return (cell.ravel(),)
 
 
-def _cut_into_tiles(points: DataFrame, side: int) -> DataFrame:
-    """Cut each cell's table of asking by offered points into bounded tiles, however large or popular the cell is."""
-    tiling = points.groupBy("cell").agg(
-        F.expr(f"count_if(asks) div {side} + 1 AS n_rows"), F.expr(f"count_if(NOT asks) div {side} + 1 AS n_columns")
-    )
-    own = "xxhash64(id)"
-    # The tiling is stored so that the planner knows its size: few, large cells then take it by broadcast.
-    return (
-        points.join(materialize(tiling, "tiling"), "cell", "left")
-        .selectExpr("*", f"explode(if(asks, array(pmod({own}, n_rows)), sequence(0, n_rows - 1))) AS tile_row")
-        .selectExpr("*", f"explode(if(asks, sequence(0, n_columns - 1), array(pmod({own}, n_columns)))) AS tile_column")
-    )
+def _nearest_cells(lead_no, record_id, shape, *, index, count):
+    """The shard is -1 where a shape has no further cell to visit."""
+    cells, shards = np.full((2, len(shape), count), -1)
+    for lead, rows in _by_lead(lead_no):
+        places, distances = _nearest(shape[rows], record_id[rows], index[lead].centres, count)
+        cells[rows, : places.shape[1]] = index[lead].numbers[places]
+        shards[rows, : places.shape[1]] = np.where(distances == np.inf, -1, index[lead].shards[places])
+    return cells, shards
 
 
-def _tile_distances(points, shapes):
-    """Runs of asking points, the offered ones, and their squared distances less a constant per row; inf if barred."""
-    _, record, is_open, asks = points.reshape(-1, 4).T
-    asking, offered = np.flatnonzero(asks), np.flatnonzero(asks == 0)
-    if not len(offered):
-        return
-    others, step = shapes[offered], max(_DISTANCES_AT_ONCE // len(offered), 1)
-    for begin in range(0, len(asking), step):
-        rows = asking[begin : begin + step]
-        barred = (record[rows, None] == record[offered]) & (is_open[offered] == 0)
-        yield rows, offered, np.where(barred, np.inf, np.vecdot(others, others) - 2 * shapes[rows] @ others.T)
-
-
-def _match_tile(points, shape, *, count):
-    ids, shapes = points[::4], shape.reshape(len(points) // 4, -1)
-    for rows, offered, distances in _tile_distances(points, shapes):
-        best = distances.argpartition(min(count, len(offered)) - 1, axis=1)[:, :count]
-        row, place = np.nonzero(np.take_along_axis(distances, best, axis=1) != np.inf)
-        own, match = rows[row], offered[best[row, place]]
-        yield ids[own], ids[match], np.linalg.norm(shapes[own] - shapes[match], axis=1)
-
-
-def _count_tile(points, shape, limits):
-    """How many offered points are nearer than each asking one's squared limit. Only the asking ones have a limit."""
-    ids, shapes = points[::4], shape.reshape(len(points) // 4, -1)
-    for rows, _, distances in _tile_distances(points, shapes):
-        own, limits = np.split(limits, [len(rows)])
-        size = np.vecdot(shapes[rows], shapes[rows])
-        yield ids[rows], (distances < (own - size - _ROUNDING * (own + size))[:, None]).sum(axis=1)
+def _search_all(lead_no, record_id, cell, shape, *, audit, count):
+    places, distances = _nearest(*audit[lead_no[0]], _Offered(shape, record_id), count)
+    found = np.nonzero(distances != np.inf)
+    yield found[0], cell[places[found]], distances[found]
+
+
+def _match_tile(points, cells, shape, *, count):
+    ids, records, beats, asks, n_cells = points.reshape(-1, 5).T
+    shapes, order = shape.reshape(len(ids), -1), cells.argsort()
+    best, least = np.zeros((len(ids), count), int), np.full((len(ids), count), np.inf)
+    for rows in np.split(np.repeat(np.arange(len(ids)), n_cells)[order], run_bounds(cells[order])[1:-1]):
+        asking, hosts = rows[asks[rows] == 1], rows[asks[rows] == 0]
+        if len(asking) and len(hosts):
+            places, found = _nearest(shapes[asking], records[asking], _Offered(shapes[hosts], records[hosts]), count)
+            kept, least[asking] = _smallest(np.hstack([least[asking], found]), count)
+            best[asking] = np.take_along_axis(np.hstack([best[asking], hosts[places]]), kept, axis=1)
+    for chosen, distances in zip(best.T, least.T):
+        own = np.flatnonzero(distances != np.inf)
+        match = chosen[own]
+        distance = np.linalg.norm(shapes[own] - shapes[match], axis=1)
+        yield ids[own], records[own], beats[own], records[match], beats[match], distance
