@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
 from waveframe.learning.neighbours import similar_beats
+from waveframe.operators.beats import explode_points, filtered_heartbeats
 from waveframe.plans.normalize import normalize_beats
 from waveframe.sources.tables import read_tables
 
@@ -72,3 +74,11 @@ def test_a_shape_travels_once_per_shard_and_still_finds_its_neighbours(spark):
     np.testing.assert_allclose(distance, true[own, match], atol=1e-9)
     assert np.mean(distance <= np.sort(true)[own, 4] + 1e-9) >= 0.9
     assert n_bytes / points.nbytes < 12
+
+
+def test_samples_move_no_more_often_when_the_marks_are_too_many_to_broadcast(spark, tables):
+    expected, few_marks = shuffled_by(spark, lambda: explode_points(filtered_heartbeats(*tables)))
+    with configured(spark, {"spark.waveframe.broadcast_bytes": 1000}):
+        found, many_marks = shuffled_by(spark, lambda: explode_points(filtered_heartbeats(*tables)))
+    assert_same_rows(found, expected, tolerance=0)
+    assert many_marks / few_marks < 1.1
