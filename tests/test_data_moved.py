@@ -12,6 +12,8 @@ from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
+from waveframe.operators.series import pack_series
+from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.normalize import normalize_beats
 from waveframe.sources.tables import read_tables
 
@@ -82,3 +84,10 @@ def test_samples_move_no_more_often_when_the_marks_are_too_many_to_broadcast(spa
         found, many_marks = shuffled_by(spark, lambda: explode_points(filtered_heartbeats(*tables)))
     assert_same_rows(found, expected, tolerance=0)
     assert many_marks / few_marks < 1.1
+
+
+def test_positions_cost_next_to_nothing_on_the_way_to_the_filter(spark, tables):
+    _, packing = shuffled_by(spark, lambda: pack_series(tables[0]))
+    blocks, filtering = shuffled_by(spark, lambda: remove_baseline(tables[0]))
+    assert all(positions == list(range(len(positions))) for positions in blocks["sample_idx"].to_pylist())
+    assert (filtering - packing) / sum(blocks["size"].to_pylist()) < 8.5
