@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
+from waveframe.analysis import waves
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
 from waveframe.operators.series import pack_series
@@ -57,6 +58,12 @@ def shuffled_by(spark, job):
     return rows, sum(size for path, size in sizes().items() if path not in before)
 
 
+@pytest.fixture(scope="module")
+def cutting(spark, folder):
+    """The bytes that it takes to filter the leads and cut out their beats."""
+    return shuffled_by(spark, lambda: filtered_heartbeats(*read_tables(spark, folder, "signals", "annotations")))[1]
+
+
 def test_stretched_beats_are_stored_with_zstandard(spark, folder, tmp_path):
     inputs = read_tables(spark, folder, "signals", "annotations", "record_catalog")
     assert normalize_beats(*inputs, str(tmp_path), width=300).count() == len(RECORDS) * 2 * 100 * 300
@@ -91,3 +98,10 @@ def test_positions_cost_next_to_nothing_on_the_way_to_the_filter(spark, tables):
     blocks, filtering = shuffled_by(spark, lambda: remove_baseline(tables[0]))
     assert all(positions == list(range(len(positions))) for positions in blocks["sample_idx"].to_pylist())
     assert (filtering - packing) / sum(blocks["size"].to_pylist()) < 8.5
+
+
+def test_waves_are_marked_with_one_cut_and_alike_in_beats_too_long_for_a_row(spark, tables, cutting):
+    found, n_bytes = shuffled_by(spark, lambda: waves.delineate_waves(*tables))
+    assert n_bytes / cutting < 1.4
+    with configured(spark, {"spark.waveframe.block_samples": 280}):
+        assert_same_rows(waves.delineate_waves(*tables).toArrow(), found)

@@ -3,7 +3,7 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_groups, map_rows
@@ -11,9 +11,11 @@ from waveframe.model import BEAT, RECORD
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.beats import segment_beats
 from waveframe.operators.ordering import with_previous
+from waveframe.operators.records import prune_records
 from waveframe.operators.series import with_next_sample
 from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
+from waveframe.tuning import tuning
 
 # Where the waves are looked for, in seconds: the QRS peak around the mark and its ends around that peak, the P wave
 # before the QRS onset, and the T wave after the QRS end.
@@ -38,8 +40,15 @@ _WAVE_SMOOTHING = 9
 _REACH_S = 0.7
 
 _MARKS = [f"{wave}_{point}_s" for wave in ("p", "qrs", "t") for point in ("onset", "peak", "end")]
+_MARK_TYPES = ", ".join(f"{name} double" for name in _MARKS)
 _NO_WAVE = (None, None, None)
 
+# A beat owns the last two fifths of the interval before it and three quarters of its own, which stands in for the
+# former where that is unusable.
+_LEAD_IN = "bigint(0.4D * if(r_idx > previous, double(r_idx) - previous, rr)) + 1"
+_LEAD_OUT = "bigint(0.75D * rr)"
+_BEGIN = f"try_subtract(r_idx, {_LEAD_IN})"
+
 
 def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     """Per heartbeat and lead: the onset, peak and end times of its three waves, and the PR, QRS and QT durations.
@@ -49,19 +58,12 @@ def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     """
     beats = filter_beats(drop_first_annotation(annotations)).where("r_idx IS NOT NULL")
     beats = materialize(with_previous(beats, RECORD, "beat_idx", "r_idx", "previous").where("rr > 0"), "beats")
-    cut = partial(segment_beats, materialize(filtered_runs(signals), "runs"), lambda runs: runs)
-    peaks = cut(beats).where("n_samples > 1 AND start = 0").selectExpr(*BEAT, "beat_type", "t_start AS mark_time")
-    peaks = materialize(peaks, "peaks")
-
-    # A beat owns the last two fifths of the interval before it and three quarters of its own, which stands in for the
-    # former where that is unusable.
-    lead_in = "bigint(0.4D * if(r_idx > previous, double(r_idx) - previous, rr)) + 1"
-    begin, length = f"try_subtract(r_idx, {lead_in})", f"try_add({lead_in}, bigint(0.75D * rr))"
-    owned = beats.withColumns({"r_idx": F.expr(begin), "rr": F.expr(length)})
-    chunks = cut(owned, keep=()).join(peaks.hint("shuffle_hash"), BEAT)
-    pieces = map_rows(chunks, _near_mark, "steps array<bigint>, voltage array<double>", [*BEAT, "mark_time", "start"])
-    marks = map_groups(pieces, BEAT, ["start"], _delineate, ", ".join(f"{name} double" for name in _MARKS))
-    return peaks.drop("mark_time").join(marks, BEAT, "left").selectExpr(
+    span = F.expr(f"try_add({_LEAD_IN}, rr)")
+    is_short = F.try_add(F.expr(_BEGIN), span).isNotNull() & (span <= tuning(signals).block_samples)
+    marked, long_beats = _delineate_short(signals, beats.where(is_short), span), beats.where(~is_short)
+    if not long_beats.isEmpty():
+        marked = marked.unionByName(_delineate_long(prune_records(signals, long_beats), long_beats))
+    return marked.selectExpr(
         "*",
         "1000 * (qrs_onset_s - p_onset_s) AS pr_ms",
         "1000 * (qrs_end_s - qrs_onset_s) AS qrs_ms",
@@ -69,6 +71,25 @@ def delineate_waves(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     )
 
 
+def _delineate_short(signals: DataFrame, beats: DataFrame, span: Column) -> DataFrame:
+    """Each beat is cut once, together with what it owns of the interval before it, and marked where it lands."""
+    bounds = {"mark_idx": F.col("r_idx"), "last_owned": F.expr(f"try_add(r_idx, {_LEAD_OUT})")}
+    spans = beats.withColumns(bounds).withColumns({"r_idx": F.expr(_BEGIN), "rr": span})
+    whole = segment_beats(signals, filtered_runs, spans, ["beat_type", *bounds])
+    return map_rows(whole, _delineate_whole, _MARK_TYPES, [*BEAT, "beat_type"])
+
+
+def _delineate_long(signals: DataFrame, beats: DataFrame) -> DataFrame:
+    """For beats too long for one row: find the time of the mark first, then gather only what lies near it."""
+    cut = partial(segment_beats, materialize(filtered_runs(signals), "runs"), lambda runs: runs)
+    peaks = cut(beats).where("n_samples > 1 AND start = 0").selectExpr(*BEAT, "beat_type", "t_start AS mark_time")
+    peaks = materialize(peaks, "peaks")
+    owned = beats.withColumns({"r_idx": F.expr(_BEGIN), "rr": F.expr(f"try_add({_LEAD_IN}, {_LEAD_OUT})")})
+    chunks = cut(owned, keep=()).join(peaks.hint("shuffle_hash"), BEAT)
+    pieces = map_rows(chunks, _near_mark, "steps array<bigint>, voltage array<double>", [*BEAT, "mark_time", "start"])
+    return peaks.drop("mark_time").join(map_groups(pieces, BEAT, ["start"], _delineate, _MARK_TYPES), BEAT, "left")
+
+
 def _steps(seconds: float) -> int:
     return round(seconds / _STEP_S)
 
@@ -132,3 +153,10 @@ def _delineate(mark_time, steps, voltage):
     slow = _smooth(signal, _WAVE_SMOOTHING)
     points = (*_find_wave(slow, onset, P_SEARCH_S), *qrs, *_find_wave(slow, end, T_SEARCH_S))
     yield tuple(None if point is None else times[point] for point in points)
+
+
+def _delineate_whole(mark_idx, last_owned, sample_idx, time_s, voltage):
+    own_times, owned = time_s[sample_idx > mark_idx], sample_idx <= last_owned
+    if len(own_times) > 1:
+        near = owned.any() and next(_near_mark(own_times[0], time_s[owned], voltage[owned], None, None), None)
+        yield next(_delineate(own_times[0], *near)) if near else _NO_WAVE * 3
