@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
-from waveframe.analysis import waves
+from waveframe.analysis import morphology, waves
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
 from waveframe.operators.series import pack_series
@@ -105,3 +105,9 @@ def test_waves_are_marked_with_one_cut_and_alike_in_beats_too_long_for_a_row(spa
     assert n_bytes / cutting < 1.4
     with configured(spark, {"spark.waveframe.block_samples": 280}):
         assert_same_rows(waves.delineate_waves(*tables).toArrow(), found)
+
+
+def test_templates_shuffle_less_than_their_beats_once_more(spark, tables, cutting):
+    found, n_bytes = shuffled_by(spark, lambda: morphology.beat_templates(*tables))
+    assert sum(found["n_beats"].to_pylist()) == len(RECORDS) * 2 * 100 * 2114
+    assert n_bytes / cutting < 1.5

@@ -26,7 +26,7 @@ from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.records import label_leads
 from waveframe.operators.series import with_next_sample
-from waveframe.operators.vectors import shape_moments, with_template
+from waveframe.operators.vectors import beat_moments, shape_moments, with_template
 from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def beat_features(signals: DataFrame, annotations: DataFrame) -> DataFrame:
 def beat_templates(signals: DataFrame, annotations: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Per series, symbol and point: the mean and the population standard deviation of the normalized beats."""
     keys = [*SERIES, "beat_type"]
-    moments = shape_moments(beat_shapes(filtered_heartbeats(signals, annotations), width), keys)
+    moments = beat_moments(filtered_heartbeats(signals, annotations), keys, width)
     points = moments.selectExpr(*keys, "count", "squares", "posexplode(mean) AS (point_idx, mean_voltage)")
     return points.selectExpr(
         *keys, "point_idx", "count AS n_beats", "mean_voltage", "sqrt(squares[point_idx] / count) AS sd_voltage"

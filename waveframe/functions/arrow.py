@@ -109,7 +109,12 @@ def summarize_matrices(df: DataFrame, keys: Sequence[str], kernel: Kernel, retur
 def aggregate_matrices(df: DataFrame, keys: Sequence[str], summarize: Kernel, merge: Kernel, returns: str) -> DataFrame:
     """One row per key: ``summarize`` before the shuffle, then ``merge`` the summaries a batch at a time."""
     summaries = summarize_matrices(df, keys, summarize, returns)
-    output = _Output(df, returns, keys)
+    return merge_matrices(summaries.repartition(*keys).sortWithinPartitions(*keys), keys, merge, returns)
+
+
+def merge_matrices(summaries: DataFrame, keys: Sequence[str], merge: Kernel, returns: str) -> DataFrame:
+    """The second half of :func:`aggregate_matrices`, for summaries that are partitioned and sorted by ``keys``."""
+    output = _Output(summaries, returns, keys)
 
     def run(batches: Batches) -> Batches:
         unfinished = []
@@ -119,7 +124,7 @@ def aggregate_matrices(df: DataFrame, keys: Sequence[str], summarize: Kernel, me
             unfinished = [merged.slice(len(merged) - 1).cast(batch.schema)]
         yield from unfinished
 
-    return summaries.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, output.schema)
+    return summaries.mapInArrow(run, output.schema)
 
 
 def bundle(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -119,6 +119,12 @@ def even_shape(time_s: np.ndarray, voltage: np.ndarray, width: int) -> np.ndarra
     return np.interp(_even_times(time_s[0], time_s[-1], width), time_s, voltage)
 
 
+def split_beats(lengths: np.ndarray, time_s: np.ndarray, voltage: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For kernels: the times and voltages of each of several whole beats whose arrays were concatenated."""
+    borders = lengths.cumsum()[:-1]
+    return list(zip(np.split(time_s, borders), np.split(voltage, borders)))
+
+
 def explode_points(packed: DataFrame) -> DataFrame:
     """One row per point of cut, stretched or resampled beats, numbered in ``point_idx``."""
     others = [name for name in _beat_columns(packed) if name not in BEAT]

@@ -1,19 +1,38 @@
 """Point-by-point statistics of groups of equally long ``shape`` arrays, aggregated before the shuffle."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from waveframe.functions.arrow import aggregate_matrices, map_matrices
+from waveframe.functions.arrow import aggregate_matrices, bundle, map_matrices, map_rows, merge_matrices
 from waveframe.model import SERIES
+from waveframe.operators.beats import even_shape, split_beats, whole_beats
 from waveframe.operators.joins import salted_join
 
+_MOMENTS = "count bigint, mean array<double>, squares array<double>"
+
+# Beats that a task resamples at a time.
+_BUNDLE_BEATS = 256
+
 
 def shape_moments(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its ``count``, its ``mean`` shape and the summed ``squares`` of the deviations at each point."""
-    returns = "count bigint, mean array<double>, squares array<double>"
-    return aggregate_matrices(shapes, keys, _moments, _merge_moments, returns)
+    return aggregate_matrices(shapes, keys, _moments, _merge_moments, _MOMENTS)
+
+
+def beat_moments(segments: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The :func:`shape_moments` of cut beats resampled to ``width`` points.
+
+    The moments of a few beats are far longer than the beats, so a task sends whichever of the two is shorter.
+    """
+    beats = whole_beats(segments, width).selectExpr(*keys, "size(time_s) AS lengths", "time_s", "voltage")
+    either = f"{_MOMENTS}, lengths array<int>, time_s array<double>, voltage array<double>"
+    parts = map_rows(bundle(beats, keys, _BUNDLE_BEATS), partial(_beats_or_moments, width=width), either)
+    ordered = parts.repartition(*keys).sortWithinPartitions(*keys)
+    moments = map_rows(ordered, partial(_as_moments, width=width), _MOMENTS)
+    return merge_matrices(moments, keys, _merge_moments, _MOMENTS)
 
 
 def shape_scatter(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,6 +60,21 @@ def _moments(shape):
     yield len(shape), mean, np.square(shape - mean).sum(axis=0)
 
 
+def _beat_moments(lengths, time_s, voltage, width):
+    return next(_moments(np.array([even_shape(*beat, width) for beat in split_beats(lengths, time_s, voltage)])))
+
+
+def _beats_or_moments(lengths, time_s, voltage, *, width):
+    if len(time_s) > width:
+        yield *_beat_moments(lengths, time_s, voltage, width), lengths[:0], time_s[:0], voltage[:0]
+    else:
+        yield 0, voltage[:0], voltage[:0], lengths, time_s, voltage
+
+
+def _as_moments(count, mean, squares, lengths, time_s, voltage, *, width):
+    yield (count, mean, squares) if count else _beat_moments(lengths, time_s, voltage, width)
+
+
 def _merge_moments(count, mean, squares):
     pooled = np.average(mean, axis=0, weights=count)
     yield count.sum(), pooled, squares.sum(axis=0) + count @ np.square(mean - pooled)
