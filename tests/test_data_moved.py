@@ -1,6 +1,7 @@
 """How many bytes the jobs shuffle, store and hand to Python. All recordings here are made up for the tests."""
 
 from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
 from waveframe.analysis import morphology, waves
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
+from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.series import pack_series
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.normalize import normalize_beats
@@ -111,3 +113,21 @@ def test_templates_shuffle_less_than_their_beats_once_more(spark, tables, cuttin
     found, n_bytes = shuffled_by(spark, lambda: morphology.beat_templates(*tables))
     assert sum(found["n_beats"].to_pylist()) == len(RECORDS) * 2 * 100 * 2114
     assert n_bytes / cutting < 1.5
+
+
+def test_percentile_summaries_are_far_shorter_than_the_vectors_of_many_groups(spark):
+    groups, size, width = 10, 4000, 32
+    ids = spark.range(groups * size).selectExpr("id", f"id div {size} AS key")
+    sizes = spark.range(groups).selectExpr("id AS key", f"{size} AS max_rows")
+
+    def to_shapes(df):
+        return df.selectExpr("*", f"transform(sequence(1, {width}), i -> xxhash64(id, i) / pow(2, 64) + 0.5) AS shape")
+
+    job = partial(pointwise_percentiles, ids, ["key"], ["id"], to_shapes, [5, 50], groups * size, sizes)
+    found, n_bytes = shuffled_by(spark, job)
+    vectors = np.stack(to_shapes(ids).toArrow().sort_by("id")["shape"].to_numpy()).reshape(groups, size, width)
+    assert found.num_rows == groups * width * 2
+    for row in found.to_pylist():
+        rank = np.mean(vectors[row["key"], :, row["point_idx"]] <= row["value"])
+        assert row["count"] == size and abs(rank - row["pct"] / 100) < 0.005
+    assert n_bytes / vectors.nbytes < 0.25

@@ -28,7 +28,7 @@ from waveframe.operators.records import label_leads
 from waveframe.operators.series import with_next_sample
 from waveframe.operators.vectors import beat_moments, shape_moments, with_template
 from waveframe.operators.wavelet import filtered_runs
-from waveframe.sources.scratch import materialize
+from waveframe.sources.scratch import materialize, materialize_in_small_batches
 
 # A beat's length is compared with that of this many beats before it.
 RECENT_BEATS = 10
@@ -102,7 +102,10 @@ def approx_beat_envelopes(
     marks = filter_beats(drop_first_annotation(annotations)).join(beat_classes, "beat_type")
     beats = segment_beats(signals, partial(filtered_runs, selection=names), marks, ["beat_class"], source=annotations)
     most = annotations.count() * len(LEAD_COLUMNS)
-    envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most)
+    counts = marks.groupBy("record_id", "beat_class").count().join(names, RECORD)
+    sizes = materialize(counts.groupBy(keys).agg(F.sum("count").alias("max_rows")), "group-sizes")
+    envelopes = pointwise_percentiles(beats, keys, BEAT, partial(beat_shapes, width=width), percents, most, sizes)
+    envelopes = materialize_in_small_batches(envelopes, "envelopes")
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})
 
 

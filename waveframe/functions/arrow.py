@@ -61,6 +61,19 @@ def map_groups(
     """Shuffle by ``keys`` and treat each group as one row: arrays are concatenated in ``order``, scalars are those
     of its first row. The caller must make sure that groups are bounded.
     """
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_sorted_groups(ordered, keys, kernel, returns, keep, inputs)
+
+
+def map_sorted_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    kernel: Kernel,
+    returns: str,
+    keep: Sequence[str] | None = None,
+    inputs: Sequence[str] | None = None,
+) -> DataFrame:
+    """:func:`map_groups` without the shuffle, where the rows of each group follow each other already."""
     inputs, output = inputs or kernel_inputs(kernel), _Output(df, returns, keys if keep is None else keep)
 
     def apply(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
@@ -77,8 +90,7 @@ def map_groups(
         if unfinished is not None:
             yield from apply(unfinished, np.array([0, len(unfinished)]))
 
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return output.narrow(ordered, [*keys, *inputs]).mapInArrow(run, output.schema)
+    return output.narrow(df, [*keys, *inputs]).mapInArrow(run, output.schema)
 
 
 def map_matrices(df: DataFrame, kernel: Callable, returns: str, keep: Sequence[str] | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import map_groups, summarize_matrices
-from waveframe.operators.joins import salted_join
+from waveframe.functions.arrow import map_groups, map_sorted_groups
+from waveframe.operators.joins import lookup_join, salted_join
 from waveframe.operators.ordering import sum_before
 from waveframe.tuning import fan_out_tasks
 
@@ -26,6 +26,8 @@ _SUMMARY_VALUES = 400
 _SALT_VECTORS = 2048
 _MERGE_FAN_IN = 256
 _TILE_POINTS = 64
+# First summaries that the task which made them merges before they are shuffled.
+_LOCAL_FAN_IN = 4
 
 
 def exact_median(packed: DataFrame, keys: Sequence[str], index: str, array: str) -> DataFrame:
@@ -80,6 +82,7 @@ def pointwise_percentiles(
     to_shapes: Callable[[DataFrame], DataFrame],
     percents: Sequence[int],
     max_rows: int,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Percentiles at every ``point_idx`` of a group's vectors: ``pct``, the group's ``count`` and a ``value``.
 
@@ -87,12 +90,22 @@ def pointwise_percentiles(
     by ``identity`` and shuffled. Each salt is reduced to evenly ranked values, and those summaries are merged in
     a tree whose depth follows from ``max_rows``, an upper bound on a group's size. Every level adds 1/800 to the
     rank error, so it stays under one percent for any real number of rows.
+
+    A summary is shorter than its vectors only if its salt is well filled. Where groups differ in size, ``sizes``
+    should therefore give each its own ``max_rows``.
     """
-    salts = max(math.ceil(max_rows / _SALT_VECTORS), 1)
-    salted = df.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(salts)))
-    shapes = to_shapes(salted.repartition(fan_out_tasks(df), *keys, "salt").sortWithinPartitions(*keys, "salt"))
+    if sizes is None:
+        sized = df.withColumn("max_rows", F.lit(max_rows))
+    else:
+        sized = lookup_join(df, sizes, keys, identity[-1], "left")
+    part = F.pmod(F.xxhash64(*identity), F.expr(f"greatest(ceil(coalesce(max_rows, {max_rows}) / {_SALT_VECTORS}), 1)"))
+    salted = sized.withColumn("part", part).selectExpr("* EXCEPT (max_rows)", f"part div {_LOCAL_FAN_IN} AS salt")
+    shapes = to_shapes(salted.repartition(fan_out_tasks(df), *keys, "salt").sortWithinPartitions(*keys, "part"))
     summary_types = "weights array<bigint>, values array<double>"
-    summaries = summarize_matrices(shapes, [*keys, "salt"], _summarize_tiles, f"tile int, {summary_types}")
+    shapes = shapes.withColumn("width", F.size("shape"))
+    summaries = map_sorted_groups(shapes, [*keys, "salt", "part"], _summarize, summary_types)
+    summaries = map_sorted_groups(summaries, [*keys, "salt"], _merge_into_tiles, f"tile int, {summary_types}")
+    salts = math.ceil(max_rows / (_SALT_VECTORS * _LOCAL_FAN_IN))
     while salts > _MERGE_FAN_IN:
         salts = math.ceil(salts / _MERGE_FAN_IN)
         summaries = summaries.withColumn("salt", F.col("salt") % salts)
@@ -119,10 +132,18 @@ def _even_ranks(total: int) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(edges), (edges[:-1] + edges[1:] + 1) // 2
 
 
-def _summarize_tiles(shape):
-    weights, ranks = _even_ranks(len(shape))
-    for tile in range(0, shape.shape[1], _TILE_POINTS):
-        yield tile, weights, np.sort(shape[:, tile : tile + _TILE_POINTS], axis=0)[ranks - 1].ravel()
+def _summarize(shape, width):
+    vectors = shape.reshape(-1, width)
+    weights, ranks = _even_ranks(len(vectors))
+    tiles = np.split(vectors, range(_TILE_POINTS, width, _TILE_POINTS), axis=1)
+    yield weights, np.hstack([np.sort(tile, axis=0)[ranks - 1] for tile in tiles]).ravel()
+
+
+def _merge_into_tiles(weights, values):
+    rows = values.reshape(len(weights), -1)
+    for tile in range(0, rows.shape[1], _TILE_POINTS):
+        summary = weights, rows[:, tile : tile + _TILE_POINTS].ravel()
+        yield tile, *(summary if len(weights) <= _SUMMARY_VALUES else next(_merge_summaries(*summary)))
 
 
 def _merge_summaries(weights, values):

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 # files of its own. The library adds none.
 _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     **_SHARED_WORKERS,
     # Rows hold long arrays; with small batches the JVM and Python work at the same time instead of in turns.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 23),
+    BATCH_BYTES: str(1 << 23),
     # One job has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down the building of plans.
@@ -48,3 +50,14 @@ def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         session.catalog.dropGlobalTempView(view)
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Unless the user has chosen a size, the plan of ``df`` in a session that hands Python small batches.
+
+    Rows of long arrays fill Spark's far larger batches, and every Python step of every running task holds several.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(BATCH_BYTES, None) is not None:
+        return df
+    return in_session(df, private_session(spark, {BATCH_BYTES: SETTINGS[BATCH_BYTES]}))

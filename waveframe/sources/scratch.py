@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waveframe.session import in_session, in_small_batches
 from waveframe.sources.filesystem import TemporaryFolder
 
 _PARQUET_OPTIONS = {
@@ -53,6 +54,12 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return write_table(df, f"{scratch_folder(df.sparkSession, purpose)}/table", partition_by)
 
 
+def materialize_in_small_batches(df: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` for a short result of many samples, with little memory for Python in any session."""
+    spark = df.sparkSession
+    return in_session(write_table(in_small_batches(df), f"{scratch_folder(spark, purpose)}/table"), spark)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
