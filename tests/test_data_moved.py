@@ -11,13 +11,15 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
-from waveframe.analysis import morphology, waves
+from waveframe.analysis import morphology, peaks, waves
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.series import pack_series
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.normalize import normalize_beats
+from waveframe.session import BATCH_BYTES
+from waveframe.sources import scratch
 from waveframe.sources.tables import read_tables
 
 RECORDS = range(1, 5)
@@ -131,3 +133,31 @@ def test_percentile_summaries_are_far_shorter_than_the_vectors_of_many_groups(sp
         rank = np.mean(vectors[row["key"], :, row["point_idx"]] <= row["value"])
         assert row["count"] == size and abs(rank - row["pct"] / 100) < 0.005
     assert n_bytes / vectors.nbytes < 0.25
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session that leaves the size of Arrow batches to Spark."""
+    session = spark.newSession()
+    session.conf.unset(BATCH_BYTES)
+    yield session
+    assert session.conf.get(BATCH_BYTES, None) is None
+
+
+def check_small_batches(job, session, folder, tables, monkeypatch, capsys):
+    expected, limits, write = job(*tables).toArrow(), [], scratch.write_table
+
+    def spy(df, *others):
+        limits.append(df.sparkSession.conf.get(BATCH_BYTES, None))
+        return write(df, *others)
+
+    monkeypatch.setattr(scratch, "write_table", spy)
+    found = job(*read_tables(session, folder, "signals", "annotations"))
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out and set(limits) == {str(1 << 23)}
+    assert found.sparkSession is session
+    assert_same_rows(found.toArrow(), expected)
+
+
+def test_peaks_are_scored_in_small_batches_in_any_session(plain_session, folder, tables, monkeypatch, capsys):
+    check_small_batches(peaks.score_peak_detection, plain_session, folder, tables, monkeypatch, capsys)

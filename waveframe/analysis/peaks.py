@@ -13,7 +13,7 @@ from waveframe.operators.ordering import with_previous
 from waveframe.operators.positions import sample_runs, time_marks
 from waveframe.operators.series import clean_chunks, explode_samples
 from waveframe.operators.wavelet import remove_baseline
-from waveframe.sources.scratch import materialize
+from waveframe.sources.scratch import materialize_in_small_batches
 
 MIN_PEAK_MV = 0.4
 
@@ -34,7 +34,8 @@ def find_peaks(series: DataFrame, min_size: float = MIN_PEAK_MV, radius_s: float
     samples near the edges of other chunks.
     """
     kernel = partial(_contenders, min_size=min_size, radius=radius_s)
-    contenders = materialize(explode_samples(map_rows(series, kernel, _CONTENDER_TYPES, SERIES), SERIES), "contenders")
+    contenders = explode_samples(map_rows(series, kernel, _CONTENDER_TYPES, SERIES), SERIES)
+    contenders = materialize_in_small_batches(contenders, "contenders")
     winners = contenders.where("unbeaten").withColumn("cell", _cell("time_s", radius_s))
     rivals = contenders.where("at_edge").withColumn("cell", _cells_within(radius_s))
     beats_it = F.expr(
@@ -66,7 +67,7 @@ def score_peak_detection(signals: DataFrame, annotations: DataFrame, tolerance_s
         F.expr(f"count(DISTINCT if({agree}, ann_idx, NULL)) AS n_found"),
         F.expr(f"count(DISTINCT if({agree}, sample_idx, NULL)) AS n_confirmed"),
     )
-    return counts.selectExpr(
+    return materialize_in_small_batches(counts, "scores").selectExpr(
         "*", "try_divide(n_found, n_beats) AS sensitivity", "try_divide(n_confirmed, n_peaks) AS positive_predictivity"
     )
 
