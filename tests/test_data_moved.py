@@ -161,3 +161,11 @@ def check_small_batches(job, session, folder, tables, monkeypatch, capsys):
 
 def test_peaks_are_scored_in_small_batches_in_any_session(plain_session, folder, tables, monkeypatch, capsys):
     check_small_batches(peaks.score_peak_detection, plain_session, folder, tables, monkeypatch, capsys)
+
+
+def test_an_ordinary_series_meets_its_template_in_one_shuffle_and_a_long_one_agrees(spark, tables, cutting):
+    found, n_bytes = shuffled_by(spark, lambda: morphology.beat_template_match(*tables))
+    assert n_bytes / cutting < 1.7
+    # The series have about 20,000 samples, so some are now too long for one task.
+    with configured(spark, {"spark.waveframe.block_samples": 1250}):
+        assert_same_rows(morphology.beat_template_match(*tables).toArrow(), found)

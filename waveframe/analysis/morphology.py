@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from waveframe.analysis.quality import MIN_SPREAD_MV
-from waveframe.functions.arrow import map_matrices, map_rows
+from waveframe.functions.arrow import map_groups, map_matrices, map_rows
 from waveframe.functions.columns import lead_numbers
 from waveframe.model import BEAT, BEAT_WIDTH, LEAD_COLUMNS, RECORD, SERIES
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
@@ -18,10 +18,11 @@ from waveframe.operators.beats import (
     even_shape,
     filtered_heartbeats,
     segment_beats,
+    split_beats,
     stored_shapes,
     whole_beats,
 )
-from waveframe.operators.joins import salted_join
+from waveframe.operators.joins import lookup_join, salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.records import label_leads
@@ -29,6 +30,7 @@ from waveframe.operators.series import with_next_sample
 from waveframe.operators.vectors import beat_moments, shape_moments, with_template
 from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize, materialize_in_small_batches
+from waveframe.tuning import tuning
 
 # A beat's length is compared with that of this many beats before it.
 RECENT_BEATS = 10
@@ -38,6 +40,9 @@ WARP_BAND = 16
 
 ENVELOPE_PERCENTS = (5, 50, 95)
 
+# A series whose beats hold up to this many blocks of samples is matched to its template by one task.
+_LOCAL_BLOCKS = 16
+
 
 def beat_features(signals: DataFrame, annotations: DataFrame) -> DataFrame:
     """Height, energy and steepest slope of every drift-free beat, and its length relative to the beats before it."""
@@ -70,14 +75,12 @@ def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int =
     """Distance and correlation of every normalized beat to the mean beat of its series' commonest symbol."""
     # The beats are stored and shuffled at their natural length, a tenth of their normalized size.
     beats = materialize(filtered_heartbeats(signals, annotations).drop("sample_idx"), "beats")
-    commonest = F.expr("min_by(beat_type, struct(-count, beat_type)) AS template_type")
-    usual = beats.where("start = 0").groupBy(*SERIES, "beat_type").count().groupBy(SERIES).agg(commonest)
-    members = salted_join(beats, usual, SERIES, "beat_idx").where("beat_type = template_type")
-    templates = shape_moments(beat_shapes(members, width), [*SERIES, "template_type"])
-    templated = with_template(whole_beats(beats, width), templates, keep=["template_type"])
-    return map_rows(templated, _compare, "rms_distance double, correlation double").select(
-        *BEAT, "beat_type", "template_type", "rms_distance", "correlation"
-    )
+    totals = beats.groupBy(SERIES).agg(F.sum("size").alias("size"))
+    large = totals.where(F.col("size") > _LOCAL_BLOCKS * tuning(beats).block_samples).select(SERIES)
+    if large.isEmpty():
+        return _match_within_tasks(beats, width)
+    ordinary, long_term = (lookup_join(beats, large, SERIES, "beat_idx", how) for how in ("left_anti", "left_semi"))
+    return _match_within_tasks(ordinary, width).unionByName(_match_across_tasks(long_term, width))
 
 
 def warp_beats_to_template(signals: DataFrame, annotations: DataFrame, band: int = WARP_BAND) -> DataFrame:
@@ -109,6 +112,33 @@ def approx_beat_envelopes(
     return envelopes.withColumnsRenamed({"count": "n_beats", "value": "voltage"})
 
 
+def _match_within_tasks(beats: DataFrame, width: int) -> DataFrame:
+    lists = "array(beat_idx) AS numbers", "array(beat_type) AS symbols", "array(size(time_s)) AS lengths"
+    listed = whole_beats(beats, width).selectExpr(*SERIES, "beat_idx", "time_s", "voltage", *lists)
+    returns = "beat_idx bigint, beat_type string, template_type string, rms_distance double, correlation double"
+    return map_groups(listed, SERIES, ["beat_idx"], partial(_match_series, width=width), returns)
+
+
+def _match_across_tasks(beats: DataFrame, width: int) -> DataFrame:
+    commonest = F.expr("min_by(beat_type, struct(-count, beat_type)) AS template_type")
+    usual = beats.where("start = 0").groupBy(*SERIES, "beat_type").count().groupBy(SERIES).agg(commonest)
+    members = salted_join(beats, usual, SERIES, "beat_idx").where("beat_type = template_type")
+    templates = shape_moments(beat_shapes(members, width), [*SERIES, "template_type"])
+    templated = with_template(whole_beats(beats, width), templates, keep=["template_type"])
+    return map_rows(templated, _compare, "rms_distance double, correlation double").select(
+        *BEAT, "beat_type", "template_type", "rms_distance", "correlation"
+    )
+
+
+def _match_series(numbers, symbols, lengths, time_s, voltage, *, width):
+    beats = split_beats(lengths, time_s, voltage)
+    kinds, counts = np.unique(symbols, return_counts=True)
+    commonest = kinds[counts.argmax()]
+    template = sum(even_shape(*beats[row], width) for row in np.flatnonzero(symbols == commonest)) / counts.max()
+    for number, symbol, beat in zip(numbers, symbols, beats):
+        yield number, symbol, commonest, *next(_compare(*beat, template))
+
+
 def _measure(time_s, voltage, next_time, next_voltage):
     times, voltages = with_next_sample(time_s, voltage, next_time, next_voltage)
     slopes = (voltages[1:] - voltages[:-1]) / (times[1:] - times[:-1])
