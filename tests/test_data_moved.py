@@ -20,7 +20,9 @@ from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.normalize import normalize_beats
 from waveframe.session import BATCH_BYTES
 from waveframe.sources import scratch
-from waveframe.sources.tables import read_tables
+from waveframe.sources.tables import SCHEMAS, read_tables
+from waveframe.sources.versions import Draft
+from waveframe.streaming import ingest
 
 RECORDS = range(1, 5)
 
@@ -169,3 +171,26 @@ def test_an_ordinary_series_meets_its_template_in_one_shuffle_and_a_long_one_agr
     # The series have about 20,000 samples, so some are now too long for one task.
     with configured(spark, {"spark.waveframe.block_samples": 1250}):
         assert_same_rows(morphology.beat_template_match(*tables).toArrow(), found)
+
+
+def arriving(spark, folder):
+    return spark.readStream.schema(SCHEMAS["signals"]).parquet(f"{folder}/signals.*")
+
+
+@pytest.fixture
+def stream_limits(monkeypatch):
+    """The limits on Arrow batches under which streams have written."""
+    limits, write = set(), Draft.write
+
+    def spy(draft, table, rows):
+        limits.add(rows.sparkSession.conf.get(BATCH_BYTES, None))
+        return write(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "write", spy)
+    return limits
+
+
+def test_samples_are_ingested_in_small_batches_in_any_session(plain_session, folder, tables, tmp_path, stream_limits):
+    ingest.start_ingest(arriving(plain_session, folder), str(tmp_path)).awaitTermination()
+    assert ingest.read_ingested(plain_session, str(tmp_path)).count() == tables[0].count()
+    assert stream_limits == {str(1 << 23)}
