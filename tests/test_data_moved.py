@@ -21,7 +21,7 @@ from waveframe.plans.normalize import normalize_beats
 from waveframe.session import BATCH_BYTES
 from waveframe.sources import scratch
 from waveframe.sources.tables import SCHEMAS, read_tables
-from waveframe.sources.versions import Draft
+from waveframe.sources.versions import Draft, Store, Table
 from waveframe.streaming import ingest
 
 RECORDS = range(1, 5)
@@ -194,3 +194,23 @@ def test_samples_are_ingested_in_small_batches_in_any_session(plain_session, fol
     ingest.start_ingest(arriving(plain_session, folder), str(tmp_path)).awaitTermination()
     assert ingest.read_ingested(plain_session, str(tmp_path)).count() == tables[0].count()
     assert stream_limits == {str(1 << 23)}
+
+
+BLOCKS = Table("blocks", "id bigint, values array<double>", ["id"])
+
+
+def stored_blocks(spark, path):
+    """300 rows of 8 KB, a hundred of which have replaced earlier ones."""
+    store = Store(spark, path)
+    for first in (0, 100):
+        values = f"transform(sequence(1, 1000), i -> double(xxhash64(id, i, {first}))) AS values"
+        with store.commit("test") as draft:
+            draft.write(BLOCKS, spark.range(first, first + 200).selectExpr("id", values))
+    return store
+
+
+def test_stored_arrays_are_not_shuffled_to_drop_the_superseded_ones(spark, tmp_path):
+    store = stored_blocks(spark, tmp_path)
+    found, n_bytes = shuffled_by(spark, lambda: store.read(BLOCKS))
+    assert sorted(found["id"].to_pylist()) == list(range(300))
+    assert n_bytes / found.nbytes < 0.1

@@ -42,6 +42,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], index:
     return salted_join(rows, lookup, keys, index, how)
 
 
+def broadcast_if_small(lookup: DataFrame, otherwise: str = "merge") -> DataFrame:
+    """Count a table of short rows, and mark it for a broadcast if it is small, or else for the join ``otherwise``.
+
+    Adaptive execution would find that out too, but only after it has begun to shuffle the other side.
+    """
+    is_small = lookup.count() * _LOOKUP_ROW_BYTES <= tuning(lookup).broadcast_bytes
+    return lookup.hint("broadcast" if is_small else otherwise)
+
+
 def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str], index: str) -> DataFrame:
     """An inner :func:`lookup_join` inside a streaming query, so that stateful operators can follow it.
 

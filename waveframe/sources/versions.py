@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waveframe.functions.arrow import array_columns
 from waveframe.functions.columns import floor_div
-from waveframe.operators.joins import lookup_join, salted_join
+from waveframe.operators.joins import broadcast_if_small, lookup_join, salted_join
 from waveframe.sources.filesystem import Folder, NewFolder
 from waveframe.sources.scratch import write_table
 
@@ -262,6 +263,8 @@ def _without_superseded(rows: DataFrame, newest: DataFrame, table: Table) -> Dat
     if table.index:
         dated = lookup_join(rows, newest.withColumnRenamed("version", "_newest"), table.key, table.index, "left")
         return dated.where("_newest IS NULL OR version >= _newest").select(rows.columns)
+    if array_columns(rows):
+        newest = broadcast_if_small(newest)
     superseded = " AND ".join([*(f"old.{key} <=> new.{key}" for key in table.key), "old.version < new.version"])
     return rows.alias("old").join(newest.alias("new"), F.expr(superseded), "left_anti")
 

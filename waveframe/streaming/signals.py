@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waveframe.functions.columns import is_finite
 from waveframe.model import LEAD_COLUMNS, RECORD, SERIES
+from waveframe.operators.joins import broadcast_if_small
 from waveframe.operators.resample import MAX_GAP_S, explode_ticks, resample_to_rate
 from waveframe.operators.series import (
     OUTLINE,
@@ -87,7 +88,7 @@ def _update_filtered(batch: DataFrame, draft: Draft) -> None:
         .where(f"start + size > stale - {halo_samples()}")
     )
     samples = draft.read(CHUNKS, among=needed.select(_BUCKET)).select(*SERIES, "t_first", *SAMPLE_ARRAYS)
-    placed = samples.join(needed.drop("bucket").hint("shuffle_hash"), [*SERIES, "t_first"])
+    placed = samples.join(broadcast_if_small(needed.drop("bucket"), "shuffle_hash"), [*SERIES, "t_first"])
     draft.write(FILTERED, filter_chunks(placed, only=F.expr("start >= stale")))
 
 
