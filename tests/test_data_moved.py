@@ -19,7 +19,7 @@ from waveframe.operators.series import pack_series
 from waveframe.operators.wavelet import remove_baseline
 from waveframe.plans.normalize import normalize_beats
 from waveframe.session import BATCH_BYTES
-from waveframe.sources import scratch
+from waveframe.sources import scratch, versions
 from waveframe.sources.tables import SCHEMAS, read_tables
 from waveframe.sources.versions import Draft, Store, Table
 from waveframe.streaming import ingest
@@ -214,3 +214,11 @@ def test_stored_arrays_are_not_shuffled_to_drop_the_superseded_ones(spark, tmp_p
     found, n_bytes = shuffled_by(spark, lambda: store.read(BLOCKS))
     assert sorted(found["id"].to_pylist()) == list(range(300))
     assert n_bytes / found.nbytes < 0.1
+
+
+def test_stored_arrays_are_not_shuffled_to_look_up_many_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_FILTER_KEYS", 10)
+    snapshot = stored_blocks(spark, tmp_path).snapshot()
+    found, n_bytes = shuffled_by(spark, lambda: snapshot.read(BLOCKS, among=spark.range(50, 250)))
+    assert sorted(found["id"].to_pylist()) == list(range(50, 250))
+    assert n_bytes / found.nbytes < 0.1

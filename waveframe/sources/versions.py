@@ -245,7 +245,8 @@ def _selection(among: DataFrame, table: Table) -> Callable[[DataFrame], DataFram
     def joined(rows: DataFrame) -> DataFrame:
         if table.along and table.along not in names:
             return salted_join(rows, distinct, names, table.along, "left_semi").select(rows.columns)
-        return rows.join(distinct, names, "left_semi").select(rows.columns)
+        wanted = broadcast_if_small(distinct) if array_columns(rows) else distinct
+        return rows.join(wanted, names, "left_semi").select(rows.columns)
 
     def filtered(rows: DataFrame) -> DataFrame:
         values = {name: set(keys[name].to_pylist()) for name in names if pa.types.is_integer(keys[name].type)}

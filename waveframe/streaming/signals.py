@@ -137,4 +137,4 @@ def _update_ticks(batch: DataFrame, draft: Draft) -> None:
     # A chunk's ticks run up to the next chunk's first sample: a change reaches the buckets before it, and computing
     # it takes the buckets after it. Anything farther off is beyond the longest gap that is bridged.
     series = place_chunks(draft.read(CHUNKS, among=around(reach, reach)), SERIES)
-    draft.write(TICKS, resample_to_rate(series.join(around(reach, 0), _BUCKET, "left_semi")))
+    draft.write(TICKS, resample_to_rate(series.join(broadcast_if_small(around(reach, 0)), _BUCKET, "left_semi")))
