@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
-from waveframe.analysis import morphology, peaks, waves
+from waveframe.analysis import fidelity, morphology, peaks, waves
 from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats
 from waveframe.operators.quantiles import pointwise_percentiles
@@ -222,3 +222,7 @@ def test_stored_arrays_are_not_shuffled_to_look_up_many_keys(spark, tmp_path, mo
     found, n_bytes = shuffled_by(spark, lambda: snapshot.read(BLOCKS, among=spark.range(50, 250)))
     assert sorted(found["id"].to_pylist()) == list(range(50, 250))
     assert n_bytes / found.nbytes < 0.1
+
+
+def test_errors_are_measured_in_small_batches_in_any_session(plain_session, folder, tables, monkeypatch, capsys):
+    check_small_batches(fidelity.resampling_error, plain_session, folder, tables, monkeypatch, capsys)

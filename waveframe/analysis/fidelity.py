@@ -12,6 +12,7 @@ from waveframe.operators.annotations import count_beats, drop_first_annotation,
 from waveframe.operators.positions import sample_runs, time_marks
 from waveframe.operators.resample import grid_ranges
 from waveframe.operators.series import pack_series, with_next_sample
+from waveframe.sources.scratch import materialize_in_small_batches
 
 TRIAL_WIDTHS = (64, 256, BEAT_WIDTH)
 
@@ -50,11 +51,12 @@ def resampling_error(signals: DataFrame, annotations: DataFrame, widths: Sequenc
         F.last("first_value", ignorenulls=True).over(backwards).alias("after"),
     )
     errors = map_rows(chunks.join(borders.hint("shuffle_hash"), chunk), _errors, "squares double, worst double")
-    return errors.groupBy(grid).agg(
+    totals = errors.groupBy(grid).agg(
         F.sum("size").alias("n_samples"),
         F.sqrt(F.sum("squares") / F.sum("size")).alias("rmse"),
         F.max("worst").alias("max_error"),
     )
+    return materialize_in_small_batches(totals, "errors")
 
 
 def _end_values(grid_from, grid_to, t_start, step, time_s, voltage, next_time, next_voltage):
