@@ -11,9 +11,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, SHAPES, combined, recording, write_tables
-from waveframe.analysis import fidelity, morphology, peaks, waves
+from waveframe.analysis import fidelity, morphology, peaks, robust, waves
 from waveframe.learning.neighbours import similar_beats
-from waveframe.operators.beats import explode_points, filtered_heartbeats
+from waveframe.operators.beats import explode_points, filtered_heartbeats, stored_shapes
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.series import pack_series
 from waveframe.operators.wavelet import remove_baseline
@@ -226,3 +226,10 @@ def test_stored_arrays_are_not_shuffled_to_look_up_many_keys(spark, tmp_path, mo
 
 def test_errors_are_measured_in_small_batches_in_any_session(plain_session, folder, tables, monkeypatch, capsys):
     check_small_batches(fidelity.resampling_error, plain_session, folder, tables, monkeypatch, capsys)
+
+
+def test_shapes_are_not_shuffled_to_learn_which_were_dropped(spark, tables, tmp_path):
+    shapes = stored_shapes(*tables)
+    found, n_bytes = shuffled_by(spark, lambda: robust.robust_beat_templates(shapes, str(tmp_path)))
+    assert all(row["dropped_round"] for row in found.to_pylist() if row["beat_type"] == "V")
+    assert n_bytes / shapes.toArrow()["shape"].nbytes < 2.8

@@ -1,5 +1,6 @@
 """The typical beat of each series, found by dropping outlying beats again and again until none is left to drop."""
 
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waveframe.functions.arrow import map_groups
 from waveframe.model import BEAT, SERIES
-from waveframe.operators.joins import salted_join
+from waveframe.operators.joins import lookup_join, salted_join
 from waveframe.operators.quantiles import exact_median
 from waveframe.operators.vectors import shape_moments, with_distance, with_template
 from waveframe.sources.scratch import materialize
@@ -32,9 +33,9 @@ def robust_beat_templates(shapes: DataFrame, output: str) -> DataFrame:
     if large.isEmpty():
         dropped = _drop_within_tasks(shapes)
     else:
-        dropped = _drop_within_tasks(shapes.join(large, SERIES, "left_anti"))
-        dropped = dropped.unionByName(_drop_across_tasks(shapes.join(large, SERIES, "left_semi")))
-    marked = shapes.join(materialize(dropped, "dropped"), BEAT, "left")
+        among = partial(lookup_join, shapes, large, SERIES, "beat_idx")
+        dropped = _drop_within_tasks(among("left_anti")).unionByName(_drop_across_tasks(among("left_semi")))
+    marked = lookup_join(shapes, materialize(dropped, "dropped"), BEAT, "beat_idx", "left")
     with Store(shapes.sparkSession, output).commit("templates", full=True) as draft:
         templates = draft.write(TEMPLATES, shape_moments(marked.where("dropped_round IS NULL"), SERIES))
     return with_distance(with_template(marked, templates)).select(*BEAT, "beat_type", "dropped_round", "distance")
