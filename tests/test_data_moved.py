@@ -233,3 +233,11 @@ def test_shapes_are_not_shuffled_to_learn_which_were_dropped(spark, tables, tmp_
     found, n_bytes = shuffled_by(spark, lambda: robust.robust_beat_templates(shapes, str(tmp_path)))
     assert all(row["dropped_round"] for row in found.to_pylist() if row["beat_type"] == "V")
     assert n_bytes / shapes.toArrow()["shape"].nbytes < 2.8
+
+
+def test_lags_are_summed_in_small_batches_in_any_session(plain_session, folder, tables, tmp_path, stream_limits):
+    (catalog,) = read_tables(plain_session, folder, "record_catalog")
+    ingest.start_arrival_lag(arriving(plain_session, folder), catalog, str(tmp_path)).awaitTermination()
+    totals = ingest.read_arrival_lag(plain_session, str(tmp_path)).collect()
+    assert sum(row.n_samples for row in totals) == tables[0].count()
+    assert stream_limits == {str(1 << 23)}
