@@ -16,7 +16,7 @@ from waveframe.learning.neighbours import similar_beats
 from waveframe.operators.beats import explode_points, filtered_heartbeats, stored_shapes
 from waveframe.operators.quantiles import pointwise_percentiles
 from waveframe.operators.series import pack_series
-from waveframe.operators.wavelet import remove_baseline
+from waveframe.operators.wavelet import denoise, remove_baseline
 from waveframe.plans.normalize import normalize_beats
 from waveframe.session import BATCH_BYTES
 from waveframe.sources import scratch, versions
@@ -241,3 +241,10 @@ def test_lags_are_summed_in_small_batches_in_any_session(plain_session, folder,
     totals = ingest.read_arrival_lag(plain_session, str(tmp_path)).collect()
     assert sum(row.n_samples for row in totals) == tables[0].count()
     assert stream_limits == {str(1 << 23)}
+
+
+def test_the_noise_level_is_found_without_shuffling_times_into_blocks(spark, tables):
+    _, filtering = shuffled_by(spark, lambda: remove_baseline(tables[0]))
+    # The finest band is computed and stored while the plan is built.
+    _, n_bytes = shuffled_by(spark, lambda: denoise(tables[0]).limit(0))
+    assert n_bytes / filtering < 0.8

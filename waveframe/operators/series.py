@@ -143,27 +143,25 @@ def map_blocks(
     A block's ``start`` is a multiple of ``size``. The kernel's first three parameters receive the sample arrays
     from position ``max(0, start - halo)`` up to ``start + size + halo``. ``only`` is a condition that picks blocks.
     """
-    constants = [name for name in scalar_columns(chunks) if name not in CHUNK_LAYOUT]
-    first, last = f"greatest(start - {halo}, 0) div {size}", f"(least(start + size + {halo}, n_samples) - 1) div {size}"
-    routed = chunks.selectExpr(
-        *constants,
-        # Unlike the positions themselves, the bits in which each differs from the last compress to nearly nothing.
-        "transform(sample_idx, (position, i) -> position ^ coalesce(get(sample_idx, i - 1), 0)) AS sample_idx",
-        "array(size(sample_idx)) AS lengths",
-        "time_s",
-        "voltage",
-        "start AS chunk_start",
-        f"explode(sequence({first} * {size}, {last} * {size}, {size})) AS start",
-    )
+    # Unlike the positions themselves, the bits in which each differs from the last compress to nearly nothing.
+    changes = F.expr("transform(sample_idx, (position, i) -> position ^ coalesce(get(sample_idx, i - 1), 0))")
+    compact = chunks.withColumns({"sample_idx": changes, "lengths": F.array(F.size("sample_idx"))})
 
-    def run(chunk_start, start, lengths, changes, time_s, voltage, *scalars):
+    def run(window, lengths, changes, time_s, voltage, *scalars):
         sample_idx = np.concatenate([np.bitwise_xor.accumulate(own) for own in np.split(changes, lengths.cumsum())])
-        window = slice(max(start - halo, 0) - chunk_start, start + size + halo - chunk_start)
         return kernel(*(values[window] for values in _clean(sample_idx, time_s, voltage)), *scalars)
 
-    inputs = ["chunk_start", "start", "lengths", *kernel_inputs(kernel)]
-    wanted = routed if only is None else routed.where(only)
-    return map_groups(wanted, [*SERIES, "start"], ["chunk_start"], run, returns, [*constants, "start"], inputs)
+    return _map_windows(compact, size, halo, run, ["lengths", *kernel_inputs(kernel)], returns, only)
+
+
+def map_voltage_blocks(chunks: DataFrame, size: int, halo: int, kernel: Kernel, returns: str) -> DataFrame:
+    """:func:`map_blocks` for a kernel whose only array is the first, ``voltage``; the other two are not shuffled."""
+
+    def run(window, voltage, *scalars):
+        return kernel(voltage[window], *scalars)
+
+    voltages = map_rows(chunks, _clean_voltage, "voltage array<double>")
+    return _map_windows(voltages, size, halo, run, kernel_inputs(kernel), returns, None)
 
 
 def cut(array: str, offset: str, length: str) -> str:
@@ -181,6 +179,27 @@ def with_next_sample(
     return np.append(time_s, next_time), np.append(voltage, next_voltage)
 
 
+def _map_windows(
+    chunks: DataFrame, size: int, halo: int, kernel: Kernel, inputs: Sequence[str], returns: str, only: Column | None
+) -> DataFrame:
+    """Call ``kernel`` with the slice that a block and its halo take of the chunks they touch, and with ``inputs``."""
+    constants = [name for name in scalar_columns(chunks) if name not in CHUNK_LAYOUT]
+    first, last = f"greatest(start - {halo}, 0) div {size}", f"(least(start + size + {halo}, n_samples) - 1) div {size}"
+    routed = chunks.selectExpr(
+        *constants,
+        *array_columns(chunks),
+        "start AS chunk_start",
+        f"explode(sequence({first} * {size}, {last} * {size}, {size})) AS start",
+    )
+
+    def run(chunk_start, start, *values):
+        return kernel(slice(max(start - halo, 0) - chunk_start, start + size + halo - chunk_start), *values)
+
+    inputs = ["chunk_start", "start", *inputs]
+    wanted = routed if only is None else routed.where(only)
+    return map_groups(wanted, [*SERIES, "start"], ["chunk_start"], run, returns, [*constants, "start"], inputs)
+
+
 def _gather_buckets(signals: DataFrame) -> DataFrame:
     """The rows of each record and time bucket as parallel arrays, unordered, with NaN for missing voltages.
 
@@ -242,6 +261,10 @@ def _clean_chunk(sample_idx, time_s, voltage):
     yield _clean(sample_idx, time_s, voltage)
 
 
+def _clean_voltage(sample_idx, time_s, voltage):
+    yield _clean(sample_idx, time_s, voltage)[-1:]
+
+
 def _lead_chunks(sample_idx, time_s, voltage_lead1, voltage_lead2):
     for lead_no, voltage in zip(LEAD_COLUMNS, (voltage_lead1, voltage_lead2)):
         positions, times, voltages = _clean(sample_idx, time_s, voltage)

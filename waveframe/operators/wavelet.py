@@ -20,7 +20,7 @@ from waveframe.functions.filterbank import TAPS, analyse, band_levels, synthesis
 from waveframe.model import SERIES
 from waveframe.operators.positions import RUN_TYPES, split_runs
 from waveframe.operators.quantiles import exact_median
-from waveframe.operators.series import LAYOUT, SAMPLE_TYPES, cut, map_blocks, raw_chunks
+from waveframe.operators.series import LAYOUT, SAMPLE_TYPES, cut, map_blocks, map_voltage_blocks, raw_chunks
 from waveframe.sources.scratch import materialize
 from waveframe.tuning import tuning
 
@@ -73,7 +73,9 @@ def denoise(signals: DataFrame) -> DataFrame:
     The threshold is the universal one of Donoho and Johnstone (1994), with the noise level taken from the exact
     median of the finest band.
     """
-    finest = _map_blocks(raw_chunks(signals), _finest_magnitudes, "magnitude array<double>", levels=1)
+    size = block_samples(signals, levels=1)
+    kernel = partial(_finest_magnitudes, size=size)
+    finest = map_voltage_blocks(raw_chunks(signals), size, halo_samples(levels=1), kernel, "magnitude array<double>")
     finest = materialize(finest.select(*SERIES, "n_samples", "start", "magnitude"), "finest-band")
     medians = exact_median(finest, [*SERIES, "n_samples"], "start", "magnitude")
     threshold = F.col("median") / _NORMAL_MAD * F.sqrt(2 * F.log("n_samples"))
@@ -180,8 +182,8 @@ def _decompose_block(sample_idx, time_s, voltage, start, n_samples, *, size, lev
         yield name, level, start >> level, bands[name][core.start >> level : end]
 
 
-def _finest_magnitudes(sample_idx, time_s, voltage, start, n_samples, *, size, levels):
-    *_, finest = next(_decompose_block(sample_idx, time_s, voltage, start, n_samples, size=size, levels=levels))
+def _finest_magnitudes(voltage, start, n_samples, *, size):
+    *_, finest = next(_decompose_block(None, None, voltage, start, n_samples, size=size, levels=1))
     yield (np.abs(finest),)
 
 
