@@ -6,7 +6,10 @@ import pytest
 from tests.brute_force import Dataset
 from tests.compare import assert_matches_parts
 from tests.made_up import combined, recording, write_tables
-from waveframe.queries import resampling
+from tests.test_data_moved import shuffled_by
+from waveframe.operators.series import pack_series, series_extents
+from waveframe.queries import resampling, steps
+from waveframe.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +38,16 @@ def test_resampled_leads_store_their_common_times_once(spark, records, tmp_path)
     rows, time_bytes = stored(resampling.resample_record(spark, records.path), tmp_path)
     assert_matches_parts(rows, (grid | {"voltage": voltages} for grid, voltages in grids(records)))
     assert time_bytes < 5.5
+
+
+def test_the_grids_of_two_leads_store_their_common_times_once(spark, records, tmp_path):
+    rows, time_bytes = stored(steps.uniform_grid(spark, records.path), tmp_path)
+    assert_matches_parts(rows, (grid for grid, _ in grids(records)))
+    assert time_bytes < 5.5
+
+
+def test_extents_are_found_without_shuffling_voltages_or_positions(spark, records):
+    signals = read_table(spark, records.path, "signals")
+    extents, n_bytes = shuffled_by(spark, lambda: series_extents(signals))
+    assert sum(extents["n_samples"].to_pylist()) == 2 * signals.count()
+    assert n_bytes / shuffled_by(spark, lambda: pack_series(signals))[1] < 0.5

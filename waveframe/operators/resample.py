@@ -57,8 +57,18 @@ def with_grid(df: DataFrame, width: int | Column = BEAT_WIDTH) -> DataFrame:
 
 def uniform_grid(extents: DataFrame) -> DataFrame:
     """The ``grid_idx`` and ``time_s`` of every point of the grids of :func:`record_extent`."""
-    points = _expand(extents.select(*SERIES, "t_start", "step", "n_points"), "n_points")
-    return points.selectExpr(*SERIES, "grid_idx", "t_start + grid_idx * step AS time_s")
+    grids = extents.groupBy("record_id", "t_start", "step", "n_points")
+    grids = grids.agg(F.expr("sort_array(collect_list(lead_no)) AS leads"))
+    points = (
+        _stretches(grids, "n_points")
+        .repartitionByRange(fan_out_tasks(extents), "_first", "record_id")
+        .selectExpr("*", f"explode(sequence(_first, _last, {_TILE_POINTS})) AS tile")
+        .sortWithinPartitions(F.size("leads"), "tile")
+        .selectExpr("*", f"explode(sequence(tile, least(tile + {_TILE_POINTS - 1}, _last), {_TURN_POINTS})) AS turn")
+        .selectExpr("*", "explode(leads) AS lead_no")
+        .selectExpr("*", f"explode(sequence(turn, least(turn + {_TURN_POINTS - 1}, _last))) AS grid_idx")
+    )
+    return points.selectExpr(*SERIES, "grid_idx", _GRID_TIME)
 
 
 def inclusive_grid(df: DataFrame, start: str = "start_s", stop: str = "stop_s", steps: str = "steps") -> DataFrame:
@@ -164,11 +174,15 @@ def _thin_samples(chunks: DataFrame) -> DataFrame:
 
 def _expand(df: DataFrame, count: str) -> DataFrame:
     """Repeat each row for ``grid_idx`` 0 to ``count`` - 1, in two steps so that a large count is spread over tasks."""
+    spread = _stretches(df, count).repartition(fan_out_tasks(df), *df.columns, "_first")
+    return spread.selectExpr(*df.columns, "explode(sequence(_first, _last)) AS grid_idx")
+
+
+def _stretches(df: DataFrame, count: str) -> DataFrame:
+    """Repeat each row for bounded stretches ``_first`` to ``_last`` of the positions below its ``count``."""
     first = f"explode(sequence(0L, {count} - 1, {_EXPANSION_ROWS})) AS _first"
     firsts = df.where(f"{count} > 0").selectExpr("*", first)
-    spread = firsts.repartition(fan_out_tasks(df), *firsts.columns)
-    last = f"least({count}, _first + {_EXPANSION_ROWS}) - 1"
-    return spread.selectExpr(*df.columns, f"explode(sequence(_first, {last})) AS grid_idx")
+    return firsts.selectExpr("*", f"least({count}, _first + {_EXPANSION_ROWS}) - 1 AS _last")
 
 
 def _grid_tiles(grid_from, grid_to, t_start, step, leads, lengths, time_s, voltage):

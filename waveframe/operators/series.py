@@ -94,7 +94,10 @@ def unpivot_leads(signals: DataFrame) -> DataFrame:
 
 def series_extents(signals: DataFrame) -> DataFrame:
     """``n_samples``, ``t_start`` and ``t_end`` of every series."""
-    outlines = map_rows(_gather_buckets(signals), _lead_outlines, f"lead_no int, {OUTLINE_TYPES}")
+    # An extent depends only on the times at which a lead has a voltage, and constants cost next to nothing to shuffle.
+    presence = {name: F.when(is_finite(name), 0.0) for name in LEAD_COLUMNS.values()}
+    times = signals.withColumns({"sample_idx": F.lit(0), **presence})
+    outlines = map_rows(_gather_buckets(times), _lead_outlines, f"lead_no int, {OUTLINE_TYPES}")
     return outlines.groupBy(SERIES).agg(
         F.sum("size").alias("n_samples"), F.min("t_first").alias("t_start"), F.max("t_last").alias("t_end")
     )
