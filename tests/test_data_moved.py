@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import configured
@@ -248,3 +249,13 @@ def test_the_noise_level_is_found_without_shuffling_times_into_blocks(spark, tab
     # The finest band is computed and stored while the plan is built.
     _, n_bytes = shuffled_by(spark, lambda: denoise(tables[0]).limit(0))
     assert n_bytes / filtering < 0.8
+
+
+def test_only_the_beats_of_a_long_record_are_stored_to_meet_their_template(spark, tables, monkeypatch):
+    stored, write = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda *given: stored.append(write(*given)) or stored[-1])
+    signals, annotations = tables
+    absurd = annotations.where("record_id = 1 AND ann_idx = 1").withColumns({"ann_idx": F.lit(999), "rr": F.lit(10**9)})
+    assert morphology.beat_template_match(signals, annotations.union(absurd)).count() == len(RECORDS) * 2 * 100 + 2
+    samples = [table.select("record_id") for table in stored if "voltage" in table.columns]
+    assert {row.record_id for table in samples for row in table.collect()} == {1}

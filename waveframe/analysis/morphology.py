@@ -25,7 +25,7 @@ from waveframe.operators.beats import (
 from waveframe.operators.joins import lookup_join, salted_join
 from waveframe.operators.ordering import look_back
 from waveframe.operators.quantiles import pointwise_percentiles
-from waveframe.operators.records import label_leads
+from waveframe.operators.records import label_leads, prune_records
 from waveframe.operators.series import with_next_sample
 from waveframe.operators.vectors import beat_moments, shape_moments, with_template
 from waveframe.operators.wavelet import filtered_runs
@@ -40,7 +40,7 @@ WARP_BAND = 16
 
 ENVELOPE_PERCENTS = (5, 50, 95)
 
-# A series whose beats hold up to this many blocks of samples is matched to its template by one task.
+# A series whose marks span up to this many blocks of samples is matched to its template by one task.
 _LOCAL_BLOCKS = 16
 
 
@@ -73,14 +73,19 @@ def beat_templates(signals: DataFrame, annotations: DataFrame, width: int = BEAT
 
 def beat_template_match(signals: DataFrame, annotations: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Distance and correlation of every normalized beat to the mean beat of its series' commonest symbol."""
-    # The beats are stored and shuffled at their natural length, a tenth of their normalized size.
-    beats = materialize(filtered_heartbeats(signals, annotations).drop("sample_idx"), "beats")
-    totals = beats.groupBy(SERIES).agg(F.sum("size").alias("size"))
-    large = totals.where(F.col("size") > _LOCAL_BLOCKS * tuning(beats).block_samples).select(SERIES)
+    # A beat has at most ``rr`` samples, so the marks tell beforehand which records may be too much for one task.
+    block = tuning(signals).block_samples
+    is_large = F.expr(f"sum(double(rr)) > {_LOCAL_BLOCKS * block} OR max(rr) > {block} AS is_large")
+    large = annotations.where("rr > 0").groupBy(RECORD).agg(is_large).where("is_large").select(RECORD)
     if large.isEmpty():
-        return _match_within_tasks(beats, width)
-    ordinary, long_term = (lookup_join(beats, large, SERIES, "beat_idx", how) for how in ("left_anti", "left_semi"))
-    return _match_within_tasks(ordinary, width).unionByName(_match_across_tasks(long_term, width))
+        return _match_within_tasks(filtered_heartbeats(signals, annotations), width)
+    large = materialize(large, "large-records")
+    ordinary, long_term = (lookup_join(annotations, large, RECORD, "ann_idx", how) for how in ("anti", "semi"))
+    # Only these beats are read several times. They are stored at their natural length, a tenth of the normalized one.
+    stored = materialize(filtered_heartbeats(prune_records(signals, large), long_term).drop("sample_idx"), "beats")
+    others = prune_records(signals, annotations.select(RECORD).distinct().join(large, RECORD, "anti"))
+    matched = _match_within_tasks(filtered_heartbeats(others, ordinary), width)
+    return matched.unionByName(_match_across_tasks(stored, width))
 
 
 def warp_beats_to_template(signals: DataFrame, annotations: DataFrame, band: int = WARP_BAND) -> DataFrame:
