@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import Dataset
-from tests.compare import assert_matches_parts
+from tests.compare import assert_matches_parts, assert_same_rows
+from tests.conftest import configured
 from tests.made_up import combined, recording, write_tables
 from tests.test_data_moved import shuffled_by
+from waveframe.operators.beats import explode_points, stretch_beats, unfiltered_beats
 from waveframe.operators.series import pack_series, series_extents
 from waveframe.queries import resampling, steps
-from waveframe.sources.tables import read_table
+from waveframe.sources.tables import read_table, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,17 @@ def test_extents_are_found_without_shuffling_voltages_or_positions(spark, record
     extents, n_bytes = shuffled_by(spark, lambda: series_extents(signals))
     assert sum(extents["n_samples"].to_pylist()) == 2 * signals.count()
     assert n_bytes / shuffled_by(spark, lambda: pack_series(signals))[1] < 0.5
+
+
+def test_stretched_beats_store_their_common_times_briefly(spark, records, tmp_path):
+    rows, time_bytes = stored(steps.stretch_beats(spark, records.path), tmp_path / "by-time")
+    segments = unfiltered_beats(*read_tables(spark, records.path, "signals", "annotations"))
+    expected, by_beat = stored(explode_points(stretch_beats(segments)), tmp_path / "by-beat")
+    assert_same_rows(rows, expected, tolerance=0)
+    assert time_bytes / by_beat < 0.7
+
+
+def test_beats_are_stretched_by_as_many_tasks_as_their_points_call_for(spark, records):
+    with configured(spark, {"spark.waveframe.part_rows": 2 * 2114}):
+        tasks = steps.stretch_beats(spark, records.path).selectExpr("spark_partition_id() AS task")
+        assert tasks.distinct().count() >= 20

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveframe.functions.arrow import Kernel, array_columns, map_rows, scalar_columns
+from waveframe.functions.arrow import Kernel, array_columns, map_in_step, map_rows, scalar_columns
 from waveframe.model import BEAT, BEAT_WIDTH, SHAPE_WIDTH
 from waveframe.operators.annotations import drop_first_annotation, filter_beats
 from waveframe.operators.positions import (
@@ -30,7 +30,7 @@ from waveframe.operators.records import prune_records
 from waveframe.operators.series import LAYOUT, clean_chunks, explode_samples, place_chunks, with_next_sample
 from waveframe.operators.wavelet import filtered_runs
 from waveframe.sources.scratch import materialize
-from waveframe.tuning import tuning
+from waveframe.tuning import fan_out_tasks, tuning
 
 # Column metadata on ``start`` which promises that every beat is a single chunk.
 _WHOLE = {"whole_beats": True}
@@ -38,6 +38,13 @@ _WHOLE = {"whole_beats": True}
 # The size of a range's row without its symbol.
 _RANGE_BYTES = 80
 
+# Points per chunk where stretched beats take turns.
+_TURN_POINTS = 128
+# A task stretches beats to about this many times ``part_rows`` points.
+_TASK_PARTS = 4
+
+_POINT_TYPES = "start bigint, time_s array<double>, voltage array<double>"
+
 
 def segment_beats(
     signals: DataFrame,
@@ -76,13 +83,28 @@ def filtered_heartbeats(signals: DataFrame, annotations: DataFrame, keep: Sequen
     return segment_beats(signals, filtered_runs, beats, keep, source=annotations).where("n_samples > 1")
 
 
-def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
+def stretch_beats(segments: DataFrame, width: int = BEAT_WIDTH, by_time: bool = False) -> DataFrame:
     """Lengthen the times and voltages of cut beats to ``width`` points by inserting midpoints.
 
     Gaps are halved from left to right, pass after pass, until the beat is long enough, so all measured samples
     survive. A lone sample is repeated; beats that are long enough already stay whole.
+
+    With ``by_time`` the same points come in short chunks, and beats that overlap in time take turns. Two leads, or two
+    recorders of one rate, have many times in common, which a columnar file of the points then stores far more briefly.
     """
-    return _map_beats(segments, partial(_stretch, width=width))
+    if not by_time:
+        return _map_beats(segments, partial(_stretch, width=width))
+    ordered, kernel = segments.sortWithinPartitions("t_first", *BEAT), partial(_stretch_in_turns, width=width)
+    return map_in_step(ordered, kernel, f"t_first double, {_POINT_TYPES}", _beat_columns(segments)).drop("t_first")
+
+
+def deal_by_time(segments: DataFrame, n_beats: int, width: int = BEAT_WIDTH) -> DataFrame:
+    """Deal about ``n_beats`` cut beats to tasks by their time, and to as many as their ``width`` points each call for.
+
+    Adaptive execution sizes tasks by the far fewer samples, and files that long overflow Parquet's dictionaries.
+    """
+    tasks = max(n_beats * width // (_TASK_PARTS * tuning(segments).part_rows), fan_out_tasks(segments))
+    return segments.repartitionByRange(tasks, "t_first", "record_id", "beat_idx")
 
 
 def resample_beats(segments: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
@@ -149,8 +171,7 @@ def _carried(runs: DataFrame, ranges: DataFrame) -> list[str]:
 
 
 def _map_beats(segments: DataFrame, kernel: Kernel) -> DataFrame:
-    returns = "start bigint, time_s array<double>, voltage array<double>"
-    return map_rows(segments, kernel, returns, _beat_columns(segments))
+    return map_rows(segments, kernel, _POINT_TYPES, _beat_columns(segments))
 
 
 def _resamplable(segments: DataFrame, width: int) -> DataFrame:
@@ -224,6 +245,13 @@ def _stretch(start, n_samples, time_s, voltage, next_time, next_voltage, *, widt
     yield begin, *(np.interp(positions[begin:end], np.arange(len(values)), values) for values in known)
 
 
+def _stretch_in_turns(start, n_samples, time_s, voltage, next_time, next_voltage, *, width):
+    begin, times, voltages = next(_stretch(start, n_samples, time_s, voltage, next_time, next_voltage, width=width))
+    for first in range(0, len(times), _TURN_POINTS):
+        turn = slice(first, first + _TURN_POINTS)
+        yield times.item(first), begin + first, times[turn], voltages[turn]
+
+
 def _even_times(first: float, last: float, width: int) -> np.ndarray:
     return first + np.arange(width, dtype=float) * (last - first) / (width - 1)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveframe.model import SERIES
+from waveframe.model import LEAD_COLUMNS, SERIES
 from waveframe.operators import annotations, beats, records, resample, wavelet
 from waveframe.operators.series import explode_samples
 from waveframe.sources.tables import read_table, read_tables
@@ -53,5 +53,6 @@ def uniform_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stretch_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch the times and the unfiltered voltages of every beat to 2114 points by inserting midpoints."""
-    segments = beats.unfiltered_beats(*read_tables(spark, data_dir, "signals", "annotations"))
-    return beats.explode_points(beats.stretch_beats(segments))
+    signals, marks = read_tables(spark, data_dir, "signals", "annotations")
+    segments = beats.deal_by_time(beats.unfiltered_beats(signals, marks), marks.count() * len(LEAD_COLUMNS))
+    return beats.explode_points(beats.stretch_beats(segments, by_time=True))
