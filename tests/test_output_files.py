@@ -17,7 +17,7 @@ from waveframe.plans import output as output_folder
 from waveframe.plans.output import NormalizedOutput
 from waveframe.session import private_session
 from waveframe.sources import file_steps, parts
-from waveframe.sources.csv_files import deal_parts, write_parts
+from waveframe.sources.csv_files import deal_parts, measure_csv_files, write_parts
 from waveframe.sources.filesystem import TASK_SCHEMES, Folder, TaskFolder
 from waveframe.sources.text import SIGNAL_FORMAT, read_folder
 
@@ -131,3 +131,35 @@ def test_a_uri_that_the_session_cannot_resolve_fails_before_any_work(spark, tmp_
     with pytest.raises(OSError, match="cannot resolve"):
         normalize.normalize_text_records(str(tmp_path), str(tmp_path), *tables(spark, {1: "N"})[2:], uri)
     assert not list(tmp_path.iterdir())
+
+
+def test_the_application_lists_no_folder_of_parts_or_results_in_a_remote_store(spark, tmp_path, monkeypatch):
+    listed, entries = [], Folder.entries
+    monkeypatch.setattr(Folder, "entries", lambda folder, path="": listed.append(path) or entries(folder, path))
+    session, uri = remote_store(spark, tmp_path)
+    output = normalize.normalize_records(*tables(session, dict.fromkeys(range(1, 7), "NN")), f"{uri}/out", WIDTH)
+    assert sorted(row.n_rows for row in output.measure_files().collect()) == [2] * 12 + [2 * WIDTH] * 12
+    assert not [path for path in listed if "part_name=" in path or "lead_no=" in path]
+    assert not list(tmp_path.rglob("*.csv.crc"))
+
+    write_files(tmp_path / "out", {"signals/lead_no=1/.hidden.csv": "h\n1\n", "beats/empty.csv": ""})
+    found = dict(output.files_on_disk().select("path", "n_rows").collect())
+    assert (len(found), found["signals/lead_no=1/.hidden.csv"], found["beats/empty.csv"]) == (26, 1, 0)
+
+
+def test_moves_in_a_remote_store_pass_over_files_that_have_gone(spark, tmp_path):
+    write_files(tmp_path, {"old/b": "b", "old/d": "d", "old/e": "e", "new/deep/c": "c"})
+    folder = Folder(*remote_store(spark, tmp_path))
+    folder.move_all([f"old/{name}" for name in "abcde"], folder, [f"new/deep/{name}" for name in "abcde"])
+    assert {path.name: path.read_text() for path in tmp_path.glob("new/deep/*")} == dict(zip("bcde", "bcde"))
+    assert not list(tmp_path.glob("old/*"))
+
+
+def test_files_measure_the_same_whole_and_line_by_line(spark, tmp_path):
+    # The irregular files are made up for the test.
+    texts = ["T,V\n0,3\n1.5,-4\n", "T,V\n", "1,2\r\n3,4\r5,6", "T,V\n,1\n\n2,\n", "T,V\n7\nx,1_0\n 8 ,2,z\n", "\ufeff1,2"]
+    write_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
+    whole = measure_csv_files(spark, tmp_path).toArrow()
+    with configured(spark, {"spark.waveframe.whole_file_bytes": 1}):
+        assert_same_rows(whole, measure_csv_files(spark, tmp_path).toArrow())
+    assert whole.sort_by("path")["n_rows"].to_pylist() == [2, 0, 2, 3, 3, 0]
