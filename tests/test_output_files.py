@@ -157,7 +157,8 @@ def test_moves_in_a_remote_store_pass_over_files_that_have_gone(spark, tmp_path)
 
 def test_files_measure_the_same_whole_and_line_by_line(spark, tmp_path):
     # The irregular files are made up for the test.
-    texts = ["T,V\n0,3\n1.5,-4\n", "T,V\n", "1,2\r\n3,4\r5,6", "T,V\n,1\n\n2,\n", "T,V\n7\nx,1_0\n 8 ,2,z\n", "\ufeff1,2"]
+    texts = ["T,V\n0,3\n1.5,-4\n", "T,V\n", "1,2\r\n3,4\r5,6", "T,V\n,1\n\n2,\n", "T,V\n7\nx,1_0\n 8 ,2,z\n"]
+    texts.append("\N{BYTE ORDER MARK}1,2")
     write_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
     whole = measure_csv_files(spark, tmp_path).toArrow()
     with configured(spark, {"spark.waveframe.whole_file_bytes": 1}):
