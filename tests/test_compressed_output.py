@@ -52,7 +52,8 @@ def test_compressed_files_hold_the_bytes_of_plain_ones(spark, tmp_path, where):
     records, folder = {1: "NVNNNNNN", 2: "N~"}, tmp_path / "a folder with 100% odd+name"
     plain = fresh_run(spark, records, tmp_path / "plain")
     session, uri = (spark, str(folder)) if where == "mounted" else remote_store(spark, folder := tmp_path / "store")
-    with configured(session, {"spark.waveframe.part_rows": 110, "spark.waveframe.whole_file_bytes": 2000}):
+    sizes = {"spark.waveframe.whole_file_bytes": 2000, "spark.sql.files.maxPartitionBytes": 2000}
+    with configured(session, sizes | {"spark.waveframe.part_rows": 110}):
         output = normalize.normalize_records(*tables(session, records), f"{uri}/out", WIDTH, compress=True)
         rows = output.signal_rows().toArrow()
     assert unpacked_files(folder / "out") == plain
@@ -93,3 +94,24 @@ def test_catching_up_with_deliveries_takes_little_disk(spark, tmp_path):
     n_points = N_BEATS * BEAT_WIDTH
     assert sorted((row.n_points, row.refreshed) for row in rows) == [(n_points, False)] * 4 + [(n_points, True)] * 2
     assert 0 < sum(sizes.values()) < 8 * n_points * MOST_BYTES_PER_LINE
+
+
+@pytest.mark.parametrize("where", ["mounted", "remote"])
+def test_compressed_files_on_disk_are_listed_with_their_rows_even_if_hidden(spark, tmp_path, where):
+    n_rows = {"signals/1_NON_50.csv.zst": 3, "signals/.hidden.csv.zst": 400_000, "_aside/2_NON_50.csv.zst": 1}
+    for path, size in n_rows.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        numbers = pa.array(range(size)).cast(pa.string())
+        (tmp_path / path).write_bytes(compress_rows(0, {"Time": numbers, "Voltage": numbers}) + b"\n")
+    (tmp_path / "empty.csv.zst").touch()
+    output = NormalizedOutput(*((spark, tmp_path) if where == "mounted" else remote_store(spark, tmp_path)))
+    assert dict(output.files_on_disk().select("path", "n_rows").collect()) == n_rows | {"empty.csv.zst": 0}
+
+
+def test_a_refresh_takes_little_disk_and_leaves_only_its_own_plain_files(spark, tmp_path):
+    rows, sizes = bytes_of_csv(jobs.refresh_output_folder, spark, tmp_path)
+    n_points = N_BEATS * BEAT_WIDTH
+    files = [("3_NON_2114.csv", n_points)] * 2 + [("3_NON__RR_2114.csv", N_BEATS)] * 2
+    assert sorted((row.file_name, row.n_rows) for row in rows) == files
+    earlier = [size for path, size in sizes.items() if "output.replaced" in path.parts]
+    assert (len(earlier), len(sizes)) == (12, 16) and sum(earlier) < 6 * n_points * MOST_BYTES_PER_LINE
