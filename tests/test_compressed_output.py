@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.made_up import MIDNIGHT, annotation_text, combined, recording, signal_text, write_tables
-from tests.test_jobs import WIDTH, csv_files, fresh_run, tables
+from tests.test_jobs import WIDTH, csv_files, fresh_run, on_disk, tables
 from tests.test_output_files import remote_store
 from waveframe.functions.arrow import map_rows
 from waveframe.model import BEAT_WIDTH
-from waveframe.plans import normalize
+from waveframe.plans import incremental, normalize
 from waveframe.plans.output import NormalizedOutput
 from waveframe.queries import jobs
 from waveframe.sources.csv_files import compress_rows
@@ -115,3 +115,15 @@ def test_a_refresh_takes_little_disk_and_leaves_only_its_own_plain_files(spark,
     assert sorted((row.file_name, row.n_rows) for row in rows) == files
     earlier = [size for path, size in sizes.items() if "output.replaced" in path.parts]
     assert (len(earlier), len(sizes)) == (12, 16) and sum(earlier) < 6 * n_points * MOST_BYTES_PER_LINE
+
+
+def test_a_plain_run_can_be_finished_with_compressed_files(spark, tmp_path):
+    records, folder = {1: "NN", 2: "NV", 3: "N~", 4: "VVN", 5: "NN"}, tmp_path / "resumed"
+    inputs = tables(spark, records)
+    n_finished = next(incremental.normalize_in_waves(*inputs, str(folder), WIDTH, waves=3))
+    finished, plain_signals = on_disk(folder, "*.csv"), on_disk(folder / "signals", "*.csv")
+    resumed = incremental.resume_normalization(*inputs, str(folder), WIDTH, waves=1, compress=True)
+    assert finished.items() <= on_disk(folder).items() and on_disk(folder / "signals", "*.csv") == plain_signals
+    assert len(on_disk(folder, "*.csv.zst")) == 2 * (5 - n_finished) > 0
+    assert unpacked_files(folder) == fresh_run(spark, records, tmp_path / "straight")
+    assert_same_rows(resumed.verify().toArrow(), NormalizedOutput(spark, tmp_path / "straight").verify().toArrow())
